@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def moment_sql(value: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{value}'"
+
+
 def moment(value: datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+    return F.expr(moment_sql(value))
 
 
 def hours(count: int) -> Column:

@@ -14,6 +14,11 @@ from airledger.settings import Settings
 
 COLOR_SLOTS = 8
 
+# ``city_ranking`` for users who would rather ask the warehouse in SQL.
+CITY_RANKING_SQL = """
+    SELECT city_name, round(try_divide(sum(round(avg_pm2_5 * 1e4)), count(avg_pm2_5) * 1e4) * 10) / 10 AS pm25
+    FROM mart_daily_city GROUP BY city_name ORDER BY pm25 DESC NULLS LAST, city_name NULLS LAST"""
+
 
 def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numeric import exact_mean, mean_of_units, to_units
-from airledger.functions.temporal import local_time
+from airledger.functions.temporal import local_time, moment_sql
 from airledger.scaling.series import Lookback, hourly_runs
 from airledger.settings import Settings
 
@@ -69,7 +69,7 @@ def episodes(facts: DataFrame, settings: Settings, min_hours: int = 6) -> DataFr
         "total / run_hours AS mean_pm2_5",
         "peak AS peak_pm2_5",
         "peak_at",
-        f"last_hour >= TIMESTAMP_NTZ '{this_hour}' AS ongoing",
+        f"last_hour >= {moment_sql(this_hour)} AS ongoing",
     )
 
 

@@ -38,29 +38,34 @@ def response_hours(responses: DataFrame) -> DataFrame:
 
 
 def response_rows(payloads: DataFrame) -> DataFrame:
-    """One row per response and hour. A repeated hour takes its last index, and redeliveries collapse."""
-    rows = first_per(response_hours(_known_feeds(payloads)), ["response_id", "observed_at"], [F.desc("_index")])
+    """One row per response and hour. A repeated hour takes its last index.
+
+    Redeliveries are dropped while they are still compact bodies, and that one shuffle serves the hours too.
+    """
+    responses = first_per(_known_feeds(payloads), ["response_id"], ["feed"])
+    rows = first_per(response_hours(responses), ["response_id", "observed_at"], [F.desc("_index")])
     return rows.select(*RESPONSE_KEY, "observed_at", *FEED_MEASURES)
 
 
 def usable_responses(payloads: DataFrame) -> DataFrame:
-    """Per fetch and feed, the earliest attempt whose body is a JSON object."""
-    usable = _with_usable(payloads).where("usable").select(*RESPONSE_KEY, "body")
-    return first_per(usable, [*FETCH_KEY, "feed"], ["response_id"])
+    """The responses of known feeds whose body is a JSON object; the others are failed attempts."""
+    return _with_usable(payloads).where("usable").select(*RESPONSE_KEY, "body")
 
 
-def merge_feeds(payloads: DataFrame) -> DataFrame:
+def merge_feeds(usable: DataFrame) -> DataFrame:
     """One reading per fetch and air hour, with the weather of that hour where there is any.
 
-    A fetch that lacks either feed gives nothing; ``skipped_fetches`` lists those.
+    Each feed contributes its earliest usable response. A fetch that lacks either feed gives nothing;
+    ``skipped_fetches`` lists those. Only bodies are shuffled: a fetch's hours stay where they are unpacked.
     """
-    earliest_bodies = (
-        _with_usable(payloads)
-        .where("usable")
-        .groupBy(*FETCH_KEY)
-        .agg(*(F.expr(f"min_by(body, response_id) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS))
+    earliest = (F.expr(f"min_by(body, response_id) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS)
+    labelled_bodies = ", ".join(f"'{feed}', {feed}" for feed in FEEDS)
+    responses = (
+        usable.groupBy(*FETCH_KEY)
+        .agg(*earliest)
+        .dropna(subset=list(FEEDS))
+        .selectExpr(*FETCH_KEY, f"stack({len(FEEDS)}, {labelled_bodies}) AS (feed, body)")
     )
-    responses = earliest_bodies.dropna(subset=list(FEEDS)).unpivot(list(FETCH_KEY), list(FEEDS), "feed", "body")
     last_values = (
         F.expr(f"max_by(struct({', '.join(measures)}), _index) FILTER (WHERE feed = '{feed}') AS {feed}")
         for feed, measures in FEEDS.items()

@@ -37,6 +37,8 @@ def newest_first(readings: DataFrame) -> list[Column]:
 
 def latest_versions(readings: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """The most recently ingested row of each key. The whole row wins, so a newer null replaces a value."""
+    if readings.columns == [*keys, "ingested_at"]:
+        return readings.groupBy(*keys).agg(F.max("ingested_at").alias("ingested_at"))
     return first_per(readings, keys, newest_first(readings))
 
 

@@ -1,41 +1,28 @@
-"""Cities that report one and the same measurement without declaring a shared cell.
-
-Two cities are compared only on the hours that both have, so hashing whole series would miss most twins,
-while joining all cities on the hour is quadratic. The search here has three steps:
-
-1. Cities whose histories are identical become one *series*.
-2. Series are cut into blocks of four hours. Two of them are candidates if they agree on all hours that
-   they share within some block, which is an equi-join on a hash of those hours.
-3. Candidates are compared over their whole history.
-"""
-
-from collections.abc import Sequence
+"""Cities that report one and the same measurement without declaring a shared cell."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.star import with_city
 from airledger.scaling.components import with_component
-from airledger.scaling.skew import join_unlike, salted_join
+from airledger.scaling.matching import SeriesIndex
 from airledger.sources.scratch import materialize
 
-BLOCK_HOURS = 4
-_SLOTS = [f"value_{slot}" for slot in range(BLOCK_HOURS)]
+COMPARED_MEASURES = ("pm2_5", "us_aqi")
 
 
 def identical_pairs(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """Cities in different cells with equal PM2.5 and index on every shared hour; null equals null."""
-    search = _identical_search(facts, cities)
-    return search.city_pairs(search.identical()).drop("equal_hours")
+    index = SeriesIndex(facts, cities, COMPARED_MEASURES)
+    return index.city_pairs(index.identical()).drop("equal_hours")
 
 
 def count_identical_pairs(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """The number of ``identical_pairs`` as one value, worked out from group sizes without listing them."""
-    search = _identical_search(facts, cities)
-    per_cell = search.members.groupBy("series", "aqi_grid").count()
-    per_series = search.members.groupBy("series").count()
+    index = SeriesIndex(facts, cities, COMPARED_MEASURES)
+    per_cell = index.members.groupBy("series", "aqi_grid").count()
+    per_series = index.members.groupBy("series").count()
     partners = (
-        search.identical()
+        index.identical()
         .join(per_series.toDF("series_b", "in_b"), "series_b")
         .join(per_cell.toDF("series_a", "aqi_grid", "in_cell_a"), "series_a")
         .join(per_cell.toDF("series_b", "aqi_grid", "in_cell_b"), ["series_b", "aqi_grid"], "left")
@@ -46,18 +33,18 @@ def count_identical_pairs(facts: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
-    """Join declared cells transitively wherever their cities are identical twins."""
-    search = _identical_search(facts, cities)
-    as_node = "concat('cell ', aqi_grid)"
-    # Only series that reach beyond one cell can join anything.
-    across = materialize(search.identical().where("series_a != series_b").select("series_a", "series_b"))
-    reaching = across.selectExpr("explode(array(series_a, series_b)) AS series").union(
-        search.members.where("sole_cell IS NULL").select("series")
-    )
-    links = across.selectExpr("concat('series ', series_a)", "concat('series ', series_b)").union(
-        search.members.join(reaching, "series", "left_semi").selectExpr("concat('series ', series)", as_node)
+    """Join declared cells transitively wherever their cities are identical twins.
+
+    The graph's nodes are cells and series, not cities, and only series that reach beyond one cell are in it.
+    """
+    index = SeriesIndex(facts, cities, COMPARED_MEASURES)
+    twins = materialize(index.identical().select("series_a", "series_b"))
+    reaching = index.members.join(twins.selectExpr("explode(array(*)) AS series"), "series", "left_semi")
+    links = twins.selectExpr("'series ' || series_a", "'series ' || series_b").union(
+        reaching.selectExpr("'series ' || series", "'cell ' || aqi_grid")
     )
-    members = materialize(with_component(cities.selectExpr("city_id", "aqi_grid", f"{as_node} AS node"), "node", links))
+    nodes = cities.selectExpr("city_id", "aqi_grid", "'cell ' || aqi_grid AS node")
+    members = materialize(with_component(nodes, "node", links))
     groups = members.groupBy("component").agg(
         F.expr("min(city_id) AS group_id"),
         F.expr("count(*) AS group_cities"),
@@ -69,114 +56,11 @@ def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
 def near_twins(facts: DataFrame, cities: DataFrame, min_hours: int = 48, min_percent: int = 80) -> DataFrame:
     """Cities in different cells whose PM2.5 is equal on most hours where both have a value.
 
-    Reported counts are exact. A pair is missed only if it never agrees on a block in which it shares three
-    or more hours; fewer would match by chance too often.
+    Reported counts are exact. A pair is missed only if it never agrees on a block of four hours of which it
+    shares at least three; fewer would match by chance too often.
     """
-    search = _Search(facts.where("pm2_5 IS NOT NULL"), cities, ["pm2_5"])
-    alike = search.compare(search.candidates(search.blocks, min_shared=3)).where(
+    index = SeriesIndex(facts.where("pm2_5 IS NOT NULL"), cities, ["pm2_5"])
+    alike = index.agreeing_somewhere(min_shared=3).where(
         f"shared_hours >= {min_hours} AND 100 * equal_hours >= {min_percent} * shared_hours"
     )
-    return search.city_pairs(alike).drop("cell_a", "cell_b")
-
-
-def _identical_search(facts: DataFrame, cities: DataFrame) -> "_Search":
-    return _Search(facts, cities, ["pm2_5", "us_aqi"])
-
-
-class _Search:
-    """The facts as ``blocks`` of each distinct series, and the cities that are ``members`` of each series."""
-
-    def __init__(self, facts: DataFrame, cities: DataFrame, measures: Sequence[str]) -> None:
-        # Facts hold no NaN, which leaves it free to stand for null inside a hash.
-        value = F.xxhash64(*(F.expr(f"coalesce({name}, double('nan'))") for name in measures))
-        city_blocks = materialize(
-            facts.select("city_id", "observed_at", value.alias("value"))
-            .withColumn("slot", F.hour("observed_at") % BLOCK_HOURS)
-            .groupBy("city_id", F.expr("observed_at - slot * INTERVAL 1 HOUR AS block"))
-            .agg(
-                F.expr("bit_or(shiftleft(1, slot)) AS mask"),
-                *(F.expr(f"max(if(slot = {slot}, value, null)) AS {name}") for slot, name in enumerate(_SLOTS)),
-            )
-        )
-        content = f"block, mask, {', '.join(_SLOTS)}"
-        histories = city_blocks.groupBy("city_id").agg(
-            F.expr("sum(bit_count(mask)) AS hours"),
-            *(F.expr(f"bit_xor(xxhash64({seed}, {content})) AS print_{seed}") for seed in (0, 1)),
-        )
-        history = histories.columns[1:]
-        placed = with_city(histories, cities, "aqi_grid")
-        series = placed.groupBy(*history).agg(
-            F.expr("min(city_id) AS series"),
-            F.expr("if(min(aqi_grid) = max(aqi_grid), min(aqi_grid), null) AS sole_cell"),
-        )
-        self.members = materialize(placed.join(series, history).drop("print_0", "print_1"))
-        self._series = self.members.where("city_id = series")
-        side = "coalesce(concat('cell ', sole_cell), concat('series ', series)) AS side"
-        self.blocks = city_blocks.join(self._series.selectExpr("city_id", "series", side), "city_id").drop("city_id")
-
-    def identical(self) -> DataFrame:
-        """The pairs of series that agree on every shared hour.
-
-        Before a pair's first shared block they share no hour, so one of them has at most half of the block
-        before it. Probing only with blocks that follow such a one therefore finds every pair.
-        """
-        well_filled = self.blocks.where(f"bit_count(mask) > {BLOCK_HOURS // 2}")
-        successors = well_filled.selectExpr("series", f"block + INTERVAL {BLOCK_HOURS} HOURS AS block")
-        openings = materialize(self.blocks.join(successors, ["series", "block"], "left_anti"))
-        return self.compare(self.candidates(openings, min_shared=1)).where("equal_hours = shared_hours")
-
-    def candidates(self, probes: DataFrame, min_shared: int) -> DataFrame:
-        """The pairs of series, not wholly in one cell, that agree on their shared hours of a probing block."""
-        shared_values = ", ".join(f"if(getbit(shared, {slot}) = 1, {name}, null)" for slot, name in enumerate(_SLOTS))
-
-        def keyed(blocks: DataFrame, end: str) -> DataFrame:
-            return blocks.where(f"bit_count(shared) >= {min_shared}").selectExpr(
-                f"xxhash64(block, probe_mask, shared, {shared_values}) AS key",
-                f"series AS series_{end}",
-                f"side AS side_{end}",
-            )
-
-        sought = probes.selectExpr(
-            "*", "mask AS probe_mask", f"explode(sequence(1, {2**BLOCK_HOURS - 1})) AS shared"
-        ).where("(shared & mask) = shared")
-        masks = probes.groupBy("block").agg(F.collect_set("mask").alias("masks"))
-        offered = (
-            self.blocks.join(masks, "block")
-            .withColumn("probe_mask", F.explode("masks"))
-            .withColumn("shared", F.expr("mask & probe_mask"))
-        )
-        matches = join_unlike(keyed(sought, "a"), keyed(offered, "b"), "key", "side_a", "side_b")
-        return matches.selectExpr(
-            "least(series_a, series_b) AS series_a", "greatest(series_a, series_b) AS series_b"
-        ).distinct()
-
-    def compare(self, candidates: DataFrame) -> DataFrame:
-        """``shared_hours`` and ``equal_hours`` of the candidates, and of each series across cells with itself."""
-        a, b = (
-            self.blocks.selectExpr(f"series AS series_{end}", "block", f"struct(mask, {', '.join(_SLOTS)}) AS {end}")
-            for end in "ab"
-        )
-        equal = " + ".join(f"if(a.{name} = b.{name}, 1, 0)" for name in _SLOTS)
-        compared = (
-            candidates.join(a, "series_a")
-            .join(b, ["series_b", "block"])
-            .groupBy("series_a", "series_b")
-            .agg(F.expr("sum(bit_count(a.mask & b.mask)) AS shared_hours"), F.expr(f"sum({equal}) AS equal_hours"))
-        )
-        return compared.union(self._series.where("sole_cell IS NULL").select("series", "series", "hours", "hours"))
-
-    def city_pairs(self, series_pairs: DataFrame) -> DataFrame:
-        """Expand pairs of series to pairs of cities. Cells are paired first, so no pair within one is formed."""
-        cells = self.members.select("series", "aqi_grid").distinct()
-        cities = self.members.select("series", "aqi_grid", "city_id")
-        pairs = series_pairs.join(cities.toDF("series_a", "cell_a", "city_a"), "series_a")
-        pairs = salted_join(pairs, cells.toDF("series_b", "cell_b"), ["series_b"]).where("cell_a != cell_b")
-        pairs = salted_join(pairs, cities.toDF("series_b", "cell_b", "city_b"), ["series_b", "cell_b"])
-        return pairs.where("series_a != series_b OR city_a < city_b").selectExpr(
-            "least(city_a, city_b) AS city_a",
-            "greatest(city_a, city_b) AS city_b",
-            "if(city_a < city_b, cell_a, cell_b) AS cell_a",
-            "if(city_a < city_b, cell_b, cell_a) AS cell_b",
-            "shared_hours",
-            "equal_hours",
-        )
+    return index.city_pairs(alike).drop("cell_a", "cell_b")

@@ -41,7 +41,7 @@ def report_skipped(payloads: DataFrame, skipped: WholeTable) -> None:
 
 def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable) -> Landed:
     """Merge the responses and append the readings to the days that they describe."""
-    readings = ingest.merge_feeds(payloads)
+    readings = ingest.merge_feeds(ingest.usable_responses(payloads))
     dates, _ = concurrently(
         folder.spark, [lambda: folder.append(raw_lines.to_lines(readings)), lambda: report_skipped(payloads, skipped)]
     )
@@ -59,9 +59,9 @@ def import_log(raw_readings: DataFrame, folder: RawFolder, undated: Location) ->
 def read_log(folder: RawFolder, quarantine: WholeTable, strict: bool = False) -> DataFrame:
     """The typed readings of the whole folder. Rejected lines replace the contents of ``quarantine``.
 
-    Parsing is the expensive part, so it is done once, into a table that is split by outcome.
+    Parsing is the expensive part, so it is done once and both outcomes are read from its stored result.
     """
-    outcomes = materialize(raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines())), "reason")
+    outcomes = materialize(raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines())))
     bad_lines = raw_lines.rejected(outcomes)
     quarantine.replace(bad_lines)
     if strict and (line := bad_lines.where("reason != 'null_key'").first()):

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.session import concurrently, small_table
 
@@ -20,10 +20,10 @@ Tables = Mapping[str, DataFrame]
 
 
 class Tally(NamedTuple):
-    """An aggregate over one table. All tallies of a table are computed in a single scan."""
+    """A SQL aggregate over one table. All tallies of a table are computed in a single scan."""
 
     table: str
-    aggregate: Column
+    aggregate: str
 
 
 # What a check looks at: a tally, or any query over the tables that gives one number.
@@ -86,7 +86,7 @@ class QualityGateError(Exception):
 
 def evaluate(tables: Tables, checks: Sequence[Check]) -> Report:
     """Run every check, whatever the outcome of the others."""
-    tallies: dict[str, dict[int, Column]] = defaultdict(dict)
+    tallies: dict[str, dict[int, str]] = defaultdict(dict)
     queries = {}
     for number, check in enumerate(checks, 1):
         if isinstance(check.probe, Tally):
@@ -95,7 +95,7 @@ def evaluate(tables: Tables, checks: Sequence[Check]) -> Report:
             queries[number] = check.probe
 
     def scan(table: str) -> dict[int, float | None]:
-        return dict(zip(tallies[table], tables[table].agg(*tallies[table].values()).first()))
+        return dict(zip(tallies[table], tables[table].selectExpr(*tallies[table].values()).first()))
 
     def ask(number: int) -> dict[int, float | None]:
         row = queries[number](tables).first()

@@ -4,55 +4,54 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from airledger.functions.numeric import within
-from airledger.functions.temporal import moment
+from airledger.functions.temporal import moment_sql
 from airledger.quality.checks import Probe, Tables, Tally
 
 
-def rows_where(table: str, violation: Column) -> Probe:
-    return Tally(table, F.count_if(violation))
+def rows_where(table: str, violation: str) -> Probe:
+    return Tally(table, f"count_if({violation})")
 
 
-def unless(table: str, aggregate_condition: Column) -> Probe:
+def unless(table: str, aggregate_condition: str) -> Probe:
     """1 if the condition is false or, as on an empty table, unknown."""
-    return Tally(table, F.when(aggregate_condition, 0).otherwise(1))
+    return Tally(table, f"if({aggregate_condition}, 0, 1)")
 
 
 def is_empty(table: str) -> Probe:
-    return unless(table, F.expr("count(*) > 0"))
+    return unless(table, "count(*) > 0")
 
 
 def null_keys(table: str, keys: Sequence[str]) -> Probe:
-    return rows_where(table, F.expr(" OR ".join(f"{key} IS NULL" for key in keys)))
+    return rows_where(table, " OR ".join(f"{key} IS NULL" for key in keys))
 
 
 def outside_range(table: str, column: str, bounds: tuple[float, float]) -> Probe:
-    return rows_where(table, ~within(column, bounds))
+    return rows_where(table, f"{column} NOT BETWEEN double('{bounds[0]}') AND double('{bounds[1]}')")
 
 
-def unaccepted_values(table: str, column: str, accepted: Collection) -> Probe:
-    return rows_where(table, ~F.col(column).isin(*accepted))
+def unaccepted_values(table: str, column: str, accepted: Collection[str]) -> Probe:
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in accepted)
+    return rows_where(table, f"""{column} NOT IN ({", ".join(f"'{text}'" for text in escaped)})""")
 
 
 def stale(table: str, column: str, cutoff: datetime) -> Probe:
-    return unless(table, F.max(column) > moment(cutoff))
+    return unless(table, f"max({column}) > {moment_sql(cutoff)}")
 
 
 def too_few_reporting(table: str, since: datetime, minimum: int) -> Probe:
     """Kept out of the shared scan: counting distinct ids would make all of its tallies group by city."""
 
     def query(tables: Tables) -> DataFrame:
-        recent = tables[table].where((F.col("observed_at") > moment(since)) & (F.col("date_key") >= since.date()))
+        recent = tables[table].where(f"observed_at > {moment_sql(since)} AND date_key >= DATE '{since.date()}'")
         return recent.selectExpr(f"if(count(DISTINCT city_id) >= {minimum}, 0, 1)")
 
     return query
 
 
 def too_many_nulls(table: str, column: str, share: float) -> Probe:
-    return unless(table, F.expr(f"try_divide(count_if({column} IS NULL), count(*))") < share)
+    return unless(table, f"try_divide(count_if({column} IS NULL), count(*)) < {share}D")
 
 
 def repeated_keys(table: str, keys: Sequence[str]) -> Probe:
@@ -82,8 +81,8 @@ def range_not_covered(table: str, column: str, first: int, last: int) -> Probe:
     """Counts the whole numbers of the range that never occur, plus the distinct values outside it."""
 
     def query(tables: Tables) -> DataFrame:
-        inside = within(column, (first, last))
-        return tables[table].select(column).distinct().agg(last - first + 1 - F.count_if(inside) + F.count_if(~inside))
+        values = tables[table].select(column).distinct().selectExpr(f"{column} BETWEEN {first} AND {last} AS inside")
+        return values.selectExpr(f"{last - first + 1} - count_if(inside) + count_if(NOT inside)")
 
     return query
 

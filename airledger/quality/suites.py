@@ -1,9 +1,7 @@
 """The checks that come with the warehouse."""
 
-from pyspark.sql import functions as F
-
 from airledger.functions.categories import AQI_CATEGORIES
-from airledger.functions.temporal import moment
+from airledger.functions.temporal import moment_sql
 from airledger.operators.twins import count_identical_pairs
 from airledger.quality import probes
 from airledger.quality.checks import WARN, Check
@@ -48,12 +46,12 @@ def gate_checks(settings: Settings) -> list[Check]:
         ),
         Check(
             "latest readings are observations, not forecasts",
-            probes.rows_where("mart_latest_city", F.col("observed_at") > moment(settings.as_of)),
+            probes.rows_where("mart_latest_city", f"observed_at > {moment_sql(settings.as_of)}"),
             note="An hour that is still to come must not be shown as a city's current air.",
         ),
         Check(
             "daily averages exclude forecast hours",
-            probes.rows_where("mart_daily_city", F.col("date_key") > settings.today),
+            probes.rows_where("mart_daily_city", f"date_key > DATE '{settings.today}'"),
             note="The daily mart must end today.",
         ),
         Check(

@@ -23,7 +23,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     payloads = data.table("feed_payloads")
     report_skipped(payloads, WholeTable(data.workspace("skipped")))
-    return ingest.typed_measures(ingest.merge_feeds(payloads))
+    return ingest.typed_measures(ingest.merge_feeds(ingest.usable_responses(payloads)))
 
 
 def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:

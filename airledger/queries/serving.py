@@ -15,6 +15,7 @@ from airledger.queries.snapshot import Snapshot
 from airledger.scaling.ranking import with_position
 from airledger.session import concurrently
 from airledger.sources.exports import CSV, JSON
+from airledger.sources.scratch import materialize
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def cell_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dense fourteen-day series per measurement cell, beside the guideline."""
     data = Snapshot(spark, data_dir)
     daily = marts.daily_city(data.facts(through="us_aqi"), data.cities, data.settings)
-    return dashboard.trend_series(dashboard.trend(daily, data.settings), _labels(data), data.settings)
+    return dashboard.trend_series(materialize(dashboard.trend(daily, data.settings)), _labels(data), data.settings)
 
 
 def cell_profile_series(spark: SparkSession, data_dir: str) -> DataFrame:

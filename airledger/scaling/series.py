@@ -73,7 +73,8 @@ def in_sequence(
         )
 
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", slot_number(time, block_hours)).repartition(*block)
+    # Both sides of the join below read this one shuffle, provided that Spark adds no null filter to either.
+    blocked = rows.withColumn("_block", F.coalesce(slot_number(time, block_hours), F.lit(0))).repartition(*block)
     across = Window.partitionBy(*keys).orderBy("_block")
     borders = (
         blocked.groupBy(*block)
@@ -113,8 +114,9 @@ def hourly_runs(
             {"_opens": before.isNull(), "_closes": F.lead("observed_at").over(inside).isNull(), "_goes_on": goes_on}
         )
         .withColumn("_run", F.expr("count_if(_goes_on IS NOT TRUE)").over(inside))
-        .groupBy("city_id", "_block", "_run", "_state")
+        .groupBy("city_id", "_block", "_run")
         .agg(
+            F.max("_state").alias("_state"),
             F.min("observed_at").alias("first_hour"),
             F.max("observed_at").alias("last_hour"),
             F.count("*").alias("run_hours"),

@@ -16,17 +16,26 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a stream batch generates more classes than the default cache of 100 can keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No code is shipped to executors, so they need not look for generated classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def local_config(cores: int) -> dict[str, str]:
+def local_config(cores: int, memory: str = "8g") -> dict[str, str]:
     """Settings for one machine, where inputs are a few small files and listing them is cheap."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # The default local file system writes a checksum file beside every file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
 
 

@@ -38,9 +38,9 @@ def store(rows: DataFrame, target: Location, *partition_columns: str) -> DataFra
     return target.spark.read.schema(rows.schema).parquet(target.path).select(rows.columns)
 
 
-def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Later steps can prune columns of the written table, and Spark plans their joins from its real size.
     """
-    return store(rows, scratch(rows.sparkSession, "step"), *partition_columns)
+    return store(rows, scratch(rows.sparkSession, "step"))

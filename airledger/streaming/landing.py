@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.parsing import parse_date
 from airledger.operators import ingest, raw_lines
 from airledger.plans.incremental import merge_versions
+from airledger.scaling.ranking import first_per
 from airledger.schemas import READING_KEY
 from airledger.session import concurrently
 from airledger.settings import Settings
@@ -29,7 +30,7 @@ class IngestStream(StreamJob):
         return DatedTable(self.root / "readings", READING_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ingest.RESPONSE_KEY, "body", _date_of("ingested_at"))
+        return ingest.usable_responses(stream).select("*", _date_of("ingested_at"))
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
         run_dates = dates_in(batch)
@@ -41,7 +42,7 @@ class IngestStream(StreamJob):
         dates = dates_in(ingest.response_hours(concerned.where("feed = 'air'")).select(_date_of("observed_at")))
         merged = ingest.typed_measures(ingest.merge_feeds(concerned)).select("*", _date_of("observed_at"))
         self.readings.replace_keys(merged, fetches, dates)
-        self.responses.replace_dates(ingest.usable_responses(known).select("*", _date_of("ingested_at")), run_dates)
+        self.responses.replace_dates(first_per(known, [*ingest.FETCH_KEY, "feed"], ["response_id"]), run_dates)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("date_key").select(ingest.described_date(), "*")
@@ -63,7 +64,10 @@ class RawFolderStream(StreamJob):
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
         readings = raw_lines.accepted(batch).withColumn("date_key", F.col("observed_at").cast("date"))
-        bad_lines = raw_lines.rejected(batch).withColumn("date_key", F.lit(settings.today))
+        # A bad line that comes again in its day's archive is the same finding.
+        bad_lines = raw_lines.rejected(batch).withColumns(
+            {"file_name": F.regexp_replace("file_name", r"\.gz$", ""), "date_key": F.lit(settings.today)}
+        )
         todays = self.quarantine.together_with(bad_lines, [settings.today]).distinct()
         concurrently(
             self.root.spark,
