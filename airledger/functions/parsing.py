@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.numeric import finite
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = rf"\A({_DATE}[T ]\d\d:\d\d(?::\d\d)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -22,8 +24,7 @@ def parse_time(name: str) -> Column:
 
 def parse_measure(name: str) -> Column:
     """A finite decimal number. A bare cast would also take ``1.5d``, ``0x1p3``, ``NaN`` and ``inf``."""
-    number = f"try_cast({name} AS double)"
-    return F.expr(f"if(abs({number}) < double('infinity') AND {name} RLIKE r'{_DECIMAL}', {number}, null)")
+    return finite(f"if({name} RLIKE r'{_DECIMAL}', try_cast({name} AS double), null)")
 
 
 def with_json_object(rows: DataFrame, source: str, fields: str, name: str) -> DataFrame:

@@ -24,15 +24,19 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {int(count)} HOURS")
 
 
-def local_time(name: str, zone: str) -> Column:
-    """The wall-clock time in an IANA zone, following daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), name)
-
-
 def epoch_micros(name: str) -> Column:
     return F.expr(f"({name} - {_EPOCH}) div INTERVAL '0.000001' SECOND")
 
 
+def local_hour(name: str, zone: str) -> Column:
+    """The hour on the wall clock in an IANA zone, following daylight saving."""
+    return F.pmod(_local_hours_since_epoch(name, zone), 24)
+
+
+def local_date(name: str, zone: str) -> Column:
+    return F.date_from_unix_date(F.floor(_local_hours_since_epoch(name, zone) / 24).cast("int"))
+
+
 def slot_number(name: str, width_hours: int) -> Column:
     """The number of the slot that holds the time. Slots are counted from midnight on 1970-01-01."""
     return F.expr(f"floor((unix_date(cast({name} AS date)) * 24L + hour({name})) / {int(width_hours)})")
@@ -54,3 +58,9 @@ def hours_between(start: Column, end: Column) -> Column:
 def year_month(name: str) -> Column:
     """``YYYY-MM`` of a date or timestamp."""
     return F.expr(f"substring(cast({name} AS string), 1, 7)")
+
+
+def _local_hours_since_epoch(name: str, zone: str) -> Column:
+    # convert_timezone would be shorter, but it looks both zones up again for every row.
+    shifted = F.from_utc_timestamp(F.timestamp_micros(epoch_micros(name)), zone)
+    return F.floor(F.unix_seconds(shifted) / 3600)

@@ -43,13 +43,14 @@ def anomaly_scores(facts: DataFrame, settings: Settings, flag_above: float = 7.0
     patterns = [row.pattern for row in points.select("pattern").distinct().collect()]
 
     ordinary = _scored(points, patterns, *_moments(points)).where(F.col("score") <= flag_above)
-    return _scored(points, patterns, *_moments(ordinary)).selectExpr(
+    largest = F.expr("if(array_max(sigmas) >= -array_min(sigmas), array_max(sigmas), array_min(sigmas))")
+    return _scored(points, patterns, *_moments(ordinary)).select(
         *READING_KEY,
-        "cast(bit_count(pattern) AS bigint) AS measures_present",
+        F.bit_count("pattern").cast("long").alias("measures_present"),
         "score",
-        "suspect.measure AS suspect_measure",
-        "suspect.sigmas AS suspect_sigmas",
-        f"score > {flag_above}D AS flagged",
+        F.get(F.lit(list(MEASURES)), F.array_position("sigmas", largest).cast("int") - 1).alias("suspect_measure"),
+        largest.alias("suspect_sigmas"),
+        (F.col("score") > flag_above).alias("flagged"),
     )
 
 
@@ -79,24 +80,24 @@ def _moments(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scored(points: DataFrame, patterns: list[int], mean: np.ndarray, covariance: np.ndarray) -> DataFrame:
-    def precision(pattern: int) -> list[float]:
+    """Add ``score`` and ``sigmas``, each measure's distance from what the others predict for it."""
+
+    def parameters(pattern: int) -> tuple[int, list[list[float]], list[float]]:
         present = [i for i in range(_WIDTH) if pattern >> i & 1 and np.isfinite(covariance[i, i])]
-        matrix = np.zeros((_WIDTH, _WIDTH))
-        matrix[np.ix_(present, present)] = np.linalg.pinv(covariance[np.ix_(present, present)])
-        return matrix.ravel().tolist()
+        precision = np.zeros((_WIDTH, _WIDTH))
+        precision[np.ix_(present, present)] = np.linalg.pinv(covariance[np.ix_(present, present)])
+        scales = np.sqrt(precision.diagonal().clip(min=0))
+        return pattern, (precision / np.where(scales > 0, scales, 1)[:, None]).tolist(), scales.tolist()
 
     # Ten measures allow at most 1,023 patterns, which bounds the broadcast.
-    matrices = small_table(points.sparkSession, ((p, precision(p)) for p in patterns), "pattern int, p array<double>")
-    every = range(_WIDTH)
-    sigmas = [f"try_divide(pull{i}, sqrt(p[{i * _WIDTH + i}]))" for i in every]
-    suspects = (f"struct(abs({z}) AS size, '{name}' AS measure, {z} AS sigmas)" for z, name in zip(sigmas, MEASURES))
+    schema = "pattern int, weights array<array<double>>, scales array<double>"
+    models = F.broadcast(small_table(points.sparkSession, map(parameters, patterns), schema))
+    offsets = (f"coalesce(x{i} - {centre!r}D, 0D) AS d{i}" for i, centre in enumerate(np.nan_to_num(mean).tolist()))
+    weighted = " + ".join(f"w[{i}] * d{i}" for i in range(_WIDTH))
+    squared_score = " + ".join(f"sigmas[{i}] * scales[{i}] * d{i}" for i in range(_WIDTH))
     return (
-        points.join(F.broadcast(matrices), "pattern")
-        .selectExpr("*", *(f"coalesce(x{i} - {m!r}D, 0D) AS d{i}" for i, m in enumerate(np.nan_to_num(mean).tolist())))
-        .selectExpr("*", *(" + ".join(f"p[{i * _WIDTH + j}] * d{j}" for j in every) + f" AS pull{i}" for i in every))
-        .selectExpr(
-            "*",
-            f"sqrt(greatest({' + '.join(f'pull{i} * d{i}' for i in every)}, 0D)) AS score",
-            f"greatest({', '.join(suspects)}) AS suspect",
-        )
+        points.join(models, "pattern")
+        .selectExpr("*", *offsets)
+        .selectExpr("*", f"explode(array(transform(weights, w -> {weighted}))) AS sigmas")
+        .selectExpr("*", f"sqrt(greatest({squared_score}, 0D)) AS score")
     )

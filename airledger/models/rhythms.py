@@ -83,7 +83,8 @@ def _seed_for_empty_cluster(shapes: DataFrame, centres: Centres, clusters: int)
 
 
 def _distance(centre: list[float]) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'pow(shape[{hour}] - {value!r}D, 2)' for hour, value in enumerate(centre))})")
+    gaps = f"zip_with(shape, array({', '.join(f'{value!r}D' for value in centre)}), (a, b) -> a - b)"
+    return F.expr(f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap * gap))")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numeric import exact_mean, mean_of_units, to_units
-from airledger.functions.temporal import local_time, moment_sql
+from airledger.functions.temporal import local_date, moment_sql
 from airledger.scaling.series import Lookback, hourly_runs
 from airledger.settings import Settings
 
@@ -34,8 +34,7 @@ def local_day_means(facts: DataFrame, settings: Settings) -> DataFrame:
         return F.convert_timezone(F.lit(settings.local_zone), F.lit("UTC"), F.expr(f"cast({day} AS timestamp_ntz)"))
 
     day_seconds = (utc_start("date_add(local_date, 1)") - utc_start("local_date")).cast("long")
-    local_date = local_time("observed_at", settings.local_zone).cast("date").alias("local_date")
-    days = facts.groupBy("city_id", local_date).agg(
+    days = facts.groupBy("city_id", local_date("observed_at", settings.local_zone).alias("local_date")).agg(
         F.expr("count(*) AS hours_observed"), *(exact_mean(name).alias(f"mean_{name}") for name in PARTICLES)
     )
     hours_in_day = (day_seconds / 3600).cast("long").alias("hours_in_day")

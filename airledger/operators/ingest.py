@@ -1,8 +1,7 @@
 """From landed feed responses to hourly readings.
 
 A response body holds parallel arrays under ``hourly``. A *fetch* is one city in one run, and needs a
-response from each feed. Measures stay JSON values (``variant``) until ``typed_measures`` is applied, so
-that the raw folder receives what the feeds said rather than our reading of it.
+response from each feed. Only bodies are shuffled; their hours stay in the task that unpacks them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,36 +14,35 @@ from airledger.schemas import FEED_MEASURES, FEEDS, RAW_FIELDS
 FETCH_KEY = ("city_id", "ingested_at")
 RESPONSE_KEY = ("response_id", "city_id", "feed", "ingested_at")
 
-_SERIES = ("time", *FEED_MEASURES)
-_BODY_FIELDS = f"hourly: struct<{', '.join(f'{name}: variant' for name in _SERIES)}>"
+_FEED_OF = {measure: feed for feed, measures in FEEDS.items() for measure in measures}
 
 
-def response_hours(responses: DataFrame) -> DataFrame:
-    """One row per string in ``hourly.time``, with its ``_index`` and the feed's own measures at that index."""
-    owner = {measure: f"feed = '{feed}'" for feed, measures in FEEDS.items() for measure in measures}
-    series = (
-        f"coalesce(if({owner.get(name, 'true')}, try_cast(_body.hourly.{name} AS array<variant>), null), array()) AS {name}"
-        for name in _SERIES
+def response_hours(responses: DataFrame, verbatim: bool = False) -> DataFrame:
+    """One row per string in ``hourly.time``, with its ``index`` and the feed's own measures at that index.
+
+    Measures are doubles: quoted numbers count, and junk and non-finite values are null. With ``verbatim``
+    they stay JSON values, so that the raw folder receives what the feed said rather than our reading of it.
+    """
+    element = "variant" if verbatim else "string"
+    hourly = ", ".join(["time: array<variant>", *(f"{name}: array<{element}>" for name in FEED_MEASURES)])
+    own_series = (
+        f"coalesce(if(feed = '{feed}', parsed.hourly.{name}, null), array()) AS {name}" for name, feed in _FEED_OF.items()
     )
     kept = [name for name in responses.columns if name in RESPONSE_KEY]
-    return (
-        with_json_object(responses.select(*kept, "body"), "body", _BODY_FIELDS, "_body")
-        .selectExpr(*kept, *series)
-        .select(*kept, F.posexplode(F.arrays_zip(*_SERIES)).alias("_index", "_hour"))
-        .where("schema_of_variant(_hour.time) = 'STRING'")
-        .selectExpr(*kept, "_index", "cast(_hour.time AS string) AS observed_at", "_hour.*")
-        .drop("time")
+    hours = (
+        with_json_object(responses.select(*kept, "body"), "body", f"hourly: struct<{hourly}>", "parsed")
+        .selectExpr(*kept, "parsed.hourly.time", *own_series)
+        .select(*kept, F.posexplode(F.arrays_zip("time", *FEED_MEASURES)).alias("index", "hour"))
+        .where("schema_of_variant(hour.time) = 'STRING'")
     )
+    measures = (F.col(f"hour.{name}") if verbatim else parse_measure(f"hour.{name}").alias(name) for name in FEED_MEASURES)
+    return hours.select(*kept, "index", F.expr("cast(hour.time AS string) AS observed_at"), *measures)
 
 
 def response_rows(payloads: DataFrame) -> DataFrame:
-    """One row per response and hour. A repeated hour takes its last index.
-
-    Redeliveries are dropped while they are still compact bodies, and that one shuffle serves the hours too.
-    """
+    """One row per response and hour. A repeated hour takes its last index, and redeliveries add nothing."""
     responses = first_per(_known_feeds(payloads), ["response_id"], ["feed"])
-    rows = first_per(response_hours(responses), ["response_id", "observed_at"], [F.desc("_index")])
-    return rows.select(*RESPONSE_KEY, "observed_at", *FEED_MEASURES)
+    return response_hours(responses).groupBy(*RESPONSE_KEY, "observed_at").agg(*_last_values())
 
 
 def usable_responses(payloads: DataFrame) -> DataFrame:
@@ -52,11 +50,11 @@ def usable_responses(payloads: DataFrame) -> DataFrame:
     return _with_usable(payloads).where("usable").select(*RESPONSE_KEY, "body")
 
 
-def merge_feeds(usable: DataFrame) -> DataFrame:
+def merge_feeds(usable: DataFrame, verbatim: bool = False) -> DataFrame:
     """One reading per fetch and air hour, with the weather of that hour where there is any.
 
     Each feed contributes its earliest usable response. A fetch that lacks either feed gives nothing;
-    ``skipped_fetches`` lists those. Only bodies are shuffled: a fetch's hours stay where they are unpacked.
+    ``skipped_fetches`` lists those.
     """
     earliest = (F.expr(f"min_by(body, response_id) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS)
     labelled_bodies = ", ".join(f"'{feed}', {feed}" for feed in FEEDS)
@@ -66,16 +64,11 @@ def merge_feeds(usable: DataFrame) -> DataFrame:
         .dropna(subset=list(FEEDS))
         .selectExpr(*FETCH_KEY, f"stack({len(FEEDS)}, {labelled_bodies}) AS (feed, body)")
     )
-    last_values = (
-        F.expr(f"max_by(struct({', '.join(measures)}), _index) FILTER (WHERE feed = '{feed}') AS {feed}")
-        for feed, measures in FEEDS.items()
-    )
     return (
-        response_hours(responses)
+        response_hours(responses, verbatim)
         .groupBy(*FETCH_KEY, "observed_at")
-        .agg(*last_values)
-        .where("air IS NOT NULL")
-        .select("*", "air.*", "weather.*")
+        .agg(F.expr("bool_or(feed = 'air') AS has_air"), *_last_values())
+        .where("has_air")
         .select(*RAW_FIELDS)
     )
 
@@ -94,12 +87,6 @@ def skipped_fetches(payloads: DataFrame) -> DataFrame:
     return fetches.where(" OR ".join(f"{feed}_state != 'ok'" for feed in FEEDS))
 
 
-def typed_measures(rows: DataFrame) -> DataFrame:
-    """Read the measures as doubles. Quoted numbers count; junk and non-finite values become null."""
-    text = rows.withColumns({name: F.expr(f"try_cast({name} AS string)") for name in FEED_MEASURES})
-    return text.withColumns({name: parse_measure(name) for name in FEED_MEASURES})
-
-
 def described_date() -> Column:
     """The day that a reading is filed under: the start of its time as written, valid or not."""
     return F.expr("left(observed_at, 10) AS obs_date")
@@ -110,5 +97,9 @@ def _known_feeds(payloads: DataFrame) -> DataFrame:
 
 
 def _with_usable(payloads: DataFrame) -> DataFrame:
-    parsed = with_json_object(_known_feeds(payloads), "body", "timezone: string", "_body")
-    return parsed.selectExpr("*", "_body IS NOT NULL AS usable").drop("_body")
+    parsed = with_json_object(_known_feeds(payloads), "body", "timezone: string", "parsed")
+    return parsed.selectExpr("*", "parsed IS NOT NULL AS usable")
+
+
+def _last_values() -> list[Column]:
+    return [F.expr(f"max_by({name}, index) FILTER (WHERE feed = '{feed}') AS {name}") for name, feed in _FEED_OF.items()]

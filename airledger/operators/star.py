@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.categories import aqi_category, measurement_cell, size_band
-from airledger.functions.temporal import local_time, year_month
+from airledger.functions.temporal import local_hour, year_month
 from airledger.operators.staging import measures_of
 from airledger.settings import Settings
 
@@ -57,7 +57,7 @@ def hourly_facts(staged: DataFrame, cities: DataFrame, settings: Settings) -> Da
         "observed_at",
         F.expr("cast(observed_at AS date) AS date_key"),
         F.expr("cast(hour(observed_at) AS bigint) AS hour_of_day"),
-        F.hour(local_time("observed_at", settings.local_zone)).cast("long").alias("hour_of_day_local"),
+        local_hour("observed_at", settings.local_zone).alias("hour_of_day_local"),
         *measures,
         *(column for source, column in derived.items() if source in measures),
         "ingested_at",

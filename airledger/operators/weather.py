@@ -17,20 +17,18 @@ MIN_DETERMINANT = 1e-6
 
 def correlations(facts: DataFrame, settings: Settings) -> DataFrame:
     """Pearson's correlation per city, pollutant and weather measure, over the hours that have both."""
-    pairings = [(air, weather) for air in AIR_MEASURES for weather in WEATHER_MEASURES]
-    stacked = ", ".join(f"{no}, {air}, {WAREHOUSE_NAME[weather]}" for no, (air, weather) in enumerate(pairings))
-    air_names, weather_names = (F.lit(list(names)) for names in zip(*pairings))
     defined = f"count(x) >= {MIN_PAIRS} AND min(x) < max(x) AND min(y) < max(y)"
     return (
         plausible_only(facts, settings)
-        .selectExpr("city_id", f"stack({len(pairings)}, {stacked}) AS (pairing, air, weather)")
-        .selectExpr("city_id", "pairing", "nvl2(weather, air, null) AS x", "nvl2(air, weather, null) AS y")
-        .groupBy("city_id", "pairing")
+        .select("*", F.posexplode(F.array(*AIR_MEASURES)).alias("air_no", "air"))
+        .select("*", F.posexplode(F.array(*map(WAREHOUSE_NAME.get, WEATHER_MEASURES))).alias("weather_no", "weather"))
+        .selectExpr("*", "nvl2(weather, air, null) AS x", "nvl2(air, weather, null) AS y")
+        .groupBy("city_id", "air_no", "weather_no")
         .agg(F.expr("count(x) AS pairs"), F.expr(f"if({defined}, corr(x, y), null) AS correlation"))
         .select(
             "city_id",
-            F.get(air_names, "pairing").alias("air_measure"),
-            F.get(weather_names, "pairing").alias("weather_measure"),
+            F.get(F.lit(list(AIR_MEASURES)), "air_no").alias("air_measure"),
+            F.get(F.lit(list(WEATHER_MEASURES)), "weather_no").alias("weather_measure"),
             "pairs",
             "correlation",
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger.functions.temporal import moment
 from airledger.operators import guidelines, marts
 from airledger.operators.registry import merge_edits
-from airledger.operators.staging import latest_versions, observed
+from airledger.operators.staging import latest_versions, newest_first, observed
 from airledger.operators.star import hourly_facts
 from airledger.schemas import READING_KEY
 from airledger.settings import Settings
@@ -27,7 +27,7 @@ def merge_versions(table: DatedTable, rows: DataFrame) -> list[date]:
     """Let versions of city-hours replace the stored ones that they beat, and return the dates rewritten."""
     dates = dates_in(rows)
     if dates or not table.exists():
-        table.replace_dates(latest_versions(table.together_with(rows, dates)), dates)
+        table.replace_dates(table.together_with(latest_versions(rows), dates), dates, best_first=newest_first(rows))
     return dates
 
 

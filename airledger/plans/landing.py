@@ -3,8 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from airledger.operators import ingest, raw_lines
 from airledger.session import concurrently
@@ -33,15 +32,14 @@ class Landed(NamedTuple):
 
 def report_skipped(payloads: DataFrame, skipped: WholeTable) -> None:
     """Store and log the fetches that have a failed feed. One dead city must not stop the others."""
-    seen = Observation()
-    skipped.replace(ingest.skipped_fetches(payloads).observe(seen, F.expr("count(*) AS fetches")))
-    if seen.get["fetches"]:
-        log.warning("skipped %d fetches with a failed feed; see %s", seen.get["fetches"], skipped.releases.root.path)
+    skipped.replace(ingest.skipped_fetches(payloads))
+    if count := skipped.read().count():
+        log.warning("skipped %d fetches with a failed feed; see %s", count, skipped.releases.root.path)
 
 
 def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable) -> Landed:
     """Merge the responses and append the readings to the days that they describe."""
-    readings = ingest.merge_feeds(ingest.usable_responses(payloads))
+    readings = ingest.merge_feeds(ingest.usable_responses(payloads), verbatim=True)
     dates, _ = concurrently(
         folder.spark, [lambda: folder.append(raw_lines.to_lines(readings)), lambda: report_skipped(payloads, skipped)]
     )

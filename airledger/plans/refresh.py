@@ -35,6 +35,7 @@ class Site:
     """Everything that one installation stores, under one folder."""
 
     def __init__(self, root: Location) -> None:
+        self.root = root
         self.raw = RawFolder(root / "raw")
         self.warehouse = Warehouse(root / "warehouse")
         self.publication = Publication(root / "published")

@@ -15,7 +15,7 @@ from airledger.sources.tables import WholeTable
 
 def payload_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's parallel arrays as one row per hour."""
-    return ingest.typed_measures(ingest.response_rows(Snapshot(spark, data_dir).table("feed_payloads")))
+    return ingest.response_rows(Snapshot(spark, data_dir).table("feed_payloads"))
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     payloads = data.table("feed_payloads")
     report_skipped(payloads, WholeTable(data.workspace("skipped")))
-    return ingest.typed_measures(ingest.merge_feeds(ingest.usable_responses(payloads)))
+    return ingest.merge_feeds(ingest.usable_responses(payloads))
 
 
 def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ SESSION_DEFAULTS = {
 }
 
 
-def local_config(cores: int, memory: str = "8g") -> dict[str, str]:
+def local_config(cores: int, memory: str = "4g") -> dict[str, str]:
     """Settings for one machine, where inputs are a few small files and listing them is cheap."""
     return {
         "spark.master": f"local[{cores}]",

@@ -5,9 +5,10 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from airledger.scaling.ranking import first_per
 from airledger.sources.files import Location
 from airledger.sources.releases import Releases
 
@@ -85,12 +86,25 @@ class DatedTable:
         """The given rows and the stored ones of the given dates, if any."""
         return self.read(dates).unionByName(rows) if self.exists() else rows
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date | None], note: str | None = None) -> None:
-        """Make ``rows`` the whole content of ``dates``. Files of other dates are not touched."""
+    def replace_dates(
+        self,
+        rows: DataFrame,
+        dates: Collection[date | None],
+        note: str | None = None,
+        best_first: Sequence[Column | str] = (),
+    ) -> None:
+        """Make ``rows`` the whole content of ``dates``. Files of other dates are not touched.
+
+        With ``best_first``, a key may come a few times and its first row in that order is stored. Choosing
+        it here takes no shuffle beyond the one that arranges the files.
+        """
+        arranged = cluster_by_date(rows, self.keys)
+        if best_first:
+            arranged = first_per(arranged, ["date_key", *self.keys], best_first)
         homes = _contents(self.releases.current())["partitions"]
         replaced = set(map(_partition, dates))
         with self.releases.draft() as release:
-            cluster_by_date(rows, self.keys).write.mode("append").partitionBy("date_key").parquet(release.path)
+            arranged.write.mode("append").partitionBy("date_key").parquet(release.path)
             written = {entry.name for entry in release.entries() if entry.name.startswith("date_key=")}
             if not written <= replaced:
                 raise ValueError(f"rows lie outside the dates to replace: {sorted(written - replaced)}")

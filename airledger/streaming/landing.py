@@ -40,7 +40,7 @@ class IngestStream(StreamJob):
 
         # Readings go first: the response that loses must still be stored if this batch has to be repeated.
         dates = dates_in(ingest.response_hours(concerned.where("feed = 'air'")).select(_date_of("observed_at")))
-        merged = ingest.typed_measures(ingest.merge_feeds(concerned)).select("*", _date_of("observed_at"))
+        merged = ingest.merge_feeds(concerned).select("*", _date_of("observed_at"))
         self.readings.replace_keys(merged, fetches, dates)
         self.responses.replace_dates(first_per(known, [*ingest.FETCH_KEY, "feed"], ["response_id"]), run_dates)
 

@@ -64,11 +64,12 @@ class SilenceAlertStream(CityStreamJob):
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
             .withColumn("resumed_at", F.lead("first_seen").over(in_time))
         )
-        due = F.col("last_seen") + patience
-        self.spells.replace(spells.withColumn("alert_at", F.when(due <= F.coalesce("resumed_at", now), due)).drop("spell"))
+        self.spells.replace(_with_alert(spells.drop("spell"), settings))
 
     def result(self) -> DataFrame:
-        return self.spells.read().where("alert_at IS NOT NULL").select("city_id", "last_seen", "alert_at", "resumed_at")
+        """The alerts by the present clock. If every city falls silent, no batch comes to open them."""
+        alerts = _with_alert(self.spells.read(), self.now()).where("alert_at IS NOT NULL")
+        return alerts.select("city_id", "last_seen", "alert_at", "resumed_at")
 
 
 class GuidelineAlertStream(CityStreamJob):
@@ -82,3 +83,8 @@ class GuidelineAlertStream(CityStreamJob):
 
     def result(self) -> DataFrame:
         return GuidelineAlerts(self.root).table.read().drop("date_key")
+
+
+def _with_alert(spells: DataFrame, settings: Settings) -> DataFrame:
+    due = F.col("last_seen") + hours(settings.fresh_hours)
+    return spells.withColumn("alert_at", F.when(due <= F.coalesce("resumed_at", moment(settings.as_of)), due))

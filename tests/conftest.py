@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     """A session whose time zone is far from UTC and has clock changes of its own, which no result may show."""
     session = get_session(
         {
-            **local_config(cores=4, memory="4g"),
+            **local_config(cores=4),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }

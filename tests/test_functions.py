@@ -70,7 +70,7 @@ def test_local_hour_follows_daylight_saving(check):
         datetime(2026, 10, 29, 20): 23,
         datetime(2026, 10, 29, 21): 23,
     }
-    check("timestamp_ntz", F.hour(temporal.local_time("x", "Africa/Cairo")), expected)
+    check("timestamp_ntz", temporal.local_hour("x", "Africa/Cairo"), expected)
 
 
 def test_time_arithmetic_ignores_the_session_zone(check):

@@ -11,13 +11,14 @@ from tests.building import STAMP, line, log_lines, payloads, response, rows_of
 ONE, TWO, THREE = (f"2025-11-10T0{hour}:00" for hour in (1, 2, 3))
 
 
-def merged(spark, *responses):
-    return ingest.merge_feeds(ingest.usable_responses(payloads(spark, responses)))
+def merged(spark, *responses, verbatim=False):
+    return ingest.merge_feeds(ingest.usable_responses(payloads(spark, responses)), verbatim)
 
 
 def test_ragged_arrays_line_up_by_index(spark):
-    body = {"time": [ONE, TWO], "pm2_5": [1.5], "pm10": [1, 2, 3], "ozone": "none", "temperature_2m": [9, 9]}
-    rows = ingest.typed_measures(ingest.response_rows(payloads(spark, [response(1, "a", "air", body)] * 2)))
+    body = {"time": [ONE, TWO], "pm2_5": [1.5], "pm10": [1, 2, 3], "temperature_2m": [9, 9]}
+    body = {"ozone": "", "us_aqi": {"time": [1]}, "sulphur_dioxide": 5, **body}
+    rows = ingest.response_rows(payloads(spark, [response(1, "a", "air", body)] * 2))
     assert rows_of(rows, "observed_at", "pm2_5", "pm10", "ozone", "us_aqi", "temperature_2m") == [
         (ONE, 1.5, 1.0, None, None, None),
         (TWO, None, 2.0, None, None, None),
@@ -26,7 +27,7 @@ def test_ragged_arrays_line_up_by_index(spark):
 
 def test_a_repeated_time_takes_its_last_index_even_if_null(spark):
     body = {"time": [ONE, None, 7, ONE], "pm2_5": [1, 2, 3, None], "pm10": [1, 2, 3, 4]}
-    rows = ingest.typed_measures(ingest.response_rows(payloads(spark, [response(1, "a", "air", body)])))
+    rows = ingest.response_rows(payloads(spark, [response(1, "a", "air", body)]))
     assert rows_of(rows, "observed_at", "pm2_5", "pm10") == [(ONE, None, 4.0)]
 
 
@@ -42,7 +43,7 @@ def test_air_hours_decide_which_readings_exist(spark):
         response(1, "a", "air", {"time": [ONE, TWO], "pm2_5": [1, 2]}),
         response(2, "a", "weather", {"time": [THREE, TWO], "temperature_2m": [30, 20]}),
     )
-    assert rows_of(ingest.typed_measures(readings), "observed_at", "pm2_5", "temperature_2m") == [
+    assert rows_of(readings, "observed_at", "pm2_5", "temperature_2m") == [
         (ONE, 1.0, None),
         (TWO, 2.0, 20.0),
     ]
@@ -59,7 +60,7 @@ def test_a_fetch_needs_both_feeds_and_takes_their_first_good_attempts(spark):
         response(6, "corrupt", "weather", "<html>"),
         response(7, "halved", "weather", "{}"),
     ]
-    assert rows_of(ingest.typed_measures(merged(spark, *responses)), "city_id", "pm2_5") == [("retried", 2.0)]
+    assert rows_of(merged(spark, *responses), "city_id", "pm2_5") == [("retried", 2.0)]
     assert rows_of(ingest.skipped_fetches(payloads(spark, responses))) == [
         ("corrupt", STAMP, "ok", "failed", 2),
         ("halved", STAMP, "absent", "ok", 1),
@@ -68,7 +69,8 @@ def test_a_fetch_needs_both_feeds_and_takes_their_first_good_attempts(spark):
 
 def test_lines_keep_values_and_stamps_as_the_feeds_gave_them(spark):
     air = response(1, "a", "air", {"time": [ONE], "pm2_5": ["2.50"], "pm10": [1.25], "ozone": ["n/a"]}, stamp="first")
-    landed = raw_lines.to_lines(merged(spark, air, response(2, "a", "weather", "{}", stamp="first"))).first()
+    weather = response(2, "a", "weather", "{}", stamp="first")
+    landed = raw_lines.to_lines(merged(spark, air, weather, verbatim=True)).first()
     fields = json.loads(landed.line_text)
     assert landed.obs_date == "2025-11-10"
     assert [fields[name] for name in ("ingested_at", "pm2_5", "pm10", "ozone", "us_aqi")] == ["first", "2.50", 1.25, "n/a", None]
