@@ -2,21 +2,34 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
+from airledger.operators.star import city_dimension
 from airledger.plans.refresh import STAGES, Refresh, Site
 from airledger.queries import catalog, snapshot
 from airledger.session import get_session, local_config
 from airledger.settings import Settings, utc_now
 from airledger.sources.files import Location
+from airledger.streaming.landing import IngestStream, RawFolderStream
+from airledger.streaming.monitors import GuidelineAlertStream, RunQualityStream, SilenceAlertStream
+from airledger.streaming.warehouse import DailyMartStream, FactStream, LatestCityStream
 
 log = logging.getLogger("airledger")
 
+READING_STREAMS = {
+    "facts": FactStream,
+    "daily": DailyMartStream,
+    "latest": LatestCityStream,
+    "run-quality": RunQualityStream,
+    "silence-alerts": SilenceAlertStream,
+    "guideline-alerts": GuidelineAlertStream,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 for any failure, a blocked quality gate included."""
@@ -42,6 +55,33 @@ def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
     ).run(args.command)
 
 
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    site, settings = Site(Location(spark, args.site)), Settings(as_of=args.as_of or utc_now())
+    root, clock = site.root / "streams" / args.job, None if args.as_of else utc_now
+
+    def required(option: str) -> str:
+        if not getattr(args, option):
+            raise ValueError(f"stream {args.job!r} needs --{option}")
+        return getattr(args, option)
+
+    def inbox(schema: str) -> DataFrame:
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", args.files).parquet(required("inbox"))
+
+    if args.job == "raw-folder":
+        job, stream = RawFolderStream(root, settings, clock), site.raw.watch(args.files)
+    elif args.job == "ingest":
+        job, stream = IngestStream(root, settings, clock), inbox(schemas.FEED_PAYLOADS)
+    else:
+        cities = city_dimension(_read(spark, required("registry"), schemas.CITY_REGISTRY))
+        job, stream = READING_STREAMS[args.job](root, cities, settings, clock), inbox(schemas.RAW_READINGS)
+
+    if args.every:
+        job.start(stream, processingTime=f"{args.every} seconds").awaitTermination()
+    else:
+        job.catch_up(stream)
+    _deliver(job.result(), args)
+
+
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     Site(Location(spark, args.site)).warehouse.open()
     _deliver(spark.sql(args.statement), args)
@@ -53,7 +93,11 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(catalog.named_queries()[args.name](spark, args.data), args)
 
 
-def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+def _print_published(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(Site(Location(spark, args.site)).publication.releases.require_current().path)
+
+
+def _print_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     for location in Site(Location(spark, args.site)).superseded():
         print(location.path)
 
@@ -74,32 +118,39 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    site, clock, registry, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    site.add_argument("--site", required=True, help="the folder that holds the installation")
+    clock.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the run, in UTC")
+    registry.add_argument("--registry", help="the city registry, as Parquet or JSON")
+    output.add_argument("--out", help="write all rows as Parquet to this new folder")
+    output.add_argument("--rows", type=int, default=20, help="how many rows to print without --out")
+
     parser = argparse.ArgumentParser(prog="airledger", description="A warehouse for hourly air-quality readings.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, summary: str, handler) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(handler=handler)
+    def command(name: str, summary: str, handler: Callable, *options) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=summary, description=summary, parents=options)
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
-        if name != "query":
-            sub.add_argument("--site", required=True, help="the folder that holds the installation")
-        if name in (*STAGES, "query"):
-            sub.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the run, in UTC")
-        if name in ("sql", "query"):
-            sub.add_argument("--out", help="write all rows as Parquet to this new folder")
-            sub.add_argument("--rows", type=int, default=20, help="how many rows to print without --out")
+        sub.set_defaults(handler=handler)
         return sub
 
-    for stage, steps in STAGES.items():
-        sub = command(stage, ", ".join(steps), _run_stage)
-        sub.add_argument("--payloads", help="the table of feed responses to land")
-        sub.add_argument("--registry", help="the city registry")
-        sub.add_argument("--model", type=Path, action="append", default=[], help="a .sql file to build as a further table")
-        sub.add_argument("--strict", action="store_true", help="stop on a malformed raw line")
+    for name, steps in STAGES.items():
+        stage = command(name, ", ".join(steps), _run_stage, site, clock, registry)
+        stage.add_argument("--payloads", help="the feed responses to land, as Parquet or JSON")
+        stage.add_argument("--model", type=Path, action="append", default=[], help="a .sql file to build as a table")
+        stage.add_argument("--strict", action="store_true", help="stop on a malformed raw line")
 
-    command("sql", "query the last finished build", _run_sql).add_argument("statement")
-    command("superseded", "list stored paths that nothing reads any more", _list_superseded)
-    query = command("query", "run a ready-made query on a folder of input tables", _run_query)
+    stream = command("stream", "keep a table current as files arrive", _run_stream, site, clock, registry, output)
+    stream.add_argument("job", choices=["ingest", "raw-folder", *READING_STREAMS])
+    stream.add_argument("--inbox", help="the folder in which Parquet files of responses or readings arrive")
+    stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
+    stream.add_argument("--files", type=int, default=1000, help="the most files in one batch")
+
+    query = command("query", "run a ready-made query on a folder of input tables", _run_query, clock, output)
     query.add_argument("name", choices=sorted(catalog.named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
+
+    command("sql", "query the last finished build", _run_sql, site, output).add_argument("statement")
+    command("published", "print the folder of the current exports", _print_published, site)
+    command("superseded", "list stored paths that nothing reads any more", _print_superseded, site)
     return parser

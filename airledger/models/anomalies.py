@@ -31,7 +31,7 @@ def anomaly_scores(facts: DataFrame, settings: Settings, flag_above: float = 7.0
     """Score each hour that passes the range checks by its Mahalanobis distance from the usual combinations.
 
     ``suspect_measure`` is the measure that the others predict worst, and ``suspect_sigmas`` its signed
-    distance from that prediction. An hour is judged on the measures that it has. The model is fitted twice,
+    distance from that prediction. An hour is scored on the measures that it has. The model is fitted twice,
     the second time without the hours that the first fit flagged, so that faults do not hide themselves.
     """
     in_range = facts

@@ -63,7 +63,9 @@ def adjusted_levels(facts: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve ``multiply(x) = target`` for a positive semi-definite operator whose diagonal is near ``scale``."""
     solution, residual = np.zeros(len(target)), target.astype(float)
     direction = residual / scale

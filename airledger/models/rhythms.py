@@ -13,6 +13,9 @@ MAX_ITERATIONS = 200
 # The grouping is final once no more than this share of the cities would still change cluster.
 SETTLED_SHARE = 0.01
 
+# Shapes closer than this differ by floating-point noise only.
+SAME_SHAPE = 1e-9
+
 Centres = dict[int, list[float]]
 
 
@@ -56,8 +59,8 @@ def profile_clusters(facts: DataFrame, settings: Settings, clusters: int = 4) ->
             break
         assignment, centres = nearest, moved_centres
 
-    distance = F.coalesce(*(F.when(F.col("cluster_no") == number, _distance(mean)) for number, mean in centres.items()))
-    return shapes.withColumn("cluster_no", assignment).select("city_id", "peak_hour", "cluster_no", distance.alias("distance"))
+    distances = (F.when(F.col("cluster_no") == number, _distance(mean)) for number, mean in centres.items())
+    return shapes.withColumn("cluster_no", assignment).withColumn("distance", F.coalesce(*distances)).drop("shape")
 
 
 def _regroup(shapes: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
@@ -79,7 +82,10 @@ def _regroup(shapes: DataFrame, assignment: Column, previous: Column) -> tuple[C
 def _seed_for_empty_cluster(shapes: DataFrame, centres: Centres, clusters: int) -> Centres:
     """An unused cluster number, if there is one, starts at the shape that is worst served."""
     unused = [number for number in range(clusters) if number not in centres]
-    return {unused[0]: shapes.orderBy(_nearest(centres).desc(), "city_id").first().shape} if unused else {}
+    if not unused:
+        return {}
+    worst = shapes.withColumn("distance", _nearest(centres)["distance"]).orderBy(F.desc("distance"), "city_id").first()
+    return {unused[0]: worst.shape} if worst.distance > SAME_SHAPE else {}
 
 
 def _distance(centre: list[float]) -> Column:
@@ -88,5 +94,8 @@ def _distance(centre: list[float]) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = (F.struct(_distance(mean).alias("distance"), F.expr(f"{n}L AS cluster_no")) for n, mean in centres.items())
+    options = (
+        F.struct(_distance(mean).alias("distance"), F.expr(f"{number}L AS cluster_no"))
+        for number, mean in centres.items()
+    )
     return F.array_min(F.array(*options))

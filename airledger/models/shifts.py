@@ -19,40 +19,22 @@ MAX_ERROR_AGAINST_TREND = 0.6
 _SERIES = ["city_id", "measure_name", "aspect"]
 
 
-def lasting_shifts(facts: DataFrame, settings: Settings, min_days: int = 7, min_strength: float = 4.0) -> DataFrame:
+def strongest_steps(facts: DataFrame, settings: Settings, min_days: int = 7, min_strength: float = 4.0) -> DataFrame:
     """The strongest step in each city's and the network's daily ``level`` and ``spread`` of each measure.
 
-    Cities are judged against the network's median of the day, which removes the weather that all share.
+    Cities are compared with the network's median of the day, which removes the weather that all share.
     That median is itself a series, with a null ``city_id``, and shows changes that hit every city at once.
-    ``strength`` is the step in units of day-to-day noise. A step needs ``min_days`` on each side, which rules
-    out passing storms, and must fit clearly better than a straight line, which rules out the seasons.
+    A step needs ``min_days`` on each side, which rules out passing storms. Its ``strength`` is its size in
+    units of day-to-day noise. It is marked ``shifted`` if it is strong enough and fits clearly better than a
+    straight line, which rules out the seasons.
     """
-    measures = measures_of(facts)
-    per_measure = (
-        f"""struct('{name}' AS measure_name, count({name}) AS hours,
-                   avg({name}) AS level, ln(stddev_pop({name}) + {MIN_NOISE}D) AS spread)"""
-        for name in measures
-    )
     series = Window.partitionBy(*_SERIES)
-    city_days = materialize(
-        plausible_only(facts, settings)
-        .selectExpr("city_id", "date_key", *(f"{comparable(name)} AS {name}" for name in measures))
-        .groupBy("city_id", "date_key")
-        .agg(F.expr(f"array({', '.join(per_measure)}) AS measures"))
-        .select("city_id", "date_key", F.inline("measures"))
-        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
-        .unpivot(["city_id", "date_key", "measure_name"], ["level", "spread"], "aspect", "value")
-        .withColumn("value", F.col("value") - F.avg("value").over(series))
-    )
-    network = city_days.groupBy("date_key", "measure_name", "aspect").agg(F.percentile_approx("value", 0.5).alias("usual"))
-    own_part = city_days.join(network, network.columns[:3]).withColumn("value", F.expr("value - usual")).drop("usual")
-    days = own_part.unionByName(network.withColumnRenamed("usual", "value"), allowMissingColumns=True)
-
     in_time = series.orderBy("date_key")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        days.withColumns(
+        _daily_series(facts, settings)
+        .withColumns(
             {
                 "days": F.count("*").over(whole),
                 "total": F.sum("value").over(whole),
@@ -67,10 +49,36 @@ def lasting_shifts(facts: DataFrame, settings: Settings, min_days: int = 7, min_
         .withColumn("change", F.expr("try_divide(total - total_before, days_after) - total_before / days_before"))
         .withColumn("unexplained", F.expr("variance - change * change * days_before * days_after / (days * days)"))
     )
+    beats_trend = F.expr(f"(unexplained <= {MAX_ERROR_AGAINST_TREND}D * variance * (1 - trend_fit)) IS TRUE")
     return (
         splits.withColumn("rank", F.row_number().over(series.orderBy("unexplained", "date_key")))
+        .where("rank = 1")
         .withColumn("strength", F.expr(f"abs(change) / sqrt(greatest(unexplained, {MIN_NOISE**2}D))"))
-        .where(f"rank = 1 AND strength >= {min_strength}D")
-        .where(f"unexplained <= {MAX_ERROR_AGAINST_TREND}D * variance * (1 - trend_fit)")
-        .selectExpr(*_SERIES, "date_key AS shift_date", "days_before", "days_after", "change", "strength")
+        .withColumn("shifted", (F.col("strength") >= min_strength) & beats_trend)
+        .selectExpr(*_SERIES, "date_key AS shift_date", "days_before", "days_after", "change", "strength", "shifted")
+    )
+
+
+def _daily_series(facts: DataFrame, settings: Settings) -> DataFrame:
+    """One ``value`` per series and well-covered day, as a difference from what is usual for both."""
+    measures = measures_of(facts)
+    per_measure = (
+        f"""struct('{name}' AS measure_name, count({name}) AS hours,
+                   avg({name}) AS level, ln(stddev_pop({name}) + {MIN_NOISE}D) AS spread)"""
+        for name in measures
+    )
+    series = Window.partitionBy(*_SERIES)
+    city_days = materialize(
+        plausible_only(facts, settings)
+        .selectExpr("city_id", "date_key", *(f"{comparable(name)} AS {name}" for name in measures))
+        .groupBy("city_id", "date_key")
+        .agg(F.expr(f"array({', '.join(per_measure)}) AS measures"))
+        .select("city_id", "date_key", F.inline("measures"))
+        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
+        .unpivot(["city_id", "date_key", "measure_name"], ["level", "spread"], "aspect", "value")
+        .withColumn("value", F.col("value") - F.avg("value").over(series))
     )
+    day = ["date_key", "measure_name", "aspect"]
+    network = materialize(city_days.groupBy(day).agg(F.percentile_approx("value", 0.5).alias("usual")))
+    own_part = city_days.join(network, day).withColumn("value", F.expr("value - usual")).drop("usual")
+    return own_part.unionByName(network.withColumnRenamed("usual", "value"), allowMissingColumns=True)

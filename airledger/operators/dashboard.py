@@ -8,17 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import exact_mean, round_scaled, whole_half_up
+from airledger.functions.numeric import exact_mean, whole_half_up
 from airledger.scaling.ranking import first_per, with_position
+from airledger.scaling.skew import with_group_figures
 from airledger.settings import Settings
 
 COLOR_SLOTS = 8
 
-# ``city_ranking`` for users who would rather ask the warehouse in SQL.
-CITY_RANKING_SQL = """
-    SELECT city_name, round(try_divide(sum(round(avg_pm2_5 * 1e4)), count(avg_pm2_5) * 1e4) * 10) / 10 AS pm25
-    FROM mart_daily_city GROUP BY city_name ORDER BY pm25 DESC NULLS LAST, city_name NULLS LAST"""
-
 
 def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
@@ -58,8 +54,8 @@ def current_readings(latest: DataFrame) -> DataFrame:
         "city_id", "city_name", "aqi_grid", "observed_at", "pm2_5", "us_aqi", "aqi_category", "temperature_c"
     )
     ranked = with_position(shown, worst_first())
-    cells = ranked.groupBy("aqi_grid").agg(F.expr("count(*) > 1 AS shared_cell"))
-    return ranked.join(cells, "aqi_grid").select(*ranked.columns, "shared_cell")
+    flagged = with_group_figures(ranked, ["aqi_grid"], F.expr("count(*) > 1 AS shared_cell"))
+    return flagged.select(*ranked.columns, "shared_cell")
 
 
 def headline_figures(latest: DataFrame, health: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def cell_members(*feeds: DataFrame) -> DataFrame:
 def cell_labels(members: DataFrame) -> DataFrame:
     """Each cell's sorted city names as one ``label``, and their ``name_count``."""
     names = members.groupBy("aqi_grid").agg(F.sort_array(F.collect_set("city_name")).alias("names"))
-    return names.selectExpr("aqi_grid", "array_join(names, ' / ') AS label", "cast(size(names) AS bigint) AS name_count")
+    return names.selectExpr("aqi_grid", "array_join(names, ' / ') AS label", "bigint(size(names)) AS name_count")
 
 
 def with_series_index(labels: DataFrame) -> DataFrame:
@@ -117,9 +113,15 @@ def profile_series(profile: DataFrame, labels: DataFrame) -> DataFrame:
     return _dense_series(profile, labels, "hour_of_day_local", clock, ascending("city_name")).drop("points")
 
 
+def city_means_sql(daily: str = "mart_daily_city") -> str:
+    """The statement behind ``city_ranking``, which users can also run on the warehouse's views themselves."""
+    mean = "try_divide(sum(round(avg_pm2_5 * 1e4)), count(avg_pm2_5) * 1e4)"
+    return f"SELECT city_name, round({mean} * 10) / 10 AS pm25 FROM {daily} GROUP BY city_name"
+
+
 def city_ranking(daily: DataFrame) -> DataFrame:
     """City names by the unweighted mean of their daily PM2.5 means, worst first."""
-    means = daily.groupBy("city_name").agg(round_scaled(exact_mean("avg_pm2_5"), 1).alias("pm25"))
+    means = daily.sparkSession.sql(city_means_sql("{daily}"), daily=daily)
     return with_position(means, [F.desc_nulls_last("pm25"), *ascending("city_name")])
 
 

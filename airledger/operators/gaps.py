@@ -74,17 +74,15 @@ def fill_gaps(facts: DataFrame, measure: str = "pm2_5", max_span_hours: int = 6)
 
     A hole is bridged linearly if the known hours around it are at most ``max_span_hours`` apart.
     """
-    known = facts.where(F.col(measure).isNotNull() & on_the_hour("observed_at")).select("city_id", "observed_at", measure)
+    known = facts.select("city_id", "observed_at", measure).dropna().where(on_the_hour("observed_at"))
     span = F.coalesce(hours_between(F.col("previous.observed_at"), F.col("observed_at")), F.lit(1))
+    origin = f"CASE WHEN back = 0 THEN 'measured' WHEN span <= {max_span_hours} THEN 'interpolated' ELSE 'missing' END"
     bridged = f"previous.{measure} + ({measure} - previous.{measure}) * (span - back) / span"
     return (
         in_sequence(known, ["city_id"], "observed_at", [measure])
         .withColumn("span", span)
         .withColumn("back", F.expr("explode(sequence(0, span - 1))"))
-        .withColumn(
-            "origin",
-            F.expr(f"CASE WHEN back = 0 THEN 'measured' WHEN span <= {max_span_hours} THEN 'interpolated' ELSE 'missing' END"),
-        )
+        .withColumn("origin", F.expr(origin))
         .selectExpr(
             "city_id",
             "observed_at - back * INTERVAL 1 HOUR AS observed_at",

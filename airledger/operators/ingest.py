@@ -23,10 +23,11 @@ def response_hours(responses: DataFrame, verbatim: bool = False) -> DataFrame:
     Measures are doubles: quoted numbers count, and junk and non-finite values are null. With ``verbatim``
     they stay JSON values, so that the raw folder receives what the feed said rather than our reading of it.
     """
-    element = "variant" if verbatim else "string"
+    element, read = ("variant", F.col) if verbatim else ("string", parse_measure)
     hourly = ", ".join(["time: array<variant>", *(f"{name}: array<{element}>" for name in FEED_MEASURES)])
     own_series = (
-        f"coalesce(if(feed = '{feed}', parsed.hourly.{name}, null), array()) AS {name}" for name, feed in _FEED_OF.items()
+        f"coalesce(if(feed = '{feed}', parsed.hourly.{name}, null), array()) AS {name}"
+        for name, feed in _FEED_OF.items()
     )
     kept = [name for name in responses.columns if name in RESPONSE_KEY]
     hours = (
@@ -35,7 +36,7 @@ def response_hours(responses: DataFrame, verbatim: bool = False) -> DataFrame:
         .select(*kept, F.posexplode(F.arrays_zip("time", *FEED_MEASURES)).alias("index", "hour"))
         .where("schema_of_variant(hour.time) = 'STRING'")
     )
-    measures = (F.col(f"hour.{name}") if verbatim else parse_measure(f"hour.{name}").alias(name) for name in FEED_MEASURES)
+    measures = (read(f"hour.{name}").alias(name) for name in FEED_MEASURES)
     return hours.select(*kept, "index", F.expr("cast(hour.time AS string) AS observed_at"), *measures)
 
 
@@ -102,4 +103,6 @@ def _with_usable(payloads: DataFrame) -> DataFrame:
 
 
 def _last_values() -> list[Column]:
-    return [F.expr(f"max_by({name}, index) FILTER (WHERE feed = '{feed}') AS {name}") for name, feed in _FEED_OF.items()]
+    return [
+        F.expr(f"max_by({name}, index) FILTER (WHERE feed = '{feed}') AS {name}") for name, feed in _FEED_OF.items()
+    ]

@@ -92,9 +92,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Which fields occur with which kind of value, and in which files. Lenient reading hides such changes."""
-    objects = with_json_object(log_files_only(lines), "line_text", "city_id: string", "_line").where("_line IS NOT NULL")
+    parsed = with_json_object(log_files_only(lines), "line_text", "city_id: string", "_line")
     return (
-        json_field_kinds(objects.select("file_name", "line_text"), "line_text")
+        json_field_kinds(parsed.where("_line IS NOT NULL").select("file_name", "line_text"), "line_text")
         .groupBy("field_name", "json_kind", "file_name")
         .count()
         .groupBy("field_name", "json_kind")

@@ -10,6 +10,7 @@ from airledger.operators.star import with_city
 from airledger.scaling.components import with_component
 from airledger.scaling.proximity import clique, clique_links, pairs_within
 from airledger.scaling.ranking import first_per
+from airledger.scaling.skew import with_group_figures
 from airledger.settings import Settings
 from airledger.sources.scratch import materialize
 
@@ -28,25 +29,28 @@ def nearby_cities(cities: DataFrame, settings: Settings) -> DataFrame:
 def proximity_clusters(cities: DataFrame, settings: Settings) -> DataFrame:
     """Built-up areas: cities joined by chains of steps no longer than one cell's width."""
     points = _as_nodes(_positioned(cities).withColumn("step", F.lit(0)), settings.cell_km)
-    members = materialize(with_component(points, "node", _node_links(points, settings.cell_km, max_steps=0)))
-    clusters = members.groupBy("component").agg(
+    members = with_component(points, "node", _node_links(points, settings.cell_km, max_steps=0))
+    return with_group_figures(
+        materialize(members.select("city_id", "population", "component")),
+        ["component"],
         F.expr("min(city_id) AS cluster_id"),
         F.expr("count(*) AS cluster_cities"),
         F.sum(head_count()).alias("cluster_population"),
-    )
-    return members.join(clusters, "component").select("city_id", *clusters.columns[1:])
+    ).drop("component", "population")
 
 
 def regional_episodes(facts: DataFrame, cities: DataFrame, settings: Settings, above_aqi: float = 150) -> DataFrame:
     """Pollution events: bad city-days joined over neighbouring cities and equal or adjacent dates."""
-    bad_days = facts.where(F.col("us_aqi") > above_aqi).groupBy("city_id", "date_key").agg(F.max("us_aqi").alias("peak"))
+    bad_hours = facts.where(F.col("us_aqi") > above_aqi)
+    bad_days = bad_hours.groupBy("city_id", "date_key").agg(F.max("us_aqi").alias("peak"))
     dated = with_city(bad_days, _positioned(cities), "position").withColumn("step", F.unix_date("date_key"))
     points = materialize(_as_nodes(dated, settings.neighbour_km))
 
     # A city without coordinates has no neighbours, but its own bad days still follow one another.
     unplaced = points.where("position IS NULL")
-    own_next_day = unplaced.selectExpr("city_id", "step + 1 AS step", "node AS before").join(unplaced, ["city_id", "step"])
-    links = _node_links(points, settings.neighbour_km, max_steps=1).union(own_next_day.select("before", "node"))
+    day_before = unplaced.selectExpr("city_id", "step + 1 AS step", "node AS before")
+    own_links = unplaced.join(day_before, ["city_id", "step"]).select("before", "node")
+    links = _node_links(points, settings.neighbour_km, max_steps=1).union(own_links)
 
     return (
         with_component(points, "node", links)

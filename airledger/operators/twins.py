@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.scaling.components import with_component
 from airledger.scaling.matching import SeriesIndex
+from airledger.scaling.skew import with_group_figures
 from airledger.sources.scratch import materialize
 
 COMPARED_MEASURES = ("pm2_5", "us_aqi")
@@ -45,12 +46,13 @@ def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
     )
     nodes = cities.selectExpr("city_id", "aqi_grid", "'cell ' || aqi_grid AS node")
     members = materialize(with_component(nodes, "node", links))
-    groups = members.groupBy("component").agg(
+    return with_group_figures(
+        members,
+        ["component"],
         F.expr("min(city_id) AS group_id"),
         F.expr("count(*) AS group_cities"),
         F.expr("count(DISTINCT aqi_grid) AS group_cells"),
-    )
-    return members.join(groups, "component").select("city_id", "aqi_grid", *groups.columns[1:])
+    ).drop("component", "node")
 
 
 def near_twins(facts: DataFrame, cities: DataFrame, min_hours: int = 48, min_percent: int = 80) -> DataFrame:

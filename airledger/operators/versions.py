@@ -15,6 +15,7 @@ from airledger.scaling.series import in_sequence
 from airledger.scaling.skew import crowded_keys
 from airledger.schemas import MEASURES, READING_KEY, VERSION_KEY, WAREHOUSE_NAME
 from airledger.settings import Settings
+from airledger.sources.scratch import materialize
 
 # A city-hour with more rows than this is not ordered in one piece.
 MAX_ROWS_PER_CITY_HOUR = 20_000
@@ -66,10 +67,12 @@ def forecast_error(readings: DataFrame, settings: Settings) -> DataFrame:
     """The error of the feed's PM2.5 forecasts against the values that replaced them, per city and lead time."""
     versions = observed(readings, settings.as_of).where("ingested_at IS NOT NULL").select(*VERSION_KEY, "pm2_5")
     plausible = within("pm2_5", settings.pm2_5_range)
-    actuals = latest_versions(versions.where("ingested_at >= observed_at")).where(plausible)
+    settled = latest_versions(versions.where("ingested_at >= observed_at")).where(plausible)
+    # Stored, so that Spark can split the join for a city-hour with very many forecasts.
+    actuals = materialize(settled.selectExpr(*READING_KEY, "pm2_5 AS actual"))
     forecasts = latest_versions(versions.where("ingested_at < observed_at"), VERSION_KEY).where(plausible)
     return (
-        forecasts.join(actuals.selectExpr(*READING_KEY, "pm2_5 AS actual"), list(READING_KEY))
+        forecasts.join(actuals, list(READING_KEY))
         .withColumn("error", F.expr("pm2_5 - actual"))
         .groupBy("city_id", hours_between(F.col("ingested_at"), F.col("observed_at")).alias("lead_hours"))
         .agg(

@@ -44,8 +44,8 @@ class Site:
 
     def superseded(self) -> list[Location]:
         """What earlier runs wrote and nothing reads any more. Deleting it is left to the retention policy."""
-        stores = (self.warehouse.builds, self.publication.releases, self.skipped_fetches.releases, self.quarantine.releases)
-        return self.raw.superseded() + [release for releases in stores for release in releases.superseded()]
+        stores = (self.warehouse, self.publication, self.skipped_fetches, self.quarantine)
+        return self.raw.superseded() + [release for store in stores for release in store.releases.superseded()]
 
 
 @dataclass

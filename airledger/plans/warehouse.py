@@ -1,5 +1,6 @@
 """The warehouse's eight tables: deriving them, storing them and opening them to SQL."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -30,6 +31,9 @@ TABLES = (
 # Longer names under which SQL can reach two of the tables as well.
 SQL_ALIASES = {"fact_hourly_air_quality": "fact_hourly", "mart_pipeline_health": "mart_health"}
 
+# A partitioned table loses the place of its partition column, and when empty has no file to tell its schema.
+_COLUMNS = "_columns.ddl"
+
 # Decides what becomes of a table before others are derived from it: (name, rows) -> rows to go on with.
 Keep = Callable[[str, DataFrame], DataFrame]
 
@@ -86,7 +90,7 @@ def open_to_sql(
     for view, name in {**{name: name for name in tables}, **SQL_ALIASES}.items():
         tables[name].createOrReplaceTempView(view)
     for name, statement in (models or {}).items():
-        if name in opened or name in SQL_ALIASES or not (name.isidentifier() and name[0].isalpha()):
+        if name in opened or name in SQL_ALIASES or not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} cannot be the name of a model")
         opened[name] = keep(name, tables["fact_hourly"].sparkSession.sql(statement))
         opened[name].createOrReplaceTempView(name)
@@ -97,19 +101,19 @@ class Warehouse:
     """The stored tables. A build replaces all of them at once, so readers never see a mixture of two."""
 
     def __init__(self, root: Location) -> None:
-        self.builds = Releases(root)
+        self.releases = Releases(root)
 
     def build(
         self, readings: DataFrame, registry: DataFrame, settings: Settings, models: Mapping[str, str] | None = None
     ) -> dict[str, DataFrame]:
         """Rebuild everything from typed readings, and return the stored tables, open to SQL."""
-        with self.builds.draft() as folder:
+        with self.releases.draft() as folder:
             keep = partial(self.store_table, folder)
             return open_to_sql(derive_tables(readings, registry, settings, keep), models, keep)
 
     def open(self) -> dict[str, DataFrame]:
         """The tables of the last finished build, open to SQL."""
-        folder = self.builds.require_current()
+        folder = self.releases.require_current()
         names = (entry.name for entry in folder.entries() if entry.is_folder)
         return open_to_sql({name: _read_table(folder / name) for name in names})
 
@@ -122,10 +126,6 @@ class Warehouse:
         return stored
 
 
-# A partitioned table loses the place of its partition column, and when empty has no file to tell its schema.
-_COLUMNS = "_columns.ddl"
-
-
 def _read_table(table: Location) -> DataFrame:
     if not (table / _COLUMNS).exists():
         return table.spark.read.parquet(table.path)

@@ -50,8 +50,9 @@ def spikes(facts: DataFrame, measure: str = "pm2_5", min_score: float = 6.0) ->
     """
     values = facts.where(F.col(measure).isNotNull()).select("city_id", "observed_at", measure)
     histogram = _with_median(values.groupBy("city_id", measure).count(), measure, "city_median")
+    deviations = histogram.withColumn("deviation", F.expr(f"abs({measure} - city_median)"))
     outliers = (
-        _with_median(histogram.withColumn("deviation", F.expr(f"abs({measure} - city_median)")), "deviation", "city_mad")
+        _with_median(deviations, "deviation", "city_mad")
         .withColumn("score", F.expr(f"try_divide({measure} - city_median, {MAD_SCALE}D * city_mad)"))
         .where(F.abs("score") > min_score)
     )

@@ -16,7 +16,9 @@ def evaluate_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
     violates = """CASE rule_kind
                       WHEN 'missing' THEN reading IS NULL
                       WHEN 'outside' THEN reading < nanvl(low_bound, null) OR reading > nanvl(high_bound, null) END"""
-    found = values.join(rules, "measure_name").where(violates).groupBy("rule_id").agg(F.sum("count").alias("found"))
-    return rules.join(found, "rule_id", "left").selectExpr(
-        "rule_id", "rule_name", "(found IS NULL) = expect_zero AS passed", "coalesce(found, 0) AS value", "severity", "note"
+    found = values.join(rules, "measure_name").where(violates).groupBy("rule_id").agg(F.sum("count").alias("value"))
+    return (
+        rules.join(found, "rule_id", "left")
+        .fillna({"value": 0})
+        .selectExpr("rule_id", "rule_name", "(value = 0) = expect_zero AS passed", "value", "severity", "note")
     )

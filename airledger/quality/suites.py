@@ -61,7 +61,9 @@ def gate_checks(settings: Settings) -> list[Check]:
         ),
         Check(
             "all cities reporting",
-            probes.too_few_reporting(FACTS, settings.hours_ago(settings.reporting_hours), settings.min_reporting_cities),
+            probes.too_few_reporting(
+                FACTS, settings.hours_ago(settings.reporting_hours), settings.min_reporting_cities
+            ),
             WARN,
             f"At least {settings.min_reporting_cities} cities should have a reading from the last "
             f"{settings.reporting_hours} hours.",

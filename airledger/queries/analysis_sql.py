@@ -13,7 +13,8 @@ _DISTANCES = """
         SELECT a.city_id AS city_a, b.city_id AS city_b,
                2 * 6371 * asin(least(1, sqrt(
                    sin(radians(b.latitude - a.latitude) / 2) ^ 2
-                   + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2
+                   + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                     * sin(radians(b.longitude - a.longitude) / 2) ^ 2
                ))) AS distance_km,
                a.aqi_grid = b.aqi_grid AS same_cell
         FROM located a, located b)"""
@@ -40,7 +41,8 @@ LOCAL_DAY_GUIDELINE = statement(
                {mean("pm2_5")} AS mean_pm2_5, {mean("pm10")} AS mean_pm10
         FROM observed GROUP BY ALL),
     lengths AS (
-        SELECT local_date, count(*) FILTER ({local_time("local_date + to_hours(shift)")}::DATE = local_date) AS hours_in_day
+        SELECT local_date,
+               count(*) FILTER ({local_time("local_date + to_hours(shift)")}::DATE = local_date) AS hours_in_day
         FROM (SELECT DISTINCT local_date FROM days), range(-24, 48) around(shift) GROUP BY ALL)
     SELECT city_id, local_date, hours_in_day, hours_observed, mean_pm2_5, mean_pm10, {_VERDICTS}
     FROM days JOIN lengths USING (local_date)"""
@@ -49,7 +51,8 @@ LOCAL_DAY_GUIDELINE = statement(
 POLLUTION_EPISODES = statement(
     f"""
     WITH marked AS (
-        SELECT *, (lag(observed_at) OVER w + INTERVAL 1 HOUR = observed_at AND lag(pm2_5) OVER w > 15) IS TRUE AS goes_on
+        SELECT *, (lag(observed_at) OVER w + INTERVAL 1 HOUR = observed_at
+                   AND lag(pm2_5) OVER w > 15) IS TRUE AS goes_on
         FROM observed WINDOW w AS (PARTITION BY city_id ORDER BY observed_at))
     SELECT city_id, first_hour, max(observed_at) AS last_hour, count(*) AS episode_hours, avg(pm2_5) AS mean_pm2_5,
            max(pm2_5) AS peak_pm2_5, first(observed_at ORDER BY pm2_5 DESC, observed_at) AS peak_at,
@@ -89,7 +92,8 @@ SORTED_MONTHLY_PM25 = statement(
 
 WORST_DAYS_BY_REGION = statement(
     """
-    SELECT governorate, row_number() OVER (PARTITION BY governorate ORDER BY us_aqi DESC, observed_at, city_id) AS sort_pos,
+    SELECT governorate,
+           row_number() OVER (PARTITION BY governorate ORDER BY us_aqi DESC, observed_at, city_id) AS sort_pos,
            aqi_grid, city_id, observed_at, us_aqi
     FROM (SELECT DISTINCT ON (governorate, aqi_grid, date_key) * FROM observed WHERE us_aqi IS NOT NULL
           ORDER BY us_aqi DESC, observed_at, city_id)
@@ -163,7 +167,8 @@ NEIGHBOUR_ESTIMATE = statement(
     WITH {_DISTANCES},
     holes AS (SELECT city_id, observed_at FROM observed WHERE pm2_5 IS NULL),
     nearest AS (
-        SELECT DISTINCT ON (h.city_id, h.observed_at, d.aqi_grid) h.*, d.pm2_5, 1 / greatest(distance_km, 1) ^ 2 AS weight
+        SELECT DISTINCT ON (h.city_id, h.observed_at, d.aqi_grid)
+               h.*, d.pm2_5, 1 / greatest(distance_km, 1) ^ 2 AS weight
         FROM holes h JOIN distances ON city_a = h.city_id AND distance_km <= 50
         JOIN observed d ON d.city_id = city_b AND d.observed_at = h.observed_at AND d.pm2_5 BETWEEN 0 AND 2000
         ORDER BY distance_km, d.city_id)
@@ -179,7 +184,8 @@ REGIONAL_EPISODES = statement(
         FROM observed WHERE us_aqi > 150 GROUP BY city_id, date_key),
     near AS (SELECT city_a, city_b FROM distances WHERE distance_km <= 50 UNION SELECT city_id, city_id FROM dim_city),
     links AS MATERIALIZED (
-        SELECT a.id AS source, b.id AS target FROM bad a JOIN near ON city_a = a.city_id JOIN bad b ON b.city_id = city_b
+        SELECT a.id AS source, b.id AS target
+        FROM bad a JOIN near ON city_a = a.city_id JOIN bad b ON b.city_id = city_b
         WHERE abs(a.date_key - b.date_key) <= 1),
     reach(origin, id) AS (
         SELECT id, id FROM bad UNION SELECT origin, target FROM reach JOIN links ON source = id AND target > origin)

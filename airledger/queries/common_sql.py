@@ -105,13 +105,15 @@ stg_readings AS (
 dim_city AS (
     SELECT city_id, name AS city_name, governorate, lat AS latitude, lon AS longitude, population,
            CASE WHEN aqi_grid <> '' THEN aqi_grid ELSE city_id END AS aqi_grid,
-           CASE WHEN population >= 4000000 THEN 'mega' WHEN population >= 1000000 THEN 'large' ELSE 'mid' END AS size_band
+           CASE WHEN population >= 4000000 THEN 'mega' WHEN population >= 1000000 THEN 'large'
+                ELSE 'mid' END AS size_band
     FROM registry),
 dim_date AS (
     SELECT date_key, year(date_key) AS year, month(date_key) AS month, day(date_key) AS day,
            left(date_key::VARCHAR, 7) AS year_month, dayname(date_key) AS day_name,
            dayname(date_key) IN ('Friday', 'Saturday') AS is_weekend
-    FROM (SELECT unnest(generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE AS date_key
+    FROM (SELECT unnest(generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE
+                 AS date_key
           FROM readings)),
 fact_hourly AS (
     SELECT city_id, observed_at, observed_at::DATE AS date_key, hour(observed_at) AS hour_of_day,
@@ -144,7 +146,8 @@ mart_health AS (
     FROM fact_hourly),
 trend AS (SELECT * FROM mart_daily_city WHERE date_key > {NOW}::DATE - 14),
 twins AS (
-    SELECT a.city_id AS city_a, b.city_id AS city_b, a.aqi_grid AS cell_a, b.aqi_grid AS cell_b, count(*) AS shared_hours
+    SELECT a.city_id AS city_a, b.city_id AS city_b, a.aqi_grid AS cell_a, b.aqi_grid AS cell_b,
+           count(*) AS shared_hours
     FROM placed a JOIN placed b ON a.observed_at = b.observed_at AND a.city_id < b.city_id AND a.aqi_grid <> b.aqi_grid
     GROUP BY ALL HAVING bool_and((a.pm2_5, a.us_aqi) IS NOT DISTINCT FROM (b.pm2_5, b.us_aqi))),
 check_values AS (
@@ -175,7 +178,10 @@ verdict AS (SELECT bool_and(passed OR severity = 'warn') AS published FROM check
 
 
 def statement(
-    select: str, readings: str = "FROM logged", payloads: str = "FROM feed_payloads", registry: str = "FROM city_registry"
+    select: str,
+    readings: str = "FROM logged",
+    payloads: str = "FROM feed_payloads",
+    registry: str = "FROM city_registry",
 ) -> str:
     """``select`` with all shared steps in scope, over the given sources."""
     return f"""

@@ -21,7 +21,9 @@ BACKFILL_PLAN = statement(
     WITH expected AS (
         SELECT city_id, unnest(generate_series(TIMESTAMP '2025-10-11', {NOW}, INTERVAL 1 HOUR)) AS observed_at
         FROM registry),
-    seen AS (SELECT city_id, observed_at, bool_or((ingested_at >= observed_at) IS TRUE) AS confirmed FROM logged GROUP BY ALL)
+    seen AS (
+        SELECT city_id, observed_at, bool_or((ingested_at >= observed_at) IS TRUE) AS confirmed
+        FROM logged GROUP BY ALL)
     SELECT city_id, count(*) FILTER (confirmed IS NULL) AS missing_hours,
            count(*) FILTER (NOT confirmed) AS unconfirmed_hours,
            min(observed_at) FILTER (confirmed IS NOT TRUE) AS first_bad_hour,
@@ -73,8 +75,10 @@ REVISION_SUMMARY = statement(
 
 FORECAST_ERROR = statement(
     f"""
-    SELECT city_id, lead_hours, count(*) AS pairs, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
-    FROM (SELECT city_id, ceil(epoch(observed_at - f.ingested_at) / 3600)::BIGINT AS lead_hours, f.pm2_5 - a.pm2_5 AS miss
+    SELECT city_id, lead_hours, count(*) AS pairs, avg(miss) AS bias, avg(abs(miss)) AS mae,
+           sqrt(avg(miss * miss)) AS rmse
+    FROM (SELECT city_id, ceil(epoch(observed_at - f.ingested_at) / 3600)::BIGINT AS lead_hours,
+                 f.pm2_5 - a.pm2_5 AS miss
           FROM {_VERSIONS} f JOIN stg_readings a USING (city_id, observed_at)
           WHERE observed_at <= {NOW} AND f.ingested_at < observed_at AND a.ingested_at >= observed_at
             AND f.pm2_5 BETWEEN 0 AND 2000 AND a.pm2_5 BETWEEN 0 AND 2000)

@@ -70,9 +70,13 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = job.site.raw
     files = {name: Compacted(name, "untouched", size, size) for name, size in raw.file_sizes().items()}
     files.update({archive.file_name: archive for archive in job.compacted})
-    outcomes = small_table(spark, files.values(), "file_name string, outcome string, bytes_before bigint, bytes_after bigint")
-    contents = raw.lines(raw.segments()).groupBy("file_name").agg(
-        F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line_text)) AS text_bytes")
+    outcomes = small_table(
+        spark, files.values(), "file_name string, outcome string, bytes_before bigint, bytes_after bigint"
+    )
+    contents = (
+        raw.lines(raw.segments())
+        .groupBy("file_name")
+        .agg(F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line_text)) AS text_bytes"))
     )
     return contents.join(outcomes, "file_name").select(
         "file_name", "outcome", "line_count", "text_bytes", "bytes_before", "bytes_after"
@@ -89,7 +93,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and run the twelve checks, publishing nothing; each result, and whether the run may publish."""
     report = run_to_verdict(prepared_job(Snapshot(spark, data_dir)), "test").report
-    return report.to_table(spark).select("check_no", "name", "value", "passed", "severity", F.lit(report.ok).alias("run_ok"))
+    results = report.to_table(spark).select("check_no", "name", "value", "passed", "severity")
+    return results.withColumn("run_ok", F.lit(report.ok))
 
 
 def build_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:

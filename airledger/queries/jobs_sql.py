@@ -44,7 +44,8 @@ BACKFILL_RUN = statement(
 COMPACTED_FILE_CONTENTS = statement(
     """
     SELECT file_name || CASE WHEN closed THEN '.gz' ELSE '' END AS file_name,
-           CASE WHEN bool_and(closed) THEN 'archived' WHEN bool_or(closed) THEN 'merged' ELSE 'untouched' END AS outcome,
+           CASE WHEN bool_and(closed) THEN 'archived' WHEN bool_or(closed) THEN 'merged'
+                ELSE 'untouched' END AS outcome,
            count(*) AS line_count, sum(strlen(line_text))::BIGINT AS text_bytes
     FROM (SELECT *, coalesce(file_name LIKE '%.jsonl' AND file_date < DATE '2025-11-07', false) AS closed FROM filed)
     GROUP BY 1"""
@@ -60,7 +61,8 @@ BUILD_AND_PUBLISH = statement(
     f"""
     SELECT export_format, export_name, CASE WHEN published THEN records ELSE 0 END AS row_count, published
     FROM verdict, (
-        {each("SELECT 'csv' AS export_format, '@' AS export_name, count(*) AS records FROM @", _TABLES[4:], " UNION ALL ")}
+        SELECT 'csv' AS export_format, table_name AS export_name, row_count AS records
+        FROM ({_TABLE_SIZES}) WHERE table_name LIKE 'mart%'
         UNION ALL SELECT 'json', 'latest', count(*) FROM mart_latest_city
         UNION ALL SELECT 'json', 'daily', count(*) FROM trend
         UNION ALL SELECT 'json', 'profile', count(*) FROM mart_hourly_profile

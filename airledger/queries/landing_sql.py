@@ -55,7 +55,8 @@ RAW_SCHEMA_DRIFT = statement(
            field_name IN ('city_id', 'observed_at', 'ingested_at', {each("'@'", FEED_NAMES)}) AS expected
     FROM (SELECT file_name, f.key AS field_name,
                  CASE WHEN f.type = 'VARCHAR' THEN 'string'
-                      WHEN f.type IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(f.type) ELSE 'number' END AS json_kind
+                      WHEN f.type IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(f.type)
+                      ELSE 'number' END AS json_kind
           FROM filed, json_each(doc) f WHERE is_log
           QUALIFY f.id = max(f.id) OVER (PARTITION BY line_no, f.key))
     GROUP BY field_name, json_kind"""

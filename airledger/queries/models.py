@@ -54,6 +54,6 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which a feed's level or spread changed for good."""
+    """The likeliest date on which each feed's level or spread changed, and whether it changed for good."""
     data = Snapshot(spark, data_dir)
-    return shifts.lasting_shifts(data.observed_facts(), data.settings)
+    return shifts.strongest_steps(data.observed_facts(), data.settings)

@@ -52,7 +52,8 @@ RAW_KEY_CHECKS = """
 UNKNOWN_CITIES = statement(
     """
     WITH spelled AS (
-        SELECT city_id, translate(trim(city_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+        SELECT city_id,
+               translate(trim(city_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
         FROM (SELECT city_id FROM logged UNION SELECT city_id FROM registry))
     SELECT city_id, count(*) AS raw_rows, count(DISTINCT observed_at) AS lost_hours, min(observed_at) AS first_hour,
            max(observed_at) AS last_hour,
@@ -86,7 +87,8 @@ CITY_FEED_HEALTH = statement(
 FLATLINE_RUNS = statement(
     """
     WITH marked AS (
-        SELECT *, (lag(observed_at) OVER w + INTERVAL 1 HOUR = observed_at AND lag(pm2_5) OVER w = pm2_5) IS TRUE AS goes_on
+        SELECT *, (lag(observed_at) OVER w + INTERVAL 1 HOUR = observed_at
+                   AND lag(pm2_5) OVER w = pm2_5) IS TRUE AS goes_on
         FROM observed WINDOW w AS (PARTITION BY city_id ORDER BY observed_at))
     SELECT city_id, first_hour, max(observed_at) AS last_hour, count(*) AS run_hours, pm2_5
     FROM (SELECT *, max(observed_at) FILTER (NOT goes_on) OVER (PARTITION BY city_id ORDER BY observed_at) AS first_hour

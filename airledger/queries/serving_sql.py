@@ -24,7 +24,9 @@ EXPORT_JSON = statement(
 )
 
 DAILY_TREND = statement(
-    f"SELECT {_TREND_ORDER} AS sort_pos, city_name, aqi_grid, date_key::VARCHAR AS date_key, avg_pm2_5, avg_us_aqi FROM trend"
+    f"""
+    SELECT {_TREND_ORDER} AS sort_pos, city_name, aqi_grid, date_key::VARCHAR AS date_key, avg_pm2_5, avg_us_aqi
+    FROM trend"""
 )
 
 PROFILE_FEED = statement(

@@ -1,7 +1,5 @@
 """The stream jobs, fed with the snapshot's rows in several batches; each gives its final stored table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.queries.snapshot import Snapshot
@@ -23,7 +21,7 @@ def stream_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     raw, job = data.site().raw, RawFolderStream(data.workspace("stream"), data.settings)
     files = len(raw.lines(raw.segments()).inputFiles())
-    job.start(raw.watch(files_per_batch=math.ceil(files / DELIVERIES))).awaitTermination()
+    job.catch_up(raw.watch(files_per_batch=files // DELIVERIES + 1))
     return job.result()
 
 

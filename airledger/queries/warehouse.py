@@ -52,6 +52,13 @@ def fact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).facts()
 
 
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed facts with all attributes of their city and date, for tools that want one wide table."""
+    data = Snapshot(spark, data_dir)
+    placed = star.with_city(data.observed_facts(), data.cities, *data.cities.columns[1:])
+    return star.with_calendar(placed, data.settings)
+
+
 def mart_daily_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's observed hours summarised per day."""
     data = Snapshot(spark, data_dir)

@@ -7,6 +7,7 @@ STG_READINGS = statement("FROM stg_readings")
 DIM_CITY = statement("FROM dim_city")
 DIM_DATE = statement("FROM dim_date")
 FACT_HOURLY = statement("FROM fact_hourly")
+STAR_JOIN = statement("FROM observed JOIN dim_date USING (date_key)")
 MART_DAILY_CITY = statement("FROM mart_daily_city")
 MART_LATEST_CITY = statement("FROM mart_latest_city")
 MART_HOURLY_PROFILE = statement("FROM mart_hourly_profile")

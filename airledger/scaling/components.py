@@ -17,7 +17,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     remaining = _simplified(links.toDF("a", "b"))
     renamings = []
     while not remaining.isEmpty():
-        names = _adopted_names(remaining, seed=len(renamings))
+        names = materialize(_adopted_names(remaining, seed=len(renamings)))
         renamings.append(names)
         remaining = _simplified(_renamed(_renamed(remaining, "a", names), "b", names))
 

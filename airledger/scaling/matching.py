@@ -111,7 +111,9 @@ class SeriesIndex:
         have the witness stay together only if they agree on it; one that lacks it stays with everybody.
         That loses no identical pair, and is repeated for as long as it helps.
         """
-        full_blocks = self.blocks.where(f"mask = {_FULL_MASK}").selectExpr("series", "block", f"xxhash64({_CONTENT}) AS print")
+        full_blocks = self.blocks.where(f"mask = {_FULL_MASK}").selectExpr(
+            "series", "block", f"xxhash64({_CONTENT}) AS print"
+        )
         subkeys = """CASE WHEN block IS NULL THEN array('all')
                           WHEN probing THEN nvl2(print, array(string(print), 'lacking'), array('all'))
                           ELSE array(coalesce(string(print), 'lacking'), 'all') END"""
@@ -142,7 +144,8 @@ class SeriesIndex:
 
     def _compared(self, candidates: DataFrame) -> DataFrame:
         """``shared_hours`` and ``equal_hours`` of the candidates, and of each series across cells with itself."""
-        a, b = (self.blocks.selectExpr(f"series AS series_{end}", "block", f"struct({_CONTENT}) AS {end}") for end in "ab")
+        contents = self.blocks.selectExpr("series", "block", f"struct({_CONTENT})")
+        a, b = (contents.toDF(f"series_{end}", "block", end) for end in "ab")
         equal = " + ".join(f"if(a.{name} = b.{name}, 1, 0)" for name in _SLOTS)
         compared = (
             candidates.join(a, "series_a")
@@ -169,20 +172,16 @@ def _city_blocks(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _members(city_blocks: DataFrame, cities: DataFrame) -> DataFrame:
     """Group the cities by a 128-bit fingerprint of their history. A series is named after its first city."""
-    history = ["hours", "print_0", "print_1"]
-    placed = (
-        city_blocks.groupBy("city_id")
-        .agg(
-            F.expr("sum(bit_count(mask)) AS hours"),
-            *(F.expr(f"bit_xor(xxhash64({seed}, block, {_CONTENT})) AS print_{seed}") for seed in (0, 1)),
-        )
-        .join(cities.select("city_id", "aqi_grid"), "city_id")
+    histories = city_blocks.groupBy("city_id").agg(
+        F.expr("sum(bit_count(mask)) AS hours"),
+        *(F.expr(f"bit_xor(xxhash64({seed}, block, {_CONTENT})) AS print_{seed}") for seed in (0, 1)),
     )
-    series = placed.groupBy(history).agg(
+    return skew.with_group_figures(
+        histories.join(cities.select("city_id", "aqi_grid"), "city_id"),
+        ["hours", "print_0", "print_1"],
         F.expr("min(city_id) AS series"),
         F.expr("if(min(aqi_grid) = max(aqi_grid), min(aqi_grid), null) AS sole_cell"),
-    )
-    return placed.join(series, history).drop("print_0", "print_1")
+    ).drop("print_0", "print_1")
 
 
 def _candidates(entries: DataFrame) -> DataFrame:

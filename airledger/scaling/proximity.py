@@ -58,7 +58,8 @@ def clique_links(points: DataFrame, km: float, max_steps: int = 0) -> DataFrame:
         .where("a < b")
         .join(cubes.toDF("b", "low_b", "high_b", "sample_b"), "b")
         .where(_in_reach("low_a", "high_a", "low_b", "high_b", km))
-        .select("a", "b", "low_a", "high_a", "low_b", "high_b", (distance_km("sample_a", "sample_b") <= km).alias("sure"))
+        .withColumn("sure", distance_km("sample_a", "sample_b") <= km)
+        .select("a", "b", "low_a", "high_a", "low_b", "high_b", "sure")
     )
     settled, doubtful = adjacent.where("sure").select("a", "b"), adjacent.where("NOT sure")
 

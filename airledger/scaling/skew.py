@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.sources.scratch import materialize
@@ -16,6 +16,14 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add aggregates of each row's group, without the window that would pull a large group into one task.
+
+    The aggregates are stored first: Spark splits a skewed join only if neither side ends in an aggregation.
+    """
+    return rows.join(materialize(rows.groupBy(*keys).agg(*figures)), list(keys))
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that spreads the matches of a crowded key over many tasks.
 

@@ -76,5 +76,7 @@ def read_export(source: Location, form: ExportFormat, schema: StructType | str)
 def read_export_in_order(source: Location, form: ExportFormat, schema: StructType | str) -> DataFrame:
     """The records of an export with ``sort_pos``, the place that each has in its files, from 1."""
     records = read_export(source, form, schema)
-    located = records.selectExpr("*", "0 AS _export", "_metadata.file_name AS _file", "_metadata.file_block_start AS _start")
+    located = records.selectExpr(
+        "*", "0 AS _export", "_metadata.file_name AS _file", "_metadata.file_block_start AS _start"
+    )
     return with_file_position(located, "_export", ["_file", "_start"], "sort_pos").select("sort_pos", *records.columns)

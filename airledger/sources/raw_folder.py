@@ -3,8 +3,8 @@
 A day is too large for one writer, so a file is stored as numbered segments of ordered pieces::
 
     2025-11-08.jsonl                                      the whole file, as a single-machine tool writes it
-    2025-11-08.jsonl.000002/piece=000000/part-….txt       lines appended to it
-    2025-11-08.jsonl.gz.000003/piece=000000/part-….gz     its archive
+    2025-11-08.jsonl.000002/piece=00000000/part-….txt     lines appended to it
+    2025-11-08.jsonl.gz.000003/piece=00000000/part-….gz   its archive
 
 A segment is written out of sight and appears by one rename. A day's plain file and its archive share one
 sequence of numbers, and an archive segment holds all lines of the lower ones. That same rename therefore
@@ -147,27 +147,24 @@ class RawFolder:
         Late lines follow those of the day's old archive. Pieces are cut at fixed line numbers, so equal
         content gives equal bytes whatever its history.
         """
-        segments = self.segments()
-        closed = {s.file_name for s in segments if (day := _day_of(s.file_name)) and day < first_plain_day}
-        sources = [s for s in segments if _plain_name(s.file_name) in closed]
+        listing = self._listing()
+        in_use = [segment for segment, retired in listing if not retired]
+        closed = {s.file_name for s in in_use if (day := _day_of(s.file_name)) and day < first_plain_day}
+        sources = [s for s in in_use if _plain_name(s.file_name) in closed]
         if not sources:
             return []
 
+        receipts = {f"{s.file_name}.gz": _receipt(s) for s, _ in listing if s.number == 0 and s.file_name in closed}
         pieces = (
             self._numbered(sources, F.regexp_replace(_file_name(), r"\.jsonl$", ARCHIVE_ENDING))
             .withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
             .repartition("file_name", "piece")
             .sortWithinPartitions("file_name", "piece", "line_pos")
         )
-        receipts = {f"{s.file_name}.gz": _receipt(s) for s in sources if s.number == 0 and not s.is_archive}
         with self._staging() as staging:
             staged = _write_pieces(pieces, staging / "gzip", "gzip")
-            for segment, retired in self._listing():
-                if retired and segment.number == 0 and segment.file_name in closed:
-                    receipts[f"{segment.file_name}.gz"] = _receipt(segment)
-            for file_name, receipt in receipts.items():
-                if file_name in staged:
-                    (staged[file_name] / receipt).write_text("")
+            for file_name in staged.keys() & receipts.keys():
+                (staged[file_name] / receipts[file_name]).write_text("")
             archives = self._publish(staged)
 
         report = []

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.session import small_table
 from airledger.settings import Settings
 from airledger.sources.files import Location
 from airledger.sources.scratch import scratch, store
@@ -44,16 +45,24 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start with the given trigger; by default, work off what has arrived and then stop."""
+        """Run in the background with the given trigger, such as ``processingTime="1 minute"``."""
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.root / "checkpoint").path)
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**trigger)
             .foreachBatch(self._take)
             .start()
         )
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Work off what has arrived. If that is nothing, the tables are still created and follow the clock."""
+        query = self.start(stream, availableNow=True)
+        query.awaitTermination()
+        if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+            nothing = small_table(self.root.spark, [], stream.schema.toDDL())
+            self.apply(self.prepare(nothing), self.now())
+
     def now(self) -> Settings:
         return replace(self.settings, as_of=self.clock())
 

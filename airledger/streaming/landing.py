@@ -68,11 +68,12 @@ class RawFolderStream(StreamJob):
         bad_lines = raw_lines.rejected(batch).withColumns(
             {"file_name": F.regexp_replace("file_name", r"\.gz$", ""), "date_key": F.lit(settings.today)}
         )
-        todays = self.quarantine.together_with(bad_lines, [settings.today]).distinct()
-        concurrently(
-            self.root.spark,
-            [lambda: merge_versions(self.staged, readings), lambda: self.quarantine.replace_dates(todays, [settings.today])],
-        )
+
+        def set_aside() -> None:
+            today = [settings.today]
+            self.quarantine.replace_dates(self.quarantine.together_with(bad_lines, today).distinct(), today)
+
+        concurrently(self.root.spark, [lambda: merge_versions(self.staged, readings), set_aside])
 
     def result(self) -> DataFrame:
         return self.staged.read().drop("date_key")

@@ -8,6 +8,7 @@ from airledger.operators.staging import typed_readings
 from airledger.operators.star import with_city
 from airledger.plans.incremental import GuidelineAlerts
 from airledger.quality.log_faults import slot_faults
+from airledger.scaling.ranking import first_per
 from airledger.settings import Settings
 from airledger.sources.tables import WholeTable
 from airledger.streaming.job import CityStreamJob
@@ -16,19 +17,24 @@ from airledger.streaming.job import CityStreamJob
 class RunQualityStream(CityStreamJob):
     """Counts rows and faults per slot of the schedule.
 
-    Counts cannot be applied twice, so they live in Spark's state store, which holds four rows per day.
+    Additions cannot be repeated safely, so the totals live in Spark's state store, which holds four rows per
+    day. A batch carries the new totals of the slots that changed.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
+
+    @property
+    def slots(self) -> WholeTable:
+        return WholeTable(self.root / "slots")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return slot_faults(stream, self.cities, self.settings)
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        WholeTable(self.root / "slots").replace(batch)
+        self.slots.replace(first_per(self.slots.together_with(batch), ["slot_start"], [F.desc("row_count")]))
 
     def result(self) -> DataFrame:
-        return WholeTable(self.root / "slots").read()
+        return self.slots.read()
 
 
 class SilenceAlertStream(CityStreamJob):

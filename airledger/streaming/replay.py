@@ -21,10 +21,9 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> Dat
     dealt.write.partitionBy("delivery").parquet(waiting.path)
 
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
-    parcels = [entry.name for entry in waiting.entries() if entry.is_folder]
-    for number, parcel in enumerate(parcels):
-        (waiting / parcel).publish_as(inbox / f"delivery-{number}")
-        job.start(stream).awaitTermination()
-    if not parcels:
-        job.apply(job.prepare(rows), job.now())
+    for number in range(deliveries):
+        parcel = waiting / f"delivery={number}"
+        if parcel.exists():
+            parcel.publish_as(inbox / f"delivery-{number}")
+        job.catch_up(stream)
     return job.result()

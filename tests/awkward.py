@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 from airledger.schemas import FEED_MEASURES
 from tests.building import ago, city, line, reading, response
@@ -48,7 +49,8 @@ def readings() -> list[tuple]:
     rng = random.Random(7)
 
     def value() -> float | None:
-        return rng.choice([None, float("nan"), float("inf"), -999.0, 2500.0]) if rng.random() < 0.06 else rng.randrange(100, 450) / 10
+        faults = [None, float("nan"), float("inf"), -999.0, 2500.0]
+        return rng.choice(faults) if rng.random() < 0.06 else rng.randrange(100, 450) / 10
 
     # Two stretches: across Cairo's clock change, and up to and past the time of the run.
     clock = [datetime(2025, 10, 29, 12) + timedelta(hours=h) for h in range(60)] + [ago(h) for h in range(-5, 60)]
@@ -59,7 +61,8 @@ def readings() -> list[tuple]:
                 hour += timedelta(minutes=30, microseconds=rng.choice([0, 1]))
             for _ in range(rng.choice([0, 1, 1, 1, 2, 2, 3, 3, 3, 3])):
                 stamp = None if rng.random() < 0.05 else hour + timedelta(hours=rng.choice([-7.5, -1, 0, 6, 6, 80]))
-                measures = {name: value() for name in FEED_MEASURES} | {"us_aqi": rng.choice([None, 50, 99.5, 140, 140.5])}
+                measures = {name: value() for name in FEED_MEASURES}
+                measures["us_aqi"] = rng.choice([None, 50, 99.5, 140, 140.5])
                 if rng.random() < 0.03:
                     measures["us_aqi"] = 301.0
                 if city_id == "dune" and hour.day == 30:
@@ -71,7 +74,10 @@ def readings() -> list[tuple]:
 
 
 def lines() -> list[tuple]:
-    good = [line(c, f"2025-11-0{d}T0{h}:00", pm2_5=d + h + len(c)) for c in ("alba", "ghost") for d in (2, 9) for h in range(3)]
+    good = [
+        line(city_id, f"2025-11-0{day}T0{hour}:00", pm2_5=day + hour + len(city_id))
+        for city_id, day, hour in product(("alba", "ghost"), (2, 9), range(3))
+    ]
     odd = [
         "",
         "  ",

@@ -34,12 +34,14 @@ def series(city_id: str, start: datetime, values: list[float | None], **others)
 
 
 def city(city_id: str, **fields) -> tuple:
-    entry = {"name": city_id.title(), "governorate": "North", "lat": None, "lon": None, "population": 1000, "aqi_grid": None}
+    entry = dict(name=city_id.title(), governorate="North", lat=None, lon=None, population=1000, aqi_grid=None)
     assert set(fields) <= set(entry)
     return (city_id, *{**entry, **fields}.values())
 
 
-def response(response_id: int, city_id: str, feed: str, body: dict | str | None, stamp: str = STAMP, past_days: int = 2):
+def response(
+    response_id: int, city_id: str, feed: str, body: dict | str | None, stamp: str = STAMP, past_days: int = 2
+) -> tuple:
     """A delivery; a dict stands for the body's ``hourly`` object."""
     text = json.dumps({"hourly": body}) if isinstance(body, dict) else body
     return (response_id, city_id, feed, stamp, past_days, text)

@@ -19,21 +19,25 @@ def ask_duckdb(statement: str, data_dir: str) -> pa.Table:
 
 def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in an order that floating-point noise cannot change: by the exact columns first."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _fetched(table)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     table = table.sort_by([(field.name, "ascending") for field in exact_first])
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 0.0) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 0.0) -> None:
     """Same column names, types and rows, in any order."""
-    actual, expected = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _fetched(actual), _fetched(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"
 
 
+def _fetched(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))

@@ -1,7 +1,9 @@
 """Every ready-made query against its DuckDB statement, on the given tables and on awkward and empty ones."""
 
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import product
 
 import pytest
 
@@ -35,23 +37,18 @@ INEXACT = {
     "worst_month",
 }
 
-# An empty raw folder is an error, so the queries that start from one are left out.
-ON_EMPTY_TABLES = [
-    "cell_trend_series",
-    "custom_checks",
-    "daily_mart_refresh",
-    "dim_date",
-    "export_csv",
-    "headline_kpis",
-    "mart_health",
-    "model_assertions",
-    "partitioned_append",
-    "quality_gate",
-    "raw_day_lookup",
-    "regional_episodes",
-    "stream_ingest",
-    "stream_run_quality",
-]
+# Having no log file, or no response to extract, is an error. All other queries must cope with empty tables.
+NEED_INPUT = {
+    "backfill_run",
+    "build_and_publish",
+    "extract_run",
+    "full_refresh",
+    "raw_scan",
+    "rebuild_equality",
+    "warehouse_build",
+    "warehouse_test",
+}
+ON_EMPTY_TABLES = [name for name in STATEMENTS if name not in NEED_INPUT]
 
 
 @pytest.fixture(scope="module")
@@ -69,18 +66,27 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def cross_check(spark, name: str, folder: str) -> None:
-    assert_same(QUERIES[name](spark, folder), ask_duckdb(STATEMENTS[name], folder), 1e-9 if name in INEXACT else 0.0)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_sql(spark, folder, name):
-    cross_check(spark, name, folder)
-
-
-@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
-def test_query_agrees_with_sql_on_empty_tables(spark, empty_dir, name):
-    cross_check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future results of all selected cases. Small queries mostly wait, so several run at a time."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_agrees_with_sql]
+    cases = [(case["name"], request.getfixturevalue(case["tables"])) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "tables, name", [*product(["data_dir", "awkward_dir"], STATEMENTS), *product(["empty_dir"], ON_EMPTY_TABLES)]
+)
+def test_query_agrees_with_sql(request, results, tables, name):
+    folder = request.getfixturevalue(tables)
+    expected = ask_duckdb(STATEMENTS[name], folder)
+    assert_same(results[name, folder].result(), expected, 1e-9 if name in INEXACT else 0.0)
 
 
 def test_compaction_report_agrees_with_sql_and_saves_space(spark, folder):

@@ -11,7 +11,8 @@ from airledger.session import small_table
 from airledger.sources.exports import CSV, JSON, read_export, read_export_in_order, write_sorted
 from tests.building import NOW, rows_of
 
-TEXTS = ["", " outer ", 'a "quote", a comma', "back\\slash", "two\nlines", "cr\rand\r\nlf", "#hash", "é𝔘", "null", '""', None]
+LIKE_NULL = ["", "null", '""', None]
+TEXTS = [*LIKE_NULL, " outer ", 'a "quote", a comma', "back\\slash", "two\nlines", "cr\rand\r\nlf", "#hash", "é𝔘"]
 
 
 def files_in(folder) -> dict[str, bytes]:
@@ -35,7 +36,8 @@ def test_csv_is_what_other_tools_expect(spark, root):
 
 
 def test_json_has_explicit_nulls_and_iso_times(spark, root):
-    write_sorted(small_table(spark, [(NOW, None)], "time timestamp_ntz, value double"), ascending("time"), root / "out", JSON)
+    rows = small_table(spark, [(NOW, None)], "time timestamp_ntz, value double")
+    write_sorted(rows, ascending("time"), root / "out", JSON)
     assert json.loads(files_in(root / "out")["part-000000.jsonl"]) == {"time": "2025-11-10T13:00:00", "value": None}
 
 

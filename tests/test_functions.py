@@ -1,3 +1,4 @@
+import math
 import random
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
@@ -25,7 +26,7 @@ def check(spark):
 
 
 def test_non_finite_values_become_null(check):
-    check("double", finite("x"), {1e308: 1e308, float("nan"): None, float("inf"): None, float("-inf"): None, None: None})
+    check("double", finite("x"), {1e308: 1e308, math.nan: None, math.inf: None, -math.inf: None, None: None})
 
 
 def test_rounding_scales_in_doubles_and_goes_away_from_zero(check):
@@ -91,15 +92,15 @@ def test_only_decimal_numbers_are_measures(check):
 
 
 def test_only_full_valid_times_are_read(check):
-    five = datetime(2025, 11, 8, 5)
-    good = dict.fromkeys(["2025-11-08T05:00", "2025-11-08 05:00:00", "2025-11-08T05:00Z", "2025-11-08T05:00:00+02:00"], five)
-    bad = dict.fromkeys(["2025-11-08", "2025-02-29T05:00", "2025-11-08T24:00", "2025-1-8T5:00", "2025-11-08T05:00\n", "now"])
-    check("string", parsing.parse_time("x"), good | bad)
+    good = ["2025-11-08T05:00", "2025-11-08 05:00:00", "2025-11-08T05:00Z", "2025-11-08T05:00:00+02:00"]
+    bad = ["2025-11-08", "2025-02-29T05:00", "2025-11-08T24:00", "2025-1-8T5:00", "2025-11-08T05:00\n", "now"]
+    check("string", parsing.parse_time("x"), dict.fromkeys(good, datetime(2025, 11, 8, 5)) | dict.fromkeys(bad))
 
 
 def test_text_must_be_exactly_one_json_object(spark):
     # Deliberately broken JSON, made up for the test.
-    others = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},{"_seal":0}]', "[{}]", "null", "{'a':1}", "", None]
+    others = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},{"_seal":0}]']
+    others += ["[{}]", "null", "{'a':1}", "", None]
     objects = ["{}", ' {"a":1}\r', '{"a":1,"a":2}', '{"_seal":"x"}']
     texts = small_table(spark, [(text,) for text in others + objects], "x string")
     parsed = parsing.with_json_object(texts, "x", "a: string", "doc")
@@ -107,7 +108,8 @@ def test_text_must_be_exactly_one_json_object(spark):
 
 
 def test_field_kinds_tell_strings_from_what_they_spell(spark):
-    text = r'{"n":5,"s":"5","q":"a\"b","t":"true","b":false,"z":null,"a":["x"],"o":{"k":1,"k":2},"r":1,"r":"x","":1e999}'
+    text = r'{"n":5,"s":"5","q":"a\"b","t":"true","b":false,"z":null,"a":["x"],'
+    text += '"o":{"k":1,"k":2},"r":1,"r":"x","":1e999}'
     kinds = parsing.json_field_kinds(small_table(spark, [(text,)], "x string"), "x")
     expected = {"n": "number", "": "number", "b": "boolean", "z": "null", "a": "array", "o": "object"}
     assert rows_of(kinds, "field_name", "json_kind") == sorted((expected | dict.fromkeys("sqtr", "string")).items())

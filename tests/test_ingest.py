@@ -72,8 +72,8 @@ def test_lines_keep_values_and_stamps_as_the_feeds_gave_them(spark):
     weather = response(2, "a", "weather", "{}", stamp="first")
     landed = raw_lines.to_lines(merged(spark, air, weather, verbatim=True)).first()
     fields = json.loads(landed.line_text)
-    assert landed.obs_date == "2025-11-10"
-    assert [fields[name] for name in ("ingested_at", "pm2_5", "pm10", "ozone", "us_aqi")] == ["first", "2.50", 1.25, "n/a", None]
+    assert (landed.obs_date, fields["ingested_at"]) == ("2025-11-10", "first")
+    assert [fields[name] for name in ("pm2_5", "pm10", "ozone", "us_aqi")] == ["2.50", 1.25, "n/a", None]
 
 
 def test_each_line_is_a_reading_or_has_its_first_reason(spark):

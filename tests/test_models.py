@@ -7,8 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.functions.temporal import moment
-from airledger.models import anomalies, levels, outlook, repair, rhythms, shifts
+from airledger.models import anomalies, levels, outlook, rhythms, shifts
 from airledger.queries import models
 from airledger.queries.catalog import named_queries
 from airledger.queries.snapshot import Snapshot
@@ -59,8 +58,9 @@ def test_models_stay_finite_on_odd_tables(spark, odd_dir, query):
 def test_the_next_day_forecast_beats_yesterdays_value(spark, data_dir, plausible):
     scored = frame(models.pm25_next_day_forecast(spark, data_dir))
     examples = with_value_before(plausible, 24).query("observed_at >= @SPLIT")
-    assert sorted(scored[[*KEY, "actual", "baseline"]].values.tolist()) == sorted(examples[[*KEY, "pm2_5", "baseline"]].values.tolist())
-    model, naive = (np.sqrt(np.mean(log_errors(scored[name], scored.actual) ** 2)) for name in ("predicted", "baseline"))
+    expected = examples[[*KEY, "pm2_5", "baseline"]].values.tolist()
+    assert sorted(scored[[*KEY, "actual", "baseline"]].values.tolist()) == sorted(expected)
+    model, naive = (np.linalg.norm(log_errors(scored[name], scored.actual)) for name in ("predicted", "baseline"))
     assert scored.predicted.min() >= 0 and model <= 0.98 * naive
 
 
@@ -73,11 +73,11 @@ def test_exceedance_risk_beats_the_base_rate(spark, data_dir, plausible):
 
 
 def test_a_forecast_sees_nothing_of_its_last_24_hours(observed):
-    since, until = moment(datetime(2025, 11, 6)), moment(datetime(2025, 11, 7))
-    altered = observed.withColumn("pm2_5", F.when(F.col("observed_at") >= since, F.col("pm2_5") / 2).otherwise(F.col("pm2_5")))
+    original = observed.where("pm2_5 <= 2000")
+    altered = original.withColumn("pm2_5", F.expr("pm2_5 / if(date_key >= '2025-11-06', 2, 1)"))
     original, other = (
-        outlook.next_day_forecast(rows.where("pm2_5 <= 1000"), SPLIT, SETTINGS).where(F.col("observed_at") < until)
-        for rows in (observed, altered.join(observed.where("pm2_5 <= 1000"), KEY, "left_semi"))
+        outlook.next_day_forecast(rows, SPLIT, SETTINGS).where("observed_at < '2025-11-07'")
+        for rows in (original, altered)
     )
     assert_same(original.drop("actual"), other.drop("actual"), 1e-6)
 
@@ -86,7 +86,8 @@ def test_imputation_beats_the_median_and_covers_missing_values(spark, data_dir,
     scored = frame(models.pm25_imputation(spark, data_dir))
     training = plausible.query("observed_at < @SPLIT and pm10 >= 0")
     assert len(scored) == observed.where("pm10 >= 0").count() - len(training) and scored.actual.isna().any()
-    assert log_errors(scored.predicted, scored.actual).mean() <= 0.5 * log_errors(training.pm2_5.median(), scored.actual).mean()
+    model, naive = (log_errors(guess, scored.actual).mean() for guess in (scored.predicted, training.pm2_5.median()))
+    assert model <= 0.5 * naive
 
 
 def test_corrected_forecasts_beat_the_feeds_own(spark, data_dir):
@@ -110,7 +111,7 @@ def test_clusters_are_settled_and_tighter_than_peak_hour_groups(spark, data_dir,
 
 
 def test_cities_that_peak_together_are_still_told_apart(spark):
-    heights = {"flat": 1.1, "flat too": 1.1, "steep": 9.0}
+    heights = {"flat": 1.1, "flat too": 1.1, "flat again": 1.1, "steep": 9.0}
     rows = [row for name, peak in heights.items() for row in series(name, ago(23), [peak] + [1.0] * 23)]
     found = dict(rows_of(rhythms.profile_clusters(facts(spark, rows), SETTINGS), "city_id", "cluster_no"))
     assert found["flat"] == found["flat too"] != found["steep"]
@@ -122,7 +123,8 @@ def test_adjusted_levels_equal_a_direct_least_squares_fit(spark, data_dir, plaus
     fit = np.linalg.lstsq(np.hstack([by_city, by_date]), days.pm2_5)[0]
     city_levels, date_effects = np.split(fit, [by_city.shape[1]])
     expected = dict(zip(by_city.columns, np.expm1(city_levels + date_effects.mean())))
-    assert dict(rows_of(models.adjusted_city_levels(spark, data_dir), "city_id", "adjusted_pm2_5")) == pytest.approx(expected, 1e-9)
+    found = dict(rows_of(models.adjusted_city_levels(spark, data_dir), "city_id", "adjusted_pm2_5"))
+    assert found == pytest.approx(expected, 1e-9)
 
 
 def test_date_effects_are_centred_within_each_connected_set_of_dates(spark):
@@ -136,7 +138,8 @@ def test_date_effects_are_centred_within_each_connected_set_of_dates(spark):
 def test_a_value_in_the_wrong_unit_is_flagged_and_named(observed):
     planted = F.expr("hour(observed_at) = 5 AND day(observed_at) = 5 AND pm2_5 BETWEEN 5 AND 100 AND pm10 + us_aqi > 0")
     faulty = observed.withColumn("pm10", F.when(planted, F.col("pm10") * 100).otherwise(F.col("pm10")))
-    scores = frame(anomalies.anomaly_scores(faulty, SETTINGS).join(observed.select(*KEY, planted.alias("planted")), KEY))
+    truth = observed.select(*KEY, planted.alias("planted"))
+    scores = frame(anomalies.anomaly_scores(faulty, SETTINGS).join(truth, KEY))
     hit = scores.planted.eq(True)
     assert hit.sum() > 20 and scores[hit].flagged.all() and set(scores[hit].suspect_measure) == {"pm10"}
     assert scores[~hit].flagged.mean() < 0.02
@@ -154,7 +157,7 @@ def test_lasting_steps_are_dated_and_passing_ones_ignored(observed):
             "carbon_monoxide": scaled("carbon_monoxide", 4, "date_key BETWEEN '2025-10-14' AND '2025-10-16'"),
         }
     )
-    found = shifts.lasting_shifts(faulty, SETTINGS).where("aspect = 'level'")
+    found = shifts.strongest_steps(faulty, SETTINGS).where("shifted AND aspect = 'level'")
     assert rows_of(found, "city_id", "measure_name", "shift_date") == [
         (None, "ozone", date(2025, 10, 25)),
         (longest, "sulphur_dioxide", date(2025, 10, 20)),

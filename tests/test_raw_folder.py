@@ -38,7 +38,8 @@ def test_appends_go_to_the_day_described_and_never_truncate(root):
 
 
 def test_a_typed_log_survives_the_trip_through_json(spark, root):
-    rows = [reading("a", ago(1.5), pm2_5=0.1, pm10=float("nan"))] * 2 + [reading("b", ago(30), None), reading("c", None)]
+    rows = [reading("a", ago(1.5), pm2_5=0.1, pm10=float("nan"))] * 2
+    rows += [reading("b", ago(30), None), reading("c", None)]
     folder = RawFolder(root / "raw")
     import_log(raw_log(spark, rows), folder, root / "undated")
     assert set(folder.file_sizes()) == {"2025-11-09.jsonl", "2025-11-10.jsonl"}
@@ -47,7 +48,9 @@ def test_a_typed_log_survives_the_trip_through_json(spark, root):
 
 
 def test_compaction_archives_closed_days_only_and_is_repeatable(spark, root):
-    untouched = {f"{OPEN}.jsonl": ["a"], "2025-09-31.jsonl": ["b"], f"{OLD}.jsonl.gz.tmp": ["c"], "2025-11-01.jsonl.gz": ["d"]}
+    untouched = {
+        name: [name] for name in (f"{OPEN}.jsonl", "2025-09-31.jsonl", f"{OLD}.jsonl.gz.tmp", "2025-11-01.jsonl.gz")
+    }
     awkward_lines = ["", "x", "x", " é\r", "{broken"]
     folder = RawFolder(root).restore(log_lines(spark, {f"{OLD}.jsonl": awkward_lines, **untouched}))
 
@@ -99,7 +102,10 @@ def test_a_folder_of_whole_files_can_be_taken_over(root, tmp_path):
     for text in ("appended", "again"):
         append(folder, OLD, text)
         folder.compact(SETTINGS.first_plain_day)
-    assert contents(folder) == {f"{OLD}.jsonl.gz": ["archived", "plain", "appended", "again"], "by hand+[1].jsonl": ["manual"]}
+    assert contents(folder) == {
+        f"{OLD}.jsonl.gz": ["archived", "plain", "appended", "again"],
+        "by hand+[1].jsonl": ["manual"],
+    }
 
     with open(tmp_path / f"{OLD}.jsonl", "a") as other_tool:
         other_tool.write("written behind our back\n")
@@ -145,6 +151,9 @@ def test_bad_lines_are_quarantined_and_stop_only_a_strict_read(root):
 
     append(folder, OPEN, "{broken")
     assert read_log(folder, quarantine).count() == 1
-    assert rows_of(quarantine.read(), "file_name", "reason") == [(f"{OLD}.jsonl", "null_key"), (f"{OPEN}.jsonl", "not_object")]
+    assert rows_of(quarantine.read(), "file_name", "reason") == [
+        (f"{OLD}.jsonl", "null_key"),
+        (f"{OPEN}.jsonl", "not_object"),
+    ]
     with pytest.raises(MalformedLog, match=f"not_object in {OPEN}"):
         read_log(folder, quarantine, strict=True)

@@ -11,7 +11,7 @@ from airledger.plans.landing import NothingToLand
 from airledger.plans.refresh import Refresh, Site
 from airledger.quality.checks import QualityGateError
 from airledger.sources.exports import CSV
-from tests.building import NOW, SETTINGS, payloads, registry, response, rows_of
+from tests.building import NOW, SETTINGS, ago, payloads, raw_log, reading, registry, response, rows_of
 
 TIMES = ["2025-11-01T05:00", "2025-11-10T05:00"]
 
@@ -56,7 +56,7 @@ def test_runs_repeat_exactly_and_neither_a_block_nor_a_stop_harms_the_last_relea
 def test_extract_lands_regular_fetches_only_and_builds_nothing(spark, root):
     done = job(spark, root, fetch(1, "a", 7.0) + fetch(2, "b", 8.0, past_days=30)).run("extract")
     assert done.site.raw.log_lines().count() == 2
-    assert done.site.warehouse.builds.current() is None
+    assert done.site.warehouse.releases.current() is None
 
 
 def test_a_run_without_any_reading_fails_but_reports_why(spark, root):
@@ -91,3 +91,16 @@ def test_the_command_line_runs_stages_and_signals_failure(spark, root, tmp_path,
     assert "7.25" in capsys.readouterr().out
     assert cli.main(["superseded", *site]) == 0
     assert "2025-11-01.jsonl.gz.000002" in capsys.readouterr().out
+
+
+def test_the_command_line_runs_streams_and_queries(spark, tmp_path, data_dir):
+    raw_log(spark, [reading("a", NOW, ingested_at=ago(40))]).write.parquet(str(tmp_path / "inbox"))
+    registry(spark, "a").write.parquet(str(tmp_path / "cities"))
+    stream = ["stream", "silence-alerts", "--site", str(tmp_path / "site"), "--inbox", str(tmp_path / "inbox")]
+
+    assert cli.main(stream) == 1
+    assert cli.main([*stream, "--registry", str(tmp_path / "cities"), "--out", str(tmp_path / "alerts")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "alerts"))) == [("a", ago(40), ago(4), None)]
+
+    assert cli.main(["query", "dim_date", "--data", data_dir, "--out", str(tmp_path / "dates")]) == 0
+    assert not spark.read.parquet(str(tmp_path / "dates")).isEmpty()

@@ -73,7 +73,7 @@ def test_runs_are_found_whatever_the_block_size(spark, block_hours):
 
 @pytest.mark.parametrize("operator", [versions.reading_history, versions.revision_summary])
 def test_crowded_city_hours_give_the_same_history(spark, monkeypatch, operator):
-    polled = [reading("hot", ago(5), ago(minutes / 60), pm2_5=float(minutes // 100 % 2)) for minutes in range(0, 900, 7)]
+    polled = [reading("hot", ago(5), ago(minute / 60), pm2_5=float(minute // 100 % 2)) for minute in range(0, 900, 7)]
     log = typed_log(spark, awkward.readings() + polled)
     expected = operator(log)
     monkeypatch.setattr(versions, "MAX_ROWS_PER_CITY_HOUR", 3)
@@ -130,7 +130,11 @@ def test_twins_with_patchy_histories(spark, crowding):
         if cells[a] != cells[b] and shared and all(histories[a][h] == histories[b][h] for h in shared):
             expected.append((a, b, cells[a], cells[b], len(shared)))
 
-    rows = [reading(n, ago(h), pm2_5=pm, us_aqi=aqi) for n, hours in histories.items() for h, (pm, aqi) in hours.items()]
+    rows = [
+        reading(name, ago(hour), pm2_5=pm2_5, us_aqi=us_aqi)
+        for name, hours in histories.items()
+        for hour, (pm2_5, us_aqi) in hours.items()
+    ]
     inputs = facts(spark, rows), cities(spark, *(city(name, aqi_grid=cell) for name, cell in cells.items()))
     assert rows_of(twins.identical_pairs(*inputs)) == expected
     assert twins.count_identical_pairs(*inputs).first()[0] == len(expected)
@@ -159,4 +163,5 @@ def test_near_twins_need_enough_hours_and_enough_agreement(spark):
         "short": signal[:47] + [None] * 13,
     }
     rows = [row for name, values in histories.items() for row in series(name, ago(70), values)]
-    assert rows_of(twins.near_twins(facts(spark, rows), cities(spark, *histories))) == [("four fifths", "origin", 60, 48)]
+    found = twins.near_twins(facts(spark, rows), cities(spark, *histories))
+    assert rows_of(found) == [("four fifths", "origin", 60, 48)]

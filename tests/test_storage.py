@@ -73,7 +73,8 @@ def test_a_change_leaves_other_dates_files_alone(spark, root):
 def test_keys_in_scope_are_replaced_or_withdrawn(spark, root):
     table = DatedTable(root, ["city_id"])
     table.replace_dates(dated(spark, ("a", MONDAY, 1), ("b", MONDAY, 1), ("a", TUESDAY, 1)), [MONDAY, TUESDAY])
-    table.replace_keys(dated(spark, ("a", MONDAY, 2)), small_table(spark, [("a",)], "city_id string"), [MONDAY, TUESDAY])
+    scope = small_table(spark, [("a",)], "city_id string")
+    table.replace_keys(dated(spark, ("a", MONDAY, 2)), scope, [MONDAY, TUESDAY])
     assert rows_of(table.read()) == [("a", MONDAY, 2), ("b", MONDAY, 1)]
 
 

@@ -21,7 +21,7 @@ def deliver(job: StreamJob, rows: list[tuple], schema: str = schemas.RAW_READING
     spark, inbox = job.root.spark, (job.root / "inbox").path
     if rows:
         small_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(inbox)
-    job.start(spark.readStream.schema(schema).parquet(inbox)).awaitTermination()
+    job.catch_up(spark.readStream.schema(schema).parquet(inbox))
     return job.result()
 
 
@@ -46,7 +46,8 @@ def deliver_and_die(monkeypatch):
 def test_feeds_pair_up_across_batches_and_an_earlier_attempt_takes_over(root, deliver_and_die):
     job, schema = IngestStream(root, SETTINGS), schemas.FEED_PAYLOADS
     assert deliver(job, [response(5, "a", "air", {"time": ["2025-11-09T01:00"], "pm2_5": [5]})], schema).isEmpty()
-    assert rows_of(deliver(job, [response(6, "a", "weather", "{}")], schema), "obs_date", "pm2_5") == [("2025-11-09", 5.0)]
+    paired = deliver(job, [response(6, "a", "weather", "{}")], schema)
+    assert rows_of(paired, "obs_date", "pm2_5") == [("2025-11-09", 5.0)]
 
     earlier = response(4, "a", "air", {"time": ["2025-11-10T01:00"], "pm2_5": [4]})
     deliver_and_die(job, [earlier], schema, DatedTable, "replace_dates")
@@ -55,10 +56,11 @@ def test_feeds_pair_up_across_batches_and_an_earlier_attempt_takes_over(root, de
 
 def test_archiving_a_watched_day_changes_nothing(spark, root):
     # The second line is deliberately broken.
-    folder = RawFolder(root / "raw").restore(log_lines(spark, {"2025-11-01.jsonl": [line("a", "2025-11-01T01:00"), "{torn"]}))
+    files = {"2025-11-01.jsonl": [line("a", "2025-11-01T01:00"), "{torn"]}
+    folder = RawFolder(root / "raw").restore(log_lines(spark, files))
     job = RawFolderStream(root / "job", SETTINGS)
     for _ in range(2):
-        query = job.start(folder.watch(files_per_batch=1))
+        query = job.start(folder.watch(files_per_batch=1), availableNow=True)
         query.awaitTermination()
         assert query.lastProgress.numInputRows == 2
         assert (job.result().count(), rows_of(job.quarantine.read(), "line_text")) == (1, [("{torn",)])
@@ -76,8 +78,9 @@ def test_a_backfill_reopens_a_day_even_if_the_job_dies_between_its_tables(spark,
 def test_counts_are_neither_lost_nor_doubled_by_a_restart(spark, root, deliver_and_die):
     job = RunQualityStream(root, cities(spark, "a"), SETTINGS)
     deliver_and_die(job, [reading("a", NOW), reading("ghost", NOW, None)], schemas.RAW_READINGS, WholeTable, "replace")
-    slots = deliver(job, [reading("a", NOW)])
-    assert rows_of(slots, "slot_start", "row_count", "unknown_city") == [(None, 1, 1), (datetime(2025, 11, 10, 12), 2, 0)]
+    deliver(job, [reading("a", NOW)])
+    slots = deliver(job, [])
+    assert rows_of(slots, "slot_start", "row_count", "unknown_city") == [(None, 1, 1), (ago(1), 2, 0)]
 
 
 def test_a_forecast_becomes_current_only_when_its_hour_comes(spark, root):

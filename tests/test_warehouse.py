@@ -12,7 +12,20 @@ from airledger.plans.warehouse import TABLES, Warehouse
 from airledger.session import small_table
 from airledger.sources.tables import WholeTable
 from tests import awkward
-from tests.building import NOW, SETTINGS, ago, cities, city, facts, raw_log, reading, registry, rows_of, series, typed_log
+from tests.building import (
+    NOW,
+    SETTINGS,
+    ago,
+    cities,
+    city,
+    facts,
+    raw_log,
+    reading,
+    registry,
+    rows_of,
+    series,
+    typed_log,
+)
 from tests.comparing import assert_same
 
 
@@ -57,7 +70,8 @@ def test_a_day_counts_null_hours_but_no_forecasts(spark):
     hours = facts(spark, series("a", ago(3), [10.0, 20.0, None, 15.0, 500.0]))
     day = marts.daily_city(hours, cities(spark, "a"), SETTINGS)
     assert rows_of(hours, "observed_at", "exceeds_who_pm25")[2:] == [(ago(1), None), (NOW, False), (ago(-1), True)]
-    assert rows_of(day, "hours_observed", "avg_pm2_5", "max_pm2_5", "avg_pm10", "hours_above_who") == [(4, 15.0, 20.0, None, 1)]
+    assert rows_of(day, "hours_observed", "hours_above_who") == [(4, 1)]
+    assert rows_of(day, "avg_pm2_5", "max_pm2_5", "avg_pm10") == [(15.0, 20.0, None)]
 
 
 def test_the_latest_reading_may_be_null_but_is_never_a_forecast(spark):
@@ -77,13 +91,15 @@ def test_a_stored_build_can_be_opened_queried_and_repeated(spark, root):
     assert set(second) == {*TABLES, "worst_hours"}
     for name in second:
         assert_same(second[name], first[name])
-    assert_same(spark.sql(dashboard.CITY_RANKING_SQL), dashboard.city_ranking(second["mart_daily_city"]).drop("sort_pos"))
+    ranking = dashboard.city_ranking(second["mart_daily_city"])
+    assert_same(spark.sql(dashboard.city_means_sql()), ranking.drop("sort_pos"))
 
 
 def test_a_failed_build_leaves_the_last_one_current(spark, root):
     Warehouse(root).build(typed_log(spark, []), registry(spark, "a"), SETTINGS)
+    clashing = {"dim_city": "SELECT 1"}
     with pytest.raises(ValueError, match="name of a model"):
-        Warehouse(root).build(typed_log(spark, [reading("a", NOW)]), registry(spark, "a"), SETTINGS, {"dim_city": "SELECT 1"})
+        Warehouse(root).build(typed_log(spark, [reading("a", NOW)]), registry(spark, "a"), SETTINGS, clashing)
     assert Warehouse(root).open()["fact_hourly"].isEmpty()
 
 
