@@ -27,6 +27,14 @@ def to_units(name: str) -> Column:
     return F.expr(f"if(abs({name}) < 1e14, {rounded}, {name} * 1e4)")
 
 
+def to_decimal_units(name: str) -> Column:
+    """``to_units`` for running totals, which must stay exact after an absurd value has passed through them.
+
+    A decimal has no room for magnitudes beyond 1e25, so these count as 1e25.
+    """
+    return to_units(f"if(abs({name}) > 1e25, signum({name}) * 1e25, {name})").cast("decimal(38,0)")
+
+
 def mean_of_units(total: Column, count: Column) -> Column:
     """The double nearest to the exact mean, given a sum of ``to_units`` values; null without values."""
     return F.try_divide(total, count * UNITS_PER_ONE)

@@ -64,10 +64,10 @@ def _examples(facts: DataFrame, horizon: int, settings: Settings) -> DataFrame:
         "city_id", "observed_at", "hour_of_day_local", "is_weekend", "pm2_5", "log1p(pm2_5) AS level"
     )
     lookback = Lookback(horizon + max(MEMORY_HOURS))
-    columns = {"baseline": F.max("pm2_5").over(lookback.instant(horizon))}
+    columns = {"baseline": lookback.value("pm2_5", horizon)}
     for length in MEMORY_HOURS:
-        columns[f"past_{length}_hours"] = lookback.mean("level", length, horizon)
+        columns[f"past_{length}_hours"] = F.try_divide(*lookback.total_and_count("level", length, horizon))
     for days in SAME_HOUR_DAYS:
         if 24 * days > horizon:
-            columns[f"past_day_{days}"] = F.max("level").over(lookback.instant(24 * days))
+            columns[f"past_day_{days}"] = lookback.value("level", 24 * days)
     return lookback.with_columns(known, columns).where("baseline IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import exact_mean, mean_of_units, to_units
+from airledger.functions.numeric import exact_mean, mean_of_units, to_decimal_units
 from airledger.functions.temporal import local_date, moment_sql
 from airledger.scaling.series import Lookback, hourly_runs
 from airledger.settings import Settings
@@ -15,13 +15,12 @@ PARTICLES = ("pm2_5", "pm10")
 def rolling_means(facts: DataFrame, settings: Settings) -> DataFrame:
     """For each fact, the means over the 24 hours that end with it."""
     lookback = Lookback(PERIOD_HOURS)
-    period = lookback.period(PERIOD_HOURS)
-    counts = {name: F.count(name).over(period) for name in PARTICLES}
+    periods = {name: lookback.total_and_count(name, PERIOD_HOURS) for name in PARTICLES}
     means = lookback.with_columns(
-        facts.select("city_id", "observed_at", *(to_units(name).alias(name) for name in PARTICLES)),
+        facts.select("city_id", "observed_at", *(to_decimal_units(name).alias(name) for name in PARTICLES)),
         {
-            **{f"{name}_hours": count for name, count in counts.items()},
-            **{f"mean_{name}": mean_of_units(F.sum(name).over(period), count) for name, count in counts.items()},
+            **{f"{name}_hours": count for name, (_, count) in periods.items()},
+            **{f"mean_{name}": mean_of_units(*period) for name, period in periods.items()},
         },
     )
     return means.drop(*PARTICLES).select("*", *_verdicts(settings))

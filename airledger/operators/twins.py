@@ -39,7 +39,7 @@ def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
     The graph's nodes are cells and series, not cities, and only series that reach beyond one cell are in it.
     """
     index = SeriesIndex(facts, cities, COMPARED_MEASURES)
-    twins = materialize(index.identical().select("series_a", "series_b"))
+    twins = materialize(index.identical_links().select("series_a", "series_b"))
     reaching = index.members.join(twins.selectExpr("explode(array(*)) AS series"), "series", "left_semi")
     links = twins.selectExpr("'series ' || series_a", "'series ' || series_b").union(
         reaching.selectExpr("'series ' || series", "'cell ' || aqi_grid")

@@ -11,24 +11,27 @@ while joining all cities on the hour is quadratic. The search has three steps:
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.temporal import hours, slot_number
+from airledger.functions.temporal import hours, slot_number, slot_start
 from airledger.scaling import skew
+from airledger.scaling.components import with_component
 from airledger.scaling.ranking import first_per
 from airledger.sources.scratch import materialize
 
 BLOCK_HOURS = 4
 
-# How many members of a crowd are looked at to choose its witness. This affects speed, never results.
+# How many members of a crowd are looked at to choose its witness. Any witness keeps all identical pairs.
 PANEL_SIZE = 32
 
 _YEAR_HOURS = 8760
 _SLOTS = [f"value_{slot}" for slot in range(BLOCK_HOURS)]
 _CONTENT = ", ".join(["mask", *_SLOTS])
 _FULL_MASK = 2**BLOCK_HOURS - 1
+_ENTRY = ("series", "hours", "side", "probing")
 
 
 class SeriesIndex:
@@ -41,32 +44,51 @@ class SeriesIndex:
 
     def __init__(self, facts: DataFrame, cities: DataFrame, measures: Sequence[str]) -> None:
         city_blocks = materialize(_city_blocks(facts, measures))
-        self.members = materialize(_members(city_blocks, cities))
-        self._series = self.members.where("city_id = series")
-
-        side = "nvl2(sole_cell, xxhash64('cell', sole_cell), xxhash64('series', series)) AS side"
-        blocks = city_blocks.join(self._series.selectExpr("city_id", "series", side), "city_id").drop("city_id")
-        in_year = Window.partitionBy("series", slot_number("block", _YEAR_HOURS)).orderBy("block")
-        follows_on = (F.lag("block").over(in_year) + hours(BLOCK_HOURS) == F.col("block")) & (
-            F.bit_count(F.lag("mask").over(in_year)) > BLOCK_HOURS // 2
+        fingerprints = _fingerprints(city_blocks)
+        history = fingerprints.columns[1:]
+        placed = materialize(fingerprints.join(cities.select("city_id", "aqi_grid"), "city_id"))
+        self._series = materialize(
+            placed.groupBy(history)
+            .agg(
+                F.expr("min(city_id) AS city_id"),
+                F.expr("if(min(aqi_grid) = max(aqi_grid), min(aqi_grid), null) AS sole_cell"),
+            )
+            .withColumn("series", F.monotonically_increasing_id())
+            .withColumn("side", F.expr("nvl2(sole_cell, xxhash64('cell', sole_cell), xxhash64('city', city_id))"))
         )
-        self.blocks = materialize(blocks.withColumn("opens", ~F.coalesce(follows_on, F.lit(False))))
+        self.members = placed.join(self._series.select(*history, "series"), history).drop(*history)
+        blocks = city_blocks.join(self._series.select("city_id", "series", "hours", "side"), "city_id")
+        self.blocks = materialize(blocks.drop("city_id").withColumn("opens", _opens()))
 
     def identical(self) -> DataFrame:
-        """The pairs of series that agree on every shared hour.
+        """The pairs of series that agree on every shared hour."""
+        return self._with_own_pairs(_all_equal(self._matches(self._opening_entries())))
 
-        Before a pair's first shared block they share no hour, so one of them has at most half of the block
-        before it. Probing only with the blocks that follow such a one therefore finds every pair.
+    def identical_links(self) -> DataFrame:
+        """Enough of the ``identical`` pairs to join up the same cells.
+
+        In a crowd, each member is first compared with the longest. Those that match become one side, so a
+        large group of true twins costs a few comparisons per member instead of one per pair.
         """
-        entries = self._thinned(self._entries(self.blocks.where("opens"), min_shared=1))
-        return self._compared(_candidates(entries)).where("equal_hours = shared_hours")
+        entries, found = self._opening_entries(), []
+        if skew.is_crowded(entries, ["key"]):
+            around_hubs = skew.with_group_figures(entries, ["key"], F.expr("max(struct(hours, series, side)) AS hub"))
+            spokes = around_hubs.where("side != hub.side").selectExpr(
+                "series AS series_a", "hub.series AS series_b", "side AS side_a", "hub.side AS side_b"
+            )
+            matched = materialize(_all_equal(self._compared(spokes.distinct(), crowded=True)))
+            merged = with_component(entries, "side", matched.select("side_a", "side_b"))
+            entries = materialize(merged.drop("side").withColumnRenamed("component", "side"))
+            found.append(matched.drop("side_a", "side_b"))
+        found.append(_all_equal(self._matches(entries)))
+        return self._with_own_pairs(reduce(DataFrame.union, found))
 
     def agreeing_somewhere(self, min_shared: int) -> DataFrame:
         """The pairs of series that agree throughout some block of which they share ``min_shared`` hours.
 
         A block that a crowd of unrelated series has in common is weak evidence, and may not count.
         """
-        return self._compared(_candidates(self._thinned(self._entries(self.blocks, min_shared))))
+        return self._with_own_pairs(self._matches(self._entries(self.blocks, min_shared)))
 
     def city_pairs(self, series_pairs: DataFrame) -> DataFrame:
         """Expand pairs of series to the pairs of their cities that lie in different cells."""
@@ -82,6 +104,14 @@ class SeriesIndex:
             "equal_hours",
         )
 
+    def _opening_entries(self) -> DataFrame:
+        """Keys that bring every identical pair together, although few blocks probe.
+
+        Before a pair's first shared block they share no hour, so one of them has at most half of the block
+        before it. For that series, the first shared block is one that ``opens``.
+        """
+        return self._entries(self.blocks.where("opens"), min_shared=1)
+
     def _entries(self, probes: DataFrame, min_shared: int) -> DataFrame:
         """Join keys: a probe asks for each subset of its hours, and a block answers each mask with the overlap."""
         masks = materialize(probes.selectExpr("block", "mask AS probe_mask").distinct())
@@ -97,13 +127,25 @@ class SeriesIndex:
         entries = (
             asked.unionByName(answered)
             .where(f"bit_count(shared) >= {min_shared}")
-            .selectExpr(f"xxhash64(block, probe_mask, shared, {values}) AS key", "series", "side", "probing")
+            .selectExpr(f"xxhash64(block, probe_mask, shared, {values}) AS key", *_ENTRY)
         )
-        # Nearly every key belongs to a single side. Only narrow counts are shuffled to find the others.
+        # Nearly every key belongs to a single side. Only narrow summaries are shuffled to find the others.
         contested = "min(probing) != max(probing) AND min(side) != max(side) AS contested"
         keys = materialize(entries.groupBy("key").agg(F.expr(contested)).where("contested"))
         return materialize(entries.join(keys, "key", "left_semi"))
 
+    def _matches(self, entries: DataFrame) -> DataFrame:
+        """The compared pairs of series that meet on a key, the shorter series first."""
+        crowded = skew.is_crowded(entries, ["key"])
+        entries = self._thinned(entries) if crowded else entries
+        a, b = (
+            entries.where(role).selectExpr("key", f"struct(hours, series) AS {end}", f"side AS side_{end}")
+            for end, role in (("a", "probing"), ("b", "NOT probing"))
+        )
+        met = skew.join_unlike(a, b, "key", "side_a", "side_b") if crowded else a.join(b, "key")
+        ends = ("least(a, b).series AS series_a", "greatest(a, b).series AS series_b")
+        return self._compared(met.where("side_a != side_b").selectExpr(*ends).distinct(), crowded)
+
     def _thinned(self, entries: DataFrame) -> DataFrame:
         """Break up the keys that unrelated series share, as all do in a block where the feed was down.
 
@@ -130,7 +172,7 @@ class SeriesIndex:
             if work is None or work > 0.8 * work_before:
                 return entries
 
-            seat = F.row_number().over(Window.partitionBy("key", "probing").orderBy(F.xxhash64("series")))
+            seat = F.row_number().over(Window.partitionBy("key", "probing").orderBy(F.xxhash64("side", "hours")))
             panel = entries.join(crowds, "key", "left_semi").withColumn("seat", seat).where(f"seat <= {PANEL_SIZE}")
             variety = "count(DISTINCT if(probing, print, null)) * count(DISTINCT if(probing, null, print)) AS variety"
             options = panel.join(full_blocks, "series").groupBy("key", "block").agg(F.expr(variety))
@@ -139,21 +181,40 @@ class SeriesIndex:
                 entries.join(witnesses, "key", "left")
                 .join(full_blocks, ["series", "block"], "left")
                 .withColumn("subkey", F.explode(F.expr(subkeys)))
-                .selectExpr("xxhash64(key, subkey) AS key", "series", "side", "probing")
+                .selectExpr("xxhash64(key, subkey) AS key", *_ENTRY)
             )
 
-    def _compared(self, candidates: DataFrame) -> DataFrame:
-        """``shared_hours`` and ``equal_hours`` of the candidates, and of each series across cells with itself."""
+    def _compared(self, pairs: DataFrame, crowded: bool) -> DataFrame:
+        """Distinct pairs of series with their ``shared_hours`` and ``equal_hours``.
+
+        The work is one row per block of each pair's ``series_a``, which should be the shorter one.
+        """
         contents = self.blocks.selectExpr("series", "block", f"struct({_CONTENT})")
         a, b = (contents.toDF(f"series_{end}", "block", end) for end in "ab")
+        expanded = skew.salted_join(a, materialize(pairs), ["series_a"]) if crowded else a.join(pairs, "series_a")
         equal = " + ".join(f"if(a.{name} = b.{name}, 1, 0)" for name in _SLOTS)
-        compared = (
-            candidates.join(a, "series_a")
-            .join(b, ["series_b", "block"])
-            .groupBy("series_a", "series_b")
+        return (
+            expanded.join(b, ["series_b", "block"])
+            .groupBy(pairs.columns)
             .agg(F.expr("sum(bit_count(a.mask & b.mask)) AS shared_hours"), F.expr(f"sum({equal}) AS equal_hours"))
         )
-        return compared.union(self._series.where("sole_cell IS NULL").select("series", "series", "hours", "hours"))
+
+    def _with_own_pairs(self, pairs: DataFrame) -> DataFrame:
+        """A series whose cities lie in several cells is a pair with itself."""
+        return pairs.union(self._series.where("sole_cell IS NULL").select("series", "series", "hours", "hours"))
+
+
+def _all_equal(compared: DataFrame) -> DataFrame:
+    return compared.where("equal_hours = shared_hours")
+
+
+def _opens() -> Column:
+    """False only for a block whose predecessor is known to be more than half full."""
+    past_the_hour = F.col("block") - slot_start("block", 1)
+    in_year = Window.partitionBy("series", slot_number("block", _YEAR_HOURS), past_the_hour).orderBy("block")
+    adjacent = F.lag("block").over(in_year) + hours(BLOCK_HOURS) == F.col("block")
+    well_filled = F.bit_count(F.lag("mask").over(in_year)) > BLOCK_HOURS // 2
+    return ~F.coalesce(adjacent & well_filled, F.lit(False))
 
 
 def _city_blocks(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -170,27 +231,9 @@ def _city_blocks(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def _members(city_blocks: DataFrame, cities: DataFrame) -> DataFrame:
-    """Group the cities by a 128-bit fingerprint of their history. A series is named after its first city."""
-    histories = city_blocks.groupBy("city_id").agg(
+def _fingerprints(city_blocks: DataFrame) -> DataFrame:
+    """Each city's number of hours and 128 bits that stand for its whole history."""
+    return city_blocks.groupBy("city_id").agg(
         F.expr("sum(bit_count(mask)) AS hours"),
         *(F.expr(f"bit_xor(xxhash64({seed}, block, {_CONTENT})) AS print_{seed}") for seed in (0, 1)),
     )
-    return skew.with_group_figures(
-        histories.join(cities.select("city_id", "aqi_grid"), "city_id"),
-        ["hours", "print_0", "print_1"],
-        F.expr("min(city_id) AS series"),
-        F.expr("if(min(aqi_grid) = max(aqi_grid), min(aqi_grid), null) AS sole_cell"),
-    ).drop("print_0", "print_1")
-
-
-def _candidates(entries: DataFrame) -> DataFrame:
-    a, b = (
-        entries.where(role).selectExpr("key", f"series AS series_{end}", f"side AS side_{end}")
-        for end, role in (("a", "probing"), ("b", "NOT probing"))
-    )
-    return (
-        skew.join_unlike(a, b, "key", "side_a", "side_b")
-        .selectExpr("least(series_a, series_b) AS series_a", "greatest(series_a, series_b) AS series_b")
-        .distinct()
-    )

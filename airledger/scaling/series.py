@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.temporal import epoch_micros, hours, slot_number
@@ -24,22 +24,22 @@ class Lookback:
         self._last_block = slot_number(f"observed_at + INTERVAL {reach_hours} HOURS", 7 * reach_hours)
         self._series = Window.partitionBy("city_id", "_block").orderBy("_micros")
 
-    def period(self, length_hours: int, ending_hours_ago: int = 0) -> WindowSpec:
-        """The frame that includes its end but not its start. Missing hours never stretch it."""
-        end = -ending_hours_ago * _MICROS_PER_HOUR
-        return self._series.rangeBetween(end - length_hours * _MICROS_PER_HOUR + 1, end)
+    def value(self, name: str, hours_ago: int) -> Column:
+        """The value exactly that long before; null if there is no such fact."""
+        then = -hours_ago * _MICROS_PER_HOUR
+        return F.max(name).over(self._series.rangeBetween(then, then))
 
-    def instant(self, hours_ago: int) -> WindowSpec:
-        return self._series.rangeBetween(-hours_ago * _MICROS_PER_HOUR, -hours_ago * _MICROS_PER_HOUR)
+    def total_and_count(self, name: str, length_hours: int, ending_hours_ago: int = 0) -> tuple[Column, Column]:
+        """Of the non-null values in a period that includes its end but not its start.
 
-    def mean(self, name: str, length_hours: int, ending_hours_ago: int = 0) -> Column:
-        """The mean over a long ``period``, from running totals. A sliding frame is summed anew for each row."""
+        Both are differences of running totals, because Spark would add up a sliding frame anew for each row.
+        """
         end, start = (
             self._series.rangeBetween(Window.unboundedPreceding, -hours_ago * _MICROS_PER_HOUR)
             for hours_ago in (ending_hours_ago, ending_hours_ago + length_hours)
         )
         total = F.sum(name).over(end) - F.coalesce(F.sum(name).over(start), F.lit(0))
-        return F.try_divide(total, F.count(name).over(end) - F.count(name).over(start))
+        return total, F.count(name).over(end) - F.count(name).over(start)
 
     def with_columns(self, facts: DataFrame, columns: dict[str, Column]) -> DataFrame:
         """Add columns that are built on this object's frames."""

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from airledger.sources.scratch import materialize
 
-ROWS_PER_SLICE = 500
+# A many-to-many join multiplies the rows of one task by at most this much.
+ROWS_PER_SLICE = 200
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return not _larger_groups(rows, keys, ROWS_PER_SLICE).isEmpty()
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than ``limit`` rows and their ``count``, or None if there is no such key."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    crowded = _larger_groups(rows, keys, limit)
     return None if crowded.isEmpty() else materialize(crowded)
 
 
@@ -49,7 +54,11 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def join_unlike(left: DataFrame, right: DataFrame, key: str, left_kind: str, right_kind: str) -> DataFrame:
     """Match rows of equal key and different kind, without pairing up a crowd that is all of one kind."""
     unlike = F.col(left_kind) != F.col(right_kind)
-    if crowded_keys(right, [key], ROWS_PER_SLICE) is None:
+    if not is_crowded(right, [key]):
         return left.join(right, key).where(unlike)
     kinds = materialize(right.select(key, right_kind).distinct())
     return salted_join(salted_join(left, kinds, [key]).where(unlike), right, [key, right_kind])
+
+
+def _larger_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).count().where(F.col("count") > limit)

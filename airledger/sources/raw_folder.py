@@ -51,6 +51,10 @@ class Segment(NamedTuple):
     def is_archive(self) -> bool:
         return self.file_name.endswith(ARCHIVE_ENDING)
 
+    @property
+    def plain_name(self) -> str:
+        return self.file_name.removesuffix(".gz")
+
 
 class Compacted(NamedTuple):
     """A new archive: ``archived`` if the day had none before, else ``merged``."""
@@ -83,7 +87,7 @@ class RawFolder:
 
     def lines(self, segments: Sequence[Segment]) -> DataFrame:
         """``file_name`` and ``line_text`` of the given segments, blank and broken lines included."""
-        return self._scan(segments).select(_file_name(), F.col("value").alias("line_text"))
+        return self._scan(s.location for s in segments).select(_file_name(), F.expr("value AS line_text"))
 
     def log_lines(self) -> DataFrame:
         """The lines of all plain and archived log files. Having none is an error, not an empty log."""
@@ -95,7 +99,7 @@ class RawFolder:
     def day_lines(self, days: Iterable[date | str]) -> DataFrame:
         """The lines filed under the given days. No other file is opened."""
         names = {f"{day}{PLAIN_ENDING}" for day in days}
-        return self.lines([s for s in self.segments() if _plain_name(s.file_name) in names])
+        return self.lines([s for s in self.segments() if s.plain_name in names])
 
     def numbered_lines(self, file_names: Iterable[str]) -> DataFrame:
         """The lines of the given files with ``line_pos``, their place in the file from 1."""
@@ -116,7 +120,7 @@ class RawFolder:
             .withColumn("piece", _piece(F.spark_partition_id()))
         )
         with self._staging() as staging:
-            added = self._publish(_write_pieces(pieces, staging / "plain", "none"))
+            added = self._publish(_write_pieces(pieces, staging / "plain", "none"), after=self._listing())
         return [segment.file_name.removesuffix(PLAIN_ENDING) for segment in added]
 
     def restore(self, lines: DataFrame) -> RawFolder:
@@ -138,7 +142,7 @@ class RawFolder:
                 self.spark, [lambda: write(lines.where(zipped), "gzip"), lambda: write(lines.where(~zipped), "none")]
             )
             # Archives come first, so that a plain file beside one counts as lines that arrived later.
-            self._publish({**archives, **others})
+            self._publish({**archives, **others}, after=[])
         return self
 
     def compact(self, first_plain_day: date, lines_per_piece: int = LINES_PER_ARCHIVE_PIECE) -> list[Compacted]:
@@ -150,26 +154,30 @@ class RawFolder:
         listing = self._listing()
         in_use = [segment for segment, retired in listing if not retired]
         closed = {s.file_name for s in in_use if (day := _day_of(s.file_name)) and day < first_plain_day}
-        sources = [s for s in in_use if _plain_name(s.file_name) in closed]
+        sources = [s for s in in_use if s.plain_name in closed]
         if not sources:
             return []
 
-        receipts = {f"{s.file_name}.gz": _receipt(s) for s, _ in listing if s.number == 0 and s.file_name in closed}
+        receipts = [(f"{s.plain_name}.gz", _receipt(s)) for s, _ in listing if s.number == 0 and s.plain_name in closed]
+        lines = self._numbered(sources, F.regexp_replace(_file_name(), r"\.jsonl$", ARCHIVE_ENDING))
         pieces = (
-            self._numbered(sources, F.regexp_replace(_file_name(), r"\.jsonl$", ARCHIVE_ENDING))
-            .withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
+            lines.withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
             .repartition("file_name", "piece")
             .sortWithinPartitions("file_name", "piece", "line_pos")
         )
         with self._staging() as staging:
             staged = _write_pieces(pieces, staging / "gzip", "gzip")
-            for file_name in staged.keys() & receipts.keys():
-                (staged[file_name] / receipts[file_name]).write_text("")
-            archives = self._publish(staged)
+            # The raw folder is the only copy, so the archives are read back before they replace anything.
+            if self._scan(staged.values()).count() != lines.count():
+                raise OSError(f"the new archives in {self.root.path} lack lines; nothing was replaced")
+            for file_name, receipt in receipts:
+                if file_name in staged:
+                    (staged[file_name] / receipt).write_text("")
+            archives = self._publish(staged, after=listing)
 
         report = []
         for archive in archives:
-            replaced = [s for s in sources if _plain_name(s.file_name) == _plain_name(archive.file_name)]
+            replaced = [s for s in sources if s.plain_name == archive.plain_name]
             outcome = "merged" if any(s.is_archive for s in replaced) else "archived"
             before = sum(s.location.size() for s in replaced)
             report.append(Compacted(archive.file_name, outcome, before, archive.location.size()))
@@ -188,15 +196,16 @@ class RawFolder:
             elif match := _SEGMENT.fullmatch(name):
                 segments.append(Segment(unquote(match[1]), int(match[2]), self.root / name))
         segments.sort(key=lambda segment: segment[:2])
-        archives = {_plain_name(s.file_name): s for s in segments if s.is_archive}
-        return [(s, _holds(archives.get(_plain_name(s.file_name)), s)) for s in segments]
+        archives = {s.plain_name: s for s in segments if s.is_archive}
+        return [(s, _holds(archives.get(s.plain_name), s)) for s in segments]
 
-    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", segment.location.path) for segment in segments]
-        return self.spark.read.options(**_TEXT_OPTIONS).text(paths)
+    def _scan(self, locations: Iterable[Location]) -> DataFrame:
+        """Whatever the session tolerates elsewhere, an unreadable raw file is an error."""
+        paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", location.path) for location in locations]
+        return self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **_TEXT_OPTIONS).text(paths)
 
     def _numbered(self, segments: Sequence[Segment], file_name: Column) -> DataFrame:
-        lines = self._scan(segments).select(
+        lines = self._scan(s.location for s in segments).select(
             file_name.alias("file_name"),
             F.col("value").alias("line_text"),
             F.expr("NOT endswith(_metadata.file_name, '.gz') AS _plain"),
@@ -215,15 +224,16 @@ class RawFolder:
         finally:
             staging.discard_if_own()
 
-    def _publish(self, staged: dict[str, Location]) -> list[Segment]:
+    def _publish(self, staged: dict[str, Location], after: list[tuple[Segment, bool]]) -> list[Segment]:
+        """Number the new segments on from a listing. An archive thus cannot retire what it has not seen."""
         last_number = defaultdict(int)
-        for segment, _ in self._listing():
-            day = _plain_name(segment.file_name)
-            last_number[day] = max(last_number[day], segment.number)
+        for segment, _ in after:
+            last_number[segment.plain_name] = max(last_number[segment.plain_name], segment.number)
 
         published = []
         for file_name, folder in staged.items():
-            number = last_number[_plain_name(file_name)] = last_number[_plain_name(file_name)] + 1
+            plain_name = file_name.removesuffix(".gz")
+            number = last_number[plain_name] = last_number[plain_name] + 1
             visible_name = re.sub(r"^[_.]", lambda m: f"%{ord(m[0]):X}", quote(file_name, safe=""))
             target = self.root / f"{visible_name}.{number:06d}"
             folder.publish_as(target)
@@ -254,10 +264,6 @@ def _file_name() -> Column:
     )
 
 
-def _plain_name(file_name: str) -> str:
-    return file_name.removesuffix(".gz")
-
-
 def _day_of(file_name: str) -> date | None:
     """The date of a plain day file; None for archives and for names that are no date."""
     match = _DAY_FILE.fullmatch(file_name)
@@ -268,15 +274,15 @@ def _day_of(file_name: str) -> date | None:
 
 
 def _receipt(whole_file: Segment) -> str:
-    return f"_holds-{whole_file.location.size()}-plain-bytes"
+    return f"_holds-{whole_file.location.size()}-bytes-of-{whole_file.file_name}"
 
 
 def _holds(archive: Segment | None, segment: Segment) -> bool:
     """Whether the archive has all of the segment's lines.
 
-    Another tool may still append to a plain file that is stored whole, so such a file stays retired only
-    while it has the size that the archive noted.
+    Another tool may still add to a file that is stored whole, so such a file stays retired only while it
+    has the size that the archive noted.
     """
     if archive is None or segment.number >= archive.number:
         return False
-    return segment.number > 0 or segment.is_archive or (archive.location / _receipt(segment)).exists()
+    return segment.number > 0 or (archive.location / _receipt(segment)).exists()

@@ -130,6 +130,31 @@ def test_a_stop_before_the_archive_appears_loses_and_shows_nothing(root, monkeyp
     assert contents(folder) == {f"{OLD}.jsonl.gz": ["kept"]}
 
 
+def test_an_append_that_overtakes_a_compaction_is_not_retired_by_it(root, monkeypatch):
+    folder, numbered = RawFolder(root), RawFolder._numbered
+    append(folder, OLD, "seen")
+
+    def read_then_append(*args):
+        lines = numbered(*args)
+        append(folder, OLD, "unseen")
+        return lines
+
+    with monkeypatch.context() as patched:
+        patched.setattr(RawFolder, "_numbered", read_then_append)
+        folder.compact(SETTINGS.first_plain_day)
+    assert contents(folder) == {f"{OLD}.jsonl.gz": ["seen"], f"{OLD}.jsonl": ["unseen"]}
+
+
+def test_a_damaged_archive_stops_compaction_even_in_a_lenient_session(root, tmp_path, setting):
+    # An archive that is cut off on purpose.
+    (tmp_path / f"{OLD}.jsonl.gz").write_bytes(gzip.compress(b"old\n" * 1000)[:-12])
+    (tmp_path / f"{OLD}.jsonl").write_text("late\n")
+    setting("spark.sql.files.ignoreCorruptFiles", True)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        RawFolder(root).compact(SETTINGS.first_plain_day)
+    assert RawFolder(root).superseded() == []
+
+
 def test_a_day_lookup_opens_only_that_days_files(spark, root):
     files = dict.fromkeys([f"{OLD}.jsonl", f"{OLD}.jsonl.gz", f"{OLD}.jsonl.gz.tmp", f"{OPEN}.jsonl"], ["x"])
     folder = RawFolder(root).restore(log_lines(spark, files))

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.operators import spatial, twins, versions
+from airledger.operators import guidelines, spatial, twins, versions
 from airledger.scaling import skew
 from airledger.scaling.components import with_component
 from airledger.scaling.matching import SeriesIndex
@@ -151,7 +151,18 @@ def test_an_outage_does_not_make_all_cities_candidates(spark, monkeypatch):
     with patch.object(SeriesIndex, "_compared", autospec=True, side_effect=SeriesIndex._compared) as compare:
         pairs = twins.identical_pairs(facts(spark, rows), cities(spark, *histories))
     assert rows_of(pairs, "city_a", "city_b") == [("c07", "twin")]
-    assert rows_of(compare.call_args.args[1]) == [("c07", "twin")]
+    assert compare.call_args.args[1].count() == 1
+
+
+def test_grouping_a_crowd_of_true_twins_takes_a_few_comparisons_per_member(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
+    names = [f"c{number:02}" for number in range(40)]
+    rows = [row for length, name in enumerate(names, 1) for row in series(name, ago(49), [None] * length)]
+
+    with patch.object(SeriesIndex, "_compared", autospec=True, side_effect=SeriesIndex._compared) as compare:
+        groups = twins.proposed_cells(facts(spark, rows), cities(spark, *names))
+    assert set(rows_of(groups, "group_id", "group_cities")) == {("c00", 40)}
+    assert sum(call.args[1].count() for call in compare.call_args_list) < 4 * len(names)
 
 
 def test_near_twins_need_enough_hours_and_enough_agreement(spark):
@@ -165,3 +176,10 @@ def test_near_twins_need_enough_hours_and_enough_agreement(spark):
     rows = [row for name, values in histories.items() for row in series(name, ago(70), values)]
     found = twins.near_twins(facts(spark, rows), cities(spark, *histories))
     assert rows_of(found) == [("four fifths", "origin", 60, 48)]
+
+
+def test_an_absurd_value_leaves_no_trace_in_later_rolling_means(spark):
+    rows = series("a", ago(30), [9.97e36] + [15.0] * 24 + [15.1])
+    means = rows_of(guidelines.rolling_means(facts(spark, rows), SETTINGS), "observed_at", "mean_pm2_5", "above_pm2_5")
+    assert [above for *_, above in means] == [True] * 24 + [False, True]
+    assert means[24][1] == 15.0
