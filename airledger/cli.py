@@ -50,6 +50,7 @@ def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
         Settings(as_of=args.as_of or utc_now()),
         payloads=args.payloads and _read(spark, args.payloads, schemas.FEED_PAYLOADS),
         registry=args.registry and _read(spark, args.registry, schemas.CITY_REGISTRY),
+        rules=args.rules and _read(spark, args.rules, schemas.CHECK_RULES),
         models={path.stem: path.read_text(encoding="utf-8") for path in args.model},
         strict=args.strict,
     ).run(args.command)
@@ -137,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, steps in STAGES.items():
         stage = command(name, ", ".join(steps), _run_stage, site, clock, registry)
         stage.add_argument("--payloads", help="the feed responses to land, as Parquet or JSON")
+        stage.add_argument("--rules", help="declared checks that join the gate, as Parquet or JSON")
         stage.add_argument("--model", type=Path, action="append", default=[], help="a .sql file to build as a table")
         stage.add_argument("--strict", action="store_true", help="stop on a malformed raw line")
 

@@ -1,7 +1,8 @@
 """Keeping stored tables current batch by batch, with the result of a full rebuild.
 
 What a batch changes is worked out from the batch itself, never from what it was seen to change. Applying
-it again, after a stop at any point, is therefore both harmless and sufficient.
+it again, after a stop at any point, is therefore both harmless and sufficient. A change to the registry
+is not followed; it needs a rebuild.
 """
 
 from abc import ABC, abstractmethod
@@ -18,16 +19,18 @@ from airledger.operators.star import hourly_facts
 from airledger.schemas import READING_KEY
 from airledger.settings import Settings
 from airledger.sources.files import Location
+from airledger.sources.scratch import held
 from airledger.sources.tables import DatedTable, WholeTable, dates_in
 
 CITY_DAY = ["city_id", "date_key"]
 
 
-def merge_versions(table: DatedTable, rows: DataFrame) -> list[date]:
-    """Let versions of city-hours replace the stored ones that they beat, and return the dates rewritten."""
-    dates = dates_in(rows)
-    if dates or not table.exists():
-        table.replace_dates(table.together_with(latest_versions(rows), dates), dates, best_first=newest_first(rows))
+def merge_staged(table: DatedTable, staged: DataFrame) -> list[date]:
+    """Let rows, one per city-hour, replace the stored versions that they beat. Returns the dates rewritten."""
+    with held(staged) as rows:
+        dates = dates_in(rows)
+        if dates or not table.exists():
+            table.replace_dates(table.together_with(rows, dates), dates, best_first=newest_first(rows))
     return dates
 
 
@@ -45,7 +48,7 @@ class FactTable:
         self.table = DatedTable(root, READING_KEY)
 
     def merge(self, readings: DataFrame, cities: DataFrame, settings: Settings) -> list[date]:
-        return merge_versions(self.table, hourly_facts(readings, cities, settings))
+        return merge_staged(self.table, hourly_facts(latest_versions(readings), cities, settings))
 
 
 class CityDayTable(ABC):

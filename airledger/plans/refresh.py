@@ -11,6 +11,7 @@ from airledger.plans.landing import Landed, NothingToLand, land, read_log
 from airledger.plans.publishing import Publication, csv_exports, json_exports
 from airledger.plans.warehouse import Warehouse
 from airledger.quality.checks import Check, Report, evaluate
+from airledger.quality.rules import with_rules
 from airledger.quality.suites import gate_checks
 from airledger.settings import Settings
 from airledger.sources.files import Location
@@ -52,9 +53,10 @@ class Site:
 class Refresh:
     """One run of the job. Every step can be repeated, so after a stop the run is simply started again.
 
-    ``payloads`` is needed to land and ``registry`` to build. ``extra_checks`` join the gate, and ``models``
-    are SQL statements by name that are stored with the warehouse. With ``strict``, a malformed raw line
-    stops the build. The last four attributes hold what the steps have produced, also after a failure.
+    ``payloads`` is needed to land and ``registry`` to build. ``extra_checks`` and the rows of ``rules`` join
+    the gate, and ``models`` are SQL statements by name that are stored with the warehouse. With ``strict``, a
+    malformed raw line stops the build; with ``require_readings``, so does landing nothing. The last four
+    attributes hold what the steps have produced, also after a failure.
     """
 
     site: Site
@@ -62,6 +64,7 @@ class Refresh:
     payloads: DataFrame | None = None
     registry: DataFrame | None = None
     extra_checks: Sequence[Check] = ()
+    rules: DataFrame | None = None
     models: Mapping[str, str] | None = None
     strict: bool = False
     require_readings: bool = True
@@ -94,6 +97,8 @@ class Refresh:
             log.info("built %s", ", ".join(self.tables))
         if "check" in steps:
             self.report = evaluate(self.tables, [*gate_checks(self.settings), *self.extra_checks])
+            if self.rules is not None:
+                self.report = with_rules(self.report, self.tables["fact_hourly"], self.rules)
             self.report.enforce()
         if "publish" in steps:
             exports = csv_exports(self.tables) + json_exports(self.tables, self.report, self.settings)

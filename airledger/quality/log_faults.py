@@ -7,7 +7,8 @@ from airledger.functions.numeric import finite, within
 from airledger.functions.temporal import slot_start
 from airledger.operators.staging import latest_versions, plausible_ranges
 from airledger.operators.star import with_city
-from airledger.schemas import READING_KEY
+from airledger.scaling.skew import with_membership
+from airledger.schemas import READING_KEY, VERSION_KEY
 from airledger.settings import Settings
 from airledger.sources.scratch import materialize
 
@@ -15,7 +16,9 @@ from airledger.sources.scratch import materialize
 def key_faults(raw_readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Per date described: rows, rows with a null key, keys that repeat and rows of unregistered cities."""
     return (
-        _with_registered(raw_readings.groupBy(*READING_KEY).count(), cities)
+        raw_readings.groupBy(*READING_KEY)
+        .count()
+        .join(cities.selectExpr("city_id", "true AS registered"), "city_id", "left")
         .withColumn("keyed", F.expr("city_id IS NOT NULL AND observed_at IS NOT NULL"))
         .groupBy(F.expr("cast(observed_at AS date) AS obs_date"))
         .agg(
@@ -53,20 +56,17 @@ def range_violations(readings: DataFrame, cities: DataFrame, settings: Settings)
 def slot_faults(raw_readings: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
     """The volume and faults of the rows that arrived in each slot of the schedule. Works on a stream too."""
     age_days = F.expr("datediff(cast(ingested_at AS date), cast(observed_at AS date))")
+    rows = raw_readings.select(*VERSION_KEY, finite("pm2_5").alias("pm2_5"))
     return (
-        _with_registered(raw_readings.withColumn("pm2_5", finite("pm2_5")), cities)
+        with_membership(rows, cities, "city_id", "registered")
         .groupBy(slot_start("ingested_at", settings.refresh_hours).alias("slot_start"))
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("count_if(city_id IS NULL OR observed_at IS NULL) AS null_keys"),
-            F.expr("count_if(city_id IS NOT NULL AND registered IS NULL) AS unknown_city"),
+            F.expr("count_if(city_id IS NOT NULL AND NOT registered) AS unknown_city"),
             F.expr("count_if(observed_at > ingested_at) AS forecast_rows"),
             F.count_if(age_days > settings.refetch_days).alias("late_rows"),
             F.expr("count_if(pm2_5 IS NULL) AS pm2_5_missing"),
             F.count_if(~within("pm2_5", settings.pm2_5_range)).alias("pm2_5_implausible"),
         )
     )
-
-
-def _with_registered(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    return rows.join(cities.selectExpr("city_id", "true AS registered"), "city_id", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.staging import measures_of
+from airledger.quality.checks import Report, Result
 
 
 def evaluate_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -22,3 +23,13 @@ def evaluate_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
         .fillna({"value": 0})
         .selectExpr("rule_id", "rule_name", "(value = 0) = expect_zero AS passed", "value", "severity", "note")
     )
+
+
+def with_rules(report: Report, facts: DataFrame, rules: DataFrame) -> Report:
+    """The report followed by one result per hand-written rule, so that the rules take part in the gate."""
+    outcomes = sorted(evaluate_rules(facts, rules).collect(), key=lambda row: row.rule_id)
+    added = (
+        Result(number, row.rule_name, row.passed, row.value, row.severity, row.note or "")
+        for number, row in enumerate(outcomes, len(report.results) + 1)
+    )
+    return Report((*report.results, *added))

@@ -6,12 +6,30 @@ the Spark code. That makes them too slow for a large network and a good second o
 
 NOW = "TIMESTAMP '2025-11-10 13:00:00'"
 
+# The ten measures under their feed names and their warehouse names.
 AIR = ["pm2_5", "pm10", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone", "us_aqi"]
 WEATHER = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"]
 FEED_NAMES = AIR + WEATHER
 NAMES = AIR + ["temperature_c", "humidity_pct", "wind_speed_kmh"]
 RENAMED = list(zip(FEED_NAMES, NAMES))
 
+# The US AQI categories from best to worst, and the published names of the twelve checks in their order.
+CATEGORIES = ["Good", "Moderate", "Unhealthy for sensitive groups", "Unhealthy", "Very unhealthy", "Hazardous"]
+CHECK_NAMES = [
+    "fact table is not empty",
+    "no null keys",
+    "grain is unique",
+    "referential integrity",
+    "pm2_5 within plausible range",
+    "temperature within plausible range",
+    "latest readings are observations, not forecasts",
+    "daily averages exclude forecast hours",
+    "data is fresh",
+    "all cities reporting",
+    "no undeclared duplicate grid cells",
+    "pm2_5 mostly populated",
+]
+
 
 def each(template: str, names: list[str] = NAMES, separator: str = ", ") -> str:
     return separator.join(template.replace("@", name) for name in names)
@@ -118,8 +136,7 @@ dim_date AS (
 fact_hourly AS (
     SELECT city_id, observed_at, observed_at::DATE AS date_key, hour(observed_at) AS hour_of_day,
            hour({local_time("observed_at")}) AS hour_of_day_local, {each("@")},
-           ['Good', 'Moderate', 'Unhealthy for sensitive groups', 'Unhealthy', 'Very unhealthy', 'Hazardous']
-               [1 + {each("(us_aqi > @)::INT", ["50", "100", "150", "200", "300"], " + ")}] AS aqi_category,
+           {CATEGORIES}[1 + {each("(us_aqi > @)::INT", ["50", "100", "150", "200", "300"], " + ")}] AS aqi_category,
            pm2_5 > 15 AS exceeds_who_pm25, ingested_at
     FROM stg_readings SEMI JOIN dim_city USING (city_id)),
 placed AS (SELECT * FROM fact_hourly JOIN dim_city USING (city_id)),
@@ -168,11 +185,7 @@ check_values AS (
 checks AS (
     SELECT *, value = 0 AS passed, CASE WHEN check_no <= 9 THEN 'error' ELSE 'warn' END AS severity
     FROM (SELECT generate_subscripts(found, 1) AS check_no, unnest(found) AS value,
-                 unnest(['fact table is not empty', 'no null keys', 'grain is unique', 'referential integrity',
-                         'pm2_5 within plausible range', 'temperature within plausible range',
-                         'latest readings are observations, not forecasts', 'daily averages exclude forecast hours',
-                         'data is fresh', 'all cities reporting', 'no undeclared duplicate grid cells',
-                         'pm2_5 mostly populated']) AS name
+                 unnest({CHECK_NAMES}) AS name
           FROM check_values)),
 verdict AS (SELECT bool_and(passed OR severity = 'warn') AS published FROM checks)"""
 

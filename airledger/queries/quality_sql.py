@@ -1,6 +1,6 @@
 """DuckDB statements for the checks and diagnostics."""
 
-from airledger.queries.common_sql import NOW, each, statement
+from airledger.queries.common_sql import CATEGORIES, NOW, each, statement
 
 CHECK_RESULTS = statement("SELECT check_no, name, passed, value, severity FROM checks")
 
@@ -25,11 +25,10 @@ CUSTOM_CHECKS = statement(
 )
 
 MODEL_ASSERTIONS = statement(
-    """
+    f"""
     SELECT *, violations = 0 AS passed FROM (
         SELECT 'accepted_categories' AS assertion, count(*) AS violations FROM fact_hourly
-        WHERE aqi_category NOT IN ('Good', 'Moderate', 'Unhealthy for sensitive groups', 'Unhealthy',
-                                   'Very unhealthy', 'Hazardous')
+        WHERE NOT list_contains({CATEGORIES}, aqi_category)
         UNION ALL
         SELECT 'local_hours', count(*) FILTER (hour IS NULL OR hour_of_day_local IS NULL)
         FROM range(24) clock(hour)

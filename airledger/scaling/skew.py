@@ -10,6 +10,10 @@ from airledger.sources.scratch import materialize
 # A many-to-many join multiplies the rows of one task by at most this much.
 ROWS_PER_SLICE = 200
 
+# A lookup table is broadcast up to this size, and beyond it copied this many times.
+MAX_BROADCAST_BYTES = 64 * 2**20
+LOOKUP_COPIES = 32
+
 
 def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not _larger_groups(rows, keys, ROWS_PER_SLICE).isEmpty()
@@ -29,6 +33,22 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     return rows.join(materialize(rows.groupBy(*keys).agg(*figures)), list(keys))
 
 
+def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether each row's text ``key`` occurs in ``members``, where it is unique.
+
+    This is for stateful streams, which run without adaptive execution and so cannot split a skewed join.
+    """
+    flags = members.select(key, F.lit(True).alias(name))
+    size = flags.selectExpr(f"coalesce(sum(octet_length({key}) + 64), 0)").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(flags), key, "left")
+    else:
+        copies = flags.withColumn("_copy", F.expr(f"explode(sequence(0L, {LOOKUP_COPIES - 1}))")).hint("merge")
+        dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), LOOKUP_COPIES))
+        joined = dealt.join(copies, [key, "_copy"], "left").drop("_copy")
+    return joined.fillna({name: False})
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that spreads the matches of a crowded key over many tasks.
 

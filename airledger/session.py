@@ -16,6 +16,8 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Splitting a skewed join is worth a further shuffle after it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a stream batch generates more classes than the default cache of 100 can keep for the next.
@@ -25,12 +27,13 @@ SESSION_DEFAULTS = {
 }
 
 
-def local_config(cores: int, memory: str = "4g") -> dict[str, str]:
+def local_config(cores: int) -> dict[str, str]:
     """Settings for one machine, where inputs are a few small files and listing them is cheap."""
     return {
         "spark.master": f"local[{cores}]",
-        "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g",
+        "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

@@ -2,6 +2,8 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,8 @@ def scratch(spark: SparkSession, label: str) -> Location:
 def store(rows: DataFrame, target: Location, *partition_columns: str) -> DataFrame:
     """Write the rows as Parquet to a path that does not exist yet, and return them as read from there."""
     rows.write.partitionBy(*partition_columns).parquet(target.path)
-    return target.spark.read.schema(rows.schema).parquet(target.path).select(rows.columns)
+    stored = target.spark.read.schema(rows.schema).parquet(target.path)
+    return stored.select(rows.columns) if partition_columns else stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,3 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps can prune columns of the written table, and Spark plans their joins from its real size.
     """
     return store(rows, scratch(rows.sparkSession, "step"))
+
+
+@contextmanager
+def held(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a block of a long-running job."""
+    target = scratch(spark or rows.sparkSession, "held")
+    try:
+        yield store(rows, target)
+    finally:
+        target.discard_if_own()

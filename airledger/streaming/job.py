@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.session import small_table
 from airledger.settings import Settings
 from airledger.sources.files import Location
-from airledger.sources.scratch import scratch, store
+from airledger.sources.scratch import held
 
 
 class StreamJob(ABC):
@@ -68,11 +68,8 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is used several times. Stored, it is computed once and Spark knows its size.
-        copy = scratch(self.root.spark, "batch")
-        try:
-            self.apply(store(batch, copy), self.now())
-        finally:
-            copy.discard_if_own()
+        with held(batch, self.root.spark) as stored:
+            self.apply(stored, self.now())
 
 
 class CityStreamJob(StreamJob):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.parsing import parse_date
 from airledger.operators import ingest, raw_lines
-from airledger.plans.incremental import merge_versions
+from airledger.operators.staging import latest_versions
+from airledger.plans.incremental import merge_staged
 from airledger.scaling.ranking import first_per
 from airledger.schemas import READING_KEY
 from airledger.session import concurrently
@@ -63,7 +64,7 @@ class RawFolderStream(StreamJob):
         return raw_lines.without_accepted_text(raw_lines.parse_lines(raw_lines.log_files_only(stream)))
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        readings = raw_lines.accepted(batch).withColumn("date_key", F.col("observed_at").cast("date"))
+        readings = latest_versions(raw_lines.accepted(batch)).withColumn("date_key", F.col("observed_at").cast("date"))
         # A bad line that comes again in its day's archive is the same finding.
         bad_lines = raw_lines.rejected(batch).withColumns(
             {"file_name": F.regexp_replace("file_name", r"\.gz$", ""), "date_key": F.lit(settings.today)}
@@ -73,7 +74,7 @@ class RawFolderStream(StreamJob):
             today = [settings.today]
             self.quarantine.replace_dates(self.quarantine.together_with(bad_lines, today).distinct(), today)
 
-        concurrently(self.root.spark, [lambda: merge_versions(self.staged, readings), set_aside])
+        concurrently(self.root.spark, [lambda: merge_staged(self.staged, readings), set_aside])
 
     def result(self) -> DataFrame:
         return self.staged.read().drop("date_key")

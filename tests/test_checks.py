@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from airledger.plans.warehouse import derive_tables, keep_facts_and_marts
 from airledger.quality import probes
 from airledger.quality.checks import ERROR, WARN, Check, QualityGateError, evaluate
+from airledger.quality.rules import with_rules
 from airledger.quality.suites import FACTS, gate_checks, model_assertions
+from airledger.schemas import CHECK_RULES
+from airledger.session import small_table
 from tests.building import SETTINGS, ago, registry, series, typed_log
 
 CITY_IDS = "abcdef"
@@ -91,6 +94,20 @@ def test_sql_checks_inverted_checks_and_null_values(tables):
     assert [result.passed for result in evaluate(tables, checks).results] == [True, True, True, False]
 
 
+def test_declared_rules_join_the_gate(spark, tables):
+    rules = [
+        (7, "no frost", "temperature_c", "outside", 0.0, None, True, ERROR, None),
+        (3, "ozone is not collected", "ozone", "missing", None, None, False, ERROR, "inverted"),
+    ]
+    built_in = evaluate(tables, [CHECKS["no null keys"]])
+    report = with_rules(built_in, tables[FACTS], small_table(spark, rules, CHECK_RULES))
+    assert [result[:4] for result in report.results[1:]] == [
+        (2, "ozone is not collected", True, 150),
+        (3, "no frost", False, 150),
+    ]
+    assert built_in.ok and not report.ok
+
+
 def test_a_misspelt_severity_cannot_turn_an_error_into_nothing():
     with pytest.raises(ValueError, match="severity"):
         Check("x", probes.sql("SELECT 1"), "eror")

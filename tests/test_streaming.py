@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger import schemas
+from airledger.scaling import skew
 from airledger.session import small_table
 from airledger.sources.raw_folder import RawFolder
 from airledger.sources.tables import DatedTable, WholeTable
@@ -75,7 +76,9 @@ def test_a_backfill_reopens_a_day_even_if_the_job_dies_between_its_tables(spark,
     assert rows_of(deliver(job, []), "hours_observed", "avg_pm2_5", "max_pm2_5") == [(1, 1.0, 1.0), (2, 6.0, 10.0)]
 
 
-def test_counts_are_neither_lost_nor_doubled_by_a_restart(spark, root, deliver_and_die):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["small registry", "large registry"])
+def test_counts_are_neither_lost_nor_doubled_by_a_restart(spark, root, deliver_and_die, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     job = RunQualityStream(root, cities(spark, "a"), SETTINGS)
     deliver_and_die(job, [reading("a", NOW), reading("ghost", NOW, None)], schemas.RAW_READINGS, WholeTable, "replace")
     deliver(job, [reading("a", NOW)])
