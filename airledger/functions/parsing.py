@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import finite
-
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = rf"\A({_DATE}[T ]\d\d:\d\d(?::\d\d)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -24,7 +22,9 @@ def parse_time(name: str) -> Column:
 
 def parse_measure(name: str) -> Column:
     """A finite decimal number. A bare cast would also take ``1.5d``, ``0x1p3``, ``NaN`` and ``inf``."""
-    return finite(f"if({name} RLIKE r'{_DECIMAL}', try_cast({name} AS double), null)")
+    number = f"if({name} RLIKE r'{_DECIMAL}', try_cast({name} AS double), null)"
+    # The remainder keeps a finite number and turns an overflow into NaN, without reading the text twice.
+    return F.expr(f"nanvl({number} % double('infinity'), null)")
 
 
 def with_json_object(rows: DataFrame, source: str, fields: str, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -87,7 +88,7 @@ class RawFolder:
 
     def lines(self, segments: Sequence[Segment]) -> DataFrame:
         """``file_name`` and ``line_text`` of the given segments, blank and broken lines included."""
-        return self._scan(s.location for s in segments).select(_file_name(), F.expr("value AS line_text"))
+        return self._scan(s.location for s in segments).select("file_name", "line_text")
 
     def log_lines(self) -> DataFrame:
         """The lines of all plain and archived log files. Having none is an error, not an empty log."""
@@ -104,13 +105,12 @@ class RawFolder:
     def numbered_lines(self, file_names: Iterable[str]) -> DataFrame:
         """The lines of the given files with ``line_pos``, their place in the file from 1."""
         names = set(file_names)
-        return self._numbered([s for s in self.segments() if s.file_name in names], _file_name())
+        return self._numbered([s for s in self.segments() if s.file_name in names], F.col("file_name"))
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of the lines of every file that appears. Compaction may retire a file before its turn."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
-        lines = reader.options(**_TEXT_OPTIONS).text(self.root.path)
-        return lines.select(_file_name(), F.col("value").alias("line_text"))
+        return _with_origin(reader.options(**_TEXT_OPTIONS).text(self.root.path)).select("file_name", "line_text")
 
     def append(self, lines: DataFrame) -> list[str]:
         """Add each ``line_text`` to the plain file of its ``obs_date``, and return the dates that grew."""
@@ -159,7 +159,7 @@ class RawFolder:
             return []
 
         receipts = [(f"{s.plain_name}.gz", _receipt(s)) for s, _ in listing if s.number == 0 and s.plain_name in closed]
-        lines = self._numbered(sources, F.regexp_replace(_file_name(), r"\.jsonl$", ARCHIVE_ENDING))
+        lines = self._numbered(sources, F.regexp_replace("file_name", r"\.jsonl$", ARCHIVE_ENDING))
         pieces = (
             lines.withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
             .repartition("file_name", "piece")
@@ -200,17 +200,22 @@ class RawFolder:
         return [(s, _holds(archives.get(s.plain_name), s)) for s in segments]
 
     def _scan(self, locations: Iterable[Location]) -> DataFrame:
-        """Whatever the session tolerates elsewhere, an unreadable raw file is an error."""
+        """Whatever the session tolerates elsewhere, an unreadable raw file is an error.
+
+        Spark sizes tasks by stored bytes. Archives hold ten times the lines per byte, so they get a scan of
+        their own, or they would all end up in a few long tasks.
+        """
         paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", location.path) for location in locations]
-        return self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **_TEXT_OPTIONS).text(paths)
+        by_codec = defaultdict(list)
+        for path in paths:
+            by_codec[bool(re.search(r"\.gz(\.\d+)?$", path))].append(path)
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **_TEXT_OPTIONS)
+        return reduce(DataFrame.union, (_with_origin(reader.text(group)) for group in by_codec.values() or [[]]))
 
     def _numbered(self, segments: Sequence[Segment], file_name: Column) -> DataFrame:
-        lines = self._scan(s.location for s in segments).select(
-            file_name.alias("file_name"),
-            F.col("value").alias("line_text"),
-            F.expr("NOT endswith(_metadata.file_name, '.gz') AS _plain"),
-            F.expr("_metadata.file_path AS _path"),
-            F.expr("_metadata.file_block_start AS _start"),
+        """The lines numbered within each value of ``file_name``, an archive's before a plain file's."""
+        lines = self._scan(s.location for s in segments).withColumns(
+            {"_plain": ~F.col("file_name").endswith(".gz"), "file_name": file_name}
         )
         numbered = with_file_position(lines, "file_name", ["_plain", "_path", "_start"], "line_pos")
         return numbered.select("file_name", "line_pos", "line_text")
@@ -253,15 +258,19 @@ def _piece(number: Column) -> Column:
     return F.lpad(number.cast("string"), 8, "0")
 
 
-def _file_name() -> Column:
-    """The raw file that a scanned line belongs to. Paths are URL-encoded, and segment names once more."""
-    entry = "substring_index(substring_index(_metadata.file_path, '/piece=', 1), '/', -1)"
-    without_number = f"left({entry}, length({entry}) - length(substring_index({entry}, '.', -1)) - 1)"
-    return F.expr(
-        f"""if(contains(_metadata.file_path, '/piece='),
-               url_decode(url_decode({without_number})),
-               url_decode(replace({entry}, '+', '%2B'))) AS file_name"""
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Scanned lines with their raw file and split. Paths are URL-encoded, and segment names once more."""
+    located = text.selectExpr(
+        "value AS line_text",
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _start",
+        "substring_index(substring_index(_metadata.file_path, '/piece=', 1), '/', -1) AS entry",
     )
+    without_number = "left(entry, length(entry) - length(substring_index(entry, '.', -1)) - 1)"
+    file_name = f"""if(endswith(_path, entry),
+                       url_decode(replace(entry, '+', '%2B')),
+                       url_decode(url_decode({without_number}))) AS file_name"""
+    return located.selectExpr(file_name, "line_text", "_path", "_start")
 
 
 def _day_of(file_name: str) -> date | None:

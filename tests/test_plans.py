@@ -29,7 +29,10 @@ def test_a_question_about_pm2_5_reads_no_other_measure(spark, data_dir):
 
 
 def test_a_line_is_parsed_once(spark, data_dir):
-    assert final_plan(landing.raw_day_lookup(spark, data_dir)).count("from_json") == 1
+    plan = final_plan(landing.raw_day_lookup(spark, data_dir))
+    plain_scans, archive_scans = plan.count(".jsonl.0"), plan.count(".jsonl.gz.0")
+    assert (plain_scans, archive_scans) == (1, 1)
+    assert plan.count("from_json") == plan.count("FileScan text") == 2
 
 
 def test_hours_are_unpacked_after_the_only_shuffle(spark, data_dir):
