@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a stream batch generates more classes than the default cache of 100 can keep for the next.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # No code is shipped to executors, so they need not look for generated classes remotely.
+    # No classes are shipped to executors, so they need not look for generated classes remotely.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
@@ -50,7 +51,7 @@ def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from airledger.sources.files import Location
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scoped_steps: ContextVar[list[Location] | None] = ContextVar("scoped_steps", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
 
@@ -45,8 +47,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Later steps can prune columns of the written table, and Spark plans their joins from its real size.
+    The table lasts until the enclosing ``step_scope`` ends, or else as long as the application.
     """
-    return store(rows, scratch(rows.sparkSession, "step"))
+    return store(rows, _step(rows.sparkSession))
+
+
+@contextmanager
+def step_scope() -> Iterator[None]:
+    """Free whatever is materialized within the block when it ends."""
+    steps: list[Location] = []
+    token = _scoped_steps.set(steps)
+    try:
+        yield
+    finally:
+        _scoped_steps.reset(token)
+        for step in steps:
+            step.discard_if_own()
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the tables that it needed on the way."""
+    target = _step(spark)
+    with step_scope():
+        return store(compute(), target)
 
 
 @contextmanager
@@ -57,3 +80,10 @@ def held(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFra
         yield store(rows, target)
     finally:
         target.discard_if_own()
+
+
+def _step(spark: SparkSession) -> Location:
+    target = scratch(spark, "step")
+    if (steps := _scoped_steps.get()) is not None:
+        steps.append(target)
+    return target
