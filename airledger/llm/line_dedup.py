@@ -32,7 +32,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
 
     A run counts if it has ``min_lines`` lines or ``min_words`` words. It is deleted if it also starts earlier: in a
     document with a smaller id, or further up in the same one. Lines end at line feeds and are compared by 64-bit
-    hashes, without the white space around them. Blank lines do not count, and go only from inside a deleted run.
+    hashes, without the white space around them. Blank lines do not count, and go with the line above them.
 
     Null and empty texts and rows without ``doc_id`` stay as they are, and texts of any length are searched whole. A
     repeated row is the same document and gets the same result; different texts under one id rank by their hashes.
@@ -79,6 +79,7 @@ def _winnow(min_lines: int, min_words: int, block: pa.RecordBatch) -> Columns:
     hashes, bounds = hash_strings(all_lines)[filled], np.searchsorted(filled, all_bounds)
     document = owners(bounds)
     numbers = filled - all_bounds[document]
+    last_blanks = np.minimum(np.append(filled, len(words))[1:], all_bounds[document + 1]) - 1 - all_bounds[document]
 
     starts, ends = _windows(words[filled], bounds[document], bounds[document + 1], min_lines, min_words)
     smallest = starts
@@ -91,7 +92,7 @@ def _winnow(min_lines: int, min_words: int, block: pa.RecordBatch) -> Columns:
     selected = smallest[order][groups[:-1]]
     back = np.minimum.reduceat(starts, groups[:-1])
     sizes = np.maximum.reduceat(ends, groups[:-1]) - back
-    fields = [starts - back[owners(groups)], ends - starts, numbers[starts], numbers[ends - 1]]
+    fields = [starts - back[owners(groups)], ends - starts, numbers[starts], last_blanks[ends - 1]]
     return (
         block["doc_id"].take(document[selected]),
         block["text_key"].take(document[selected]),
@@ -105,7 +106,6 @@ def _windows(words: np.ndarray, tops: np.ndarray, bottoms: np.ndarray, min_lines
     """The shortest long enough run from each line on and up to each line, where its document has room for it."""
     line, words_before = np.arange(len(words)), bounds_of(words)
     forward = np.minimum(line + min_lines, np.searchsorted(words_before, words_before[:-1] + min_words))
-    backward = np.maximum(line + 1 - min_lines, np.searchsorted(words_before, words_before[1:] - min_words, "right") - 1)
-    fits_forward = forward <= bottoms
-    fits_backward = (backward >= tops) & (forward[backward] != line + 1)
-    return np.append(line[fits_forward], backward[fits_backward]), np.append(forward[fits_forward], line[fits_backward] + 1)
+    backward = np.maximum(line + 1 - min_lines, words_before.searchsorted(words_before[1:] - min_words, "right") - 1)
+    fits = np.append(forward <= bottoms, (backward >= tops) & (forward[backward] != line + 1))
+    return np.append(line, backward)[fits], np.append(forward, line + 1)[fits]
