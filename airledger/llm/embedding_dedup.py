@@ -142,8 +142,9 @@ class _AuditedIndex:
         return queries @ vectors.T / norms >= self.min_cosine
 
     def _recall(self, queries: np.ndarray) -> float:
-        true_links = np.count_nonzero(self._verified(queries, self.vectors))
-        return np.count_nonzero(self.links(queries)) / true_links if true_links else 1.0
+        """The share of links found, overall or per query if that is worse: a crowd must not hide missed pairs."""
+        true, found = self._verified(queries, self.vectors).sum(axis=1), self.links(queries).sum(axis=1)
+        return min(found.sum() / true.sum(), np.mean(found[true > 0] / true[true > 0])) if true.any() else 1.0
 
     def _probes(self, count: int, random: np.random.Generator) -> np.ndarray:
         """Vectors of the shard, each turned away from itself in a random direction almost as far as a link reaches."""
