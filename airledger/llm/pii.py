@@ -102,10 +102,10 @@ def _tagged(tagger: crf.Crf, texts: pa.Array) -> list[list[Span]]:
     rows = np.searchsorted(shapes.words.bounds, first, "right") - 1
 
     data, opening, closing = shapes.words.data, shapes.words.starts[first], shapes.words.ends[first]
-    # A span that runs on past a bracketed first word, such as an area code, takes the opening bracket along.
-    bracketed = (last > first) & (opening > shapes.text_bounds[rows]) & (data[opening - 1] == ord("("))
-    bracketed &= data[closing % max(len(data), 1)] == ord(")")
-    starts, ends = _code_points(shapes, rows, np.stack([opening - bracketed, shapes.words.ends[last]])).tolist()
+    # The plus of a country code belongs to the span, and so does the bracket that opens an area code.
+    is_bracketed = (data[opening - 1] == ord("(")) & (data[np.minimum(closing, len(data) - 1)] == ord(")"))
+    has_sign = (is_bracketed | (data[opening - 1] == ord("+"))) & (last > first) & (opening > shapes.text_bounds[rows])
+    starts, ends = _code_points(shapes, rows, np.stack([opening - has_sign, shapes.words.ends[last]])).tolist()
 
     found = [[] for _ in range(len(texts))]
     for row, tag, start, end in zip(rows.tolist(), tags[first].tolist(), starts, ends):

@@ -53,7 +53,7 @@ FRAMES_AND_FORMS = {
     ),
 }
 _SEPARATORS = (" ",) * 12 + (" | ", "! ", "; ", " - ", "... ")
-_CUE_WORDS = " ".join(CUES.values()).split()
+_EVERYDAY_CUES = [CUES[cue].split() for cue in (*CUES, "copula", "copula", "at") if cue not in ("title", "greeting")]
 
 
 def starter_examples(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
@@ -74,13 +74,13 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
 
 
 def _filler(chance: random.Random) -> list[str]:
-    """Ordinary prose, with cue words that announce nothing."""
+    """Ordinary and sometimes shouting or stuttering prose, with cue words that announce nothing."""
     words, shouting = [], chance.random() < 0.05
     for _ in range(chance.choice((0, 1, 3, 5, 8))):
-        word = chance.choice(_CUE_WORDS) if chance.random() < 0.15 else _word(chance, shortest=1)
-        is_opening = words[-1].endswith(".") if words else chance.random() < 0.2
-        sign = "" if word in _CUE_WORDS else chance.choice(("", "", "", "", ".", ","))
-        words.append((word.upper() if shouting else word.title() if is_opening else word) + sign)
+        word = chance.choice(chance.choice(_EVERYDAY_CUES)) if chance.random() < 0.25 else _word(chance, shortest=1)
+        is_capitalised = chance.random() < 0.1 or bool(words) and words[-1].endswith(".")
+        word = word.upper() if shouting else word.title() if is_capitalised else word
+        words += [word + chance.choice(("", "", "", ".", ","))] * (9 if chance.random() < 0.04 else 1)
     return words
 
 
