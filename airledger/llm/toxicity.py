@@ -56,7 +56,7 @@ class Training:
 
     max_examples: int = 30_000
     max_features: int = 2_000
-    sparsity: float = 1.0
+    sparsity: float = 0.3
     pairing: float = 5.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
