@@ -11,6 +11,7 @@ A search skips sets that are already in the query's component, so a crowd of nea
 per member instead of one per pair, and no link that could change a component is left untried.
 """
 
+from collections import Counter
 from functools import partial
 from math import ceil
 
@@ -33,6 +34,7 @@ SHINGLES_PER_SHARD = 500_000
 
 # A small set weighs more than its shingles, which also bounds the number of sets in a shard.
 _WEIGHT = "greatest(size, 128)"
+_FITS = "size <= most_reach AND least_size <= reach"
 _TALLY = np.dtype([("key", "<u4"), ("count", "u1")])
 _PROFILE = (
     "doc_id long, n_shingles long, n_shared long, commonness double, digest binary, "
@@ -40,12 +42,16 @@ _PROFILE = (
 )
 
 
-def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds its distinct runs of
     ``shingle_words`` words, compared by 64-bit hashes; a shorter text is one shingle. Two documents link when their
-    intersection is at least ``percent`` of their union, so a tie with the threshold links.
+    intersection is at least ``percent`` of their union, so a tie with the threshold links. ``count_links`` adds
+    ``n_links``, the exact number of rows linked directly. Searches then skip nothing, so a crowd of near copies takes
+    time by the square of its size, though its pairs are still spread over tasks and never listed.
 
     A null or blank text has no shingles and links with nothing. So does a row without ``doc_id``, whose component is
     null. Texts of any length are compared whole. A repeated row is a copy like any other; different texts under one
@@ -53,7 +59,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 100 percent")
-    return in_steps(documents.sparkSession, partial(_join, id_and_text(documents), shingle_words, percent))
+    return in_steps(documents.sparkSession, partial(_join, id_and_text(documents), shingle_words, percent, count_links))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -62,25 +68,32 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
 
 
-def _join(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _join(documents: DataFrame, shingle_words: int, percent: int, counting: bool) -> DataFrame:
     tally, profile = partial(_tally, shingle_words), partial(_profile, shingle_words, percent)
     profiles = materialize(ask_buckets(documents, tally, _length_classes, profile, _PROFILE))
     linkable = profiles.where("n_shared > 0 AND doc_id IS NOT NULL")
-    equal_in_copies = [F.first(name).alias(name) for name in ("n_shingles", "n_shared", "commonness", "short_lists")]
-    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), *equal_in_copies))
+    figures = [f"first({name}) AS {name}" for name in ("n_shingles", "n_shared", "commonness", "short_lists")]
+    figures += ["min(doc_id) AS set_id", "count(*) AS copies"]
+    sets = materialize(linkable.groupBy("digest").agg(*map(F.expr, figures)))
 
     entries = materialize(_entries_with_partners(sets, percent))
     homes = materialize(_homes(entries))
-    links = _search(_residents(homes), linkable, percent)
+    search = partial(_search, linkable, sets if counting else None, percent)
+    links = search(_residents(homes.withColumn("anchor", F.col("set_id")) if counting else homes))
     names = components(links)
     homes = materialize(_with_component(homes, names))
-    visits = materialize(_visits(entries, homes))
+    visits = materialize(_all_visits(entries, homes) if counting else _connecting_visits(entries, homes))
     if not visits.isEmpty():
-        names = components(links.union(_search(_hosts_and_visitors(homes, visits), linkable, percent)))
+        links = links.union(search(_hosts_and_visitors(homes, visits)))
+        names = components(links)
 
-    classes = materialize(_with_component(sets, names).select("digest", "component_id"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return profiles.join(classes, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    classes = _with_component(sets, names).select("digest", "set_id", "copies", "component_id")
+    results = ["n_shingles", "nvl2(doc_id, coalesce(component_id, doc_id), NULL) AS component_id"]
+    if counting:
+        reached = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("reached").alias("reached"))
+        classes = classes.join(reached, "set_id", "left")
+        results.append("nvl2(doc_id, coalesce(copies - 1, 0) + coalesce(reached, 0), 0) AS n_links")
+    return profiles.join(materialize(classes), "digest", "left").selectExpr("doc_id", *results)
 
 
 def _entries_with_partners(sets: DataFrame, percent: int) -> DataFrame:
@@ -98,7 +111,7 @@ def _entries_with_partners(sets: DataFrame, percent: int) -> DataFrame:
     )
     figures = ("min(set_id) AS hub", "count(*) AS length", "min(size) AS least_size", "max(reach) AS most_reach")
     lists = materialize(entries.groupBy("shingle").agg(*map(F.expr, figures)).where("length > 1"))
-    fitting = entries.join(lists, "shingle").where("size <= most_reach AND least_size <= reach")
+    fitting = entries.join(lists, "shingle").where(_FITS)
     return fitting.select(*entries.columns, "hub")
 
 
@@ -123,31 +136,43 @@ def _residents(homes: DataFrame) -> DataFrame:
     return present.selectExpr("*", "0L AS wave", "set_id AS component_id", "true AS is_host", "true AS is_query")
 
 
-def _visits(entries: DataFrame, homes: DataFrame) -> DataFrame:
+def _connecting_visits(entries: DataFrame, homes: DataFrame) -> DataFrame:
     """The foreign shards in which a set may have a partner from another component.
 
     On each list the largest component stays at home, since the others come to it.
     """
-    placed = materialize(entries.join(homes, "set_id").drop("commonness", "hub", "anchor"))
+    placed = _placed(entries, homes)
     shares = placed.groupBy("shingle", "component_id").count()
     figures = ("max(struct(`count`, component_id)).component_id AS largest", "count(*) AS components")
     divided = materialize(shares.groupBy("shingle").agg(*map(F.expr, figures)).where("components > 1"))
-    unsettled = materialize(placed.join(divided, "shingle"))
+    worthwhile = "component_id != largest AND host != shard AND (component_id != lowest OR component_id != highest)"
+    return _visits(materialize(placed.join(divided, "shingle")), worthwhile)
 
+
+def _all_visits(entries: DataFrame, homes: DataFrame) -> DataFrame:
+    """The later shards in which a set may have any partner, so that each pair meets once."""
+    return _visits(_placed(entries, homes), "host > shard")
+
+
+def _placed(entries: DataFrame, homes: DataFrame) -> DataFrame:
+    return materialize(entries.join(homes, "set_id").drop("commonness", "hub", "anchor"))
+
+
+def _visits(placed: DataFrame, worthwhile: str) -> DataFrame:
+    """Entries meet a summary of their list in each ``host`` shard, and not its single entries."""
     figures = ("min(size) AS least_size", "max(reach) AS most_reach")
     figures += ("min(component_id) AS lowest", "max(component_id) AS highest")
-    hosts = materialize(unsettled.groupBy("shingle", F.col("shard").alias("host")).agg(*map(F.expr, figures)))
-    promising = "size <= most_reach AND least_size <= reach AND (component_id != lowest OR component_id != highest)"
-    meetings = unsettled.where("component_id != largest").join(hosts, "shingle").where("host != shard").where(promising)
+    hosts = materialize(placed.groupBy("shingle", F.col("shard").alias("host")).agg(*map(F.expr, figures)))
+    meetings = placed.join(hosts, "shingle").where(f"{_FITS} AND {worthwhile}")
     return meetings.selectExpr("host AS shard", "set_id", "component_id", "size").distinct()
 
 
 def _hosts_and_visitors(homes: DataFrame, visits: DataFrame) -> DataFrame:
     """A shard with many visitors receives them in several waves, each a task of its own."""
     waves = materialize(visits.groupBy("shard").agg(F.expr(f"ceil(sum({_WEIGHT}) / {SHINGLES_PER_SHARD}) AS waves")))
-    columns = ("shard", "set_id", "component_id")
-    hosts = homes.join(waves, "shard").selectExpr(*columns, "explode(sequence(0L, waves - 1)) AS wave", "true AS is_host")
-    visitors = visits.join(waves, "shard").selectExpr(*columns, "pmod(hash(set_id), waves) AS wave", "false AS is_host")
+    seat = ("shard", "set_id", "component_id")
+    hosts = homes.join(waves, "shard").selectExpr(*seat, "explode(sequence(0L, waves - 1)) AS wave", "true AS is_host")
+    visitors = visits.join(waves, "shard").selectExpr(*seat, "pmod(hash(set_id), waves) AS wave", "false AS is_host")
     return hosts.union(visitors).withColumn("is_query", ~F.col("is_host"))
 
 
@@ -156,19 +181,28 @@ def _with_component(sets: DataFrame, names: DataFrame) -> DataFrame:
     return named.withColumn("component_id", F.coalesce("component_id", "set_id"))
 
 
-def _search(seats: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    contents = profiles.selectExpr("doc_id AS set_id", "n_shingles", "commonness", "shingles")
-    seated = seats.join(contents, "set_id")
-    return materialize(map_groups(seated, ["shard", "wave"], partial(_search_shard, percent), "a long, b long"))
+def _search(profiles: DataFrame, counted_sets: DataFrame | None, percent: int, seats: DataFrame) -> DataFrame:
+    seated = seats.join(profiles.selectExpr("doc_id AS set_id", "n_shingles", "commonness", "shingles"), "set_id")
+    if counted_sets is not None:
+        seated = seated.join(counted_sets.select("set_id", "copies"), "set_id").distinct()
+    schema = "a long, b long, reached long"
+    return materialize(map_groups(seated, ["shard", "wave"], partial(_search_shard, percent), schema))
 
 
 def _search_shard(percent: int, shard: pa.Table) -> Columns:
-    """Links between queries and hosts, enough to connect all that can be connected."""
+    """Links between queries and hosts, enough to connect all that can be connected.
+
+    If the sets come with their ``copies``, each is also linked with itself, to report how many rows it has reached.
+    """
     shard = shard.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
     lists = InvertedLists(*arrays.from_binary(shard["shingles"], np.uint64))
     sizes, component, is_host = (shard[name].to_numpy().copy() for name in ("n_shingles", "component_id", "is_host"))
+    copies = shard["copies"].to_pylist() if "copies" in shard.column_names else None
     queries = np.flatnonzero(shard["is_query"].to_numpy() & (100 * lists.shared >= percent * sizes))
-    links = []
+    links = Counter()
+
+    def still_wanted(hosts: np.ndarray) -> np.ndarray:
+        return hosts if copies else hosts[component[hosts] != component[query]]
 
     def next_wanted(start: int) -> int:
         place = wanted.searchsorted(start)
@@ -180,15 +214,19 @@ def _search_shard(percent: int, shard: pa.Table) -> Columns:
         first, last = sizes.searchsorted([-(-percent * size // 100), 100 * size // percent + 1])
         required = -(-percent * (size + sizes[first:last]) // (100 + percent))
         possible = is_host[first:last] & (np.minimum(lists.shared[first:last], lists.shared[query]) >= required)
-        wanted = first + np.flatnonzero(possible & (component[first:last] != component[query]))
+        wanted = still_wanted(first + np.flatnonzero(possible))
         if not len(wanted):
             continue
         for host, overlap in lists.search(query, int(required[wanted[0] - first]), next_wanted):
-            if overlap >= required[host - first]:
-                links.append((query, host))
+            if overlap < required[host - first]:
+                continue
+            if copies:
+                links.update({(query, query): copies[host], (host, host): copies[query]})
+            if component[host] != component[query]:
+                links[query, host] = 0
                 component[component == component[host]] = component[query]
-                wanted = wanted[component[wanted] != component[query]]
-    return shard["set_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
+                wanted = still_wanted(wanted)
+    return *shard["set_id"].to_numpy()[np.array(list(links), np.int64).reshape(-1, 2).T], list(links.values())
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import duckdb
 import numpy as np
@@ -25,8 +26,9 @@ def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple
 
     sets = list(map(shingles, texts))
     ids = range(len(sets))
-    component = smallest_linked(ids, [(a, b) for a, b in combinations(ids, 2) if linked(sets[a], sets[b])])
-    return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in ids]
+    links = [(a, b) for a, b in combinations(ids, 2) if linked(sets[a], sets[b])]
+    component, degree = smallest_linked(ids, links), Counter(chain(*links))
+    return [(doc_id, len(sets[doc_id]), component[doc_id], degree[doc_id]) for doc_id in ids]
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -43,7 +45,8 @@ def tangled_corpus() -> list[str | None]:
     texts += [edited(chance, texts[-1], 100), "A", "a B"]
     for keeps_origin in (True, False):
         origin = prose(chance, 120)
-        texts += [origin, origin.upper()] * keeps_origin + [edited(chance, origin, chance.randint(1, 3)) for _ in range(50)]
+        texts += [origin, origin.upper()] * keeps_origin
+        texts += [edited(chance, origin, chance.randint(1, 3)) for _ in range(50)]
     for _ in range(3):
         texts.append(prose(chance, 70))
         texts += (edited(chance, texts[-1], 1) for _ in range(15))
@@ -67,10 +70,17 @@ def test_divide_skip_finds_exactly_the_sets_that_reach_the_overlap(seed):
 
 
 @pytest.mark.parametrize(("width", "percent", "shard"), [(3, 90, 600), (5, 80, 3_000)])
-def test_components_equal_brute_force_across_blocks_shards_and_waves(spark, small_blocks, monkeypatch, width, percent, shard):
+def test_components_equal_brute_force_across_shards_and_waves(spark, small_blocks, monkeypatch, width, percent, shard):
     monkeypatch.setattr(jaccard, "SHINGLES_PER_SHARD", shard)
     texts = tangled_corpus()
-    assert rows_of(jaccard.similar_documents(documents(spark, texts), width, percent)) == brute_force(texts, width, percent)
+    found = jaccard.similar_documents(documents(spark, texts), width, percent)
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, width, percent)]
+
+
+def test_counted_links_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SHINGLES_PER_SHARD", 3_000)
+    texts = tangled_corpus()
+    assert rows_of(jaccard.similar_documents(documents(spark, texts), count_links=True)) == brute_force(texts, 5, 80)
 
 
 def test_ties_link_and_repeated_and_missing_ids_get_their_rows(spark):
