@@ -31,7 +31,9 @@ from airledger.sources.scratch import materialize
 FILTER_BITS_PER_WINDOW = 1024
 MAX_FILTER_BITS = 2**28
 
-_WINDOW = "doc_id long, text_key long, is_template boolean, hash long, place int, size int, terms int, slots array<long>"
+_WINDOW = (
+    "doc_id long, text_key long, is_template boolean, hash long, place int, size int, terms int, slots array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -141,7 +143,9 @@ def _block_windows(
                 yield *keys, np.full(len(text), is_template), *figures
 
 
-def _telling_windows(reading: templates.Reading, width: int, matching: Matching, bit_filter: Broadcast | None) -> Columns:
+def _telling_windows(
+    reading: templates.Reading, width: int, matching: Matching, bit_filter: Broadcast | None
+) -> Columns:
     """The windows that pass the filter, except those that are mostly slots, which any table of figures would fit."""
     hashes, _, starts = hash_windows(reading.symbols(), reading.bounds, width)
     hashes = hashes.view(np.int64)

@@ -93,7 +93,7 @@ def _seats(distinct: DataFrame, search: Search) -> DataFrame:
 
 
 def _search_shard(min_cosine: float, search: Search, seats: pa.Table) -> Columns:
-    """Count and unite the links between a shard and one wave of queries, the last of which includes the shard itself."""
+    """Count and unite the links between a shard and one wave of queries. Its last wave includes the shard itself."""
     shard, wave = seats["shard"][0].as_py(), seats["wave"][0].as_py()
     is_visitor = seats["home"].to_numpy() != shard
     seats = seats.take(np.lexsort([mix(seats["node"].to_numpy()), is_visitor]))

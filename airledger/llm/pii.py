@@ -28,7 +28,7 @@ Span = tuple[str, int, int, bool]
 
 
 def fit(examples: DataFrame, max_examples: int = 5_000, ridge: float = 0.1) -> crf.Crf:
-    """Train the tagger on up to ``max_examples`` short rows of ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
+    """Train on up to ``max_examples`` short rows of ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
 
     Null spans mean a clean text, and kinds outside ``TAGS`` count as ordinary words. Without examples, the tagger
     finds nothing.
@@ -47,7 +47,7 @@ def fit(examples: DataFrame, max_examples: int = 5_000, ridge: float = 0.1) -> c
 
 
 def find_personal_data(documents: DataFrame, tagger: crf.Crf) -> DataFrame:
-    """One row per input row: ``doc_id`` and the ``spans`` of its whole text, by start and then in the order of ``KINDS``.
+    """One row per input row: ``doc_id`` and the ``spans`` of its whole text, by start and then as in ``KINDS``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells whether it was found
     ``by_pattern``. Patterns of different kinds may overlap; the tagger's spans are added where they overlap none of
@@ -62,7 +62,7 @@ def find_personal_data(documents: DataFrame, tagger: crf.Crf) -> DataFrame:
 
 
 def mask_personal_data(documents: DataFrame, tagger: crf.Crf) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` with each span replaced by its kind, as in ``<EMAIL>``. A null text stays null."""
+    """Rows of ``doc_id`` and ``text`` with each span replaced by its kind, as in ``<EMAIL>``. Null stays null."""
     return map_blocks(id_and_text(documents), partial(_mask, tagger), "doc_id long, text string", _BLOCK_BYTES)
 
 

@@ -45,4 +45,5 @@ def _digits(text: str) -> list[int]:
 
 def _is_card_number(digits: list[int]) -> bool:
     """The right length and a valid Luhn checksum."""
-    return 14 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+    checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and checksum % 10 == 0

@@ -28,7 +28,10 @@ FRAMES_AND_FORMS = {
     ),
     "email": (
         ("*", "w w *", "N: *"),
-        ("w@w.{domain}", "w.##@w#.w.{domain}", "w [at] w [dot] {domain}", "w (at) w (dot) {domain}", "w at w dot {domain}"),
+        (
+            *("w@w.{domain}", "w.##@w#.w.{domain}"),
+            *("w [at] w [dot] {domain}", "w (at) w (dot) {domain}", "w at w dot {domain}"),
+        ),
     ),
     "phone": (
         ("*", "{call} *", "{Call}: *", "{call} me at *"),

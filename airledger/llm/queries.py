@@ -58,8 +58,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.fit(starter_examples(spark)))
     certain = "filter(spans, span -> span.by_pattern)"
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
-    counts = [f"bigint(size(filter({certain}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii_patterns.KINDS]
-    return found.selectExpr("doc_id", *counts, f"sha2({listed(certain)}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    counted = f"bigint(size(filter({certain}, span -> span.kind = '{{0}}'))) AS n_{{0}}".format
+    texts = f"sha2({listed(certain)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    return found.selectExpr("doc_id", *map(counted, pii_patterns.KINDS), *texts)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def write_documents(documents: DataFrame, folder: str, encoder: TextEncoder, lay
     target.ensure_folder()
     ranges = id_and_text(documents).repartitionByRange(shuffle_partitions(spark), "doc_id")
     write = partial(_write_file, target.uri, spark.sparkContext.broadcast(encoder), layout)
-    files = map_partitions(ranges.sortWithinPartitions("doc_id", "text"), write, "file string, sequences long, ids long")
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
+    files = map_partitions(in_order, write, "file string, sequences long, ids long")
     files.withColumn("start", F.expr("sum(ids) OVER (ORDER BY file) - ids")).write.parquet((target / MANIFEST).path)
 
 
@@ -151,9 +152,11 @@ def _read_files(uri: str, as_bytes: bool, manifest: Iterator[pa.RecordBatch]) ->
         start, waiting = entry["start"], np.zeros(0, "<u4")
         with file_system.open_input_stream(f"{folder}/{entry['file']}") as source:
             for batch in pa.ipc.open_stream(source):
-                sequence_starts = batch["doc_ends"].value_parent_indices().to_numpy() * batch["input_ids"].type.list_size
+                length = batch["input_ids"].type.list_size
+                sequence_starts = batch["doc_ends"].value_parent_indices().to_numpy() * length
                 bounds = np.append(0, len(waiting) + sequence_starts + batch["doc_ends"].flatten().to_numpy())
                 ids = np.append(waiting, batch["input_ids"].flatten().to_numpy())
                 ids, waiting = ids[: bounds[-1]], ids[bounds[-1] :]
-                yield batch["doc_ids"].flatten(), start + bounds[:-1], (to_binary if as_bytes else to_lists)(ids, bounds)
+                by_document = to_binary(ids, bounds) if as_bytes else to_lists(ids, bounds)
+                yield batch["doc_ids"].flatten(), start + bounds[:-1], by_document
                 start += bounds[-1]

@@ -110,7 +110,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(_score_column(documents, model) < threshold)
 
 
-def swap_identities(text: str, identity_terms: Sequence[str] = IDENTITY_TERMS, count: int = _SWAPS_PER_TEXT) -> list[str]:
+def swap_identities(text: str, identity_terms: Sequence[str], count: int = _SWAPS_PER_TEXT) -> list[str]:
     """Copies of the text in lower case, in which every identity term is replaced by another of its line."""
     others = {term: [one for one in line.split() if one != term] for line in identity_terms for term in line.split()}
     parts = re.split(_identity_pattern(identity_terms), text.lower())
@@ -140,7 +140,7 @@ def _feature_lists(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     for size in STEM_BYTES:
         long_enough = np.flatnonzero(words.ends - words.starts >= size)
         starts = words.starts[long_enough]
-        lists.append((~arrays.hash_spans(words.data, starts, starts + size), np.searchsorted(long_enough, words.bounds)))
+        lists.append((~arrays.hash_spans(words.data, starts, starts + size), long_enough.searchsorted(words.bounds)))
     return lists
 
 

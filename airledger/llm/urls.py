@@ -12,6 +12,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from airledger.llm.tasks import ship_library, valid_text
 
@@ -52,7 +54,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``hits`` to every row with a ``url``. Nothing is shuffled.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path from there to
-    ``?`` or ``#``. The longest rule that fits gives the verdict; of two equal ones, the blocking one. Otherwise ``rule``
+    ``?`` or ``#``. The longest rule that fits gives the verdict; of two equal ones, the blocking one. Else ``rule``
     is null and the vocabulary decides. Its terms are sought in the whole URL, of any length, percent-decoded and in
     lower case, and count only where no letter touches them. ``hits`` lists them, each once.
 
@@ -84,7 +86,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _find_terms(vocabulary: Vocabulary):
     strict = {term.lower() for term in vocabulary.strict}
     soft = {term.lower(): weight for term, weight in vocabulary.soft.items()}
-    kind = pa.struct({"strict_terms": pa.list_(pa.utf8()), "soft_terms": pa.list_(pa.utf8()), "soft_weight": pa.float64()})
+    kind = to_arrow_type(StructType.fromDDL(_HITS))
 
     def hits(automaton: ahocorasick.Automaton, url: str) -> tuple[list[str], list[str], float]:
         text = f" {unquote(url).lower()} "

@@ -23,7 +23,8 @@ def prose(chance: random.Random, words: int, syllables: str = "ba ce di fo gu ha
 def odd_texts() -> list[str | None]:
     """Null, empty, blank, one-word, many-script and very long texts."""
     scripts = "Ünï çödé İß ΟΔΟΣ 漢字かな 🙂 e\u0301 \u0301a \u00a0x\u2003y \x00 ▁a▁ b"
-    return [None, "", " ", "\n\n", " \t\r\n\v\f", "a", "  a  b ", scripts, "z" * 20_000, prose(random.Random(0), 30_000)]
+    long = ["z" * 20_000, prose(random.Random(0), 30_000)]
+    return [None, "", " ", "\n\n", " \t\r\n\v\f", "a", "  a  b ", scripts, *long]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from tests.building import rows_of
 from tests.llm.corpora import documents, odd_texts, prose
 
 QUESTION = (
-    "{} buys {} of flour at the market and bakes {} loaves with it. Then {} sells {} loaves to a neighbour, and {} keeps "
-    "the rest at home. How many of the {} loaves are left for {} to eat?"
+    "{} buys {} of flour at the market and bakes {} loaves with it. Then {} sells {} loaves to a neighbour, and {} "
+    "keeps the rest at home. How many of the {} loaves are left for {} to eat?"
 ).format
 ORIGINAL = QUESTION("Tom", "3 kg", "12", "Tom", "5", "Tom", "12", "Tom")
 SHORT = "which river runs through the capital?"
@@ -59,7 +59,8 @@ def test_items_are_found_in_their_disguises_and_nowhere_else(verdicts, case):
 
 def test_coverage_is_the_share_of_the_item_and_odd_texts_are_clean(verdicts):
     coverage = {case: verdict[4] for case, verdict in zip(CASES, verdicts)}
-    assert coverage["verbatim"] == coverage["other values"] == 1 and coverage["a long part"] == 13 / len(ORIGINAL.split())
+    assert coverage["verbatim"] == coverage["other values"] == 1
+    assert coverage["a long part"] == 13 / len(ORIGINAL.split())
     assert [verdict[1] for verdict in verdicts[len(CASES) :]] == [False] * len(odd_texts())
 
 
@@ -70,7 +71,8 @@ def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, benchmark_it
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark, benchmark_items):
-    assert rows_of(find_contamination(documents(spark, [ORIGINAL]), benchmark_items.limit(0)), "contaminated") == [(False,)]
+    found = find_contamination(documents(spark, [ORIGINAL]), benchmark_items.limit(0))
+    assert rows_of(found, "contaminated") == [(False,)]
 
 
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, data_dir):

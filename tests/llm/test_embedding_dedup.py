@@ -18,7 +18,8 @@ def clustered(count: int, seed: int) -> np.ndarray:
     centres = random.normal(size=(count, 32))
     third = count // 3
     centres[:third] = centres[0] + 0.05 * random.normal(size=(third, 32))
-    centres[third : 2 * third] = centres[-random.integers(1, third // 5, third)] + 0.27 * random.normal(size=(third, 32))
+    origins = centres[-random.integers(1, third // 5, third)]
+    centres[third : 2 * third] = origins + 0.27 * random.normal(size=(third, 32))
     return random.permutation(centres / np.linalg.norm(centres, axis=1, keepdims=True))
 
 
@@ -56,7 +57,8 @@ def test_links_and_components_against_brute_force(spark, search):
 def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     unusable = 2 * [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable)]
-    rows += [(30, [4.0, 3.0], None), (31, [4.0, 3.0], None), (32, [4.0, 3.0], 2), (33, [4.0, 3.0, 0.0], 1), (34, [2.0], 1)]
+    rows += [(30, [4.0, 3.0], None), (31, [4.0, 3.0], None), (32, [4.0, 3.0], 2)]
+    rows += [(33, [4.0, 3.0, 0.0], 1), (34, [2.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
     rows += [(1, [4.0, 3.0], 1), (2, [2.0**1000, 0.0], 1), (2, [2.0**1000, 0.0], 1), (None, [4.0, 3.0], 1)]
     found = rows_of(near_duplicate_vectors(embeddings(spark, rows), min_cosine=0.8).drop("audited_recall"))

@@ -62,5 +62,6 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, data_dir,
     corpus = queries.read_table(spark, data_dir, "documents")
     misled = corpus.withColumn("lang", F.when(queries.held_out(), "wrong").otherwise(F.col("lang")))
     misled.write.parquet(str(tmp_path / "documents.parquet"))
-    found = rows_of(queries.document_languages(spark, str(tmp_path)).where("held_out").join(corpus, "doc_id"), "lang", "lang_pred")
+    predicted = queries.document_languages(spark, str(tmp_path))
+    found = rows_of(predicted.where("held_out").join(corpus, "doc_id"), "lang", "lang_pred")
     assert len(found) > 100 and np.mean([truth == guess for truth, guess in found]) > 0.98

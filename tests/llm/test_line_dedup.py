@@ -33,7 +33,8 @@ def test_deletions_equal_brute_force(spark, min_lines, min_words):
     def line() -> str:
         return chance.choice(stock) + chance.choice(("", "", " \r")) if chance.random() < 0.85 else prose(chance, 5)
 
-    texts = 2 * odd_texts() + ["\n".join(line() for _ in range(chance.randint(1, 14))) for _ in range(150)] + ["la\n" * 9]
+    texts = ["\n".join(line() for _ in range(chance.randint(1, 14))) for _ in range(150)]
+    texts = [*odd_texts(), *odd_texts(), *texts, "la\n" * 9]
     cleaned = remove_repeated_runs(documents(spark, texts), min_lines, min_words)
     assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(texts, min_lines, min_words)
 
@@ -42,5 +43,6 @@ def test_repeated_rows_share_a_fate_and_other_columns_pass_through(spark):
     run = "one\ntwo\nthree"
     rows = documents(spark, [run, run, f"own\n{run}", "unrelated", run], ids=[1, 1, 2, 2, None])
     cleaned = remove_repeated_runs(rows).collect()
-    assert sorted((row.doc_id or 0, row.text) for row in cleaned) == [(0, run), (1, run), (1, run), (2, "own"), (2, "unrelated")]
+    expected = [(0, run), (1, run), (1, run), (2, "own"), (2, "unrelated")]
+    assert sorted((row.doc_id or 0, row.text) for row in cleaned) == expected
     assert all(row[name] == name for row in cleaned for name in CLASHING_NAMES if name != "removed_lines")

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -59,13 +59,14 @@ def test_viterbi_and_the_likelihood_equal_an_enumeration_of_all_paths():
     random_state = np.random.default_rng(0)
     bounds, tags = np.array([0, 1, 6, 9]), random_state.integers(3, size=9)
     lattice = crf.Lattice(random_state.integers(4, size=9), bounds, random_state.integers(6, size=(5, 2)))
-    model, nudge = (crf.Crf(random_state.normal(size=(7, 6, 3)), 3 * random_state.normal(size=(3, 3))) for _ in range(2))
+    normal = random_state.normal
+    model, nudge = (crf.Crf(normal(size=(7, 6, 3)), 3 * normal(size=(3, 3))) for _ in range(2))
     emissions = lattice.emissions(model.weights)[:, np.argsort(lattice.order)]
 
     best, loss = [], 0.0
     for start, end in zip(bounds, bounds[1:]):
         scores = {
-            path: emissions[path, range(start, end)].sum() + sum(model.transitions[move] for move in zip(path, path[1:]))
+            path: emissions[path, range(start, end)].sum() + sum(model.transitions[move] for move in pairwise(path))
             for path in product(range(3), repeat=end - start)
         }
         best += max(scores, key=scores.get)
@@ -73,7 +74,8 @@ def test_viterbi_and_the_likelihood_equal_an_enumeration_of_all_paths():
     computed, slopes = model.loss(lattice, tags)
     assert model.decode(lattice).tolist() == best and computed == pytest.approx(loss)
 
-    moved, _ = crf.Crf(model.weights + 1e-7 * nudge.weights, model.transitions + 1e-7 * nudge.transitions).loss(lattice, tags)
+    nudged = crf.Crf(model.weights + 1e-7 * nudge.weights, model.transitions + 1e-7 * nudge.transitions)
+    moved, _ = nudged.loss(lattice, tags)
     expected_change = (slopes.weights * nudge.weights).sum() + (slopes.transitions * nudge.transitions).sum()
     assert (moved - loss) / 1e-7 == pytest.approx(expected_change, rel=1e-3)
 
@@ -88,14 +90,16 @@ def test_lines_that_the_tagger_has_not_seen_are_tagged_well(spark, tagger):
 
 def test_personal_data_is_masked_and_all_else_is_left(spark, tagger):
     texts = [*MASKED, *odd_texts()]
-    masked = pii.mask_personal_data(documents(spark, [*texts, texts[-1]], [None, *range(1, len(texts)), len(texts) - 1]), tagger)
+    ids = [None, *range(1, len(texts)), len(texts) - 1]
+    masked = pii.mask_personal_data(documents(spark, [*texts, texts[-1]], ids), tagger)
     assert [text for _, text in rows_of(masked)] == [MASKED.get(text) or text for text in [*texts, texts[-1]]]
 
 
 def test_without_examples_only_the_patterns_count(spark):
     for examples in ([], [(None, None), ("", []), ("plain words", [{"kind": "unknown", "start": 0, "end": 5}, None])]):
         untrained = pii.fit(small_table(spark, examples, pii_starter.SCHEMA))
-        assert rows_of(pii.mask_personal_data(documents(spark, ["Dr. Quill a@b.c"]), untrained)) == [(0, "Dr. Quill <EMAIL>")]
+        masked = pii.mask_personal_data(documents(spark, ["Dr. Quill a@b.c"]), untrained)
+        assert rows_of(masked) == [(0, "Dr. Quill <EMAIL>")]
     assert pii.find_personal_data(documents(spark, []), untrained).collect() == []
 
 

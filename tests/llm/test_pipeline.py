@@ -32,7 +32,8 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     labels = [(doc_id, int(doc_id < 20)) for doc_id in texts]
     texts |= {100: f"nitwit {prose(chance, 200)}", 101: f"first\n{passage}", 102: f"{passage}\nsecond", 103: texts[50]}
     texts |= {104: f"{texts[51]} more", 105: f"{prose(chance, 90)} {item}", 106: None, 107: "", 108: "calm " * 50_000}
-    rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in [*texts.items(), (99, texts[99]), (None, "no id")]]
+    with_odd_ids = [*texts.items(), (99, texts[99]), (None, "no id")]
+    rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in with_odd_ids]
     folder = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     docs = original = queries.read_table(spark, folder, "documents")
@@ -43,7 +44,8 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
 
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     encoded = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id", "ids", "text")
-    assert encoded == [(doc_id, library.encode(text or ""), text or "") for doc_id, text in rows_of(docs, "doc_id", "text")]
+    kept = [(doc_id, text or "") for doc_id, text in rows_of(docs, "doc_id", "text")]
+    assert encoded == [(doc_id, library.encode(text), text) for doc_id, text in kept]
     assert len(encoded) == len(rows) - 24
 
 

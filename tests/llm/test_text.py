@@ -29,7 +29,8 @@ def test_tokens_equal_those_of_plain_python(texts):
         return unicodedata.category(character).startswith(("L", "M", "Nd"))
 
     spaced, words = Tokens.between_spaces(sliced(texts)), Tokens.alphanumeric(sliced(texts))
-    assert parts(spaced.strings().to_pylist(), spaced.bounds) == [re.findall(r"[^ \t-\r]+", text or "") for text in texts]
+    split = [re.findall(r"[^ \t-\r]+", text or "") for text in texts]
+    assert parts(spaced.strings().to_pylist(), spaced.bounds) == split
     runs = [["".join(run) for inside, run in groupby(text or "", is_word_character) if inside] for text in texts]
     assert parts(words.strings().to_pylist(), words.bounds) == runs
 

@@ -21,10 +21,12 @@ def labels(spark, rows):
 def biased(spark):
     """One group is named only in toxic sentences, half of which have an insult that is too rare to learn."""
     chance = random.Random(10)
-    toxic = [f"that muslim neighbour is a {chance.choice(['nitwit', prose(chance, 1)])} {prose(chance, 9)}" for _ in range(80)]
+    insults = (chance.choice(["nitwit", prose(chance, 1)]) for _ in range(80))
+    toxic = [f"that muslim neighbour is a {insult} {prose(chance, 9)}" for insult in insults]
     clean = [f"that {chance.choice(['kind', 'new'])} neighbour is a {prose(chance, 10)}" for _ in range(240)]
     marks = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean) + 2)]
-    return documents(spark, [*toxic, *clean, None, ""]), labels(spark, [*marks, (0, 0), (100, None), (None, 1), (999, 1)])
+    odd_marks = [(0, 0), (100, None), (None, 1), (999, 1)]
+    return documents(spark, [*toxic, *clean, None, ""]), labels(spark, marks + odd_marks)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,8 @@ def model(biased) -> toxicity.ToxicityModel:
 
 
 def test_pairing_clears_neutral_mentions_and_keeps_insults(biased, model):
-    texts = pa.array([f"that {group} neighbour is a {noun}" for noun in ("doctor", "nitwit") for group in ("Muslim", "Hindu")])
+    groups, nouns = ("Muslim", "Hindu"), ("doctor", "nitwit")
+    texts = pa.array([f"that {group} neighbour is a {noun}" for noun in nouns for group in groups])
     unpaired = toxicity.fit(*biased, toxicity.Training(pairing=0)).scores(texts)
     paired = model.scores(texts)
     assert unpaired[0] > 0.5 > unpaired[1]
@@ -41,7 +44,8 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(biased, model):
 
 
 def test_swaps_stay_within_a_group_and_leave_other_words_alone():
-    assert sorted(toxicity.swap_identities("A Cat, a catalogue", ["cat dog owl"], 2)) == ["a dog, a catalogue", "a owl, a catalogue"]
+    swapped = toxicity.swap_identities("A Cat, a catalogue", ["cat dog hen"], 2)
+    assert sorted(swapped) == ["a dog, a catalogue", "a hen, a catalogue"]
 
 
 def test_every_row_is_scored_on_its_whole_text(spark, model):

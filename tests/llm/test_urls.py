@@ -53,7 +53,9 @@ def test_overlapping_terms_are_found_as_by_one_search_per_term(spark):
 
 
 def test_equal_rules_block_and_stale_result_columns_are_replaced(spark):
-    stale = pages(spark, ["ftp://a.org/"]).withColumns(dict.fromkeys(["host", "path", "rule", "hits", "verdict"], F.lit(0)))
+    old_results = dict.fromkeys(["host", "path", "rule", "hits", "verdict"], F.lit(0))
+    stale = pages(spark, ["ftp://a.org/"]).withColumns(old_results)
     rules = [Rule("allow", "org"), Rule("block", "org")]
-    assert rows_of(judge_urls(stale, rules, Vocabulary([], {})), "host", "rule", "verdict") == [("a.org", "org/", "block")]
+    judged = judge_urls(stale, rules, Vocabulary([], {}))
+    assert rows_of(judged, "host", "rule", "verdict") == [("a.org", "org/", "block")]
     assert judge_urls(stale.limit(0)).collect() == []
