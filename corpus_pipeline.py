@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens``, its SentencePiece ``ids`` and the ``text`` that they decode to."""
+    """One row per document: ``doc_id``, ``n_tokens``, its SentencePiece ``ids`` and the ``text`` they decode to."""
     encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
     return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded AS text")
 
