@@ -1,9 +1,11 @@
 """Arithmetic whose published digits do not depend on row order or partitioning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNITS_PER_ONE = 1e4
+_CUTS = (2.0**20, 2.0**56, 2.0**92)
 
 
 def finite(name: str) -> Column:
@@ -16,33 +18,35 @@ def within(name: str, bounds: tuple[float, float]) -> Column:
     return F.col(name).between(*bounds)
 
 
-def to_units(name: str) -> Column:
-    """The column as a whole number of ten-thousandths, halves away from zero.
+def limbs(name: str) -> list[str]:
+    """SQL that cuts the column into four parts whose sums do not depend on the order of the rows.
 
-    Whole numbers add up exactly in doubles, in any order, until a total passes 9e11 in the original
-    unit. Unlike a decimal cast this costs no allocation per row, and an absurd value cannot overflow.
-    The addend is the largest double below one half, so only true halves are carried upward.
+    The first holds all of an ordinary value, in ten-thousandths. The next two are integers too, and count the powers
+    of two at which an absurd value is cut. The last is the double that remains; its sum is exact up to 4e43, which is
+    beyond any single-precision fill value. Unlike decimals, they cost no allocation per row and hold any magnitude.
     """
-    rounded = f"signum({name}) * floor(abs({name}) * 1e4 + 0.49999999999999994D)"
-    return F.expr(f"if(abs({name}) < 1e14, {rounded}, {name} * 1e4)")
-
+    small, medium, large = (f"{cut!r}D" for cut in _CUTS)
+    return [
+        _units(f"if(abs({name}) < {small}, {name}, {name} % {small})"),
+        f"if(abs({name}) >= {small}, bigint({name} % {medium} / {small}), 0L)",
+        f"if(abs({name}) >= {medium}, bigint({name} % {large} / {medium}), 0L)",
+        f"if(abs({name}) >= {large}, {name} - {name} % {large}, 0D)",
+    ]
 
-def to_decimal_units(name: str) -> Column:
-    """``to_units`` for running totals, which must stay exact after an absurd value has passed through them.
-
-    A decimal has no room for magnitudes beyond 1e25, so these count as 1e25.
-    """
-    return to_units(f"if(abs({name}) > 1e25, signum({name}) * 1e25, {name})").cast("decimal(38,0)")
 
-
-def mean_of_units(total: Column, count: Column) -> Column:
-    """The double nearest to the exact mean, given a sum of ``to_units`` values; null without values."""
-    return F.try_divide(total, count * UNITS_PER_ONE)
+def mean_of_limbs(totals: Sequence[str], count: str) -> Column:
+    """The mean, given SQL for the sums of the ``limbs`` and for the number of values; null without values."""
+    units, small, medium, large = totals
+    excess = f"({large} + {medium} * {_CUTS[1]!r}D + {small} * {_CUTS[0]!r}D)"
+    return F.expr(
+        f"""if(abs({excess}) < 9e11, try_divide({excess} * 1e4 + {units}, {count} * 1e4),
+                                     try_divide({excess} + {units} / 1e4, {count}))"""
+    )
 
 
 def exact_mean(name: str) -> Column:
     """Aggregate: the mean of the non-null values, each taken to four decimals."""
-    return mean_of_units(F.sum(to_units(name)), F.count(name))
+    return mean_of_limbs([f"sum({limb})" for limb in limbs(name)], f"count({name})")
 
 
 def round_scaled(value: Column, places: int) -> Column:
@@ -54,3 +58,8 @@ def round_scaled(value: Column, places: int) -> Column:
 def whole_half_up(value: Column) -> Column:
     """The nearest whole number, with halves going towards positive infinity."""
     return F.floor(value + 0.5)
+
+
+def _units(value: str) -> str:
+    """The addend is the largest double below one half, so only true halves are carried outward."""
+    return f"bigint({value} * 1e4 + signum({value}) * 0.49999999999999994D)"

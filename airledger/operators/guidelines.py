@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import exact_mean, mean_of_units, to_decimal_units
+from airledger.functions.numeric import exact_mean, limbs, mean_of_limbs
 from airledger.functions.temporal import local_date, moment_sql
 from airledger.scaling.series import Lookback, hourly_runs
+from airledger.schemas import READING_KEY
 from airledger.settings import Settings
 
 PERIOD_HOURS = 24
@@ -15,15 +16,17 @@ PARTICLES = ("pm2_5", "pm10")
 def rolling_means(facts: DataFrame, settings: Settings) -> DataFrame:
     """For each fact, the means over the 24 hours that end with it."""
     lookback = Lookback(PERIOD_HOURS)
-    periods = {name: lookback.total_and_count(name, PERIOD_HOURS) for name in PARTICLES}
-    means = lookback.with_columns(
-        facts.select("city_id", "observed_at", *(to_decimal_units(name).alias(name) for name in PARTICLES)),
-        {
-            **{f"{name}_hours": count for name, (_, count) in periods.items()},
-            **{f"mean_{name}": mean_of_units(*period) for name, period in periods.items()},
-        },
-    )
-    return means.drop(*PARTICLES).select("*", *_verdicts(settings))
+    parts, figures, means = {}, {}, []
+    for name in PARTICLES:
+        *whole, rest = names = [f"{name}_{number}" for number in range(len(limbs(name)))]
+        parts |= dict(zip(names, map(F.expr, limbs(name))))
+        figures |= {limb: lookback.total_and_count(limb, PERIOD_HOURS)[0] for limb in whole}
+        figures[rest] = lookback.sparse_total(rest, PERIOD_HOURS)
+        figures[f"{name}_hours"] = lookback.total_and_count(whole[0], PERIOD_HOURS)[1]
+        means.append(mean_of_limbs(names, f"{name}_hours").alias(f"mean_{name}"))
+    periods = lookback.with_columns(facts.withColumns(parts).select(*READING_KEY, *parts), figures)
+    counts = (f"{name}_hours" for name in PARTICLES)
+    return periods.select(*READING_KEY, *counts, *means).select("*", *_verdicts(settings))
 
 
 def local_day_means(facts: DataFrame, settings: Settings) -> DataFrame:

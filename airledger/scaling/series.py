@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.temporal import epoch_micros, hours, slot_number
@@ -34,13 +34,18 @@ class Lookback:
 
         Both are differences of running totals, because Spark would add up a sliding frame anew for each row.
         """
-        end, start = (
-            self._series.rangeBetween(Window.unboundedPreceding, -hours_ago * _MICROS_PER_HOUR)
-            for hours_ago in (ending_hours_ago, ending_hours_ago + length_hours)
-        )
+        end, start = self._running(length_hours, ending_hours_ago)
         total = F.sum(name).over(end) - F.coalesce(F.sum(name).over(start), F.lit(0))
         return total, F.count(name).over(end) - F.count(name).over(start)
 
+    def sparse_total(self, name: str, length_hours: int) -> Column:
+        """The period's total of doubles that are nearly always 0, and so large that they would spoil running totals."""
+        end, start = self._running(length_hours, 0)
+        value = F.nullifzero(name)
+        passed = F.count(value).over(start).cast("int")
+        in_period = F.slice(F.collect_list(value).over(end), passed + 1, F.count(value).over(end).cast("int") - passed)
+        return F.aggregate(in_period, F.lit(0.0), lambda total, one: total + one)
+
     def with_columns(self, facts: DataFrame, columns: dict[str, Column]) -> DataFrame:
         """Add columns that are built on this object's frames."""
         return (
@@ -51,6 +56,13 @@ class Lookback:
             .drop("_block", "_micros")
         )
 
+    def _running(self, length_hours: int, ending_hours_ago: int) -> list[WindowSpec]:
+        """The frames from the start of the block to the end and to the start of a period."""
+        return [
+            self._series.rangeBetween(Window.unboundedPreceding, -hours_ago * _MICROS_PER_HOUR)
+            for hours_ago in (ending_hours_ago, ending_hours_ago + length_hours)
+        ]
+
 
 def in_sequence(
     rows: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str] = (), block_hours: int | None = WEEK_HOURS

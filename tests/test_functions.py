@@ -2,13 +2,14 @@ import math
 import random
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from airledger.functions import geo, parsing, temporal
 from airledger.functions.categories import aqi_category, size_band
-from airledger.functions.numeric import exact_mean, finite, round_scaled, to_units, whole_half_up
+from airledger.functions.numeric import exact_mean, finite, limbs, round_scaled, whole_half_up
 from airledger.session import small_table
 from airledger.settings import Settings
 from tests.building import rows_of
@@ -31,7 +32,7 @@ def test_non_finite_values_become_null(check):
 
 def test_rounding_scales_in_doubles_and_goes_away_from_zero(check):
     check("double", round_scaled(F.col("x"), 2), {1.005: 1.0, 0.125: 0.13, -0.125: -0.13, 2.675: 2.68, None: None})
-    check("double", to_units("x"), {0.00005: 1.0, -0.00005: -1.0, 0.00004: 0.0, 12.3: 123000.0, 1e30: 1e30 * 1e4})
+    check("double", F.expr(limbs("x")[0]), {0.00005: 1, -0.00005: -1, 0.00004: 0, 12.3: 123000})
     check("double", whole_half_up(F.col("x")), {2.5: 3, -2.5: -2, 2.4: 2})
 
 
@@ -44,6 +45,14 @@ def test_mean_is_exact_under_any_partitioning(spark):
     assert values.where("x IS NULL").agg(exact_mean("x")).first()[0] is None
 
 
+def test_absurd_values_count_in_full_and_in_any_order(spark):
+    means = {(1e30,): 1e30, (-1e300,): -1e300, (2e6, 0.1): 1000000.05, (1e16, 12.3, -1e16): 4.1}
+    means[(9.97e36, 1e16, 20.5, -1e16, -9.97e36)] = 4.1
+    orders = [(order, mean) for values, mean in means.items() for order in permutations(values)]
+    rows = small_table(spark, [(case, x) for case, (order, _) in enumerate(orders) for x in order], "id int, x double")
+    assert dict(rows.groupBy("id").agg(exact_mean("x")).collect()) == dict(enumerate(mean for _, mean in orders))
+
+
 def test_categories_include_their_upper_bound(check):
     expected = {
         -1.0: "Good",
