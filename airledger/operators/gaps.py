@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.temporal import hours, hours_between, moment, on_the_hour
-from airledger.scaling.series import in_sequence
+from airledger.scaling.series import WEEK_HOURS, in_sequence
 from airledger.settings import Settings
 
 
@@ -72,7 +72,8 @@ def backfill_plan(readings: DataFrame, cities: DataFrame, settings: Settings) ->
 def fill_gaps(facts: DataFrame, measure: str = "pm2_5", max_span_hours: int = 6) -> DataFrame:
     """A regular hourly series per city, whose ``origin`` is measured, interpolated or missing.
 
-    A hole is bridged linearly if the known hours around it are at most ``max_span_hours`` apart.
+    A hole is bridged linearly if the known hours around it are at most ``max_span_hours`` apart. A long one is
+    laid out week by week, so that a stray date from decades ago builds no huge array.
     """
     known = facts.select("city_id", "observed_at", measure).dropna().where(on_the_hour("observed_at"))
     span = F.coalesce(hours_between(F.col("previous.observed_at"), F.col("observed_at")), F.lit(1))
@@ -81,7 +82,8 @@ def fill_gaps(facts: DataFrame, measure: str = "pm2_5", max_span_hours: int = 6)
     return (
         in_sequence(known, ["city_id"], "observed_at", [measure])
         .withColumn("span", span)
-        .withColumn("back", F.expr("explode(sequence(0, span - 1))"))
+        .withColumn("week", F.expr(f"explode(sequence(0, span - 1, {WEEK_HOURS}))"))
+        .withColumn("back", F.expr(f"explode(sequence(week, least(week + {WEEK_HOURS}, span) - 1))"))
         .withColumn("origin", F.expr(origin))
         .selectExpr(
             "city_id",

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.temporal import moment
 from airledger.scaling.series import hourly_runs
+from airledger.scaling.skew import with_group_figures
 from airledger.settings import Settings
+from airledger.sources.scratch import materialize
 
 # Makes the median absolute deviation of normal data equal to its standard deviation.
 MAD_SCALE = 1.4826
@@ -43,26 +45,28 @@ def flatlines(facts: DataFrame, measure: str = "pm2_5", min_hours: int = 6) -> D
 
 
 def spikes(facts: DataFrame, measure: str = "pm2_5", min_score: float = 6.0) -> DataFrame:
-    """The hours that lie many robust deviations from their own city's median.
-
-    Both medians are exact and come from running totals over a count per city and value, so no city's
-    values are held in memory.
-    """
-    values = facts.where(F.col(measure).isNotNull()).select("city_id", "observed_at", measure)
-    histogram = _with_median(values.groupBy("city_id", measure).count(), measure, "city_median")
-    deviations = histogram.withColumn("deviation", F.expr(f"abs({measure} - city_median)"))
-    outliers = (
-        _with_median(deviations, "deviation", "city_mad")
+    """The hours that lie many robust deviations from their own city's median. Both medians are exact."""
+    values = materialize(facts.where(F.col(measure).isNotNull()).select("city_id", "observed_at", measure))
+    deviations = _with_median(values, measure, "city_median")
+    return (
+        _with_median(deviations, f"abs({measure} - city_median)", "city_mad")
         .withColumn("score", F.expr(f"try_divide({measure} - city_median, {MAD_SCALE}D * city_mad)"))
         .where(F.abs("score") > min_score)
     )
-    return values.join(outliers, ["city_id", measure]).select(*values.columns, "city_median", "city_mad", "score")
 
 
-def _with_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
-    ascending = Window.partitionBy("city_id").orderBy(value)
+def _with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the exact median of each city's ``value``, without sorting a city's values in one task.
+
+    A sketch whose ranks are off by at most 0.01% brackets the middle. Moving all values into that bracket leaves the
+    median where it is, and only the few that differ within it have to be put in order.
+    """
+    sketch = F.expr(f"percentile_approx({value}, array(0.4997, 0.5003), 10000) AS bracket")
+    bracketed = F.expr(f"least(greatest({value}, bracket[0]), bracket[1]) AS value")
+    histogram = with_group_figures(rows, ["city_id"], sketch).groupBy("city_id", bracketed).count()
+
+    ascending = Window.partitionBy("city_id").orderBy("value")
     city = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    up_to_here = F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = histogram.withColumn("_excess", 2 * up_to_here - F.sum("count").over(city))
-    lower, upper = (F.expr(f"min(if(_excess {test} 0, {value}, null))").over(city) for test in (">=", ">"))
-    return ranked.withColumn(name, (lower + upper) / 2).drop("_excess")
+    ranked = histogram.withColumn("excess", 2 * F.sum("count").over(ascending) - F.sum("count").over(city))
+    lower, upper = (F.expr(f"min(if(excess {test} 0, value, null))") for test in (">=", ">"))
+    return rows.join(materialize(ranked.groupBy("city_id").agg(((lower + upper) / 2).alias(name))), "city_id")

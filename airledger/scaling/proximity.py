@@ -18,15 +18,16 @@ def pairs_within(left: DataFrame, right: DataFrame, km: float, on: Sequence[str]
     """Pair rows whose ``position_a`` (left) and ``position_b`` (right) are at most ``km`` apart.
 
     Adds ``distance_km``; the ``on`` columns must be equal too. Cubes are as wide as the search sphere, so
-    each left row visits eight of them.
+    each left row visits eight of them. Only the right rows that get a visit are stored and joined.
     """
     reach = chord_km(km) * _MARGIN
     visits = _with_offsets(left, 0, 1).withColumn(
         "_cube", F.array(*(F.expr(f"floor((position_a.{a} - {reach}D) / {2 * reach}D) + _d{a}") for a in "xyz"))
     )
     homes = right.withColumn("_cube", F.array(*(F.expr(f"floor(position_b.{a} / {2 * reach}D)") for a in "xyz")))
+    visits, place = materialize(visits.select(*left.columns, "_cube")), [*on, "_cube"]
     return (
-        salted_join(visits.select(*left.columns, "_cube"), homes, [*on, "_cube"])
+        salted_join(visits, materialize(homes.join(visits.select(place).distinct(), place, "left_semi")), place)
         .withColumn("distance_km", distance_km("position_a", "position_b"))
         .where(F.col("distance_km") <= km)
         .drop("_cube")
