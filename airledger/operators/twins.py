@@ -1,5 +1,7 @@
 """Cities that report one and the same measurement without declaring a shared cell."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,19 @@ def identical_pairs(facts: DataFrame, cities: DataFrame) -> DataFrame:
 def count_identical_pairs(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """The number of ``identical_pairs`` as one value, worked out from group sizes without listing them."""
     index = SeriesIndex(facts, cities, COMPARED_MEASURES)
-    per_cell = index.members.groupBy("series", "aqi_grid").count()
-    per_series = index.members.groupBy("series").count()
+    ends = reduce(DataFrame.union, (_pair_ends(pairs, members) for pairs, members in index.identical_in_bulk()))
+    return ends.selectExpr("coalesce(sum(ends), 0) div 2 AS pairs")
+
+
+def _pair_ends(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    per_cell = members.groupBy("series", "aqi_grid").count()
     partners = (
-        index.identical()
-        .join(per_series.toDF("series_b", "in_b"), "series_b")
+        pairs.join(members.groupBy("series").count().toDF("series_b", "in_b"), "series_b")
         .join(per_cell.toDF("series_a", "aqi_grid", "in_cell_a"), "series_a")
         .join(per_cell.toDF("series_b", "aqi_grid", "in_cell_b"), ["series_b", "aqi_grid"], "left")
     )
     # Within one series every pair is met from both ends, so the other pairs are doubled to match.
-    ends = "in_cell_a * (in_b - coalesce(in_cell_b, 0)) * if(series_a = series_b, 1, 2)"
-    return partners.selectExpr(f"coalesce(sum({ends}), 0) div 2 AS pairs")
+    return partners.selectExpr("in_cell_a * (in_b - coalesce(in_cell_b, 0)) * if(series_a = series_b, 1, 2) AS ends")
 
 
 def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
@@ -58,11 +62,11 @@ def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
 def near_twins(facts: DataFrame, cities: DataFrame, min_hours: int = 48, min_percent: int = 80) -> DataFrame:
     """Cities in different cells whose PM2.5 is equal on most hours where both have a value.
 
-    Reported counts are exact. A pair is missed only if it never agrees on a block of four hours of which it
-    shares at least three; fewer would match by chance too often.
+    Reported counts are exact. A pair is missed only if it agrees on none of the many triples of hours that
+    either city asks about. That does not depend on how many other cities there are, or how alike.
     """
     index = SeriesIndex(facts.where("pm2_5 IS NOT NULL"), cities, ["pm2_5"])
-    alike = index.agreeing_somewhere(min_shared=3).where(
+    alike = index.agreeing_somewhere().where(
         f"shared_hours >= {min_hours} AND 100 * equal_hours >= {min_percent} * shared_hours"
     )
     return index.city_pairs(alike).drop("cell_a", "cell_b")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airledger.functions.temporal import hours, slot_number, slot_start
 from airledger.scaling import skew
 from airledger.scaling.components import with_component
+from airledger.scaling.families import find_families
 from airledger.scaling.ranking import first_per
 from airledger.sources.scratch import materialize
 
@@ -27,11 +28,15 @@ BLOCK_HOURS = 4
 # How many members of a crowd are looked at to choose its witness. Any witness keeps all identical pairs.
 PANEL_SIZE = 32
 
+# A series is dense if this share of its hours is followed by the next two, and stuck if that share repeats in them.
+DENSE_SHARE = 0.75
+STUCK_SHARE = 0.25
+
 _YEAR_HOURS = 8760
 _SLOTS = [f"value_{slot}" for slot in range(BLOCK_HOURS)]
 _CONTENT = ", ".join(["mask", *_SLOTS])
 _FULL_MASK = 2**BLOCK_HOURS - 1
-_ENTRY = ("series", "hours", "side", "probing")
+_ENTRY = ("series", "hours", "side", "hubs", "probing")
 
 
 class SeriesIndex:
@@ -62,7 +67,30 @@ class SeriesIndex:
 
     def identical(self) -> DataFrame:
         """The pairs of series that agree on every shared hour."""
-        return self._with_own_pairs(_all_equal(self._matches(self._opening_entries())))
+        return self._with_own_pairs(self._identical_among(self._opening_entries()))
+
+    def identical_in_bulk(self) -> list[tuple[DataFrame, DataFrame]]:
+        """The same pairs of cities as ``identical``, each once, as tables of paired groups and of their members.
+
+        Members of a family that have the same hub hours form one group, which is paired with other groups unseen.
+        A crowd of true twins thus needs next to no comparisons, however their coverage differs.
+        """
+        entries = self._opening_entries()
+        if not skew.is_crowded(entries, ["key"]):
+            return [(self._with_own_pairs(_all_equal(self._matches(entries, crowded=False))), self.members)]
+
+        families = find_families(entries, self._hourly())
+        regrouped = entries.drop("hubs").join(families, "series", "left").fillna({"hubs": 1})
+        regrouped = regrouped.withColumn("side", F.coalesce("family", "side")).select(entries.columns)
+        own_pairs = self._own_pairs().join(families.selectExpr("series AS series_a"), "series_a", "left_anti")
+        compared = self._identical_among(materialize(regrouped)).union(own_pairs)
+
+        grouped = families.withColumn("group", F.xxhash64("family", "hubs"))
+        groups = materialize(grouped.drop("series").distinct())
+        a, b = (groups.toDF("family", f"hubs_{end}", f"series_{end}") for end in "ab")
+        unseen = a.join(b, "family").where("series_a <= series_b AND (hubs_a & hubs_b) != 0")
+        group_members = self.members.join(grouped, "series").withColumn("series", F.col("group"))
+        return [(compared, self.members), (unseen, group_members)]
 
     def identical_links(self) -> DataFrame:
         """Enough of the ``identical`` pairs to join up the same cells.
@@ -80,21 +108,30 @@ class SeriesIndex:
             merged = with_component(entries, "side", matched.select("side_a", "side_b"))
             entries = materialize(merged.drop("side").withColumnRenamed("component", "side"))
             found.append(matched.drop("side_a", "side_b"))
-        found.append(_all_equal(self._matches(entries)))
+        found.append(self._identical_among(entries))
         return self._with_own_pairs(reduce(DataFrame.union, found))
 
-    def agreeing_somewhere(self, min_shared: int) -> DataFrame:
-        """The pairs of series that agree throughout some block of which they share ``min_shared`` hours.
-
-        A block that a crowd of unrelated series has in common is weak evidence, and may not count.
-        """
-        return self._with_own_pairs(self._matches(self._entries(self.blocks, min_shared)))
+    def agreeing_somewhere(self) -> DataFrame:
+        """The pairs of series that are equal at three hours that one of them asks about. No crowd is thinned."""
+        hourly = self._hourly()
+        asked = materialize(_telling_triples(hourly))
+        times = ["at", "second", "third"]
+        triples = hourly.join(asked.select(times).distinct(), "at")
+        for time in times[1:]:
+            later = hourly.selectExpr("series", f"at AS {time}", f"value AS {time}_value")
+            triples = triples.join(later, ["series", time])
+        key = F.xxhash64(*times, "value", "second_value", "third_value")
+        answers = materialize(triples.select(key.alias("key"), "series", "hours", "side", *times))
+        questions = answers.join(asked, ["series", *times], "left_semi").withColumn("probing", F.lit(True))
+        entries = _contested(questions.unionByName(answers.withColumn("probing", F.lit(False))))
+        return self._with_own_pairs(self._matches(entries, skew.is_crowded(entries, ["key"])))
 
     def city_pairs(self, series_pairs: DataFrame) -> DataFrame:
         """Expand pairs of series to the pairs of their cities that lie in different cells."""
         cities = self.members.select("series", "aqi_grid", "city_id")
         firsts = series_pairs.join(cities.toDF("series_a", "cell_a", "city_a"), "series_a")
-        pairs = skew.join_unlike(firsts, cities.toDF("series_b", "cell_b", "city_b"), "series_b", "cell_a", "cell_b")
+        seconds = cities.toDF("series_b", "cell_b", "city_b")
+        pairs = skew.join_unlike(firsts, seconds, "series_b", "cell_b", F.expr("cell_a != cell_b"))
         return pairs.where("series_a != series_b OR city_a < city_b").selectExpr(
             "least(city_a, city_b) AS city_a",
             "greatest(city_a, city_b) AS city_b",
@@ -108,12 +145,10 @@ class SeriesIndex:
         """Keys that bring every identical pair together, although few blocks probe.
 
         Before a pair's first shared block they share no hour, so one of them has at most half of the block
-        before it. For that series, the first shared block is one that ``opens``.
+        before it. For that series, the first shared block is one that ``opens``. Such a probe asks for each
+        subset of its hours, and a block answers each mask with the overlap.
         """
-        return self._entries(self.blocks.where("opens"), min_shared=1)
-
-    def _entries(self, probes: DataFrame, min_shared: int) -> DataFrame:
-        """Join keys: a probe asks for each subset of its hours, and a block answers each mask with the overlap."""
+        probes = self.blocks.where("opens")
         masks = materialize(probes.selectExpr("block", "mask AS probe_mask").distinct())
         asked = probes.selectExpr(
             "*", "true AS probing", "mask AS probe_mask", f"explode(sequence(1, {_FULL_MASK})) AS shared"
@@ -124,27 +159,28 @@ class SeriesIndex:
             .withColumn("probing", F.lit(False))
         )
         values = ", ".join(f"if(getbit(shared, {slot}) = 1, {name}, null)" for slot, name in enumerate(_SLOTS))
-        entries = (
-            asked.unionByName(answered)
-            .where(f"bit_count(shared) >= {min_shared}")
-            .selectExpr(f"xxhash64(block, probe_mask, shared, {values}) AS key", *_ENTRY)
-        )
-        # Nearly every key belongs to a single side. Only narrow summaries are shuffled to find the others.
-        contested = "min(probing) != max(probing) AND min(side) != max(side) AS contested"
-        keys = materialize(entries.groupBy("key").agg(F.expr(contested)).where("contested"))
-        return materialize(entries.join(keys, "key", "left_semi"))
+        key = F.expr(f"xxhash64(block, probe_mask, shared, {values})")
+        return _contested(asked.unionByName(answered).where("shared != 0").withColumn("key", key))
 
-    def _matches(self, entries: DataFrame) -> DataFrame:
-        """The compared pairs of series that meet on a key, the shorter series first."""
+    def _hourly(self) -> DataFrame:
+        slots = self.blocks.selectExpr("*", f"posexplode(array({', '.join(_SLOTS)})) AS (slot, value)")
+        at = "block + slot * INTERVAL 1 HOUR AS at"
+        return slots.where("value IS NOT NULL").selectExpr("series", "hours", "side", at, "value")
+
+    def _identical_among(self, entries: DataFrame) -> DataFrame:
         crowded = skew.is_crowded(entries, ["key"])
-        entries = self._thinned(entries) if crowded else entries
+        return _all_equal(self._matches(self._thinned(entries) if crowded else entries, crowded))
+
+    def _matches(self, entries: DataFrame, crowded: bool) -> DataFrame:
+        """The compared pairs of series that meet on a key, the shorter first, unless they share a side and a hub."""
         a, b = (
-            entries.where(role).selectExpr("key", f"struct(hours, series) AS {end}", f"side AS side_{end}")
+            entries.where(role).selectExpr("key", f"struct(hours, series) AS {end}", f"struct(side, hubs) AS of_{end}")
             for end, role in (("a", "probing"), ("b", "NOT probing"))
         )
-        met = skew.join_unlike(a, b, "key", "side_a", "side_b") if crowded else a.join(b, "key")
+        unlike = F.expr("of_a.side != of_b.side OR (of_a.hubs & of_b.hubs) = 0")
+        met = skew.join_unlike(a, b, "key", "of_b", unlike) if crowded else a.join(b, "key").where(unlike)
         ends = ("least(a, b).series AS series_a", "greatest(a, b).series AS series_b")
-        return self._compared(met.where("side_a != side_b").selectExpr(*ends).distinct(), crowded)
+        return self._compared(met.selectExpr(*ends).distinct(), crowded)
 
     def _thinned(self, entries: DataFrame) -> DataFrame:
         """Break up the keys that unrelated series share, as all do in a block where the feed was down.
@@ -200,8 +236,44 @@ class SeriesIndex:
         )
 
     def _with_own_pairs(self, pairs: DataFrame) -> DataFrame:
+        return pairs.union(self._own_pairs())
+
+    def _own_pairs(self) -> DataFrame:
         """A series whose cities lie in several cells is a pair with itself."""
-        return pairs.union(self._series.where("sole_cell IS NULL").select("series", "series", "hours", "hours"))
+        pair = ("series AS series_a", "series AS series_b", "hours AS shared_hours", "hours AS equal_hours")
+        return self._series.where("sole_cell IS NULL").selectExpr(*pair)
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """Nearly every key belongs to a single side. Only narrow summaries are shuffled to find the others."""
+    entries = entries.withColumn("hubs", F.lit(1)).select("key", *_ENTRY)
+    contested = "min(probing) != max(probing) AND min(side) != max(side) AS contested"
+    keys = materialize(entries.groupBy("key").agg(F.expr(contested)).where("contested"))
+    return materialize(entries.join(keys, "key", "left_semi"))
+
+
+def _telling_triples(hourly: DataFrame) -> DataFrame:
+    """The three hours ``at``, ``second`` and ``third`` that each series asks about; fewer would match by chance.
+
+    A dense series takes its hours in threes. A sparse one takes every three in a row, however far apart, and every
+    hour with the same one of the next two days. Unless a series is stuck, it leaves out runs of one value, which a
+    failing feed gives to unrelated cities.
+    """
+    year = Window.partitionBy("series", slot_number("at", _YEAR_HOURS))
+    second, third = (F.lead(F.struct("at", "value"), step).over(year.orderBy("at")) for step in (1, 2))
+    runs = hourly.withColumns({"second": second, "third": third}).dropna(subset="third")
+    marked = runs.selectExpr(
+        "*", "third.at = at + INTERVAL 2 HOURS AS close", "value = second.value AND value = third.value AS flat"
+    )
+    shares = {f"{name}_share": F.avg(F.col(name).cast("int")).over(year) for name in ("close", "flat")}
+    options = "false, second.at, third.at, true, at + INTERVAL 24 HOURS, at + INTERVAL 48 HOURS"
+    return (
+        marked.withColumns(shares)
+        .where(f"NOT flat OR flat_share >= {STUCK_SHARE}")
+        .selectExpr("series", "at", "close", "close_share", f"stack(2, {options}) AS (daily, second, third)")
+        .where(f"close_share < {DENSE_SHARE} OR close AND NOT daily AND hour(at) % 3 = 0")
+        .select("series", "at", "second", "third")
+    )
 
 
 def _all_equal(compared: DataFrame) -> DataFrame:

@@ -71,9 +71,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return spread.join(dealt.drop("_slices"), [*keys, "_slice"]).drop("_slice")
 
 
-def join_unlike(left: DataFrame, right: DataFrame, key: str, left_kind: str, right_kind: str) -> DataFrame:
-    """Match rows of equal key and different kind, without pairing up a crowd that is all of one kind."""
-    unlike = F.col(left_kind) != F.col(right_kind)
+def join_unlike(left: DataFrame, right: DataFrame, key: str, right_kind: str, unlike: Column) -> DataFrame:
+    """Match rows of equal key if the left is ``unlike`` the right's kind, without pairing up a crowd of one kind."""
     if not is_crowded(right, [key]):
         return left.join(right, key).where(unlike)
     kinds = materialize(right.select(key, right_kind).distinct())

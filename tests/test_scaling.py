@@ -6,10 +6,12 @@ from collections import defaultdict
 from itertools import combinations
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.operators import guidelines, spatial, twins, versions
+from airledger.operators import gaps, guidelines, spatial, twins, versions
+from airledger.quality import feed_faults
 from airledger.scaling import skew
 from airledger.scaling.components import with_component
 from airledger.scaling.matching import SeriesIndex
@@ -165,6 +167,53 @@ def test_grouping_a_crowd_of_true_twins_takes_a_few_comparisons_per_member(spark
     assert sum(call.args[1].count() for call in compare.call_args_list) < 4 * len(names)
 
 
+def test_counting_a_crowd_of_twins_with_different_coverage_compares_few_of_them(spark):
+    covered = np.random.default_rng(6).random((2000, 48)) > 0.08
+    covered[:3, 6:] = covered[3:6, :30] = False
+    names = [f"c{number}" for number in range(len(covered))]
+    cells = np.minimum(np.arange(len(names)), 1990)
+    rows = [reading(names[number], ago(int(hour))) for number, hour in zip(*np.nonzero(covered))]
+    rows += series("working", ago(47), [None] * 4 + [1.0] * 60)
+    registered = cities(spark, "working", *(city(name, aqi_grid=f"cell {cell}") for name, cell in zip(names, cells)))
+
+    with patch.object(SeriesIndex, "_compared", autospec=True, side_effect=SeriesIndex._compared) as compare:
+        count = twins.count_identical_pairs(facts(spark, rows), registered).first()[0]
+    assert count == np.count_nonzero(covered @ covered.T & (cells[:, None] != cells)) // 2
+    assert sum(call.args[1].count() for call in compare.call_args_list) < 4 * len(names)
+
+
+def test_near_twins_are_found_in_a_crowd_and_between_sparse_series(spark):
+    generator = np.random.default_rng(7)
+    crowd = np.where(generator.random((400, 96)) < 0.05, generator.random((400, 96)), np.arange(96.0))
+    rows = [row for number, values in enumerate(crowd) for row in series(f"c{number:03}", ago(99), values.tolist())]
+    steps = {"whole": 1, "every other": 2, "every third": 3}
+    for name, step in steps.items():
+        rows += series(name, ago(400), [None if hour % step else 500.0 + hour for hour in range(300)])
+
+    found = rows_of(twins.near_twins(facts(spark, rows), cities(spark, *{row[0] for row in rows})))
+    equal_hours = (crowd[:, None] == crowd).sum(axis=2)
+    alike = zip(*np.nonzero(np.triu(equal_hours >= 77, 1)))
+    expected = {(f"c{a:03}", f"c{b:03}", 96, equal_hours[a, b]) for a, b in alike}
+    assert set(found[:-3]) <= expected and len(found[:-3]) >= 0.999 * len(expected)
+    shared = {("every other", "every third"): 50, ("every other", "whole"): 150, ("every third", "whole"): 100}
+    sparse = [(*pair, hours, hours) for pair, hours in shared.items()]
+    assert found[-3:] == sparse
+
+
+def test_medians_are_exact_where_a_sketch_is_not(spark):
+    values = np.random.default_rng(8).lognormal(size=40_000)
+    schema = "city_id string, observed_at timestamp_ntz, pm2_5 double"
+    rows = small_table(spark, [("a", ago(0), value) for value in values], schema)
+    found = feed_faults.spikes(rows.repartition(3)).first()
+    assert (found.city_median, found.city_mad) == (np.median(values), np.median(np.abs(values - np.median(values))))
+
+
+def test_a_hole_of_decades_is_filled_hour_by_hour(spark):
+    filled = gaps.fill_gaps(facts(spark, [reading("a", ago(490_000), pm2_5=1.0), reading("a", ago(0), pm2_5=2.0)]))
+    counts = filled.selectExpr("count(*)", "count(DISTINCT observed_at)", "count(pm2_5)")
+    assert rows_of(counts) == [(490_001, 490_001, 2)]
+
+
 def test_near_twins_need_enough_hours_and_enough_agreement(spark):
     signal = [float(hour) for hour in range(60)]
     histories = {
@@ -178,8 +227,9 @@ def test_near_twins_need_enough_hours_and_enough_agreement(spark):
     assert rows_of(found) == [("four fifths", "origin", 60, 48)]
 
 
-def test_an_absurd_value_leaves_no_trace_in_later_rolling_means(spark):
-    rows = series("a", ago(30), [9.97e36] + [15.0] * 24 + [15.1])
+@pytest.mark.parametrize("absurd", [3e7, 1e30, 9.97e36, 1e300])
+def test_an_absurd_value_counts_for_24_hours_and_leaves_no_trace(spark, absurd):
+    rows = series("a", ago(30), [absurd] + [15.0] * 24 + [15.1, 24e30])
     means = rows_of(guidelines.rolling_means(facts(spark, rows), SETTINGS), "observed_at", "mean_pm2_5", "above_pm2_5")
-    assert [above for *_, above in means] == [True] * 24 + [False, True]
-    assert means[24][1] == 15.0
+    assert [above for *_, above in means] == [True] * 24 + [False, True, True]
+    assert (means[0][1], means[1][1], means[24][1], means[26][1]) == (absurd, (absurd + 15) / 2, 15.0, 24e30 / 24)
