@@ -1,7 +1,5 @@
 """Hours whose measures are each in range but do not fit together."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +17,12 @@ LINEAR_MEASURES = ("temperature_c", "humidity_pct")
 # Added to every variance, so that a constant measure does not make the covariance singular.
 MIN_VARIANCE = 1e-4
 
+# An hour with a value this large is scored, but its square would drown all others in the fit.
+ABSURD = 1e6
+
+# The fit is final once no correlation moves by more than this.
+TOLERANCE = 1e-4
+
 _WIDTH = len(MEASURES)
 
 
@@ -55,35 +59,46 @@ def anomaly_scores(facts: DataFrame, settings: Settings, flag_above: float = 7.0
 
 
 def _moments(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance over the hours with one common and full pattern of measures, usually all ten.
-
-    They are NaN for a measure outside that pattern, which is then left out of the scores.
-    """
-    pairs = list(combinations_with_replacement(range(_WIDTH), 2))
-    sums = (
-        points.groupBy("pattern")
-        .agg(
-            F.expr("count(*) AS hours"),
-            F.expr(f"array({', '.join(f'sum(x{i})' for i in range(_WIDTH))}) AS firsts"),
-            F.expr(f"array({', '.join(f'sum(x{i} * x{j})' for i, j in pairs)}) AS seconds"),
-        )
-        .orderBy(F.expr(f"hours * pow(2, bit_count(pattern) - {_WIDTH})").desc(), "pattern")
-        .first()
-    )
-    if sums is None:
+    """The mean and covariance over all hours, whichever measures they lack. One row per pattern is collected."""
+    terms = [*(f"x{i}" for i in range(_WIDTH)), "1D"]
+    upper = np.triu_indices(len(terms))
+    products = F.expr(f"array({', '.join(f'coalesce(sum({terms[i]} * {terms[j]}), 0D)' for i, j in zip(*upper))})")
+    moderate = points.where(f"greatest({', '.join(f'abs({term})' for term in terms)}) < {ABSURD}")
+    groups = moderate.groupBy("pattern").agg(products.alias("products")).collect()
+    if not groups:
         return np.zeros(_WIDTH), np.eye(_WIDTH)
-    mean = np.array(sums.firsts, dtype=float) / sums.hours
-    covariance = np.zeros((_WIDTH, _WIDTH))
-    for (i, j), total in zip(pairs, np.array(sums.seconds, dtype=float)):
-        covariance[i, j] = covariance[j, i] = total / sums.hours - mean[i] * mean[j]
-    return mean, covariance + MIN_VARIANCE * np.eye(_WIDTH)
+    sums = np.zeros((len(groups), len(terms), len(terms)))
+    sums[:, *upper] = sums[:, *upper[::-1]] = [group.products for group in groups]
+    present = np.array([group.pattern for group in groups])[:, None] >> np.arange(_WIDTH) & 1
+    return _most_likely_normal(sums, present)
+
+
+def _most_likely_normal(sums: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation on each pattern's sums of products of the measures and a constant 1."""
+    hours, totals = sums[:, -1, -1], sums.sum(axis=0)
+    seen = np.maximum(hours @ present, 1)
+    mean = totals[-1, :-1] / seen
+    variances = np.maximum(totals.diagonal()[:-1] / seen - mean**2, 0) + MIN_VARIANCE
+    covariance, known = np.diag(variances), present[:, :, None] * present[:, None, :]
+    for _ in range(round(10 / TOLERANCE)):
+        # Each pattern's linear map from what an hour has to the expected values of all its measures.
+        slopes = covariance @ (np.linalg.inv(np.where(known, covariance, np.eye(_WIDTH))) * known)
+        filling = np.concatenate([slopes, (mean - slopes @ mean)[:, :, None]], axis=2)
+        doubt = hours[:, None, None] * (covariance - slopes @ covariance)
+        mean = (filling @ sums)[:, :, -1].sum(axis=0) / hours.sum()
+        scatter = (filling @ sums @ filling.mT + doubt).sum(axis=0) - hours.sum() * np.outer(mean, mean)
+        # One imagined hour of unrelated measures keeps the covariance invertible.
+        before, covariance = covariance, (scatter + np.diag(variances)) / (hours.sum() + 1)
+        if np.abs((covariance - before) / np.sqrt(np.outer(variances, variances))).max() <= TOLERANCE:
+            return mean, covariance + MIN_VARIANCE * np.eye(_WIDTH)
+    raise ArithmeticError("the covariance of the measures did not converge")
 
 
 def _scored(points: DataFrame, patterns: list[int], mean: np.ndarray, covariance: np.ndarray) -> DataFrame:
     """Add ``score`` and ``sigmas``, each measure's distance from what the others predict for it."""
 
     def parameters(pattern: int) -> tuple[int, list[list[float]], list[float]]:
-        present = [i for i in range(_WIDTH) if pattern >> i & 1 and np.isfinite(covariance[i, i])]
+        present = [i for i in range(_WIDTH) if pattern >> i & 1]
         precision = np.zeros((_WIDTH, _WIDTH))
         precision[np.ix_(present, present)] = np.linalg.pinv(covariance[np.ix_(present, present)])
         scales = np.sqrt(precision.diagonal().clip(min=0))

@@ -34,15 +34,13 @@ def adjusted_levels(facts: DataFrame, settings: Settings) -> DataFrame:
     per_date = city_days.groupBy("day").agg(F.expr("count(*) AS cities"), F.expr("sum(y - plain) AS excess"))
     dates = with_component(per_date, "day", city_days.select("day", "first_day")).collect()
 
-    first_day = min((date.day for date in dates), default=0)
-    slots = np.array([date.day - first_day for date in dates], dtype=int)
+    known_days = f"from_json('{[date.day for date in dates]}', 'array<int>')"
+    slots = F.expr(f"transform(days, d -> int(array_position({known_days}, d.day)) - 1)")
+    histories = materialize(histories.withColumn("slots", slots))
     cities = np.array([date.cities for date in dates], dtype=float)
 
     def with_mean_effect(effects: np.ndarray) -> DataFrame:
-        calendar = np.zeros(slots.max(initial=0) + 1)
-        calendar[slots] = effects
-        lookup = f"from_json('{calendar.tolist()}', 'array<double>')"
-        total = f"aggregate(days, 0D, (total, d) -> total + {lookup}[d.day - {first_day}])"
+        total = f"aggregate(slots, 0D, (total, slot) -> total + from_json('{effects.tolist()}', 'array<double>')[slot])"
         return histories.selectExpr("*", f"{total} / size(days) AS mean_effect")
 
     def normal_equations(effects: np.ndarray) -> np.ndarray:

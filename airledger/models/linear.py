@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # A light ridge penalty keeps the normal equations solvable when features repeat each other.
 RIDGE = 1e-4
 
-# Training targets are limited to this distance from the anchor, so that feed faults cannot steer the fit.
-MAX_LOG_CORRECTION = 2.0
-
 
 @dataclass(frozen=True)
 class LogLinearModel:
@@ -24,11 +21,17 @@ class LogLinearModel:
     weights: dict[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, training: DataFrame, target: str, anchor: str, features: Sequence[str]) -> "LogLinearModel":
-        """Least squares in one pass. A null feature counts as 0; without examples the anchor stands alone."""
+    def fit(
+        cls, training: DataFrame, target: str, anchor: str, features: Sequence[str], max_pull: float = 2.0
+    ) -> "LogLinearModel":
+        """Least squares in one pass. A null feature counts as 0; without examples the anchor stands alone.
+
+        An example that lies further than ``max_pull`` from its anchor on the log scale, by default a factor of 7.4,
+        counts as lying that far, so that feed faults cannot steer the fit. Infinity gives plain least squares.
+        """
         if training.isEmpty():
             return cls(anchor)
-        label = f"greatest(least(log1p({target}) - ({anchor}), {MAX_LOG_CORRECTION}D), {-MAX_LOG_CORRECTION}D)"
+        label = f"greatest(least(log1p({target}) - ({anchor}), double('{max_pull}')), double('{-max_pull}'))"
         names = [f"feature_{number}" for number in range(len(features))]
         table = training.selectExpr(f"{label} AS label", *(f"{_filled(f)} AS {n}" for f, n in zip(features, names)))
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)

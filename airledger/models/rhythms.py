@@ -8,7 +8,6 @@ from airledger.settings import Settings
 from airledger.sources.scratch import materialize
 
 HOURS = 24
-MAX_ITERATIONS = 200
 
 # The grouping is final once no more than this share of the cities would still change cluster.
 SETTLED_SHARE = 0.01
@@ -43,7 +42,7 @@ def profile_clusters(facts: DataFrame, settings: Settings, clusters: int = 4) ->
     """k-means over the ``daily_shapes``, with each city's ``distance`` from its cluster's mean shape.
 
     It starts from the grouping by the part of the day in which a city peaks. That needs no random seed, and
-    since no iteration makes things worse, the result is at least as tight as that grouping.
+    since every iteration tightens it, the search ends, with a result at least as tight as that grouping.
     """
     shapes = materialize(daily_shapes(facts, settings))
     assignment = F.expr(f"peak_hour * {clusters} div {HOURS}")
@@ -51,7 +50,7 @@ def profile_clusters(facts: DataFrame, settings: Settings, clusters: int = 4) ->
     if not centres:
         return shapes.selectExpr("city_id", "peak_hour", "0L AS cluster_no", "0D AS distance")
 
-    for _ in range(MAX_ITERATIONS):
+    while True:
         seeds = centres | _seed_for_empty_cluster(shapes, centres, clusters)
         nearest = _nearest(seeds)["cluster_no"]
         moved_centres, moved_share = _regroup(shapes, nearest, assignment)

@@ -1,84 +1,192 @@
 """Dates on which a feed changed for good, as after a change to the upstream model."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.geo import is_located
 from airledger.models.anomalies import comparable
 from airledger.operators.staging import measures_of, plausible_only
+from airledger.operators.star import with_city
+from airledger.quality.feed_faults import MAD_SCALE
 from airledger.settings import Settings
 from airledger.sources.scratch import materialize
 
-MIN_HOURS_PER_DAY = 18
-
 # Day-to-day noise is taken to be at least this, so that a perfectly steady series raises no alarm.
 MIN_NOISE = 0.01
 
 # A step must leave no more than this share of the squared error that a straight line leaves.
 MAX_ERROR_AGAINST_TREND = 0.6
 
+# An area's median stands for its weather on the days on which it has this many measurement cells.
+MIN_AREA_CELLS = 5
+
+# A step counts as undone if no more than this share of it is left after the next one.
+MAX_SHARE_LEFT = 0.2
+
+# Local weather can hold a city this far from its neighbours for weeks. For the measures that are not named, and for
+# every spread, it is a factor of 1.6.
+LOCAL_WEATHER = {"temperature_c": 4.0, "humidity_pct": 15.0}
+LOCAL_WEATHER_LOG = math.log(1.6)
+
+# In normal data, the 15th and 85th percentiles are this many standard deviations apart.
+_MIDDLE_SIGMAS = 2.073
+
 _SERIES = ["city_id", "measure_name", "aspect"]
+_DAY = ["date_key", "measure_name", "aspect"]
+_FULL_DAY = 24**2
 
 
-def strongest_steps(facts: DataFrame, settings: Settings, min_days: int = 7, min_strength: float = 4.0) -> DataFrame:
-    """The strongest step in each city's and the network's daily ``level`` and ``spread`` of each measure.
+def lasting_steps(
+    facts: DataFrame, cities: DataFrame, settings: Settings, min_days: int = 7, min_strength: float = 4.0
+) -> DataFrame:
+    """The steps in each city's and the network's daily ``level`` and ``spread`` of each measure.
 
-    Cities are compared with the network's median of the day, which removes the weather that all share.
-    That median is itself a series, with a null ``city_id``, and shows changes that hit every city at once.
-    A step needs ``min_days`` on each side, which rules out passing storms. Its ``strength`` is its size in
-    units of day-to-day noise. It is marked ``shifted`` if it is strong enough and fits clearly better than a
-    straight line, which rules out the seasons.
+    A city is compared with the median of its neighbours, which removes the weather that they share. The network's
+    median is itself a series, with a null ``city_id``, and shows changes that hit every city at once. Series are cut
+    by binary segmentation into stretches of at least ``min_days``; short days count with less weight. There is a row
+    for each cut, and the likeliest one is always made. Its ``strength`` is its size in units of noise. It is
+    ``shifted`` if it is strong enough, fits clearly better than a straight line, which rules out the seasons, and is
+    not undone within twice ``min_days``, which rules out storms. A city's step that is no larger than local weather
+    needs twice the strength.
+    """
+    # This is the evidence that the weakest step that counts would give between the shortest stretches.
+    days = _segmented(_daily_series(facts, cities, settings), min_days, min_strength * math.sqrt(min_days / 2))
+    beside_cuts = days.selectExpr("*", "stack(2, since, true, until, false) AS (shift_date, is_after)")
+    figures = (
+        "count_if(NOT is_after) AS days_before",
+        "count_if(is_after) AS days_after",
+        "percentile(if(is_after, null, value), array(0.15, 0.5, 0.85), weight) AS before",
+        "percentile(if(is_after, value, null), array(0.15, 0.5, 0.85), weight) AS after",
+        "1 - regr_r2(value, int(is_after)) AS step_error",
+        "1 - regr_r2(value, unix_date(date_key)) AS trend_error",
+        "max(noise) AS noise",
+    )
+    scatter = f"greatest(noise, greatest(before[2] - before[0], after[2] - after[0]) / {_MIDDLE_SIGMAS}D)"
+    steps = (
+        beside_cuts.dropna(subset="shift_date")
+        .groupBy(*_SERIES, "shift_date")
+        .agg(*map(F.expr, figures))
+        .withColumn("change", F.expr("after[1] - before[1]"))
+        .withColumn("strength", F.expr(f"abs(change) / {scatter}"))
+    )
+
+    in_time = Window.partitionBy(*_SERIES).orderBy("shift_date")
+    shifted = F.col("strength") >= F.when(_could_be_local_weather(), 2 * min_strength).otherwise(min_strength)
+    shifted &= F.col("step_error") <= MAX_ERROR_AGAINST_TREND * F.col("trend_error")
+    for other, days_between in ((F.lead, "days_after"), (F.lag, "days_before")):
+        left = F.abs(F.col("change") + other("change", 1, 0.0).over(in_time))
+        shifted &= (F.col(days_between) >= 2 * min_days) | (left > MAX_SHARE_LEFT * F.abs("change"))
+    verdict = F.coalesce(shifted, F.lit(False)).alias("shifted")
+    return steps.select(*_SERIES, "shift_date", "days_before", "days_after", "change", "strength", verdict)
+
+
+def _could_be_local_weather() -> Column:
+    level_of = F.when(F.col("aspect") == "level", F.col("measure_name"))
+    named = (F.when(level_of == name, size) for name, size in LOCAL_WEATHER.items())
+    reach = F.coalesce(*named, F.lit(LOCAL_WEATHER_LOG))
+    return F.col("city_id").isNotNull() & (F.abs("change") <= reach)
+
+
+def _segmented(days: DataFrame, min_days: int, min_evidence: float) -> DataFrame:
+    """Add each series' ``noise``, and the cuts ``since`` and ``until`` which a day's stretch lasts; null at the ends.
+
+    The noise comes from the median difference between successive days, which no number of steps can inflate.
     """
     series = Window.partitionBy(*_SERIES)
-    in_time = series.orderBy("date_key")
+    moves = days.withColumn("move", F.abs(F.col("value") - F.lag("value").over(series.orderBy("date_key"))))
+    noise = F.greatest(F.median("move").over(series) * MAD_SCALE / math.sqrt(2), F.lit(MIN_NOISE))
+    no_cut = F.lit(None).cast("date")
+    remaining = moves.withColumns({"noise": noise, "since": no_cut, "until": no_cut}).drop("move")
+
+    settled: list[DataFrame] = []
+    while not (settled and remaining.isEmpty()):
+        stretches = materialize(_cut_once(remaining, min_days, min_evidence if settled else 0))
+        settled.append(stretches.where("cut IS NULL"))
+        remaining = stretches.where("cut IS NOT NULL").drop("cut")
+    return reduce(DataFrame.union, settled)
+
+
+def _cut_once(days: DataFrame, min_days: int, min_evidence: float) -> DataFrame:
+    """Cut each stretch where its two weighted means differ most significantly, if they do so enough."""
+    in_time = Window.partitionBy(*_SERIES, "since").orderBy("date_key")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        _daily_series(facts, settings)
-        .withColumns(
-            {
-                "days": F.count("*").over(whole),
-                "total": F.sum("value").over(whole),
-                "variance": F.var_pop("value").over(whole),
-                "trend_fit": F.regr_r2("value", F.unix_date("date_key")).over(whole),
-                "days_before": F.count("*").over(before),
-                "total_before": F.sum("value").over(before),
-            }
-        )
-        .withColumn("days_after", F.expr("days - days_before"))
-        .where(F.least("days_before", "days_after") >= min_days)
-        .withColumn("change", F.expr("try_divide(total - total_before, days_after) - total_before / days_before"))
-        .withColumn("unexplained", F.expr("variance - change * change * days_before * days_after / (days * days)"))
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {"days": F.count("*"), "mass": F.sum("weight"), "total": F.expr("sum(weight * value)")}
+    sides = days.select(
+        "*",
+        *(total.over(earlier).alias(f"{name}_before") for name, total in sums.items()),
+        *((total.over(whole) - total.over(earlier)).alias(f"{name}_after") for name, total in sums.items()),
     )
-    beats_trend = F.expr(f"(unexplained <= {MAX_ERROR_AGAINST_TREND}D * variance * (1 - trend_fit)) IS TRUE")
-    return (
-        splits.withColumn("rank", F.row_number().over(series.orderBy("unexplained", "date_key")))
-        .where("rank = 1")
-        .withColumn("strength", F.expr(f"abs(change) / sqrt(greatest(unexplained, {MIN_NOISE**2}D))"))
-        .withColumn("shifted", (F.col("strength") >= min_strength) & beats_trend)
-        .selectExpr(*_SERIES, "date_key AS shift_date", "days_before", "days_after", "change", "strength", "shifted")
+    evidence = F.expr(
+        f"""if(least(days_before, days_after) >= {min_days},
+               abs(try_divide(total_after, mass_after) - try_divide(total_before, mass_before)) / noise
+                   * sqrt(mass_before / {_FULL_DAY} * mass_after / (mass_before + mass_after)), null)"""
+    )
+    best = F.max(F.when(evidence >= min_evidence, F.struct(evidence, "date_key"))).over(whole)
+    return sides.select(*days.columns, best["date_key"].alias("cut")).withColumns(
+        {"since": F.expr("if(date_key >= cut, cut, since)"), "until": F.expr("if(date_key < cut, cut, until)")}
+    )
+
+
+def _daily_series(facts: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
+    """One ``value`` and ``weight`` per series and day, as a difference from the area that explains the series best."""
+    city_days = materialize(_centred(with_city(_city_days(facts, settings), cities, "aqi_grid")))
+    network = materialize(_daily_medians(city_days))
+    # Centring again keeps a city that covers only one side of a network-wide step from displacing its area's median.
+    local = city_days.join(network, _DAY).withColumn("value", F.expr("value - usual")).select(city_days.columns)
+    in_areas = with_city(materialize(_centred(local)), _with_areas(cities), "area")
+
+    medians = materialize(_daily_medians(in_areas.dropna(subset="area"), "area").where(f"cells >= {MIN_AREA_CELLS}"))
+    differences = (
+        in_areas.join(medians, ["area", *_DAY], "left")
+        .withColumn("value", F.expr("value - coalesce(usual, 0)"))
+        .repartition(*_SERIES)
+        .withColumn("unexplained", F.var_pop("value").over(Window.partitionBy(*_SERIES, "area")))
+        .withColumn("rank", F.rank().over(Window.partitionBy(*_SERIES).orderBy("unexplained", "area")))
+    )
+    own = differences.where("rank = 1").select(*_SERIES, "date_key", "value", "weight")
+    shared = network.selectExpr(*_DAY, "usual AS value", "usual_weight AS weight")
+    return own.unionByName(shared, allowMissingColumns=True)
+
+
+def _with_areas(cities: DataFrame) -> DataFrame:
+    """A city's areas are its region and its one-degree squares on two staggered grids. Null is the whole network."""
+    squares = (
+        F.when(is_located(), F.expr(f"concat_ws(' ', {shift}, floor(latitude + {shift}), floor(longitude + {shift}))"))
+        for shift in (0, 0.5)
     )
+    areas = F.array(F.lit(None), F.expr("'region ' || governorate"), *squares)
+    return cities.withColumn("area", F.explode(F.array_distinct(areas)))
+
+
+def _daily_medians(days: DataFrame, *within: str) -> DataFrame:
+    """The ``usual`` value of each day, counting each measurement cell once."""
+    cells = days.groupBy(*within, *_DAY, "aqi_grid").agg(F.expr("avg(value) AS value"), F.expr("max(weight) AS weight"))
+    figures = ("percentile_approx(value, 0.5) AS usual", "ceil(avg(weight)) AS usual_weight", "count(*) AS cells")
+    return cells.groupBy(*within, *_DAY).agg(*map(F.expr, figures))
 
 
-def _daily_series(facts: DataFrame, settings: Settings) -> DataFrame:
-    """One ``value`` per series and well-covered day, as a difference from what is usual for both."""
+def _centred(days: DataFrame) -> DataFrame:
+    return days.withColumn("value", F.col("value") - F.median("value").over(Window.partitionBy(*_SERIES)))
+
+
+def _city_days(facts: DataFrame, settings: Settings) -> DataFrame:
+    """Each day's level and spread. A day weighs the square of its hours."""
     measures = measures_of(facts)
     per_measure = (
-        f"""struct('{name}' AS measure_name, count({name}) AS hours,
+        f"""struct('{name}' AS measure_name, least(count({name}) * count({name}), {_FULL_DAY}) AS weight,
                    avg({name}) AS level, ln(stddev_pop({name}) + {MIN_NOISE}D) AS spread)"""
         for name in measures
     )
-    series = Window.partitionBy(*_SERIES)
-    city_days = materialize(
+    return (
         plausible_only(facts, settings)
         .selectExpr("city_id", "date_key", *(f"{comparable(name)} AS {name}" for name in measures))
         .groupBy("city_id", "date_key")
         .agg(F.expr(f"array({', '.join(per_measure)}) AS measures"))
         .select("city_id", "date_key", F.inline("measures"))
-        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
-        .unpivot(["city_id", "date_key", "measure_name"], ["level", "spread"], "aspect", "value")
-        .withColumn("value", F.col("value") - F.avg("value").over(series))
+        .where("weight > 0")
+        .unpivot(["city_id", "date_key", "measure_name", "weight"], ["level", "spread"], "aspect", "value")
     )
-    day = ["date_key", "measure_name", "aspect"]
-    network = materialize(city_days.groupBy(day).agg(F.percentile_approx("value", 0.5).alias("usual")))
-    own_part = city_days.join(network, day).withColumn("value", F.expr("value - usual")).drop("usual")
-    return own_part.unionByName(network.withColumnRenamed("usual", "value"), allowMissingColumns=True)

@@ -54,6 +54,18 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest date on which each feed's level or spread changed, and whether it changed for good."""
+    """The likeliest dates on which each feed's level or spread changed, and whether it changed for good."""
     data = Snapshot(spark, data_dir)
-    return shifts.strongest_steps(data.observed_facts(), data.settings)
+    return shifts.lasting_steps(data.observed_facts(), data.cities, data.settings)
+
+
+def long_term_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly scores over the whole history, the earlier readings included."""
+    data = Snapshot(spark, data_dir)
+    return anomalies.anomaly_scores(data.long_term_facts(), data.settings)
+
+
+def long_term_source_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of each feed's level or spread over the whole history, the earlier readings included."""
+    data = Snapshot(spark, data_dir)
+    return shifts.lasting_steps(data.long_term_facts(), data.cities, data.settings)

@@ -1,5 +1,6 @@
 """A folder of input tables, as the ready-made queries see it."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -20,6 +21,9 @@ AS_OF = "spark.airledger.asOf"
 FIRST_REFRESH = "spark.airledger.firstRefresh"
 DEFAULT_TIMES = {AS_OF: "2025-11-10 13:00", FIRST_REFRESH: "2025-09-28 00:00"}
 
+# The text of a settings file, for queries that are to run with other than the default zone and limits.
+SETTINGS = "spark.airledger.settings"
+
 
 class Snapshot:
     """Reads ``<data_dir>/<table>.parquet``. Whatever a query has to write goes to scratch space.
@@ -30,7 +34,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.folder = Location(spark, data_dir)
-        self.settings = Settings(as_of=self.time(AS_OF))
+        self.settings = replace(Settings.from_toml(spark.conf.get(SETTINGS, "")), as_of=self.time(AS_OF))
 
     def time(self, setting: str) -> datetime:
         return datetime.fromisoformat(self.spark.conf.get(setting, DEFAULT_TIMES[setting]))
@@ -51,6 +55,11 @@ class Snapshot:
     def observed_facts(self, through: str = MEASURES[-1]) -> DataFrame:
         return observed(self.facts(through), self.settings.as_of)
 
+    def long_term_facts(self) -> DataFrame:
+        """The observed facts of the log together with those of ``earlier_readings``."""
+        readings = self.readings().union(typed_readings(self.table("earlier_readings")))
+        return observed(hourly_facts(latest_versions(readings), self.cities, self.settings), self.settings.as_of)
+
     def warehouse(self, keep: Keep = keep_nothing) -> dict[str, DataFrame]:
         return derive_tables(self.readings(), self.table("city_registry"), self.settings, keep)
 

@@ -31,6 +31,7 @@ CHECK_RULES = (
 
 INPUT_TABLES = {
     "raw_readings": RAW_READINGS,
+    "earlier_readings": RAW_READINGS,
     "log_lines": LOG_LINES,
     "feed_payloads": FEED_PAYLOADS,
     "city_registry": CITY_REGISTRY,

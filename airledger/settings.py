@@ -1,6 +1,7 @@
 """The parameters of a run. Nothing else in the library reads the wall clock."""
 
-from dataclasses import dataclass, field
+import tomllib
+from dataclasses import dataclass, field, fields
 from datetime import date, datetime, time, timedelta, timezone
 
 
@@ -46,6 +47,21 @@ class Settings:
     cell_km: float = 11.0
     neighbour_km: float = 50.0
 
+    # Tables that are kept current batch by batch cut each date into this many files by city, and rewrite only those
+    # that a batch touches. Allow one for about every 20,000 cities.
+    city_buckets: int = 4
+
+    # Free text that names the source of the data. It is published with every release.
+    attribution: str = ""
+
+    @classmethod
+    def from_toml(cls, text: str) -> "Settings":
+        """Read a settings file whose keys are the names of these fields. Absent ones keep their defaults."""
+        given, defaults = tomllib.loads(text), cls()
+        if unknown := given.keys() - {one.name for one in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+        return cls(**{name: _like(getattr(defaults, name), value, name) for name, value in given.items()})
+
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:
             object.__setattr__(self, "as_of", self.as_of.astimezone(timezone.utc).replace(tzinfo=None))
@@ -67,3 +83,14 @@ class Settings:
 
     def hours_ago(self, hours: int) -> datetime:
         return self.as_of - timedelta(hours=hours)
+
+
+def _like(default: object, value: object, name: str) -> object:
+    """The value of a setting in the type of its default."""
+    if isinstance(default, tuple) and isinstance(value, list):
+        return tuple(_like(default[0], part, name) for part in value)
+    if isinstance(default, float) and type(value) is int:
+        return float(value)
+    if type(value) is not type(default):
+        raise ValueError(f"setting {name} must look like {default!r}, not {value!r}")
+    return value

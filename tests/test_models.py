@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.models import anomalies, levels, outlook, rhythms, shifts
+from airledger.models import anomalies, levels, outlook, repair, rhythms, shifts
 from airledger.queries import models
 from airledger.queries.catalog import named_queries
 from airledger.queries.snapshot import Snapshot
 from airledger.sources.scratch import materialize
 from tests import awkward
-from tests.building import SETTINGS, ago, facts, reading, rows_of, series, write_snapshot
+from tests.building import SETTINGS, ago, cities, city, facts, reading, rows_of, series, typed_log, write_snapshot
 from tests.comparing import assert_same
 
 SPLIT = datetime(2025, 11, 4)
@@ -82,6 +82,29 @@ def test_a_forecast_sees_nothing_of_its_last_24_hours(observed):
     assert_same(original.drop("actual"), other.drop("actual"), 1e-6)
 
 
+def test_a_risk_sees_nothing_of_its_last_six_hours(observed):
+    original = observed.where("pm2_5 <= 2000")
+    altered = original.withColumn("pm2_5", F.expr("pm2_5 / if(date_key >= '2025-11-06', 2, 1)"))
+    original, other = (
+        outlook.exceedance_risk(rows, SPLIT, SETTINGS).where("observed_at < '2025-11-06 06:00'").select(*KEY, "risk")
+        for rows in (original, altered)
+    )
+    assert_same(original, other, 1e-6)
+
+
+def test_imputation_sees_no_held_out_value(observed):
+    original = observed.where("pm2_5 <= 2000")
+    altered = original.withColumn("pm2_5", F.expr(f"pm2_5 / if(observed_at >= '{SPLIT}', 2, 1)"))
+    assert_same(*(repair.impute_pm2_5(rows, SPLIT, SETTINGS).drop("actual") for rows in (original, altered)), 1e-6)
+
+
+def test_a_correction_sees_no_held_out_observation(spark, data_dir):
+    original = Snapshot(spark, data_dir).readings(through="pm2_5").where("pm2_5 <= 2000")
+    is_held_out = f"observed_at >= '{SPLIT}' AND (ingested_at < observed_at) IS NOT TRUE"
+    altered = original.withColumn("pm2_5", F.expr(f"pm2_5 / if({is_held_out}, 2, 1)"))
+    assert_same(*(repair.correct_forecasts(rows, SPLIT, SETTINGS).drop("actual") for rows in (original, altered)), 1e-6)
+
+
 def test_imputation_beats_the_median_and_covers_missing_values(spark, data_dir, observed, plausible):
     scored = frame(models.pm25_imputation(spark, data_dir))
     training = plausible.query("observed_at < @SPLIT and pm10 >= 0")
@@ -96,6 +119,19 @@ def test_corrected_forecasts_beat_the_feeds_own(spark, data_dir):
     assert log_errors(scored.corrected, scored.actual).mean() <= 0.8 * log_errors(scored.forecast, scored.actual).mean()
 
 
+def test_an_example_pairs_a_first_version_that_was_a_forecast_with_a_last_that_was_not(spark):
+    histories = {
+        "example": {20: 1.0, 15: 2.0, 10: 3.0, 5: 4.0},
+        "never confirmed": {20: 1.0, 11: 2.0},
+        "never forecast": {10: 1.0, 5: 2.0},
+        "implausible at first": {20: -999.0, 15: 2.0, 5: 3.0},
+        "withdrawn at last": {20: 1.0, 8: 2.0, 5: None},
+    }
+    rows = [reading(name, ago(10), ago(age), pm2_5=x) for name, known in histories.items() for age, x in known.items()]
+    scored = repair.correct_forecasts(typed_log(spark, rows), SPLIT, SETTINGS)
+    assert rows_of(scored, "city_id", "forecast", "actual") == [("example", 1.0, 4.0)]
+
+
 def test_clusters_are_settled_and_tighter_than_peak_hour_groups(spark, data_dir, plausible):
     found = frame(models.profile_clusters(spark, data_dir)).set_index("city_id").sort_index()
     means = plausible.query("pm2_5 > 0").pivot_table("pm2_5", "city_id", "hour_of_day_local").dropna()
@@ -145,7 +181,17 @@ def test_a_value_in_the_wrong_unit_is_flagged_and_named(observed):
     assert scores[~hit].flagged.mean() < 0.02
 
 
-def test_lasting_steps_are_dated_and_passing_ones_ignored(observed):
+def test_a_measure_that_most_hours_lack_is_still_learnt_and_scored(spark):
+    generator = np.random.default_rng(10)
+    values = generator.lognormal(3, 0.5, 1000).tolist()
+    rows = [reading("a", ago(hour), pm2_5=x) for hour, x in enumerate(values)]
+    ratios = generator.uniform(1.9, 2.1, 200)
+    rows += [reading("b", ago(hour), pm2_5=x, pm10=x * ratio) for hour, (x, ratio) in enumerate(zip(values, ratios))]
+    scores = anomalies.anomaly_scores(facts(spark, [*rows, reading("c", ago(0), pm2_5=10.0, pm10=900.0)]), SETTINGS)
+    assert rows_of(scores.where("flagged"), "city_id") == [("c",)]
+
+
+def test_lasting_steps_are_dated_and_passing_ones_ignored(spark, data_dir, observed):
     def scaled(name: str, factor: float, where: str):
         return F.expr(f"{name} * if({where}, {factor}, 1)")
 
@@ -157,8 +203,36 @@ def test_lasting_steps_are_dated_and_passing_ones_ignored(observed):
             "carbon_monoxide": scaled("carbon_monoxide", 4, "date_key BETWEEN '2025-10-14' AND '2025-10-16'"),
         }
     )
-    found = shifts.strongest_steps(faulty, SETTINGS).where("shifted AND aspect = 'level'")
+    steps = shifts.lasting_steps(faulty, Snapshot(spark, data_dir).cities, SETTINGS)
+    found = steps.where("shifted AND aspect = 'level'")
     assert rows_of(found, "city_id", "measure_name", "shift_date") == [
         (None, "ozone", date(2025, 10, 25)),
         (longest, "sulphur_dioxide", date(2025, 10, 20)),
     ]
+
+
+def test_several_steps_a_change_of_spread_and_short_days_count_but_a_regional_storm_does_not(spark):
+    generator, start = np.random.default_rng(9), datetime(2025, 9, 1)
+    day, hour = np.divmod(np.arange(60 * 24), 24)
+    factors = {f"east {number}": np.where((day >= 15) & (day < 35), 5, 1) for number in range(6)}
+    factors |= {f"west {number}": 1 for number in range(8)} | {"wilder": 1, "half days": np.where(day >= 25, 4, 1)}
+    factors |= {"twice up": 4.0 ** (day // 20), "up and down": np.array([1, 10, 2])[day // 20]}
+    factors["own storm"] = np.where((day >= 20) & (day < 29), 4, 1)
+
+    rows = []
+    for name, factor in factors.items():
+        swing = np.where((name == "wilder") & (day >= 30), 0.8, 0.2) * np.sin(hour * np.pi / 12)
+        noise = 0.1 * generator.normal(size=60)[day] + 0.05 * generator.normal(size=len(day))
+        values = 20 * factor * np.exp(swing + noise)
+        rows += series(name, start, values.tolist())[:: 2 if name == "half days" else 1]
+    registered = cities(spark, *(city(name, governorate="East" if "east" in name else "West") for name in factors))
+
+    found = shifts.lasting_steps(facts(spark, rows), registered, SETTINGS).where("shifted")
+    assert rows_of(found.selectExpr("city_id", "aspect", f"datediff(shift_date, '{start.date()}')", "days_after")) == [
+        ("half days", "level", 25, 35),
+        ("twice up", "level", 20, 20),
+        ("twice up", "level", 40, 20),
+        ("up and down", "level", 20, 20),
+        ("up and down", "level", 40, 20),
+        ("wilder", "spread", 30, 30),
+    ]
