@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from pathlib import Path
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _made_by_this_run: set[str] = set()
 
@@ -69,17 +72,28 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, update: bool = False) -> None:
+        self.write_bytes(text.encode(), update)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Write a small file that does not exist yet."""
-        stream = self._fs.create(self._hadoop_path, False)
+    def write_bytes(self, content: bytes, update: bool = False) -> None:
+        """Write a small file. It must not exist yet, unless it is a pointer to ``update``."""
+        stream = self._fs.create(self._hadoop_path, update)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def link_to(self, sibling: Location) -> None:
+        """Make this name a symbolic link to an entry beside it, in one step. File systems without links do nothing."""
+        if self._fs.getUri().getScheme() != "file":
+            return
+        link = Path(self._fs.makeQualified(self._hadoop_path).toUri().getPath())
+        if link.exists() and not link.is_symlink():
+            raise FileExistsError(f"{link} is in the way of a link")
+        fresh = link.with_name(f".{link.name}-{uuid4().hex}")
+        fresh.symlink_to(sibling.name)
+        fresh.replace(link)
+
     def ensure_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
@@ -116,3 +130,12 @@ class Location:
         if self.is_own():
             self._fs.delete(self._hadoop_path, True)
             _made_by_this_run.discard(self.path)
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes in every file, also one that was moved in with an old modification time.
+
+    By default, Spark silently passes over files that are a week older than the newest that it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", "365000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

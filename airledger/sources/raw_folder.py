@@ -18,17 +18,17 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airledger.scaling.ranking import with_file_position
 from airledger.session import concurrently
-from airledger.sources.files import Location
+from airledger.sources.files import Location, arriving_files
 
 PLAIN_ENDING = ".jsonl"
 ARCHIVE_ENDING = ".jsonl.gz"
@@ -42,11 +42,15 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 class Segment(NamedTuple):
-    """A part of a raw file. Number 0 is a file that is stored whole under its own name."""
+    """A part of a raw file. Number 0 is a file that is stored whole under its own name.
+
+    Another tool may still add to such a file after it was archived. It then has the archive's ``receipt``.
+    """
 
     file_name: str
     number: int
     location: Location
+    receipt: Location | None = None
 
     @property
     def is_archive(self) -> bool:
@@ -58,12 +62,16 @@ class Segment(NamedTuple):
 
 
 class Compacted(NamedTuple):
-    """A new archive: ``archived`` if the day had none before, else ``merged``."""
+    """A new archive: ``archived`` if the day had none before, else ``merged``.
+
+    ``bytes_retired`` are the day's files from earlier runs, which take up space until they are deleted.
+    """
 
     file_name: str
     outcome: str
     bytes_before: int
     bytes_after: int
+    bytes_retired: int
 
 
 class RawFolder:
@@ -88,7 +96,7 @@ class RawFolder:
 
     def lines(self, segments: Sequence[Segment]) -> DataFrame:
         """``file_name`` and ``line_text`` of the given segments, blank and broken lines included."""
-        return self._scan(s.location for s in segments).select("file_name", "line_text")
+        return self._unarchived(segments).select("file_name", "line_text")
 
     def log_lines(self) -> DataFrame:
         """The lines of all plain and archived log files. Having none is an error, not an empty log."""
@@ -109,7 +117,7 @@ class RawFolder:
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of the lines of every file that appears. Compaction may retire a file before its turn."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
+        reader = arriving_files(self.spark, files_per_batch).option("ignoreMissingFiles", True)
         return _with_origin(reader.options(**_TEXT_OPTIONS).text(self.root.path)).select("file_name", "line_text")
 
     def append(self, lines: DataFrame) -> list[str]:
@@ -158,8 +166,10 @@ class RawFolder:
         if not sources:
             return []
 
-        receipts = [(f"{s.plain_name}.gz", _receipt(s)) for s, _ in listing if s.number == 0 and s.plain_name in closed]
-        lines = self._numbered(sources, F.regexp_replace("file_name", r"\.jsonl$", ARCHIVE_ENDING))
+        whole_files = [(s, retired) for s, retired in listing if s.number == 0 and s.plain_name in closed]
+        receipts = concurrently(self.spark, [partial(self._receipt, *file) for file in whole_files])
+        scanned = Observation()
+        lines = self._numbered(sources, F.regexp_replace("file_name", r"\.jsonl$", ARCHIVE_ENDING), scanned)
         pieces = (
             lines.withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
             .repartition("file_name", "piece")
@@ -168,11 +178,11 @@ class RawFolder:
         with self._staging() as staging:
             staged = _write_pieces(pieces, staging / "gzip", "gzip")
             # The raw folder is the only copy, so the archives are read back before they replace anything.
-            if self._scan(staged.values()).count() != lines.count():
+            if self._scan(staged.values()).count() != scanned.get["lines"]:
                 raise OSError(f"the new archives in {self.root.path} lack lines; nothing was replaced")
-            for file_name, receipt in receipts:
-                if file_name in staged:
-                    (staged[file_name] / receipt).write_text("")
+            for (segment, _), (name, content) in zip(whole_files, receipts):
+                if archive := staged.get(f"{segment.plain_name}.gz"):
+                    (archive / name).write_text(content)
             archives = self._publish(staged, after=listing)
 
         report = []
@@ -180,9 +190,11 @@ class RawFolder:
             replaced = [s for s in sources if s.plain_name == archive.plain_name]
             outcome = "merged" if any(s.is_archive for s in replaced) else "archived"
             before = sum(s.location.size() for s in replaced)
-            report.append(Compacted(archive.file_name, outcome, before, archive.location.size()))
             for segment in replaced:
                 segment.location.discard_if_own()
+            older = (s.location for s, _ in listing if s.plain_name == archive.plain_name)
+            left = sum(location.size() for location in older if location.exists())
+            report.append(Compacted(archive.file_name, outcome, before, archive.location.size(), left))
         return report
 
     def _listing(self) -> list[tuple[Segment, bool]]:
@@ -197,7 +209,26 @@ class RawFolder:
                 segments.append(Segment(unquote(match[1]), int(match[2]), self.root / name))
         segments.sort(key=lambda segment: segment[:2])
         archives = {s.plain_name: s for s in segments if s.is_archive}
-        return [(s, _holds(archives.get(s.plain_name), s)) for s in segments]
+        return [_against(archives.get(s.plain_name), s) for s in segments]
+
+    def _receipt(self, whole_file: Segment, retired: bool) -> tuple[str, str]:
+        """The name and content of the note that tells how much of a whole file an archive holds."""
+        if retired:
+            return whole_file.receipt.name, whole_file.receipt.read_text()
+        return _receipt_name(whole_file), _line_checksum(self._whole_lines(whole_file))
+
+    def _whole_lines(self, whole_file: Segment) -> DataFrame:
+        return with_file_position(self._scan([whole_file.location]), "file_name", ["_start"], "line_pos")
+
+    def _unarchived(self, segments: Sequence[Segment]) -> DataFrame:
+        """Scan the segments, without the first lines of a grown file if they are still the ones that were archived."""
+        scans = [self._scan(s.location for s in segments if not s.receipt)]
+        for segment in (s for s in segments if s.receipt):
+            lines, noted = self._whole_lines(segment), segment.receipt.read_text()
+            is_head = F.col("line_pos") <= int(noted.partition(" ")[0] or 0)
+            tail = lines.where(~is_head) if _line_checksum(lines.where(is_head)) == noted else lines
+            scans.append(tail.repartition("_start").sortWithinPartitions("line_pos").drop("line_pos"))
+        return reduce(DataFrame.unionByName, scans)
 
     def _scan(self, locations: Iterable[Location]) -> DataFrame:
         """Whatever the session tolerates elsewhere, an unreadable raw file is an error.
@@ -212,11 +243,13 @@ class RawFolder:
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, **_TEXT_OPTIONS)
         return reduce(DataFrame.union, (_with_origin(reader.text(group)) for group in by_codec.values() or [[]]))
 
-    def _numbered(self, segments: Sequence[Segment], file_name: Column) -> DataFrame:
+    def _numbered(self, segments: Sequence[Segment], file_name: Column, count: Observation | None = None) -> DataFrame:
         """The lines numbered within each value of ``file_name``, an archive's before a plain file's."""
-        lines = self._scan(s.location for s in segments).withColumns(
+        lines = self._unarchived(segments).withColumns(
             {"_plain": ~F.col("file_name").endswith(".gz"), "file_name": file_name}
         )
+        if count:
+            lines = lines.observe(count, F.count("*").alias("lines"))
         numbered = with_file_position(lines, "file_name", ["_plain", "_path", "_start"], "line_pos")
         return numbered.select("file_name", "line_pos", "line_text")
 
@@ -282,16 +315,25 @@ def _day_of(file_name: str) -> date | None:
         return None
 
 
-def _receipt(whole_file: Segment) -> str:
+def _receipt_name(whole_file: Segment) -> str:
     return f"_holds-{whole_file.location.size()}-bytes-of-{whole_file.file_name}"
 
 
-def _holds(archive: Segment | None, segment: Segment) -> bool:
-    """Whether the archive has all of the segment's lines.
+def _line_checksum(numbered: DataFrame) -> str:
+    count, checksum = numbered.selectExpr("count(*)", "bit_xor(xxhash64(line_pos, line_text))").first()
+    return f"{count} lines with checksum {checksum}"
+
+
+def _against(archive: Segment | None, segment: Segment) -> tuple[Segment, bool]:
+    """The segment with its receipt, if any, and whether the archive has all of its lines.
 
-    Another tool may still add to a file that is stored whole, so such a file stays retired only while it
-    has the size that the archive noted.
+    A file that is stored whole stays retired only while it has the size that the archive noted.
     """
     if archive is None or segment.number >= archive.number:
-        return False
-    return segment.number > 0 or (archive.location / _receipt(segment)).exists()
+        return segment, False
+    if segment.number > 0:
+        return segment, True
+    for name, _ in archive.location.entries():
+        if name.endswith(f"-bytes-of-{segment.file_name}"):
+            return segment._replace(receipt=archive.location / name), name == _receipt_name(segment)
+    return segment, False

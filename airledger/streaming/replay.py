@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.sources.files import arriving_files
 from airledger.sources.scratch import scratch
 from airledger.streaming.job import StreamJob
 
@@ -20,7 +21,7 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> Dat
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
     dealt.write.partitionBy("delivery").parquet(waiting.path)
 
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
+    stream = arriving_files(spark).schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
     for number in range(deliveries):
         parcel = waiting / f"delivery={number}"
         if parcel.exists():

@@ -1,6 +1,8 @@
 """Small inputs for tests. All cities, readings and responses here are made up."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -88,6 +90,11 @@ def write_snapshot(spark: SparkSession, folder: Path, tables: dict[str, list[tup
     return str(folder)
 
 
+def backdate(file: Path, days: int) -> None:
+    """Give the file the modification time that it would have after being moved in from an archive."""
+    os.utime(file, 2 * (time.time() - days * 86_400,))
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = map(tuple, (table.select(*columns) if columns else table).collect())

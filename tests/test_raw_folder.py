@@ -107,9 +107,23 @@ def test_a_folder_of_whole_files_can_be_taken_over(root, tmp_path):
         "by hand+[1].jsonl": ["manual"],
     }
 
-    with open(tmp_path / f"{OLD}.jsonl", "a") as other_tool:
-        other_tool.write("written behind our back\n")
-    assert "written behind our back" in contents(folder)[f"{OLD}.jsonl"]
+
+def test_a_whole_file_that_grows_after_archiving_adds_only_its_new_lines(root, tmp_path, new_run):
+    whole, folder = tmp_path / f"{OLD}.jsonl", RawFolder(root)
+    whole.write_text("one\ntwo\n")
+    (first,) = folder.compact(SETTINGS.first_plain_day)
+    assert first.bytes_retired == whole.stat().st_size
+
+    new_run(root)
+    whole.write_text("one\ntwo\nlate\n")
+    assert contents(folder) == {f"{OLD}.jsonl.gz": ["one", "two"], f"{OLD}.jsonl": ["late"]}
+    (second,) = folder.compact(SETTINGS.first_plain_day)
+    assert contents(folder) == {f"{OLD}.jsonl.gz": ["one", "two", "late"]}
+    assert second.bytes_retired == sum(location.size() for location in folder.superseded()) > first.bytes_retired
+
+    whole.write_text("a\nnew\nfile\nof that name\n")
+    folder.compact(SETTINGS.first_plain_day)
+    assert contents(folder) == {f"{OLD}.jsonl.gz": ["one", "two", "late", "a", "new", "file", "of that name"]}
 
 
 def test_a_stop_before_the_archive_appears_loses_and_shows_nothing(root, monkeypatch):
