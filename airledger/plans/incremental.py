@@ -6,7 +6,7 @@ is not followed; it needs a rebuild.
 """
 
 from abc import ABC, abstractmethod
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +20,18 @@ from airledger.schemas import READING_KEY
 from airledger.settings import Settings
 from airledger.sources.files import Location
 from airledger.sources.scratch import held
-from airledger.sources.tables import DatedTable, WholeTable, dates_in
+from airledger.sources.tables import DatedTable, Slice, WholeTable
 
 CITY_DAY = ["city_id", "date_key"]
 
 
-def merge_staged(table: DatedTable, staged: DataFrame) -> list[date]:
-    """Let rows, one per city-hour, replace the stored versions that they beat. Returns the dates rewritten."""
+def merge_staged(table: DatedTable, staged: DataFrame) -> set[Slice]:
+    """Let rows, one per city-hour, replace the stored versions that they beat. Returns the slices rewritten."""
     with held(staged) as rows:
-        dates = dates_in(rows)
-        if dates or not table.exists():
-            table.replace_dates(table.together_with(rows, dates), dates, best_first=newest_first(rows))
-    return dates
+        slices = table.slices_of(rows)
+        if slices or not table.exists():
+            table.replace_dates(table.together_with(rows, slices), slices, best_first=newest_first(rows))
+    return slices
 
 
 def apply_edits(registry: WholeTable, edits: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def apply_edits(registry: WholeTable, edits: DataFrame) -> DataFrame:
 class FactTable:
     """The fact table, which takes in typed readings in any order."""
 
-    def __init__(self, root: Location) -> None:
-        self.table = DatedTable(root, READING_KEY)
+    def __init__(self, root: Location, buckets: int = 1) -> None:
+        self.table = DatedTable(root, READING_KEY, buckets)
 
-    def merge(self, readings: DataFrame, cities: DataFrame, settings: Settings) -> list[date]:
+    def merge(self, readings: DataFrame, cities: DataFrame, settings: Settings) -> set[Slice]:
         return merge_staged(self.table, hourly_facts(latest_versions(readings), cities, settings))
 
 
@@ -61,27 +61,28 @@ class CityDayTable(ABC):
     # How many later days' facts feed into the rows of one day.
     days_ahead = 0
 
-    def __init__(self, root: Location) -> None:
-        self.facts = FactTable(root / "facts")
-        self.table = DatedTable(root / "rows", ["city_id"])
+    def __init__(self, root: Location, buckets: int = 1) -> None:
+        self.facts = FactTable(root / "facts", buckets)
+        self.table = DatedTable(root / "rows", ["city_id"], self.facts.table.buckets)
 
     @abstractmethod
     def derive(self, facts: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
         """The table's rows for the given facts, each with ``city_id`` and ``date_key``."""
 
     def refresh(self, readings: DataFrame, cities: DataFrame, settings: Settings) -> None:
-        changed_dates = set(self.facts.merge(readings, cities, settings))
+        changed_slices = self.facts.merge(readings, cities, settings)
         changed = readings.selectExpr("city_id", "cast(observed_at AS date) AS date_key")
 
         clock = settings.as_of.isoformat()
         start, end = sorted(map(datetime.fromisoformat, (self.table.note() or clock, clock)))
         if start < end:
-            passed_dates = _widened({start.date()}, 0, (end.date() - start.date()).days)
+            first_day = {Slice(start.date(), bucket) for bucket in range(self.table.buckets)}
+            passed_slices = _widened(first_day, 0, (end.date() - start.date()).days)
             passed = (F.col("observed_at") > moment(start)) & (F.col("observed_at") <= moment(end))
-            changed = changed.union(self.facts.table.read(passed_dates).where(passed).select(CITY_DAY))
-            changed_dates |= passed_dates
+            changed = changed.union(self.facts.table.read(passed_slices).where(passed).select(CITY_DAY))
+            changed_slices |= passed_slices
 
-        dates = _widened(changed_dates, -self.days_ahead, 0)
+        slices = _widened(changed_slices, -self.days_ahead, 0)
         scope = (
             changed.distinct()
             .withColumn("back", F.expr(f"explode(sequence(0, {self.days_ahead}))"))
@@ -90,11 +91,11 @@ class CityDayTable(ABC):
         needed = scope.withColumn("ahead", F.expr(f"explode(sequence(0, {self.days_ahead}))")).selectExpr(
             "city_id", "date_add(date_key, ahead) AS date_key"
         )
-        facts = self.facts.table.read(_widened(dates, 0, self.days_ahead)).join(needed, CITY_DAY, "left_semi")
+        facts = self.facts.table.read(_widened(slices, 0, self.days_ahead)).join(needed, CITY_DAY, "left_semi")
         rows = self.derive(facts, cities, settings)
         if self.days_ahead:
             rows = rows.join(scope, CITY_DAY, "left_semi").select(rows.columns)
-        self.table.replace_keys(rows, scope, dates, note=clock)
+        self.table.replace_keys(rows, scope, slices, note=clock)
 
 
 class DailyMart(CityDayTable):
@@ -112,5 +113,5 @@ class GuidelineAlerts(CityDayTable):
         return alerts.withColumn("date_key", F.col("period_start").cast("date"))
 
 
-def _widened(dates: set[date], first: int, last: int) -> set[date]:
-    return {day + timedelta(days=shift) for day in dates for shift in range(first, last + 1)}
+def _widened(slices: set[Slice], first: int, last: int) -> set[Slice]:
+    return {Slice(day + timedelta(days=shift), bucket) for day, bucket in slices for shift in range(first, last + 1)}

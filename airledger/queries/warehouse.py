@@ -86,7 +86,7 @@ def mart_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last days' fetches, newest first, into a fact table stored before them; how each fact fared."""
     data = Snapshot(spark, data_dir)
-    readings, facts = data.readings(), FactTable(data.workspace("facts"))
+    readings, facts = data.readings(), FactTable(data.workspace("facts"), data.settings.city_buckets)
     stamp = F.col("ingested_at")
     stored_until, yesterday = (moment(data.settings.midnight(days_ago)) for days_ago in (2, 1))
 
@@ -100,7 +100,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the daily mart as it was stored a day ago up to date; how each city-day changed."""
     data = Snapshot(spark, data_dir)
-    readings, mart = data.readings(), DailyMart(data.workspace("daily"))
+    readings, mart = data.readings(), DailyMart(data.workspace("daily"), data.settings.city_buckets)
     yesterday = replace(data.settings, as_of=data.settings.hours_ago(24))
     new = F.coalesce(F.col("ingested_at") > moment(yesterday.as_of), F.lit(False))
 

@@ -3,9 +3,11 @@
 import json
 from collections.abc import Collection, Sequence
 from datetime import date
-from itertools import islice
+from itertools import islice, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.scaling.ranking import first_per
@@ -19,14 +21,15 @@ _CONTENTS = "_contents.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def dates_in(rows: DataFrame) -> list[date | None]:
-    """The distinct ``date_key`` values. The calendar bounds their number, however many rows there are."""
-    return [row.date_key for row in rows.select("date_key").distinct().collect()]
+class Slice(NamedTuple):
+    """The rows of one date whose cities hash to one bucket."""
 
+    day: date | None
+    bucket: int
 
-def cluster_by_date(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows for writing by date: few files per date, large dates split, neighbours together."""
-    return rows.repartitionByRange("date_key", *keys).sortWithinPartitions("date_key", *keys)
+
+# A date stands for all of its slices.
+Extent = Collection[Slice | date | None]
 
 
 class WholeTable:
@@ -54,16 +57,19 @@ class WholeTable:
 
 
 class DatedTable:
-    """A table partitioned by ``date_key``, in which a change rewrites only the dates that it concerns.
+    """A table partitioned by ``date_key`` and a hash of its first key. A change rewrites only the slices concerned.
 
-    A release holds the dates that it rewrote, and notes which release holds each of the others.
-    Overwriting partitions directly would lose a date if the job stopped between removing and moving.
+    A release holds the slices that it rewrote, and notes which release holds each of the others.
+    Overwriting partitions directly would lose a slice if the job stopped between removing and moving.
+    ``buckets`` applies to a new table; one that exists keeps the number that it was made with.
     """
 
-    def __init__(self, root: Location, keys: Sequence[str]) -> None:
+    def __init__(self, root: Location, keys: Sequence[str], buckets: int = 1) -> None:
         self.root = root
         self.keys = keys
         self.releases = Releases(root)
+        current = self.releases.current()
+        self.buckets = _contents(current).get("buckets", 1) if current else buckets
 
     def exists(self) -> bool:
         return self.releases.current() is not None
@@ -72,71 +78,94 @@ class DatedTable:
         """The remark stored with the last change, such as the clock that it was made for."""
         return _contents(self.releases.current())["note"]
 
-    def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """The current rows of the given dates, or of all dates."""
+    def slices_of(self, rows: DataFrame) -> set[Slice]:
+        """The slices that the rows belong to. The calendar and the buckets bound their number."""
+        return set(map(Slice._make, rows.select("date_key", self._bucket()).distinct().collect()))
+
+    def read(self, extent: Extent | None = None) -> DataFrame:
+        """The current rows of the given dates or slices, or of all."""
         contents = _contents(self.releases.require_current())
         schema = StructType.fromJson(contents["schema"])
         homes = contents["partitions"]
-        wanted = homes.keys() if dates is None else homes.keys() & map(_partition, dates)
+        wanted = homes.keys() if extent is None else homes.keys() & self._partitions(extent)
         paths = [(self.root / homes[partition] / partition).path for partition in sorted(wanted)]
         reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*paths).select(schema.names)
 
-    def together_with(self, rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
-        """The given rows and the stored ones of the given dates, if any."""
-        return self.read(dates).unionByName(rows) if self.exists() else rows
+    def together_with(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        """The given rows and the stored ones of the extent, if any."""
+        return self.read(extent).unionByName(rows) if self.exists() else rows
 
     def replace_dates(
-        self,
-        rows: DataFrame,
-        dates: Collection[date | None],
-        note: str | None = None,
-        best_first: Sequence[Column | str] = (),
+        self, rows: DataFrame, extent: Extent, note: str | None = None, best_first: Sequence[Column | str] = ()
     ) -> None:
-        """Make ``rows`` the whole content of ``dates``. Files of other dates are not touched.
+        """Make ``rows`` the whole content of the given dates or slices. Other files are not touched.
 
         With ``best_first``, a key may come a few times and its first row in that order is stored. Choosing
-        it here takes no shuffle beyond the one that arranges the files.
+        it here takes no shuffle beyond the one that arranges the files: few per slice, and large slices split.
         """
-        arranged = cluster_by_date(rows, self.keys)
+        folders = ["date_key", "bucket"] if self.buckets > 1 else ["date_key"]
+        order = [*folders, *self.keys]
+        placed = rows.withColumn("bucket", self._bucket()) if self.buckets > 1 else rows
+        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
         if best_first:
-            arranged = first_per(arranged, ["date_key", *self.keys], best_first)
+            arranged = first_per(arranged, order, best_first)
         homes = _contents(self.releases.current())["partitions"]
-        replaced = set(map(_partition, dates))
+        replaced = self._partitions(extent)
         with self.releases.draft() as release:
-            arranged.write.mode("append").partitionBy("date_key").parquet(release.path)
-            written = {entry.name for entry in release.entries() if entry.name.startswith("date_key=")}
+            arranged.write.mode("append").partitionBy(*folders).parquet(release.path)
+            written = set(_folders_below(release, len(folders)))
             if not written <= replaced:
                 raise ValueError(f"rows lie outside the dates to replace: {sorted(written - replaced)}")
             homes = {partition: home for partition, home in homes.items() if partition not in replaced}
             homes.update(dict.fromkeys(written, release.name))
-            contents = {"schema": rows.schema.jsonValue(), "partitions": homes, "note": note}
+            contents = {"schema": rows.schema.jsonValue(), "buckets": self.buckets, "partitions": homes, "note": note}
             (release / _CONTENTS).write_text(json.dumps(contents))
         for release in self.superseded():
             release.discard_if_own()
 
-    def replace_keys(
-        self, rows: DataFrame, scope: DataFrame, dates: Collection[date | None], note: str | None = None
-    ) -> None:
-        """Within ``dates``, put ``rows`` in the place of all stored rows that match a row of ``scope``.
+    def replace_keys(self, rows: DataFrame, scope: DataFrame, extent: Extent, note: str | None = None) -> None:
+        """Within the extent, put ``rows`` in the place of all stored rows that match a row of ``scope``.
 
         A key that is in scope but has no new row is thereby withdrawn.
         """
         if self.exists():
-            stored = self.read(dates)
+            stored = self.read(extent)
             match = [stored[name].eqNullSafe(scope[name]) for name in scope.columns]
             rows = stored.join(scope, match, "left_anti").unionByName(rows)
-        self.replace_dates(rows, dates, note)
+        self.replace_dates(rows, extent, note)
 
     def superseded(self) -> list[Location]:
-        """The releases that hold no date of any recent state of the table."""
+        """The releases that hold no slice of any recent state of the table."""
         recent = list(islice(self.releases.finished(), KEPT_RELEASES))
         in_use = {release.name for release in recent}.union(*(_contents(r)["partitions"].values() for r in recent))
         return [release for release in self.releases.superseded() if release.name not in in_use]
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), self.buckets)
+
+    def _partitions(self, extent: Extent) -> set[str]:
+        slices = (
+            one
+            for part in extent
+            for one in ([part] if isinstance(part, Slice) else product([part], range(self.buckets)))
+        )
+        return {f"date_key={day or _NO_DATE}" + f"/bucket={bucket}" * (self.buckets > 1) for day, bucket in slices}
+
+
+def superseded_below(folder: Location) -> list[Location]:
+    """The releases that nothing reads any more, of all tables at any depth of the folder."""
+    releases = Releases(folder)
+    if current := releases.current():
+        return DatedTable(folder, keys=()).superseded() if (current / _CONTENTS).exists() else releases.superseded()
+    return [old for entry in folder.entries() if entry.is_folder for old in superseded_below(folder / entry.name)]
+
 
-def _partition(day: date | None) -> str:
-    return f"date_key={day or _NO_DATE}"
+def _folders_below(folder: Location, depth: int) -> list[str]:
+    names = [entry.name for entry in folder.entries() if entry.is_folder and "=" in entry.name]
+    if depth == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in _folders_below(folder / name, depth - 1)]
 
 
 def _contents(release: Location | None) -> dict:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.session import small_table
 from airledger.settings import Settings
 from airledger.sources.files import Location
-from airledger.sources.scratch import held
+from airledger.sources.scratch import held, step_scope
 
 
 class StreamJob(ABC):
@@ -68,7 +68,7 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is used several times. Stored, it is computed once and Spark knows its size.
-        with held(batch, self.root.spark) as stored:
+        with step_scope(), held(batch, self.root.spark) as stored:
             self.apply(stored, self.now())
 
 

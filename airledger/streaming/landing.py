@@ -11,7 +11,8 @@ from airledger.scaling.ranking import first_per
 from airledger.schemas import READING_KEY
 from airledger.session import concurrently
 from airledger.settings import Settings
-from airledger.sources.tables import DatedTable, dates_in
+from airledger.sources.scratch import held
+from airledger.sources.tables import DatedTable
 from airledger.streaming.job import StreamJob
 
 
@@ -24,26 +25,29 @@ class IngestStream(StreamJob):
 
     @property
     def responses(self) -> DatedTable:
-        return DatedTable(self.root / "responses", ingest.FETCH_KEY)
+        return DatedTable(self.root / "responses", ingest.FETCH_KEY, self.settings.city_buckets)
 
     @property
     def readings(self) -> DatedTable:
-        return DatedTable(self.root / "readings", READING_KEY)
+        return DatedTable(self.root / "readings", READING_KEY, self.settings.city_buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ingest.usable_responses(stream).select("*", _date_of("ingested_at"))
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        run_dates = dates_in(batch)
-        known = self.responses.together_with(batch, run_dates)
+        responses, readings = self.responses, self.readings
+        runs = responses.slices_of(batch)
+        known = responses.together_with(batch, runs)
+        best = first_per(known, [*ingest.FETCH_KEY, "feed"], ["response_id"])
         fetches = batch.select(*ingest.FETCH_KEY).distinct()
         concerned = known.join(fetches, list(ingest.FETCH_KEY), "left_semi")
+        beaten = concerned.where("feed = 'air'").join(best.select("response_id"), "response_id", "left_anti")
+        withdrawn = ingest.response_hours(beaten).select("city_id", _date_of("observed_at"))
 
         # Readings go first: the response that loses must still be stored if this batch has to be repeated.
-        dates = dates_in(ingest.response_hours(concerned.where("feed = 'air'")).select(_date_of("observed_at")))
-        merged = ingest.merge_feeds(concerned).select("*", _date_of("observed_at"))
-        self.readings.replace_keys(merged, fetches, dates)
-        self.responses.replace_dates(first_per(known, [*ingest.FETCH_KEY, "feed"], ["response_id"]), run_dates)
+        with held(ingest.merge_feeds(concerned).select("*", _date_of("observed_at"))) as merged:
+            readings.replace_keys(merged, fetches, readings.slices_of(withdrawn.union(merged[withdrawn.columns])))
+        responses.replace_dates(best, runs)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("date_key").select(ingest.described_date(), "*")
@@ -54,7 +58,7 @@ class RawFolderStream(StreamJob):
 
     @property
     def staged(self) -> DatedTable:
-        return DatedTable(self.root / "staged", READING_KEY)
+        return DatedTable(self.root / "staged", READING_KEY, self.settings.city_buckets)
 
     @property
     def quarantine(self) -> DatedTable:

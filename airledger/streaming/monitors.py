@@ -41,7 +41,8 @@ class SilenceAlertStream(CityStreamJob):
     """Opens an alert when a city delivers nothing for ``fresh_hours``, and closes it when the city returns.
 
     The stored table holds each city's spells of activity, which is one row per alert plus one. A late row
-    lengthens, joins or adds spells, and so moves, withdraws or splits the alerts between them.
+    lengthens, joins or adds spells, and so moves, withdraws or splits the alerts between them. A stamp that is
+    ahead of the clock waits in the same table until its time has come.
     """
 
     @property
@@ -49,32 +50,14 @@ class SilenceAlertStream(CityStreamJob):
         return WholeTable(self.root / "spells")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("city_id", "ingested_at").dropna()
+        return stream.selectExpr("city_id", "ingested_at AS first_seen", "ingested_at AS last_seen").dropna()
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        patience, now = hours(settings.fresh_hours), moment(settings.as_of)
-        # No silence fits inside a slot of its own length, so a slot's first and last delivery say it all.
-        sightings = (
-            batch.where(F.col("ingested_at") <= now)
-            .groupBy("city_id", slot_number("ingested_at", settings.fresh_hours))
-            .agg(F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"))
-            .select("city_id", "first_seen", "last_seen")
-        )
-        in_time = Window.partitionBy("city_id").orderBy("first_seen", "last_seen")
-        seen_before = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        spells = (
-            self.spells.together_with(with_city(sightings, self.cities))
-            .withColumn("after_silence", F.col("first_seen") >= seen_before + patience)
-            .withColumn("spell", F.count_if("after_silence").over(in_time))
-            .groupBy("city_id", "spell")
-            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-            .withColumn("resumed_at", F.lead("first_seen").over(in_time))
-        )
-        self.spells.replace(_with_alert(spells.drop("spell"), settings))
+        self.spells.replace(_joined_up(self.spells.together_with(with_city(batch.distinct(), self.cities)), settings))
 
     def result(self) -> DataFrame:
         """The alerts by the present clock. If every city falls silent, no batch comes to open them."""
-        alerts = _with_alert(self.spells.read(), self.now()).where("alert_at IS NOT NULL")
+        alerts = _joined_up(self.spells.read(), self.now()).where("alert_at IS NOT NULL")
         return alerts.select("city_id", "last_seen", "alert_at", "resumed_at")
 
 
@@ -85,12 +68,30 @@ class GuidelineAlertStream(CityStreamJob):
         return typed_readings(stream, through="pm2_5")
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        GuidelineAlerts(self.root).refresh(batch, self.cities, settings)
+        GuidelineAlerts(self.root, settings.city_buckets).refresh(batch, self.cities, settings)
 
     def result(self) -> DataFrame:
         return GuidelineAlerts(self.root).table.read().drop("date_key")
 
 
-def _with_alert(spells: DataFrame, settings: Settings) -> DataFrame:
-    due = F.col("last_seen") + hours(settings.fresh_hours)
-    return spells.withColumn("alert_at", F.when(due <= F.coalesce("resumed_at", moment(settings.as_of)), due))
+def _joined_up(spells: DataFrame, settings: Settings) -> DataFrame:
+    """Merge the spells that no silence separates and give each its alert. Those still to come stay as they are."""
+    patience, now = hours(settings.fresh_hours), moment(settings.as_of)
+    span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    in_time = Window.partitionBy("city_id").orderBy("first_seen", "last_seen")
+    seen_before = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    due = F.col("last_seen") + patience
+    begun = (
+        spells.where(F.col("first_seen") <= now)
+        # No silence fits inside a slot of its own length, so a slot's first and last delivery say it all.
+        .groupBy("city_id", slot_number("first_seen", settings.fresh_hours))
+        .agg(*span)
+        .withColumn("after_silence", F.col("first_seen") >= seen_before + patience)
+        .withColumn("spell", F.count_if("after_silence").over(in_time))
+        .groupBy("city_id", "spell")
+        .agg(*span)
+        .withColumn("resumed_at", F.lead("first_seen").over(in_time))
+        .withColumn("alert_at", F.when(due <= F.coalesce("resumed_at", now), due))
+    )
+    waiting = spells.where(F.col("first_seen") > now).distinct()
+    return begun.drop("spell").unionByName(waiting, allowMissingColumns=True)

@@ -20,7 +20,7 @@ class FactStream(CityStreamJob):
         return typed_readings(stream)
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        FactTable(self.root / "facts").merge(batch, self.cities, settings)
+        FactTable(self.root / "facts", settings.city_buckets).merge(batch, self.cities, settings)
 
     def result(self) -> DataFrame:
         return FactTable(self.root / "facts").table.read()
@@ -33,7 +33,7 @@ class DailyMartStream(CityStreamJob):
         return typed_readings(stream)
 
     def apply(self, batch: DataFrame, settings: Settings) -> None:
-        DailyMart(self.root).refresh(batch, self.cities, settings)
+        DailyMart(self.root, settings.city_buckets).refresh(batch, self.cities, settings)
 
     def result(self) -> DataFrame:
         return DailyMart(self.root).table.read()

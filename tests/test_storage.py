@@ -7,7 +7,7 @@ import pytest
 from airledger.session import small_table
 from airledger.sources.releases import Releases
 from airledger.sources.scratch import scratch, shared_root
-from airledger.sources.tables import KEPT_RELEASES, DatedTable, WholeTable
+from airledger.sources.tables import KEPT_RELEASES, DatedTable, WholeTable, superseded_below
 from tests.building import rows_of
 
 MONDAY, TUESDAY = date(2025, 11, 3), date(2025, 11, 4)
@@ -89,6 +89,7 @@ def test_a_run_clears_up_its_own_old_releases_but_none_in_use(spark, root, new_r
     assert rows_of(table.read(), "value") == [(0,), (KEPT_RELEASES,)]
     assert table.releases.numbers() == [6, 5, 4, 2, 1]
     assert [Path(release.path).name for release in table.superseded()] == ["release=000001"]
+    assert [release.name for release in superseded_below(root)] == ["release=000001"]
 
 
 def test_a_whole_table_can_be_rewritten_from_itself(spark, root):

@@ -1,11 +1,14 @@
 """Stream jobs batch by batch: corrections, late rows, a moving clock and restarts."""
 
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger import schemas
+from airledger.plans.incremental import DailyMart
 from airledger.scaling import skew
 from airledger.session import small_table
 from airledger.sources.raw_folder import RawFolder
@@ -14,7 +17,7 @@ from airledger.streaming.job import StreamJob
 from airledger.streaming.landing import IngestStream, RawFolderStream
 from airledger.streaming.monitors import GuidelineAlertStream, RunQualityStream, SilenceAlertStream
 from airledger.streaming.warehouse import DailyMartStream, LatestCityStream
-from tests.building import NOW, SETTINGS, ago, cities, line, log_lines, reading, response, rows_of, series
+from tests.building import NOW, SETTINGS, ago, backdate, cities, line, log_lines, reading, response, rows_of, series
 
 
 def deliver(job: StreamJob, rows: list[tuple], schema: str = schemas.RAW_READINGS):
@@ -106,6 +109,41 @@ def test_silence_alerts_open_close_split_and_are_withdrawn(spark, root):
     assert alerts_after(65, 64) == [(ago(64), ago(20))]
 
 
+def test_a_stamp_just_ahead_of_a_moving_clock_counts_once_its_time_has_come(spark, root):
+    clock = [ago(25)]
+    job = SilenceAlertStream(root, cities(spark, "a"), SETTINGS, clock=lambda: clock[0])
+    assert deliver(job, [reading("a", None, ago(50)), reading("a", None, ago(25 - 5 / 3600))]).isEmpty()
+    clock[0] = NOW
+    assert job.result().isEmpty()
+    assert deliver(job, [reading("a", None, NOW)]).isEmpty()
+
+
+def test_a_raw_file_with_an_old_modification_time_is_taken_in(root, tmp_path):
+    (tmp_path / "raw").mkdir()
+    job = RawFolderStream(root / "job", SETTINGS)
+    for day, age_days in (("2025-11-10", 0), ("2025-10-11", 30)):
+        file = tmp_path / "raw" / f"{day}.jsonl"
+        file.write_text(line("a", f"{day}T01:00"))
+        backdate(file, age_days)
+        job.catch_up(RawFolder(root / "raw").watch(files_per_batch=10))
+    assert job.result().count() == 2
+
+
+def test_a_late_row_rewrites_only_its_citys_share_of_the_date(spark, root):
+    names = [f"c{number}" for number in range(20)]
+    job = DailyMartStream(root, cities(spark, *names), SETTINGS)
+    deliver(job, [reading(name, ago(480), ago(400), pm2_5=1.0) for name in names])
+    tables = DailyMart(root).facts.table, DailyMart(root).table
+    files = [set(table.read().inputFiles()) for table in tables]
+
+    job.settings = replace(SETTINGS, city_buckets=7)
+    daily = deliver(job, [reading("c3", ago(480), pm2_5=5.0)])
+    assert dict(rows_of(daily, "city_id", "avg_pm2_5")) == {**dict.fromkeys(names, 1.0), "c3": 5.0}
+    for table, before in zip(tables, files):
+        assert len({Path(file).parent for file in before}) == SETTINGS.city_buckets
+        assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
+
+
 def test_a_correction_withdraws_a_guideline_alert_of_the_day_before(spark, root):
     job = GuidelineAlertStream(root, cities(spark, "a"), SETTINGS)
     start = datetime(2025, 11, 8, 18)
