@@ -42,6 +42,18 @@ def latest_versions(readings: DataFrame, keys: Sequence[str] = READING_KEY) -> D
     return first_per(readings, keys, newest_first(readings))
 
 
+def latest_versions_by_date(readings: DataFrame) -> DataFrame:
+    """Like ``latest_versions``, but its one shuffle also arranges the rows for being stored by date.
+
+    Each date is dealt over a sixteenth of the shuffle partitions, by city and quarter of the day, so that a task
+    gets few dates and neither a large date nor a busy city stays whole.
+    """
+    shares = -(-int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
+    share = f"pmod(hash(city_id, hour(observed_at) div 6), {shares}) AS share"
+    dealt = readings.selectExpr("*", "cast(observed_at AS date) AS date_key", share).repartition("date_key", "share")
+    return latest_versions(dealt, ["date_key", "share", *READING_KEY]).drop("date_key", "share")
+
+
 def observed(readings: DataFrame, as_of: datetime) -> DataFrame:
     """Leave out forecasts: the hours after ``as_of``. A table stored by date skips the later dates."""
     past = readings.where(F.col("observed_at") <= moment(as_of))

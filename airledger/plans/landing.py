@@ -54,14 +54,23 @@ def import_log(raw_readings: DataFrame, folder: RawFolder, undated: Location) ->
     concurrently(folder.spark, [lambda: folder.append(dated), lambda: others.parquet(undated.path)])
 
 
+class ParsedLog:
+    """The whole raw folder. Parsing is the expensive part, so it is done once and stored with both its outcomes."""
+
+    def __init__(self, folder: RawFolder) -> None:
+        self._outcomes = materialize(raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines())))
+
+    def readings(self, strict: bool = False) -> DataFrame:
+        if strict and (line := raw_lines.rejected(self._outcomes).where("reason != 'null_key'").first()):
+            raise MalformedLog(f"{line.reason} in {line.file_name}; the quarantine has all such lines")
+        return raw_lines.accepted(self._outcomes)
+
+    def set_aside(self, quarantine: WholeTable) -> None:
+        quarantine.replace(raw_lines.rejected(self._outcomes))
+
+
 def read_log(folder: RawFolder, quarantine: WholeTable, strict: bool = False) -> DataFrame:
-    """The typed readings of the whole folder. Rejected lines replace the contents of ``quarantine``.
-
-    Parsing is the expensive part, so it is done once and both outcomes are read from its stored result.
-    """
-    outcomes = materialize(raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines())))
-    bad_lines = raw_lines.rejected(outcomes)
-    quarantine.replace(bad_lines)
-    if strict and (line := bad_lines.where("reason != 'null_key'").first()):
-        raise MalformedLog(f"{line.reason} in {line.file_name}; see {quarantine.releases.root.path} for all such lines")
-    return raw_lines.accepted(outcomes)
+    """The typed readings of the whole folder. Rejected lines replace the contents of ``quarantine``."""
+    parsed = ParsedLog(folder)
+    parsed.set_aside(quarantine)
+    return parsed.readings(strict)

@@ -7,16 +7,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.plans.landing import Landed, NothingToLand, land, read_log
+from airledger.plans.landing import Landed, NothingToLand, ParsedLog, land
 from airledger.plans.publishing import Publication, csv_exports, json_exports
 from airledger.plans.warehouse import Warehouse
 from airledger.quality.checks import Check, Report, evaluate
 from airledger.quality.rules import with_rules
 from airledger.quality.suites import gate_checks
+from airledger.session import concurrently
 from airledger.settings import Settings
 from airledger.sources.files import Location
 from airledger.sources.raw_folder import Compacted, RawFolder
-from airledger.sources.tables import WholeTable
+from airledger.sources.scratch import step_scope
+from airledger.sources.tables import WholeTable, superseded_below
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +44,13 @@ class Site:
         self.publication = Publication(root / "published")
         self.skipped_fetches = WholeTable(root / "skipped_fetches")
         self.quarantine = WholeTable(root / "quarantine")
+        self.streams = root / "streams"
 
     def superseded(self) -> list[Location]:
         """What earlier runs wrote and nothing reads any more. Deleting it is left to the retention policy."""
-        stores = (self.warehouse, self.publication, self.skipped_fetches, self.quarantine)
-        return self.raw.superseded() + [release for store in stores for release in store.releases.superseded()]
+        releases = (store.releases for store in (self.warehouse, self.skipped_fetches, self.quarantine))
+        replaced = [old for store in (self.raw, self.publication, *releases) for old in store.superseded()]
+        return replaced + superseded_below(self.streams)
 
 
 @dataclass
@@ -83,29 +87,48 @@ class Refresh:
             if step in steps and getattr(self, needed) is None:
                 raise ValueError(f"stage {stage!r} needs {needed}")
 
-        if "land" in steps:
-            self.landed = land(self._responses_for(stage), self.site.raw, self.site.skipped_fetches)
-            if self.require_readings and not self.landed.dates:
-                raise NothingToLand(f"stage {stage!r} found no usable fetch among the responses")
-        if "compact" in steps:
-            self.compacted = self.site.raw.compact(self.settings.first_plain_day)
-            for archive in self.compacted:
-                log.info("%s %s: %d to %d bytes", archive.outcome, archive.file_name, *archive[2:])
-        if "build" in steps:
-            readings = read_log(self.site.raw, self.site.quarantine, self.strict)
-            self.tables = self.site.warehouse.build(readings, self.registry, self.settings, self.models)
-            log.info("built %s", ", ".join(self.tables))
-        if "check" in steps:
-            self.report = evaluate(self.tables, [*gate_checks(self.settings), *self.extra_checks])
-            if self.rules is not None:
-                self.report = with_rules(self.report, self.tables["fact_hourly"], self.rules)
-            self.report.enforce()
-        if "publish" in steps:
-            exports = csv_exports(self.tables) + json_exports(self.tables, self.report, self.settings)
-            self.site.publication.publish(exports, self.settings)
-            log.info("published %s", self.site.publication.releases.require_current().path)
+        actions = {
+            "land": lambda: self._land(stage),
+            "compact": self._compact,
+            "build": self._build,
+            "check": self._check,
+            "publish": self._publish,
+        }
+        for step in steps:
+            with step_scope():
+                actions[step]()
         return self
 
+    def _land(self, stage: str) -> None:
+        self.landed = land(self._responses_for(stage), self.site.raw, self.site.skipped_fetches)
+        if self.require_readings and not self.landed.dates:
+            raise NothingToLand(f"stage {stage!r} found no usable fetch among the responses")
+
+    def _compact(self) -> None:
+        self.compacted = self.site.raw.compact(self.settings.first_plain_day)
+        for archive in self.compacted:
+            log.info("%s %s: %d to %d bytes in use; %d retired bytes are still on disk", *archive)
+
+    def _build(self) -> None:
+        parsed = ParsedLog(self.site.raw)
+
+        def build() -> dict[str, DataFrame]:
+            return self.site.warehouse.build(parsed.readings(self.strict), self.registry, self.settings, self.models)
+
+        self.tables, _ = concurrently(self.site.root.spark, [build, lambda: parsed.set_aside(self.site.quarantine)])
+        log.info("built %s", ", ".join(self.tables))
+
+    def _check(self) -> None:
+        self.report = evaluate(self.tables, [*gate_checks(self.settings), *self.extra_checks])
+        if self.rules is not None:
+            self.report = with_rules(self.report, self.tables["fact_hourly"], self.rules)
+        self.report.enforce()
+
+    def _publish(self) -> None:
+        exports = csv_exports(self.tables) + json_exports(self.tables, self.report, self.settings)
+        self.site.publication.publish(exports, self.settings)
+        log.info("published %s", self.site.publication.address.path)
+
     def _responses_for(self, stage: str) -> DataFrame:
         """A backfill is an ordinary fetch that asked for more past days than the schedule does."""
         wider = F.col("past_days") > self.settings.refetch_days

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from airledger.operators import marts, star
-from airledger.operators.staging import latest_versions
+from airledger.operators.staging import latest_versions, latest_versions_by_date
 from airledger.schemas import READING_KEY
 from airledger.session import concurrently
 from airledger.settings import Settings
 from airledger.sources.files import Location
 from airledger.sources.releases import Releases
 from airledger.sources.scratch import materialize, store
-from airledger.sources.tables import cluster_by_date
 
 TABLES = (
     "stg_readings",
@@ -53,13 +52,17 @@ def keep_facts_and_marts(name: str, rows: DataFrame) -> DataFrame:
 
 
 def derive_tables(
-    readings: DataFrame, registry: DataFrame, settings: Settings, keep: Keep = keep_nothing
+    readings: DataFrame,
+    registry: DataFrame,
+    settings: Settings,
+    keep: Keep = keep_nothing,
+    stage: Callable[[DataFrame], DataFrame] = latest_versions,
 ) -> dict[str, DataFrame]:
     """All eight tables from typed readings. Tables that do not depend on each other are kept side by side."""
     t: dict[str, DataFrame] = {}
     layers = (
         {
-            "stg_readings": lambda: latest_versions(readings),
+            "stg_readings": lambda: stage(readings),
             "dim_city": lambda: star.city_dimension(registry),
         },
         {
@@ -109,7 +112,7 @@ class Warehouse:
         """Rebuild everything from typed readings, and return the stored tables, open to SQL."""
         with self.releases.draft() as folder:
             keep = partial(self.store_table, folder)
-            return open_to_sql(derive_tables(readings, registry, settings, keep), models, keep)
+            return open_to_sql(derive_tables(readings, registry, settings, keep, latest_versions_by_date), models, keep)
 
     def open(self) -> dict[str, DataFrame]:
         """The tables of the last finished build, open to SQL."""
@@ -118,10 +121,13 @@ class Warehouse:
         return open_to_sql({name: _read_table(folder / name) for name in names})
 
     def store_table(self, folder: Location, name: str, rows: DataFrame) -> DataFrame:
-        """Facts are stored by date with each city's hours together, so marts aggregate before they shuffle."""
+        """Facts are stored by date with each city's hours together, so marts aggregate before they shuffle.
+
+        They come from staged files that already hold few dates each, and need no shuffle of their own.
+        """
         if name != "fact_hourly":
             return store(rows, folder / name)
-        stored = store(cluster_by_date(rows, READING_KEY), folder / name, "date_key")
+        stored = store(rows.sortWithinPartitions("date_key", *READING_KEY), folder / name, "date_key")
         (folder / name / _COLUMNS).write_text(rows.schema.toDDL())
         return stored
 

@@ -68,11 +68,10 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     job = Refresh(data.site(), data.settings).run("compact")
     raw = job.site.raw
-    files = {name: Compacted(name, "untouched", size, size) for name, size in raw.file_sizes().items()}
+    files = {name: Compacted(name, "untouched", size, size, 0) for name, size in raw.file_sizes().items()}
     files.update({archive.file_name: archive for archive in job.compacted})
-    outcomes = small_table(
-        spark, files.values(), "file_name string, outcome string, bytes_before bigint, bytes_after bigint"
-    )
+    schema = "file_name string, outcome string, bytes_before bigint, bytes_after bigint, bytes_retired bigint"
+    outcomes = small_table(spark, files.values(), schema)
     contents = (
         raw.lines(raw.segments())
         .groupBy("file_name")
@@ -86,8 +85,9 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the eight tables from the raw files; the rows that each stored table has."""
     tables = prepared_job(Snapshot(spark, data_dir)).run("transform").tables
-    counts = (rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())
-    return reduce(DataFrame.union, counts)
+    none = small_table(spark, ((name, 0) for name in tables), "table_name string, weight int")
+    marks = (rows.selectExpr(f"'{name}'", "1") for name, rows in tables.items())
+    return reduce(DataFrame.union, marks, none).groupBy("table_name").agg(F.expr("sum(weight) AS row_count"))
 
 
 def warehouse_test(spark: SparkSession, data_dir: str) -> DataFrame:

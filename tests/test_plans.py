@@ -1,10 +1,12 @@
 """Properties of physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from airledger.queries import analysis, history, landing, serving, warehouse
+from airledger.plans import warehouse as building
+from airledger.queries import analysis, history, jobs, landing, serving, warehouse
 
 
 def final_plan(rows) -> str:
@@ -24,6 +26,14 @@ def test_versions_are_reduced_before_the_shuffle_and_the_clock_reaches_the_scan(
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_a_build_shuffles_the_readings_once_between_parsed_lines_and_stored_facts(spark, data_dir):
+    with patch.object(building, "store", side_effect=building.store) as store:
+        jobs.warehouse_build(spark, data_dir)
+    stored = {call.args[1].name: call.args[0] for call in store.mock_calls}
+    plans = {name: rows._jdf.queryExecution().executedPlan().toString() for name, rows in stored.items()}
+    assert [len(re.findall(r"\bExchange ", plans[name])) for name in ("stg_readings", "fact_hourly")] == [1, 0]
+
+
 def test_a_question_about_pm2_5_reads_no_other_measure(spark, data_dir):
     assert "pm10" not in final_plan(analysis.weekend_by_region(spark, data_dir))
 
