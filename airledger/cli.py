@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from airledger.plans.refresh import STAGES, Refresh, Site
 from airledger.queries import catalog, snapshot
 from airledger.session import get_session, local_config
 from airledger.settings import Settings, utc_now
-from airledger.sources.files import Location
+from airledger.sources.files import Location, arriving_files
 from airledger.streaming.landing import IngestStream, RawFolderStream
 from airledger.streaming.monitors import GuidelineAlertStream, RunQualityStream, SilenceAlertStream
 from airledger.streaming.warehouse import DailyMartStream, FactStream, LatestCityStream
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
     Refresh(
         Site(Location(spark, args.site)),
-        Settings(as_of=args.as_of or utc_now()),
+        _settings(args),
         payloads=args.payloads and _read(spark, args.payloads, schemas.FEED_PAYLOADS),
         registry=args.registry and _read(spark, args.registry, schemas.CITY_REGISTRY),
         rules=args.rules and _read(spark, args.rules, schemas.CHECK_RULES),
@@ -57,8 +58,8 @@ def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    site, settings = Site(Location(spark, args.site)), Settings(as_of=args.as_of or utc_now())
-    root, clock = site.root / "streams" / args.job, None if args.as_of else utc_now
+    site, settings = Site(Location(spark, args.site)), _settings(args)
+    root, clock = site.streams / args.job, None if args.as_of else utc_now
 
     def required(option: str) -> str:
         if not getattr(args, option):
@@ -66,7 +67,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return getattr(args, option)
 
     def inbox(schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", args.files).parquet(required("inbox"))
+        return arriving_files(spark, args.files).schema(schema).parquet(required("inbox"))
 
     if args.job == "raw-folder":
         job, stream = RawFolderStream(root, settings, clock), site.raw.watch(args.files)
@@ -91,11 +92,12 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.as_of:
         spark.conf.set(snapshot.AS_OF, args.as_of.isoformat())
+    spark.conf.set(snapshot.SETTINGS, _settings_text(args))
     _deliver(catalog.named_queries()[args.name](spark, args.data), args)
 
 
 def _print_published(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(Site(Location(spark, args.site)).publication.releases.require_current().path)
+    print(Site(Location(spark, args.site)).publication.address.path)
 
 
 def _print_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,6 +105,15 @@ def _print_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(location.path)
 
 
+def _settings_text(args: argparse.Namespace) -> str:
+    return args.settings.read_text(encoding="utf-8") if args.settings else ""
+
+
+def _settings(args: argparse.Namespace) -> Settings:
+    settings = Settings.from_toml(_settings_text(args))
+    return replace(settings, as_of=args.as_of or settings.as_of)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or by its ending a hand-kept JSON array or JSON-lines file."""
     reader = spark.read.schema(schema)
@@ -119,9 +130,10 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    site, clock, registry, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    site, run, registry, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     site.add_argument("--site", required=True, help="the folder that holds the installation")
-    clock.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the run, in UTC")
+    run.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the run, in UTC")
+    run.add_argument("--settings", type=Path, help="a TOML file with the zone, limits and other settings to change")
     registry.add_argument("--registry", help="the city registry, as Parquet or JSON")
     output.add_argument("--out", help="write all rows as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print without --out")
@@ -136,23 +148,23 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     for name, steps in STAGES.items():
-        stage = command(name, ", ".join(steps), _run_stage, site, clock, registry)
+        stage = command(name, ", ".join(steps), _run_stage, site, run, registry)
         stage.add_argument("--payloads", help="the feed responses to land, as Parquet or JSON")
         stage.add_argument("--rules", help="declared checks that join the gate, as Parquet or JSON")
         stage.add_argument("--model", type=Path, action="append", default=[], help="a .sql file to build as a table")
         stage.add_argument("--strict", action="store_true", help="stop on a malformed raw line")
 
-    stream = command("stream", "keep a table current as files arrive", _run_stream, site, clock, registry, output)
+    stream = command("stream", "keep a table current as files arrive", _run_stream, site, run, registry, output)
     stream.add_argument("job", choices=["ingest", "raw-folder", *READING_STREAMS])
     stream.add_argument("--inbox", help="the folder in which Parquet files of responses or readings arrive")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
     stream.add_argument("--files", type=int, default=1000, help="the most files in one batch")
 
-    query = command("query", "run a ready-made query on a folder of input tables", _run_query, clock, output)
+    query = command("query", "run a ready-made query on a folder of input tables", _run_query, run, output)
     query.add_argument("name", choices=sorted(catalog.named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
 
     command("sql", "query the last finished build", _run_sql, site, output).add_argument("statement")
-    command("published", "print the folder of the current exports", _print_published, site)
+    command("published", "print the fixed address of the current exports", _print_published, site)
     command("superseded", "list stored paths that nothing reads any more", _print_superseded, site)
     return parser

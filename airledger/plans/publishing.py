@@ -18,6 +18,7 @@ from airledger.sources.files import Location
 from airledger.sources.releases import Releases
 
 INDEX = "index.json"
+CURRENT = "current"
 
 
 class Export(NamedTuple):
@@ -53,29 +54,51 @@ def json_exports(tables: Mapping[str, DataFrame], report: Report, settings: Sett
 class Publication:
     """The published files. Publishing replaces all of them at once, and a failure leaves the earlier ones.
 
-    A release holds ``csv/<mart>/`` and ``json/<section>/``, and an index with the time of the run and the
-    columns of each export.
+    A release holds ``csv/<mart>/`` and ``json/<section>/``, and an index with the time of the run, the attribution,
+    and the columns and files of each export. Readers need neither Spark nor a release's number: ``current.json`` is
+    the index of the release that is served, and where the file system has links, ``current/`` is its folder.
     """
 
     def __init__(self, root: Location) -> None:
         self.releases = Releases(root)
+        self.address = root / f"{CURRENT}.json"
 
     def publish(self, exports: list[Export], settings: Settings) -> None:
-        def write(export: Export) -> None:
-            target = folder / export.form.name / export.name
-            write_sorted(export.rows, export.order, target, export.form, export.unlisted)
-
-        index = {
-            "generated_at": settings.as_of.replace(tzinfo=timezone.utc).isoformat(timespec="seconds"),
-            "exports": {f"{e.form.name}/{e.name}": dict(e.rows.drop(*e.unlisted).dtypes) for e in exports},
-        }
+        def write(path: str, export: Export) -> list[str]:
+            write_sorted(export.rows, export.order, folder / path, export.form, export.unlisted)
+            return [f"{path}/{entry.name}" for entry in (folder / path).entries()]
+
+        by_path = {f"{export.form.name}/{export.name}": export for export in exports}
         with self.releases.draft() as folder:
-            concurrently(folder.spark, [partial(write, export) for export in exports])
-            (folder / INDEX).write_text(json.dumps(index, indent=1))
+            files = concurrently(folder.spark, [partial(write, *item) for item in by_path.items()])
+            index = {
+                "generated_at": settings.as_of.replace(tzinfo=timezone.utc).isoformat(timespec="seconds"),
+                "attribution": settings.attribution,
+                "exports": {path: dict(export.rows.drop(*export.unlisted).dtypes) for path, export in by_path.items()},
+                "files": dict(zip(by_path, files)),
+            }
+            (folder / INDEX).write_text(_as_json(index))
+        (self.releases.root / CURRENT).link_to(folder)
+        self.address.write_text(_as_json({"release": folder.name, **index}), update=True)
+
+    def served(self) -> dict | None:
+        """The index at the fixed address; None before the first release."""
+        return json.loads(self.address.read_text()) if self.address.exists() else None
 
     def read(self, form: ExportFormat, name: str, in_order: bool = False) -> DataFrame:
-        """One export of the current release, with ``sort_pos`` in front if ``in_order``."""
-        folder = self.releases.require_current()
-        columns = json.loads((folder / INDEX).read_text())["exports"][f"{form.name}/{name}"]
-        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
-        return (read_export_in_order if in_order else read_export)(folder / form.name / name, form, schema)
+        """One export of the release that is served, with ``sort_pos`` in front if ``in_order``."""
+        if (index := self.served()) is None:
+            raise FileNotFoundError(f"nothing has been published at {self.address.path} yet")
+        path = f"{form.name}/{name}"
+        schema = ", ".join(f"{column} {kind}" for column, kind in index["exports"][path].items())
+        reader = read_export_in_order if in_order else read_export
+        return reader(self.releases.root / index["release"] / path, form, schema)
+
+    def superseded(self) -> list[Location]:
+        """The older releases, except one that is still served because a run stopped before it moved the address."""
+        served = (self.served() or {}).get("release")
+        return [release for release in self.releases.superseded() if release.name != served]
+
+
+def _as_json(index: dict) -> str:
+    return json.dumps(index, indent=1, ensure_ascii=False)

@@ -76,11 +76,11 @@ class Report:
 
 
 class QualityGateError(Exception):
-    """Error checks failed. The message names all of them, and ``report`` has every result."""
+    """Error checks failed. The message gives the name and note of each, and ``report`` has every result."""
 
     def __init__(self, report: Report) -> None:
-        failures = "; ".join(f"{result.name} (value {result.value})" for result in report.failed(ERROR))
-        super().__init__(f"publishing is blocked by failed checks: {failures}")
+        failures = (f"{one.name} (value {one.value}) {one.note or ''}".rstrip() for one in report.failed(ERROR))
+        super().__init__(f"publishing is blocked by failed checks: {' | '.join(failures)}")
         self.report = report
 
 

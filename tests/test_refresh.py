@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from airledger import cli
@@ -10,8 +12,11 @@ from airledger.plans import publishing
 from airledger.plans.landing import NothingToLand
 from airledger.plans.refresh import Refresh, Site
 from airledger.quality.checks import QualityGateError
+from airledger.settings import Settings
 from airledger.sources.exports import CSV
-from tests.building import NOW, SETTINGS, ago, payloads, raw_log, reading, registry, response, rows_of
+from airledger.sources.files import Location
+from airledger.sources.scratch import scratch
+from tests.building import NOW, SETTINGS, ago, backdate, payloads, raw_log, reading, registry, response, rows_of
 
 TIMES = ["2025-11-01T05:00", "2025-11-10T05:00"]
 
@@ -48,11 +53,63 @@ def test_runs_repeat_exactly_and_neither_a_block_nor_a_stop_harms_the_last_relea
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(publishing, "write_sorted", lambda *_: 1 / 0)
         job(spark, root, fetch(4, "b", 8.0)).run()
-    with pytest.raises(QualityGateError, match="pm2_5 within plausible range"):
+    with pytest.raises(QualityGateError, match="pm2_5 within plausible range.*sentinels"):
         job(spark, root, fetch(5, "a", -999.0, stamp="2025-11-10T12:30:00+00:00")).run()
     assert published(root) == release
 
 
+@pytest.mark.parametrize("last_file", [".jsonl.0", ".jsonl.gz.0"], ids=["while landing", "once an archive appears"])
+def test_a_new_process_finishes_what_a_killed_one_left(spark, root, tmp_path, new_run, monkeypatch, last_file):
+    responses, publish_as = fetch(1, "a", 7.0), Location.publish_as
+
+    def publish_and_die(source: Location, target: Location) -> None:
+        publish_as(source, target)
+        if last_file in target.name:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Location, "publish_as", publish_and_die)
+        patched.setattr(Location, "discard_if_own", lambda _: None)
+        job(spark, root, responses).run()
+    assert list(tmp_path.glob("raw/_writing-*"))
+
+    new_run(root)
+    run_folder = Path(scratch(spark, "any").path).parent
+    earlier_tables = set(run_folder.iterdir())
+    done = job(spark, root, responses).run("extract").run("test")
+    assert rows_of(done.tables["fact_hourly"], "city_id", "pm2_5") == [("a", 7.0)] * 2
+    assert set(done.site.raw.file_sizes()) == {"2025-11-01.jsonl.gz", "2025-11-10.jsonl"}
+    assert set(run_folder.iterdir()) == earlier_tables
+
+
+def test_a_settings_file_is_checked_and_leaves_the_rest_at_their_defaults():
+    settings = Settings.from_toml("refetch_days = 3\nkeep_plain_days = 9\npm2_5_range = [1, 500]")
+    assert settings == Settings(settings.as_of, refetch_days=3, keep_plain_days=9, pm2_5_range=(1.0, 500.0))
+    for mistake in ("zone = 'UTC'", "weekend_days = 'Sunday'", "fresh_hours = true"):
+        with pytest.raises(ValueError, match=mistake.split()[0]):
+            Settings.from_toml(mistake)
+
+
+def test_a_site_in_another_zone_serves_its_exports_at_one_address_without_spark(spark, root, tmp_path, new_run):
+    (tmp_path / "site.toml").write_text('local_zone = "Asia/Tokyo"\nattribution = "Données: réseau"', encoding="utf-8")
+    (tmp_path / "cities.json").write_text(json.dumps([{"city_id": "a", "name": "Alba"}]))
+    options = {"--site": "site", "--settings": "site.toml", "--registry": "cities.json"}
+    address = tmp_path / "site" / "published"
+    for value in (1.0, 2.0):
+        new_run(root)
+        payloads(spark, fetch(1, "a", value)).write.parquet(str(tmp_path / f"responses-{value}"))
+        options["--payloads"] = f"responses-{value}"
+        paths = (f"{option}={tmp_path / name}" for option, name in options.items())
+        assert cli.main(["all", "--as-of", NOW.isoformat(), *paths]) == 0
+
+        index = json.loads((address / "current.json").read_text(encoding="utf-8"))
+        (file,) = index["files"]["csv/mart_hourly_profile"]
+        for folder in ("current", index["release"]):
+            profile = pd.read_csv(address / folder / file)
+            assert profile[["hour_of_day_local", "avg_pm2_5"]].values.tolist() == [[14, value]]
+        assert index["attribution"] == "Données: réseau"
+
+
 def test_extract_lands_regular_fetches_only_and_builds_nothing(spark, root):
     done = job(spark, root, fetch(1, "a", 7.0) + fetch(2, "b", 8.0, past_days=30)).run("extract")
     assert done.site.raw.log_lines().count() == 2
@@ -102,5 +159,11 @@ def test_the_command_line_runs_streams_and_queries(spark, tmp_path, data_dir):
     assert cli.main([*stream, "--registry", str(tmp_path / "cities"), "--out", str(tmp_path / "alerts")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "alerts"))) == [("a", ago(40), ago(4), None)]
 
+    late = raw_log(spark, [reading("a", NOW, ingested_at=ago(1))])
+    pq.write_table(late.toArrow(), tmp_path / "inbox" / "old.parquet")
+    backdate(tmp_path / "inbox" / "old.parquet", days=30)
+    assert cli.main([*stream, "--registry", str(tmp_path / "cities"), "--out", str(tmp_path / "later")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "later")), "resumed_at") == [(None,), (ago(1),)]
+
     assert cli.main(["query", "dim_date", "--data", data_dir, "--out", str(tmp_path / "dates")]) == 0
     assert not spark.read.parquet(str(tmp_path / "dates")).isEmpty()
