@@ -1,7 +1,9 @@
 """T-occurrence search in the inverted lists of one shard.
 
 It follows Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string searches" (2008),
-with one addition: shingles whose lists are equal share one list, weighted by their number.
+with two additions. Shingles whose lists are equal share one list, weighted by their number. And a bitmap of each set
+bounds its overlaps (Sandes, Teodoro and Melo, "Bitmap filter", 2020), so that a search can skip the many sets of a
+crowd that fall just short.
 """
 
 from bisect import bisect_left
@@ -15,6 +17,7 @@ from airledger.llm.arrays import bounds_by_owner, bounds_of, mix, owners, part_s
 
 # The paper's cost of a binary probe relative to a heap operation, which decides how many lists count as long.
 PROBE_COST = 0.0085
+BITMAP_BITS_PER_SHINGLE = 8
 
 
 class InvertedLists:
@@ -37,6 +40,17 @@ class InvertedLists:
         self._lists, self._list_bounds = list_of_entry[by_set], bounds_by_owner(self.entries[by_set], self.set_count)
         self.shared = part_sums(self.weights[self._lists], self._list_bounds)
 
+        self._sizes = np.diff(bounds)
+        words = 1 + BITMAP_BITS_PER_SHINGLE * len(shingles) // (64 * self.set_count)
+        word, bit = np.divmod(shingles % np.uint64(64 * words), np.uint64(64))
+        self._bitmaps = np.zeros((self.set_count, words), np.uint64)
+        np.bitwise_xor.at(self._bitmaps.ravel(), owners(bounds) * words + word.view(np.int64), np.uint64(1) << bit)
+
+    def most_overlap(self, query: int, others: np.ndarray) -> np.ndarray:
+        """Upper bounds: each bit in which two bitmaps differ stands for a shingle that only one of the sets has."""
+        differences = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[query]).sum(axis=1, dtype=np.int64)
+        return (self._sizes[query] + self._sizes[others] - differences) // 2
+
     def search(self, query: int, required: int, next_wanted: Callable[[int], int]) -> Iterator[tuple[int, int]]:
         """Yield the wanted sets that share at least ``required`` shingles with set ``query``, and how many they share.
 

@@ -215,6 +215,7 @@ def _search_shard(percent: int, shard: pa.Table) -> Columns:
         required = -(-percent * (size + sizes[first:last]) // (100 + percent))
         possible = is_host[first:last] & (np.minimum(lists.shared[first:last], lists.shared[query]) >= required)
         wanted = still_wanted(first + np.flatnonzero(possible))
+        wanted = wanted[lists.most_overlap(query, wanted) >= required[wanted - first]]
         if not len(wanted):
             continue
         for host, overlap in lists.search(query, int(required[wanted[0] - first]), next_wanted):

@@ -5,10 +5,11 @@ from itertools import chain, combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airledger.llm import components, jaccard, queries, queries_sql
-from airledger.llm.arrays import bounds_of
+from airledger.llm.arrays import bounds_of, mix
 from airledger.llm.divide_skip import InvertedLists
 from airledger.session import small_table
 from tests.building import rows_of
@@ -67,6 +68,7 @@ def test_divide_skip_finds_exactly_the_sets_that_reach_the_overlap(seed):
         found = dict(lists.search(query, required, lambda start: start + (start == query)))
         overlaps = {other: len(own & one) for other, one in enumerate(sets) if other != query}
         assert found == {other: overlap for other, overlap in overlaps.items() if overlap >= required}
+        assert (lists.most_overlap(query, np.array([*overlaps])) >= [*overlaps.values()]).all()
 
 
 @pytest.mark.parametrize(("width", "percent", "shard"), [(3, 90, 600), (5, 80, 3_000)])
@@ -83,6 +85,20 @@ def test_counted_links_equal_brute_force(spark, monkeypatch):
     assert rows_of(jaccard.similar_documents(documents(spark, texts), count_links=True)) == brute_force(texts, 5, 80)
 
 
+@pytest.mark.parametrize("keeps_origin", [True, False], ids=["linked through its origin", "just short of links"])
+def test_a_crowd_takes_few_probes_per_member(monkeypatch, keeps_origin):
+    generator, origin, count = np.random.default_rng(0), mix(np.arange(500)), 400
+    sets = [origin] * keeps_origin + [generator.permutation(origin)[18:] for _ in range(count - keeps_origin)]
+    same_for_all = {"n_shingles": [500] * count, "is_host": [True] * count, "is_query": [True] * count}
+    contents = {"shingles": [np.sort(one).tobytes() for one in sets], "commonness": list(map(len, sets))}
+    shard = pa.table({"set_id": range(count), "component_id": range(count), **same_for_all, **contents})
+
+    merge_skip, probed = InvertedLists._merge_skip, []
+    monkeypatch.setattr(InvertedLists, "_merge_skip", lambda *args: (probed.append(1) or x for x in merge_skip(*args)))
+    linked, *_ = jaccard._search_shard(90, shard)
+    assert len(linked) == (count - 1) * keeps_origin and len(probed) <= 2 * count
+
+
 def test_ties_link_and_repeated_and_missing_ids_get_their_rows(spark):
     ten, nine, eight = "a b c d e f g h i j", "a b c d e f g h i", "a b c d e f g j"
     rows = documents(spark, [ten, ten, nine, eight, ten, None, None], ids=[5, 5, 3, 1, None, 7, 8])
