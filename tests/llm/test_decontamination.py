@@ -1,12 +1,14 @@
 """The questions and the people in them are made up."""
 
 import random
+import re
 
 import pytest
 
 from airledger.llm import queries
 from airledger.llm.decontamination import find_contamination
 from airledger.session import small_table
+from airledger.sources.scratch import materialize
 from tests.building import rows_of
 from tests.llm.corpora import documents, odd_texts, prose
 
@@ -70,8 +72,12 @@ def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, benchmark_it
     assert found == [(None, 0, None), (None, 2, 2), (1, 0, None), (1, 1, 2), (1, 1, 2)]
 
 
-def test_an_empty_benchmark_leaves_all_clean(spark, benchmark_items):
-    found = find_contamination(documents(spark, [ORIGINAL]), benchmark_items.limit(0))
+def test_an_empty_benchmark_leaves_all_clean_and_no_text_is_shuffled(spark, benchmark_items, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = find_contamination(materialize(documents(spark, [ORIGINAL])), benchmark_items.limit(0))
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert len(shuffled) == 2 and not re.search(r"\b(text|row)#", "".join(shuffled))
     assert rows_of(found, "contaminated") == [(False,)]
 
 
