@@ -59,7 +59,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     and ``text``. Items with the same text count once, and they and ties go to the smallest id.
 
     Null and empty texts match nothing, and texts of any length are searched whole. Rows with a repeated or null id are
-    judged by their own text. No documents give no rows, and an empty benchmark leaves all of them clean.
+    judged by their own text. No documents give no rows, and an empty benchmark leaves all of them clean. Other columns
+    are ignored, whatever their names.
     """
     found = with_findings(documents.select("doc_id", "text"), _findings(documents, benchmark, matching))
     verdict = ("n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items")

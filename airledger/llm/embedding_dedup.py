@@ -51,7 +51,7 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.93, sear
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or holds a null or
     non-finite value; one without an id has no component and is kept. A repeated row is a copy like any other. An empty
-    table gives no rows.
+    table gives no rows. Other columns are ignored, whatever their names.
     """
     return in_steps(embeddings.sparkSession, partial(_deduplicate, embeddings, min_cosine, search))
 

@@ -54,8 +54,9 @@ def similar_documents(
     time by the square of its size, though its pairs are still spread over tasks and never listed.
 
     A null or blank text has no shingles and links with nothing. So does a row without ``doc_id``, whose component is
-    null. Texts of any length are compared whole. A repeated row is a copy like any other; different texts under one
-    id get a row each, and may join their components through that id. An empty table gives no rows.
+    null. Texts of any length are compared whole. A repeated row is a copy like any other; different texts under one id
+    get a row each, and may join their components through that id. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 100 percent")

@@ -85,8 +85,9 @@ def fit(examples: DataFrame, training: Training = Training()) -> LanguageModel:
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred`` and ``score`` from 0 to 1, from the whole text alone.
 
-    A null text, one without a letter, and any text under a model that knows no language is ``und`` with score 0.
-    A tie goes to the language that sorts first. Ids may repeat or be null, and an empty table gives no rows.
+    A null text, one without a letter, and any text under a model that knows no language is ``und`` with score 0. A tie
+    goes to the language that sorts first. Ids may repeat or be null, and an empty table gives no rows. Other columns
+    are ignored, whatever their names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -35,8 +35,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     hashes, without the white space around them. Blank lines do not count, and go with the line above them.
 
     Null and empty texts and rows without ``doc_id`` stay as they are, and texts of any length are searched whole. A
-    repeated row is the same document and gets the same result; different texts under one id rank by their hashes.
-    An empty table gives no rows.
+    repeated row is the same document and gets the same result; different texts under one id rank by their hashes. An
+    empty table gives no rows. Other columns pass through, and an old ``removed_lines`` is replaced.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")

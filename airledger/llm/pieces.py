@@ -34,7 +34,8 @@ def encode(documents: DataFrame, model_path: str, with_decoded: bool = False) ->
 
     ``with_decoded`` adds ``decoded``, the text that the ids decode to. A null or empty text has no ids. Texts of any
     length are encoded whole, rows with a repeated or null ``doc_id`` are encoded like any other, and an empty table
-    gives no rows. A model whose pieces cross markers is refused with a ValueError.
+    gives no rows. A model whose pieces cross markers is refused with a ValueError. Other columns are ignored, whatever
+    their names.
     """
     content = Path(model_path).read_bytes()
     _Model(content).require_separate_chunks()

@@ -51,7 +51,8 @@ def find_personal_data(documents: DataFrame, tagger: crf.Crf) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells whether it was found
     ``by_pattern``. Patterns of different kinds may overlap; the tagger's spans are added where they overlap none of
-    them. A null or empty text has no spans. Ids may repeat or be null, and an empty table gives no rows.
+    them. A null or empty text has no spans. Ids may repeat or be null, and an empty table gives no rows. Other columns
+    are ignored, whatever their names.
     """
 
     def work(block: pa.RecordBatch) -> Columns:

@@ -48,9 +48,10 @@ class Layout:
 def write_documents(documents: DataFrame, folder: str, encoder: TextEncoder, layout: Layout) -> None:
     """Write all documents to a new folder that every executor can reach, one file per range of ids.
 
-    A null or empty text is just the end id, and a long one runs on over as many sequences as it needs. Rows without
-    an id come first, and rows with the same id are all written, in the order of their texts. An empty table gives an
-    empty manifest. A task writes under a hidden name and renames its file when it is whole, so it can be run again.
+    A null or empty text is just the end id, and a long one runs on over as many sequences as it needs. Rows without an
+    id come first, and rows with the same id are all written, in the order of their texts. An empty table gives an empty
+    manifest. A task writes under a hidden name and renames its file when it is whole, so it can be run again. Other
+    columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     target = Location(spark, folder)

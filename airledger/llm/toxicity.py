@@ -100,7 +100,8 @@ def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1 to every row. It depends on the whole text and on nothing else.
 
-    A null or empty text gets the score of a text without evidence. An empty table gives no rows.
+    A null or empty text gets the score of a text without evidence. An empty table gives no rows. Rows may repeat. Other
+    columns pass through, and an old ``score`` is replaced.
     """
     return documents.withColumn("score", _score_column(documents, model))
 

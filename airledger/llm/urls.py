@@ -59,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     lower case, and count only where no letter touches them. ``hits`` lists them, each once.
 
     A null URL, or one without ``://``, has an empty host and path. Every row is judged on its own, repeated ones too,
-    and an empty table gives no rows.
+    and an empty table gives no rows. Other columns pass through, unless they are named like an added one, which
+    replaces them.
     """
     ship_library(pages.sparkSession)
     url = F.coalesce(valid_text("url"), F.lit(""))

@@ -6,23 +6,9 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from airledger.llm import queries
-from airledger.session import small_table
 from airledger.sources.scratch import materialize
 from tests.building import rows_of
-from tests.llm.corpora import by_id, prose, with_clashing_columns
-
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, toxic int",
-    "benchmark": "item_id long, text string",
-}
-
-
-def write_tables(spark, folder, **tables: list[tuple]) -> str:
-    for name, schema in SCHEMAS.items():
-        rows = small_table(spark, tables.get(name, []), schema)
-        (with_clashing_columns(rows) if name == "documents" else rows).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
+from tests.llm.corpora import by_id, prose, write_tables
 
 
 def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
