@@ -10,7 +10,7 @@ from airledger.operators.staging import latest_versions, typed_readings
 from airledger.plans.incremental import DailyMart, FactTable, apply_edits
 from airledger.plans.warehouse import TABLES, Warehouse
 from airledger.session import small_table
-from airledger.sources.tables import WholeTable
+from airledger.sources.tables import Slice, WholeTable
 from tests import awkward
 from tests.building import (
     NOW,
@@ -113,7 +113,7 @@ def test_a_merge_rewrites_only_its_dates_and_can_be_repeated(spark, root):
     table.merge(typed_log(spark, [reading("a", ago(h), ago(5), pm2_5=1.0) for h in (0, 1, 48)]), places, SETTINGS)
     batch = [reading("a", NOW, ago(4), pm2_5=2.0), reading("a", ago(1), ago(6), pm2_5=3.0), reading("ghost", ago(48))]
     for _ in range(2):
-        assert table.merge(typed_log(spark, batch), places, SETTINGS) == [NOW.date()]
+        assert table.merge(typed_log(spark, batch), places, SETTINGS) == {Slice(NOW.date(), bucket=0)}
         assert rows_of(table.table.read(), "observed_at", "pm2_5") == [(ago(48), 1.0), (ago(1), 1.0), (NOW, 2.0)]
 
 
