@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from airledger.llm import pieces, queries
 from airledger.session import small_table
 from tests.building import rows_of
-from tests.llm.corpora import documents, odd_texts
+from tests.llm.corpora import documents, odd_texts, prose
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,19 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, small_blocks, model_pat
     assert sorted(map(tuple, encoded), key=repr) == sorted(expected, key=repr)
 
 
+def test_blocks_that_were_lost_with_an_executor_are_formed_again_and_fit_their_answers(spark, small_blocks, model_path):
+    chance = random.Random(13)
+    shuffled = documents(spark, (prose(chance, 50) for _ in range(300))).repartition(3, "doc_id")
+    encoded = pieces.encode(shuffled, model_path)
+    first = rows_of(encoded)
+
+    # The last shuffle holds the answers, and the one before it the blocks.
+    context = spark.sparkContext._jsc.sc()
+    tracker, blocks = context.env().mapOutputTracker(), context.newShuffleId() - 2
+    tracker.unregisterAllMapAndMergeOutput(blocks)
+    assert rows_of(encoded) == first and tracker.getNumAvailableOutputs(blocks) == 3
+
+
 def test_stored_ids_are_decoded(spark, model_path, library):
     rows = [(1, library.encode(" two  words\n")), (2, []), (3, None), (None, [None, *library.encode("a")])]
     decoded = pieces.decode(small_table(spark, rows, "doc_id long, ids array<int>"), model_path)
