@@ -40,7 +40,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")
-    cuts = in_steps(documents.sparkSession, partial(_later_runs, documents, min_lines, min_words))
+    # The cuts grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
+    cuts = in_steps(documents.sparkSession, partial(_later_runs, documents, min_lines, min_words)).hint("merge")
     # Wrapping the lines in an array binds them to a name, so that the text is split once and not once per line.
     rewritten = """transform(array(split(text, '\n')), lines -> array_join(
         transform(array_except(sequence(0, size(lines) - 1), removed_lines), line -> lines[line]), '\n'))[0]"""
