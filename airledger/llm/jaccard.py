@@ -125,7 +125,8 @@ def _homes(entries: DataFrame) -> DataFrame:
     sets = materialize(entries.groupBy("set_id").agg(*map(F.expr, figures)))
     weight = sets.selectExpr(f"coalesce(sum({_WEIGHT}), 0)").first()[0]
     shards = max(ceil(weight / SHINGLES_PER_SHARD), sets.sparkSession.sparkContext.defaultParallelism)
-    slices = F.expr(f"ceil(sum({_WEIGHT}) / {SHINGLES_PER_SHARD}) AS slices")
+    # A slice weighs at most half an average shard, so the shards stay even when slices meet in one.
+    slices = F.expr(f"least(ceil(try_divide(2 * sum({_WEIGHT}), {weight / shards}D)), {shards}) AS slices")
     crowds = with_group_figures(sets, ["hub"], slices, F.expr("max(struct(commonness, set_id)).set_id AS anchor"))
     shard = f"pmod(pmod(xxhash64(hub), {shards}) + pmod(xxhash64(set_id), slices), {shards}) AS shard"
     return crowds.selectExpr("set_id", "anchor", shard)
