@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from airledger.llm.arrays import from_binary, to_binary
 from airledger.llm.tasks import Columns, id_and_text, map_blocks
 from airledger.llm.text import utf8
+from airledger.scaling.skew import with_group_figures
+from airledger.sources.scratch import step_scope
 
 UNDETERMINED = "und"
 MAX_GRAM = 3
@@ -69,11 +71,10 @@ def fit(examples: DataFrame, training: Training = Training()) -> LanguageModel:
     Rows without an id, a language or a letter teach nothing. If none is left, the model knows no language.
     """
     labelled = id_and_text(examples, F.col("lang").cast("string").alias("lang")).dropna(subset=["doc_id", "lang"])
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("turn")
-    ranked = labelled.select("doc_id", "lang", turn).where(F.col("turn") <= training.per_language)
-    chosen = F.broadcast(ranked.orderBy("turn", "lang").limit(training.max_examples))
-    encoded = map_blocks(labelled.join(chosen, ["doc_id", "lang"]), _encode, "turn int, lang string, bits binary")
-    sample = encoded.orderBy(*encoded.columns).limit(training.max_examples).toArrow()
+    with step_scope():
+        chosen = labelled.join(F.broadcast(_sampled_ids(labelled, training)), ["doc_id", "lang"])
+        encoded = map_blocks(chosen, _encode, "turn int, lang string, bits binary")
+        sample = encoded.orderBy(*encoded.columns).limit(training.max_examples).toArrow()
     if not len(sample):
         return LanguageModel((), np.zeros((_GRAMS, 0), np.float32))
 
@@ -111,6 +112,18 @@ def presence(texts: pa.Array) -> Iterator[np.ndarray]:
         yield bits
 
 
+def _sampled_ids(labelled: DataFrame, training: Training) -> DataFrame:
+    """Each language's ids with the lowest hashes, and the ``turn`` of each.
+
+    Only the hashes in a range that holds twice as many as needed are ranked, so no task gets a large language whole.
+    """
+    sized = with_group_figures(labelled.select("doc_id", "lang"), ["lang"], F.count("*").alias("rows"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id")).alias("turn")
+    ranked = sized.where(draw * F.col("rows") <= 2 * max(training.per_language, 50)).select("doc_id", "lang", turn)
+    return ranked.where(F.col("turn") <= training.per_language).orderBy("turn", "lang").limit(training.max_examples)
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
 
