@@ -85,7 +85,7 @@ def test_crowded_city_hours_give_the_same_history(spark, monkeypatch, operator):
 def test_a_salted_join_is_a_join(spark, crowding):
     left, right = (spark.range(30).selectExpr("least(id % 10, 3) AS key", f"id % 4 AS {side}") for side in "ab")
     assert rows_of(skew.salted_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
-    unlike = skew.join_unlike(left, right, "key", "a", "b")
+    unlike = skew.join_unlike(left, right, "key", "b", F.expr("a != b"))
     assert rows_of(unlike, "key", "a", "b") == rows_of(left.join(right, "key").where("a != b"))
 
 
