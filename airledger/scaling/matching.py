@@ -5,7 +5,8 @@ while joining all cities on the hour is quadratic. The search has three steps:
 
 1. Cities whose histories are identical become one *series*.
 2. Series are cut into *blocks* of four hours. Two of them are candidates if they agree on all hours that
-   they share within some block, which is an equi-join on a hash of those hours.
+   they share within some block, which is an equi-join on a hash of those hours. Series that need only be
+   alike meet on triples of hours instead.
 3. Candidates are compared over their whole history.
 """
 
