@@ -33,6 +33,7 @@ from airledger.sources.files import Location
 MANIFEST = "manifest"
 
 _BLOCK_BYTES = 6 * 2**20
+_RANGE_KEY_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,9 @@ def write_documents(documents: DataFrame, folder: str, encoder: TextEncoder, lay
     if target.exists():
         raise FileExistsError(folder)
     target.ensure_folder()
-    ranges = id_and_text(documents).repartitionByRange(shuffle_partitions(spark), "doc_id")
+    # A text's opening sorts as the whole text does, so a range can end within the rows of one id, or those without.
+    opening = F.substring("text", 1, _RANGE_KEY_CHARACTERS)
+    ranges = id_and_text(documents).repartitionByRange(shuffle_partitions(spark), "doc_id", opening)
     write = partial(_write_file, target.uri, spark.sparkContext.broadcast(encoder), layout)
     in_order = ranges.sortWithinPartitions("doc_id", "text")
     files = map_partitions(in_order, write, "file string, sequences long, ids long")

@@ -61,6 +61,17 @@ def test_files_hold_all_ids_in_order_and_allow_access_without_copying(spark, tmp
     assert ids[mask].tolist() == sum(expected, []) and set(ids[~mask]) == {7}
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_many_texts_under_one_id_are_spread_over_files_in_order(spark, tmp_path, tokenizer_path, doc_id):
+    chance, folder = random.Random(7), tmp_path / "tokens"
+    texts = [prose(chance, 20) for _ in range(200)]
+    write_documents(documents(spark, texts, [doc_id] * 200), str(folder), WordEncoder(tokenizer_path), LAYOUT)
+    expected = [[*ids, 1] for ids in library_ids(tokenizer_path, sorted(texts))]
+    assert [row.ids for row in read_documents(spark, str(folder)).orderBy("start").collect()] == expected
+    sizes = [len(TokenFile(str(path))) for path in folder.glob("*.arrows")]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_never_written_over(spark, tmp_path, tokenizer_path):
     arguments = documents(spark, []), str(tmp_path / "tokens"), WordEncoder(tokenizer_path), LAYOUT
     write_documents(*arguments)
