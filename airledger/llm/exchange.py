@@ -1,31 +1,41 @@
 """Joining every token of a corpus with a table of its distinct tokens, without a row per token.
 
 A block of documents sends each of its distinct tokens to the bucket that owns it, as a question. A bucket sees all
-questions about its tokens and answers them. The answers then meet what the block set aside for itself. However
-frequent a token is, it travels once per block, and the number of buckets follows the size of the corpus, so that
-neither side holds more than a bounded share of it.
+questions about its tokens and answers them. The answers then meet what the block set aside for itself. The number of
+buckets follows the size of the corpus, so that neither side holds more than a bounded share of it.
+
+A token that is in every block would still bring its bucket a question from each. In a large corpus the questions are
+therefore salted and aggregated first: blocks are dealt into regions, and a relay merges what one region asks of one
+range of buckets. Both numbers are the square root of the number of buckets, so that at 100 TB no group has more than a
+few thousand rows, and a row still carries many questions.
 """
 
-from collections.abc import Callable
-from math import ceil
+from collections.abc import Callable, Mapping
+from functools import partial
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import contiguous, from_binary, run_bounds, to_binary
+from airledger.llm.arrays import contiguous, from_binary, mix, run_bounds, to_binary
 from airledger.llm.tasks import Columns, batch_maker, map_partitions, text_blocks
 
 BLOCK_BYTES = 6 * 2**20
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
+MAX_DIRECT_BUCKETS = 4096
 
-# Buckets have negative addresses. A block sends what it sets aside to itself.
-_MESSAGE = "address long, sender long, seal long, body binary"
+# Buckets and relays have negative addresses. A sender sends what it sets aside to itself. For a relay, ``onward``
+# holds the place of each question's bucket within the relay's range.
+_MESSAGE = "address long, sender long, seal long, body binary, onward binary"
 _BLOCKS_PER_PARTITION = 2**32
 
+Answer = Callable[[pa.Array], pa.Array]
+Finish = Callable[[dict[str, pa.Array], np.ndarray], Columns]
+
 
 class Questions(NamedTuple):
     """A block's questions as a ragged array in the order of their ``buckets``, and the arrays that it sets aside."""
@@ -36,40 +46,65 @@ class Questions(NamedTuple):
     aside: dict[str, pa.Array | np.ndarray]
 
 
+class Relay(NamedTuple):
+    """How the questions of several blocks are asked as one.
+
+    ``merge`` takes one binary value for each block and the bucket of each question. It returns the distinct questions,
+    and sets aside as ``places`` which of them each given one is. ``answer`` answers merged questions, and ``split``
+    cuts the bytes of its answers into one binary value for each question.
+    """
+
+    merge: Callable[[pa.Array, np.ndarray], Questions]
+    answer: Answer
+    split: Callable[[np.ndarray], pa.Array]
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
 
+def looked_up(table: pa.Array, places: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """For each part of the ragged array ``places``, the table's binary values at those places, joined into one."""
+    data, data_bounds = from_binary(table.take(places), np.uint8)
+    return to_binary(data, data_bounds[bounds])
+
+
 def ask_buckets(
     documents: DataFrame,
     ask: Callable[[pa.RecordBatch, int], Questions],
-    answer: Callable[[pa.Array], pa.Array],
-    finish: Callable[[dict[str, pa.Array], np.ndarray], Columns],
+    answer: Answer,
+    relay: Relay,
+    finish: Finish,
     schema: str,
 ) -> DataFrame:
     """Run the exchange over rows of ``doc_id`` and ``text``.
 
     ``ask`` takes a block and the number of buckets. ``answer`` takes the questions that reached a bucket, one binary
     value for each block, and returns one binary value for each. ``finish`` takes what a block set aside and the bytes
-    of its answers, in the order of its questions.
+    of its answers, in the order of its questions. Beyond ``MAX_DIRECT_BUCKETS``, all questions go through ``relay``.
 
     Partitions are sorted before they are cut, so a task that runs again forms the same blocks. Every message bears its
     block's seal, so an input that changes between attempts fails instead of giving wrong rows.
     """
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(ceil(text_bytes / TEXT_BYTES_PER_BUCKET), documents.sparkSession.sparkContext.defaultParallelism)
-    as_messages, as_result = batch_maker(_MESSAGE), batch_maker(schema)
+    regions = ceil(sqrt(buckets)) if buckets > MAX_DIRECT_BUCKETS else 1
     block_bytes = BLOCK_BYTES
 
     def send(batches):
         for number, block in enumerate(text_blocks(batches, block_bytes)):
-            yield _messages(block["partition"][0].as_py() * _BLOCKS_PER_PARTITION + number, ask(block, buckets))
+            sender = block["partition"][0].as_py() * _BLOCKS_PER_PARTITION + number
+            yield _messages(sender, ask(block, buckets), regions)
+
+    ordered = documents.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
+    respond = partial(_relayed, relay, regions) if regions > 1 else partial(_answered, answer)
+    return _round_trip(map_partitions(ordered, send, _MESSAGE), respond, finish, schema)
 
-    def reply(address: tuple, received: pa.Table) -> pa.Table:
-        if address[0].as_py() >= 0:
-            return received[:0]
-        answers = answer(contiguous(received["body"]))
-        return pa.table(as_messages([received["sender"], received["address"], received["seal"], answers]))
+
+def _round_trip(
+    messages: DataFrame, respond: Callable[[GroupedData], DataFrame], finish: Finish, schema: str
+) -> DataFrame:
+    as_result = batch_maker(schema)
 
     def receive(address: tuple, own: pa.Table, replies: pa.Table) -> pa.Table:
         if address[0].as_py() < 0:
@@ -79,18 +114,59 @@ def ask_buckets(
         answers, _ = from_binary(replies.sort_by([("sender", "descending")])["body"], np.uint8)
         return pa.table(as_result(finish(_unpacked(own["body"][0].as_buffer()), answers)))
 
-    ordered = documents.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
     # Both steps read this one shuffle unfiltered, which lets Spark reuse it.
-    sent = map_partitions(ordered, send, _MESSAGE).repartition("address").groupBy("address")
-    return sent.cogroup(sent.applyInArrow(reply, _MESSAGE).groupBy("address")).applyInArrow(receive, schema)
+    sent = messages.repartition("address").groupBy("address")
+    return sent.cogroup(respond(sent).groupBy("address")).applyInArrow(receive, schema)
 
 
-def _messages(block: int, questions: Questions) -> Columns:
-    runs = run_bounds(questions.buckets)
+def _answered(answer: Answer, sent: GroupedData) -> DataFrame:
+    return _per_recipient(sent, lambda received: _replies(received, answer(contiguous(received["body"]))))
+
+
+def _relayed(relay: Relay, regions: int, sent: GroupedData) -> DataFrame:
+    """Each relay asks the buckets as a block would, and hands their answers back to its own senders."""
+
+    def forward(received: pa.Table) -> Columns:
+        # Rows arrive in any order, and a relay that runs again must set aside the same bytes.
+        received = received.sort_by("sender")
+        number = -1 - received["address"][0].as_py()
+        onward, bounds = from_binary(received["onward"], np.uint16)
+        merged = relay.merge(contiguous(received["body"]), number % regions * regions + onward.astype(np.int64))
+        envelopes = {name: contiguous(received[name]) for name in ("address", "sender", "seal")}
+        return _messages(number, merged._replace(aside={**merged.aside, **envelopes, "bounds": bounds}))
+
+    def hand_back(aside: dict[str, pa.Array], answers: np.ndarray) -> Columns:
+        return _replies(aside, looked_up(relay.split(answers), aside["places"], aside["bounds"].to_numpy()))
+
+    return _round_trip(_per_recipient(sent, forward), partial(_answered, relay.answer), hand_back, _MESSAGE)
+
+
+def _per_recipient(sent: GroupedData, work: Callable[[pa.Table], Columns]) -> DataFrame:
+    as_messages = batch_maker(_MESSAGE)
+
+    def handle(address: tuple, received: pa.Table) -> pa.Table:
+        return pa.table(as_messages(work(received))) if address[0].as_py() < 0 else received[:0]
+
+    return sent.applyInArrow(handle, _MESSAGE)
+
+
+def _messages(sender: int, questions: Questions, regions: int = 1) -> Columns:
+    """One message for each bucket, or with several regions for each relay, and a last one for the sender itself."""
+    recipients, onward = np.divmod(questions.buckets, regions)
+    runs = run_bounds(recipients)
+    region = int(mix(np.array([sender]))[0]) % regions
     aside = _packed(questions.aside)
-    addresses = np.append(-1 - questions.buckets[runs[:-1]].astype(np.int64), block)
-    bodies = pa.concat_arrays([to_binary(questions.values, questions.bounds[runs]), pa.array([aside], pa.binary())])
-    return addresses, np.full(len(runs), block), np.full(len(runs), xxhash.xxh3_64_intdigest(aside) >> 1), bodies
+    return (
+        np.append(-1 - region * regions - recipients[runs[:-1]].astype(np.int64), sender),
+        np.full(len(runs), sender),
+        np.full(len(runs), xxhash.xxh3_64_intdigest(aside) >> 1),
+        pa.concat_arrays([to_binary(questions.values, questions.bounds[runs]), pa.array([aside], pa.binary())]),
+        to_binary(onward.astype(np.uint16), np.append(runs, runs[-1])) if regions > 1 else pa.nulls(len(runs)),
+    )
+
+
+def _replies(envelopes: pa.Table | Mapping[str, pa.Array], answers: pa.Array) -> Columns:
+    return envelopes["sender"], envelopes["address"], envelopes["seal"], answers, pa.nulls(len(answers))
 
 
 def _packed(arrays: dict[str, pa.Array | np.ndarray]) -> bytes:

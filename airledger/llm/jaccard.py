@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from airledger.llm import arrays
 from airledger.llm.components import components
 from airledger.llm.divide_skip import InvertedLists
-from airledger.llm.exchange import Questions, ask_buckets, bucket_of
+from airledger.llm.exchange import Questions, Relay, ask_buckets, bucket_of
 from airledger.llm.tasks import Columns, id_and_text, in_steps, map_groups
 from airledger.llm.text import Tokens, block_slices
 from airledger.scaling.skew import with_group_figures
@@ -36,6 +36,7 @@ SHINGLES_PER_SHARD = 500_000
 _WEIGHT = "greatest(size, 128)"
 _FITS = "size <= most_reach AND least_size <= reach"
 _TALLY = np.dtype([("key", "<u4"), ("count", "u1")])
+_MERGED_TALLY = np.dtype([("key", "<u4"), ("count", "<u4")])
 _PROFILE = (
     "doc_id long, n_shingles long, n_shared long, commonness double, digest binary, "
     "short_lists array<long>, shingles binary"
@@ -71,7 +72,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
 
 def _join(documents: DataFrame, shingle_words: int, percent: int, counting: bool) -> DataFrame:
     tally, profile = partial(_tally, shingle_words), partial(_profile, shingle_words, percent)
-    profiles = materialize(ask_buckets(documents, tally, _length_classes, profile, _PROFILE))
+    relay = Relay(_merged_tallies, partial(_length_classes, _MERGED_TALLY), _single_classes)
+    profiles = materialize(ask_buckets(documents, tally, partial(_length_classes, _TALLY), relay, profile, _PROFILE))
     linkable = profiles.where("n_shared > 0 AND doc_id IS NOT NULL")
     figures = [f"first({name}) AS {name}" for name in ("n_shingles", "n_shared", "commonness", "short_lists")]
     figures += ["min(doc_id) AS set_id", "count(*) AS copies"]
@@ -255,9 +257,21 @@ def _tally(shingle_words: int, block: pa.RecordBatch, buckets: int) -> Questions
     return Questions(distinct >> np.uint64(32), tallies, np.arange(len(runs)), aside)
 
 
-def _length_classes(questions: pa.Array) -> pa.Array:
+def _merged_tallies(questions: pa.Array, buckets: np.ndarray) -> Questions:
+    tallies, _ = arrays.from_binary(questions, _TALLY)
+    distinct, places = np.unique_inverse(buckets.astype(np.uint64) << np.uint64(32) | tallies["key"])
+    counts = np.bincount(places, tallies["count"])
+    merged = np.rec.fromarrays([distinct.astype(np.uint32), counts], dtype=_MERGED_TALLY)
+    return Questions(distinct >> np.uint64(32), merged, np.arange(len(merged) + 1), {"places": places.astype(np.int32)})
+
+
+def _single_classes(answers: np.ndarray) -> pa.Array:
+    return arrays.to_binary(answers, np.arange(len(answers) + 1))
+
+
+def _length_classes(tally: np.dtype, questions: pa.Array) -> pa.Array:
     """Answer each shingle with the binary logarithm of its list's length, which is 0 only if one document holds it."""
-    tallies, bounds = arrays.from_binary(questions, _TALLY)
+    tallies, bounds = arrays.from_binary(questions, tally)
     keyed = np.sort(tallies["key"].astype(np.uint64) << np.uint64(32) | np.arange(len(tallies), dtype=np.uint64))
     order, runs = keyed.astype(np.uint32), arrays.run_bounds(keyed >> np.uint64(32))
     lengths = arrays.part_sums(tallies["count"][order], runs)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from airledger.llm.arrays import bounds_of, from_binary, hash_spans, to_binary, to_lists
-from airledger.llm.exchange import Questions, ask_buckets, bucket_of
+from airledger.llm.exchange import Questions, Relay, ask_buckets, bucket_of, looked_up
 from airledger.llm.tasks import Columns, id_and_text, map_partitions
 from airledger.llm.text import utf8
 
@@ -41,12 +41,16 @@ def encode(documents: DataFrame, model_path: str, with_decoded: bool = False) ->
     _Model(content).require_separate_chunks()
     model = documents.sparkSession.sparkContext.broadcast(_Model(content))
 
+    def segment(questions: pa.Array) -> pa.Array:
+        return model.value.segment(questions)
+
     def finish(aside: dict[str, pa.Array], answers: np.ndarray) -> Columns:
         ids = model.value.joined_by_position(aside, answers)
         return [aside["doc_id"], ids, *([model.value.decode(ids)] if with_decoded else [])]
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return ask_buckets(id_and_text(documents), _distinct_chunks, lambda sent: model.value.segment(sent), finish, schema)
+    relay = Relay(_merged_chunks, segment, lambda answers: model.value.by_chunk(answers))
+    return ask_buckets(id_and_text(documents), _distinct_chunks, segment, relay, finish, schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -82,6 +86,16 @@ def _distinct_chunks(block: pa.RecordBatch, buckets: int) -> Questions:
     return Questions(owner[order], *from_binary(encoded.dictionary.take(by_frequency[order]), np.uint8), aside)
 
 
+def _merged_chunks(questions: pa.Array, buckets: np.ndarray) -> Questions:
+    chunks, _ = _split(*from_binary(questions, np.uint8))
+    encoded = chunks.dictionary_encode()
+    owner = np.empty(len(encoded.dictionary), np.int64)
+    owner[encoded.indices.to_numpy()] = buckets
+    order = np.argsort(owner, kind="stable")
+    places = np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
+    return Questions(owner[order], *from_binary(encoded.dictionary.take(order), np.uint8), {"places": places})
+
+
 def _split(marked: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     starts = np.flatnonzero(marked == _CUT)
     return to_binary(marked, np.append(starts, len(marked))), np.searchsorted(starts, bounds)
@@ -118,8 +132,11 @@ class _Model:
         encoded = chunks.dictionary_encode()
         calls = range(0, len(encoded.dictionary), _CHUNKS_PER_CALL)
         table = pa.concat_arrays([self._ids_of(encoded.dictionary.slice(start, _CHUNKS_PER_CALL)) for start in calls])
-        ids, id_bounds = from_binary(table.take(encoded.indices), self.closing.dtype)
-        return to_binary(ids, id_bounds[bounds])
+        return looked_up(table, encoded.indices, bounds)
+
+    def by_chunk(self, answers: np.ndarray) -> pa.Array:
+        closed = answers.view(self.closing.dtype)
+        return to_binary(closed, np.append(0, np.flatnonzero(closed == self.closing) + 1))
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
         # The library puts the first marker back itself, except before an empty text.

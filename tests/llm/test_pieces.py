@@ -36,12 +36,18 @@ def test_blocks_that_were_lost_with_an_executor_are_formed_again_and_fit_their_a
     encoded = pieces.encode(shuffled, model_path)
     first = rows_of(encoded)
 
-    # The last shuffle holds the answers, and the one before it the blocks.
+    # Each hop has a shuffle for the way there and one for the way back. The first of them holds the blocks.
     context = spark.sparkContext._jsc.sc()
-    tracker, blocks = context.env().mapOutputTracker(), context.newShuffleId() - 2
+    tracker, blocks = context.env().mapOutputTracker(), context.newShuffleId() - 2 * small_blocks
     tracker.unregisterAllMapAndMergeOutput(blocks)
     assert rows_of(encoded) == first and tracker.getNumAvailableOutputs(blocks) == 3
 
+    # Now lose all that the blocks' recipients sent. Relays must then fit the answers that the buckets gave before.
+    recipients = range(blocks + 1, blocks + 2 * small_blocks, 2)
+    for shuffle in recipients:
+        tracker.unregisterAllMapAndMergeOutput(shuffle)
+    assert rows_of(encoded) == first and all(map(tracker.getNumAvailableOutputs, recipients))
+
 
 def test_stored_ids_are_decoded(spark, model_path, library):
     rows = [(1, library.encode(" two  words\n")), (2, []), (3, None), (None, [None, *library.encode("a")])]
