@@ -4,7 +4,8 @@ A window is a shortest run of lines that is long enough to count. Its smallest l
 texts that share a long enough run are certain to share a fingerprint within it (Schleimer, Wilkerson and Aiken,
 "Winnowing: local algorithms for document fingerprinting", 2003). Positions with the same fingerprint are then extended
 backwards and forwards over their windows. They are grouped by what the extension reads instead of being compared in
-pairs, so a line that a third of the corpus holds costs no more than any other.
+pairs, so a line that a third of the corpus holds costs no more than any other. ``word_runs`` carries the search on into
+lines that are only partly repeated.
 """
 
 from functools import partial
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import bounds_of, owners, ranges, run_bounds, to_lists
-from airledger.llm.tasks import Columns, id_and_text, in_steps, map_blocks, text_key, with_findings
+from airledger.llm.tasks import Columns, id_and_text, in_steps, map_blocks, text_key, valid_text, with_findings
 from airledger.llm.text import Tokens, hash_strings
+from airledger.llm.word_runs import cut_passages, later_passages
 from airledger.sources.scratch import materialize
 
 _WINDOW_FIELDS = ("offset", "size", "first_line", "last_line")
@@ -27,25 +29,42 @@ _POSITION = (
 )
 
 
-def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 30) -> DataFrame:
+def remove_repeated_runs(
+    documents: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 30,
+    passage_words: int | None = None,
+    max_passage_share: float = 1.0,
+) -> DataFrame:
     """Return every row with repeated runs deleted from ``text``, and their line numbers from 0 in ``removed_lines``.
 
     A run counts if it has ``min_lines`` lines or ``min_words`` words. It is deleted if it also starts earlier: in a
     document with a smaller id, or further up in the same one. Lines end at line feeds and are compared by 64-bit
     hashes, without the white space around them. Blank lines do not count, and go with the line above them.
 
+    With ``passage_words``, that many successive words also go if an earlier document holds them, wherever the lines of
+    either break. A line that loses words is trimmed, one that loses all is removed, and the added ``n_cut_words``
+    counts those that went only for this reason. A document is spared these cuts if such passages make up more than
+    ``max_passage_share`` of its words, so that a later search for near copies can drop it instead of finding scraps.
+
     Null and empty texts and rows without ``doc_id`` stay as they are, and texts of any length are searched whole. A
     repeated row is the same document and gets the same result; different texts under one id rank by their hashes. An
-    empty table gives no rows. Other columns pass through, and an old ``removed_lines`` is replaced.
+    empty table gives no rows. Other columns pass through, unless an added one replaces them.
     """
-    if min_lines < 1 or min_words < 1:
+    if min_lines < 1 or min_words < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("a run needs at least one line and one word")
+    rows = id_and_text(documents, text_key()).where("doc_id IS NOT NULL")
     # The cuts grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
-    cuts = in_steps(documents.sparkSession, partial(_later_runs, documents, min_lines, min_words)).hint("merge")
+    cuts = in_steps(rows.sparkSession, partial(_later_runs, rows, min_lines, min_words)).hint("merge")
+    if passage_words is None:
+        marked = with_findings(documents, cuts)
+    else:
+        passages = in_steps(rows.sparkSession, partial(later_passages, rows, passage_words))
+        marked = _without_passages(documents, cuts, passages, passage_words, max_passage_share)
     # Wrapping the lines in an array binds them to a name, so that the text is split once and not once per line.
     rewritten = """transform(array(split(text, '\n')), lines -> array_join(
         transform(array_except(sequence(0, size(lines) - 1), removed_lines), line -> lines[line]), '\n'))[0]"""
-    return with_findings(documents, cuts).withColumns(
+    return marked.withColumns(
         {
             "text": F.expr(f"if(removed_lines IS NULL, text, {rewritten})"),
             "removed_lines": F.coalesce("removed_lines", F.array()),
@@ -53,8 +72,18 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     )
 
 
-def _later_runs(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    rows = id_and_text(documents, text_key()).where("doc_id IS NOT NULL")
+def _without_passages(
+    documents: DataFrame, cuts: DataFrame, passages: DataFrame, width: int, max_share: float
+) -> DataFrame:
+    # The spans and the outcome pass through the column that they end in, so that no other name can clash.
+    findings = cuts.join(passages.withColumnRenamed("spans", "n_cut_words"), ["doc_id", "text_key"], "full")
+    outcome = cut_passages(valid_text(), F.col("removed_lines"), F.col("n_cut_words"), width, max_share)
+    cut = with_findings(documents, findings.hint("merge")).withColumn("n_cut_words", outcome)
+    changed = {name: F.coalesce(f"n_cut_words.{name}", name) for name in ("text", "removed_lines")}
+    return cut.withColumns({**changed, "n_cut_words": F.coalesce("n_cut_words.words", F.lit(0))})
+
+
+def _later_runs(rows: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     positions = materialize(map_blocks(rows, partial(_winnow, min_lines, min_words), _POSITION))
     shared = materialize(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
     matched = positions.join(shared, "fingerprint").selectExpr("*", "inline(windows)")

@@ -21,6 +21,7 @@ from airledger.sources.scratch import scratch
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PASSAGE_WORDS = 50
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -109,9 +110,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occurred earlier, and how many lines went."""
-    cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "text")
+    """Each document's text without the runs of lines and long passages that occurred earlier, and how much went."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_runs(documents, passage_words=PASSAGE_WORDS)
+    return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "n_cut_words", "text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.llm.line_dedup import remove_repeated_runs
 from tests.building import rows_of
@@ -46,3 +48,58 @@ def test_repeated_rows_share_a_fate_and_other_columns_pass_through(spark):
     expected = [(0, run), (1, run), (1, run), (2, "own"), (2, "unrelated")]
     assert sorted((row.doc_id or 0, row.text) for row in cleaned) == expected
     assert all(row[name] == name for row in cleaned for name in CLASHING_NAMES if name != "removed_lines")
+
+
+def brute_force_with_passages(texts: list[str | None], width: int) -> list[tuple]:
+    """Look up every window of every text among all those of the texts before it."""
+    seen, results = set(), []
+    for text, (doc_id, _, removed_lines) in zip(texts, brute_force(texts, 3, 30)):
+        words = (text or "").encode().split()
+        windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+        repeated = {start + step for start, window in enumerate(windows) if window in seen for step in range(width)}
+        seen.update(windows)
+        places, kept, removed, cut = count(), [], [], 0
+        for number, line in enumerate(words_by_line(text)):
+            left = [word for word in line if next(places) not in repeated]
+            cut += 0 if number in removed_lines else len(line) - len(left)
+            if number in removed_lines or (line and not left):
+                removed.append(number)
+            else:
+                kept.append(left)
+        results.append((doc_id, kept or [[]], removed, cut))
+    return results
+
+
+def words_by_line(text: str | None) -> list[list[bytes]]:
+    return [line.split() for line in (text or "").encode().split(b"\n")]
+
+
+@pytest.mark.parametrize("width", [4, 50])
+def test_passages_are_cut_as_by_brute_force_wherever_lines_break(spark, width):
+    chance = random.Random(3)
+    stock = [prose(chance, words).split() for words in (49, 50, 51, 300, 300)] + [["la"] * 90]
+
+    def part() -> list[str]:
+        words, start = chance.choice(stock), chance.choice((0, chance.randrange(100)))
+        return words[start : start + chance.randint(40, 160)] + prose(chance, chance.randint(0, 20)).split()
+
+    def text() -> str:
+        words = [word for _ in range(chance.randint(1, 4)) for word in part()]
+        return "".join(word + chance.choice([" "] * 40 + ["\n", "\n\n", " \t", "\r\n"]) for word in words)
+
+    texts = [*odd_texts(), *odd_texts(), *(text() for _ in range(120))]
+    cleaned = remove_repeated_runs(documents(spark, texts), passage_words=width)
+    found = rows_of(cleaned, "doc_id", "text", "removed_lines", "n_cut_words")
+    expected = brute_force_with_passages(texts, width)
+    assert [(doc_id, words_by_line(text), lines, cut) for doc_id, text, lines, cut in found] == expected
+    assert all(text == texts[doc_id] for doc_id, text, lines, cut in found if not lines and not cut)
+
+
+def test_passages_spare_near_copies_repeated_rows_and_rows_without_an_id(spark):
+    passage = "a b c d e f"
+    texts = [passage, passage, f"my own  {passage} words", f"{passage} more", f"no id {passage} here"]
+    rows = documents(spark, texts, ids=[1, 1, 2, 3, None]).withColumn("n_cut_words", F.lit("old"))
+    cleaned = remove_repeated_runs(rows, passage_words=5, max_passage_share=0.8).collect()
+    expected = [(0, texts[4], 0), (1, passage, 0), (1, passage, 0), (2, "my own  words", 6), (3, texts[3], 0)]
+    assert sorted((row.doc_id or 0, row.text, row.n_cut_words) for row in cleaned) == expected
+    assert all(row[name] == name for row in cleaned for name in CLASHING_NAMES if name != "removed_lines")
