@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import decontamination, jaccard, line_dedup, pieces, toxicity
-from airledger.llm.queries import PIECE_MODEL, read_table, tokenizer_file, training_labels
+from airledger.llm.queries import PASSAGE_WORDS, PIECE_MODEL, read_table, tokenizer_file, training_labels
 from airledger.llm.tasks import in_steps
 
+NEAR_COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects, after training it on those that have a label."""
@@ -21,9 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines and bring ``n_chars`` up to date. A document that loses every word goes."""
-    cleaned = line_dedup.remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    is_untouched = F.size("removed_lines") == 0
+    """Delete later repeats of runs of lines and of long passages, and bring ``n_chars`` up to date.
+
+    A document that loses every word goes. One that is repeated enough to be a near copy loses only whole lines, which
+    leaves more of it for the next stage to recognise.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    share = NEAR_COPY_PERCENT / 100
+    cleaned = line_dedup.remove_repeated_runs(rows, passage_words=PASSAGE_WORDS, max_passage_share=share)
+    is_untouched = F.size("removed_lines") + F.col("n_cut_words") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text")))
@@ -32,7 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose 5-word shingles have a Jaccard similarity of 0.8 or more."""
-    return jaccard.drop_near_duplicates(docs, shingle_words=5, percent=80)
+    return jaccard.drop_near_duplicates(docs, shingle_words=5, percent=NEAR_COPY_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
