@@ -35,6 +35,17 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert len(encoded) == len(rows) - 24
 
 
+def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark, tmp_path):
+    chance = random.Random(14)
+    passage, opening, ending = prose(chance, 51), prose(chance, 20), prose(chance, 20)
+    texts = [f"first {passage} holder", f"{opening} {passage} {ending}"]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    folder = write_tables(spark, tmp_path, documents=rows)
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, queries.read_table(spark, folder, "documents"), folder)
+    expected = [(doc_id, text, len(text)) for doc_id, text in enumerate([texts[0], f"{opening} {ending}"])]
+    assert rows_of(cleaned, "doc_id", "text", "n_chars") == expected
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids", "text"] and result.collect() == []
