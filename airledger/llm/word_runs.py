@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from airledger.llm.arrays import bounds_of, hash_windows, owners, part_sums, ranges, run_bounds
+from airledger.llm.arrays import bounds_of, hash_windows, mix, part_sums, ranges, run_bounds
 from airledger.llm.tasks import Columns, map_blocks
 from airledger.llm.text import Tokens
 from airledger.sources.scratch import materialize
@@ -79,19 +79,26 @@ def _spans(rows: DataFrame) -> DataFrame:
 def _winnow(width: int, block: pa.RecordBatch) -> Columns:
     """One row per stretch, with the sum of its windows' hashes as its content."""
     words = Tokens.between_spaces(block["text"])
-    hashes, phrase_words = words.hashes(), -(-width // 3)
-    phrases, phrase_bounds, _ = hash_windows(hashes, words.bounds, phrase_words)
-    windows, window_bounds, firsts = hash_windows(hashes, words.bounds, width)
-    document = owners(window_bounds)
-    is_whole = np.diff(words.bounds)[document] >= width
-    document, starts = document[is_whole], (firsts - words.bounds[document])[is_whole]
-
-    selected = _window_minima(phrases, width - phrase_words + 1)[phrase_bounds[document] + starts]
+    phrases, bounds, _ = hash_windows(words.hashes(), words.bounds, _phrase_words(width))
+    firsts = ranges(bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
+    selected = _window_minima(phrases, width - _phrase_words(width) + 1)[firsts]
+
     runs = run_bounds(selected)
-    heads = runs[:-1]
-    keys = (block[name].take(document[heads]) for name in _DOCUMENT)
-    contents, fingerprints = part_sums(windows[is_whole], runs), phrases[selected[heads]]
-    return *keys, starts[heads], starts[heads] + np.diff(runs), contents.view(np.int64), fingerprints.view(np.int64)
+    document = np.searchsorted(bounds, firsts[runs[:-1]], "right") - 1
+    starts = firsts[runs[:-1]] - bounds[document]
+    keys = (block[name].take(document) for name in _DOCUMENT)
+    contents, fingerprints = part_sums(_window_hashes(phrases, firsts, width), runs), phrases[selected[runs[:-1]]]
+    return *keys, starts, starts + np.diff(runs), contents.view(np.int64), fingerprints.view(np.int64)
+
+
+def _phrase_words(width: int) -> int:
+    return -(-width // 3)
+
+
+def _window_hashes(phrases: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    """A window's first, middle and last phrase cover all its words."""
+    last = width - _phrase_words(width)
+    return mix(mix(mix(phrases[firsts]) + phrases[firsts + last // 2]) + phrases[firsts + last])
 
 
 def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -107,12 +114,12 @@ def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 def _extend(width: int, block: pa.RecordBatch) -> Columns:
     """One row for each window of the documents' spans."""
     words = Tokens.between_spaces(block["text"])
-    windows, window_bounds, _ = hash_windows(words.hashes(), words.bounds, width)
+    phrases, bounds, _ = hash_windows(words.hashes(), words.bounds, _phrase_words(width))
     firsts, stops = (field.to_numpy() for field in block["spans"].flatten().flatten())
     document = np.repeat(block["spans"].value_parent_indices().to_numpy(), stops - firsts)
     starts = ranges(firsts, stops - firsts)
     keys = (block[name].take(document) for name in _DOCUMENT)
-    return *keys, starts, starts + 1, windows[window_bounds[document] + starts].view(np.int64)
+    return *keys, starts, starts + 1, _window_hashes(phrases, bounds[document] + starts, width).view(np.int64)
 
 
 def _cut(width: int, max_share: float, text: str, removed_lines: list[int] | None, starts: list[int], stops: list[int]):
