@@ -42,8 +42,8 @@ def remove_repeated_runs(
     document with a smaller id, or further up in the same one. Lines end at line feeds and are compared by 64-bit
     hashes, without the white space around them. Blank lines do not count, and go with the line above them.
 
-    With ``passage_words``, that many successive words also go if an earlier document holds them, wherever the lines of
-    either break. A line that loses words is trimmed, one that loses all is removed, and the added ``n_cut_words``
+    With ``passage_words``, that many successive words also go if they occur under a smaller id, wherever the lines of
+    either text break. A line that loses words is trimmed, one that loses all is removed, and the added ``n_cut_words``
     counts those that went only for this reason. A document is spared these cuts if such passages make up more than
     ``max_passage_share`` of its words, so that a later search for near copies can drop it instead of finding scraps.
 

@@ -24,7 +24,6 @@ from airledger.llm.text import Tokens
 from airledger.sources.scratch import materialize
 
 _DOCUMENT = ["doc_id", "text_key"]
-_HOLDER = "struct(doc_id, text_key)"
 # The windows of a row begin at the words from ``start`` up to, but not including, ``stop``.
 _WINDOWS = "doc_id long, text_key long, start int, stop int, content long"
 _CUT = "text string, removed_lines array<int>, words long"
@@ -32,20 +31,19 @@ _WORD = re.compile(r"\S+\s*", re.ASCII)
 
 
 def later_passages(rows: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id`` and ``text_key``, the ``spans`` of its windows that an earlier document holds too."""
+    """For each ``doc_id`` and ``text_key``, the ``spans`` of its windows that also occur under a smaller id."""
     stretches = materialize(map_blocks(rows, partial(_winnow, width), f"{_WINDOWS}, fingerprint long"))
-    matched = materialize(stretches.join(_repeated(stretches, "fingerprint"), "fingerprint"))
-    variants = materialize(_earliest(matched, "fingerprint", "content"))
+    matched = materialize(stretches.join(_shared(stretches, "fingerprint").drop("earliest"), "fingerprint"))
+    variants = materialize(matched.groupBy("fingerprint", "content").agg(F.min("doc_id").alias("earliest")))
     ranked = materialize(matched.join(variants, ["fingerprint", "content"]))
-    copies = ranked.where(f"{_HOLDER} > earliest")
 
-    contested = ranked.where(f"{_HOLDER} = earliest").join(_repeated(variants, "fingerprint"), "fingerprint")
+    divided = materialize(variants.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    contested = ranked.where("doc_id = earliest").join(divided, "fingerprint")
     # The spans grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
     to_extend = rows.join(materialize(_spans(contested)).hint("merge"), _DOCUMENT)
     windows = materialize(map_blocks(to_extend, partial(_extend, width), _WINDOWS))
-    shared = materialize(windows.join(_repeated(windows, "content"), "content"))
-    extensions = shared.join(materialize(_earliest(shared, "content")), "content").where(f"{_HOLDER} > earliest")
-    return _spans(copies.drop("fingerprint").unionByName(extensions))
+    extended = windows.join(_shared(windows, "content"), "content")
+    return _spans(ranked.drop("fingerprint").unionByName(extended).where("doc_id > earliest"))
 
 
 def cut_passages(text: Column, removed_lines: Column, spans: Column, width: int, max_share: float) -> Column:
@@ -63,12 +61,10 @@ def cut_passages(text: Column, removed_lines: Column, spans: Column, width: int,
     return F.arrow_udf(cut, _CUT)(F.when(spans.isNotNull(), text), removed_lines, spans["start"], spans["stop"])
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(rows.groupBy(key).count().where("count > 1").drop("count"))
-
-
-def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr(f"min({_HOLDER}) AS earliest"))
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur under several ids, each with the ``earliest`` of these."""
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    return materialize(holders.where("earliest < latest").drop("latest"))
 
 
 def _spans(rows: DataFrame) -> DataFrame:
