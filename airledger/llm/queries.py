@@ -113,7 +113,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines and long passages that occurred earlier, and how much went."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = remove_repeated_runs(documents, passage_words=PASSAGE_WORDS)
-    return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "n_cut_words", "text")
+    return cleaned.selectExpr("doc_id", "bigint(size(removed_lines)) AS n_removed_lines", "text", "n_cut_words")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

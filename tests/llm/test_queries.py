@@ -8,7 +8,7 @@ COLUMNS = {
     queries.jaccard_components: "doc_id n_shingles component_id",
     queries.benchmark_contamination: "doc_id contaminated n_items item_id coverage reparameterised",
     queries.piece_round_trip: "doc_id n_tokens ids_sha256 decoded_sha256",
-    queries.deduplicated_lines: "doc_id n_removed_lines text",
+    queries.deduplicated_lines: "doc_id n_removed_lines text n_cut_words",
     queries.toxicity_scores: "doc_id held_out score predicted",
 }
 
