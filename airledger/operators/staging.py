@@ -42,12 +42,15 @@ def latest_versions(readings: DataFrame, keys: Sequence[str] = READING_KEY) -> D
     return first_per(readings, keys, newest_first(readings))
 
 
-def latest_versions_by_date(readings: DataFrame) -> DataFrame:
-    """Like ``latest_versions``, but its one shuffle also arranges the rows for being stored by date.
+def latest_versions_by_date(readings: DataFrame, may_be_flooded: bool = True) -> DataFrame:
+    """Like ``latest_versions``, but it also arranges the rows for being stored by date.
 
     Each date is dealt over a sixteenth of the shuffle partitions, by city and quarter of the day, so that a task
-    gets few dates and neither a large date nor a busy city stays whole.
+    gets few dates and neither a large date nor a busy city stays whole. That shuffle cannot split the versions of one
+    city-hour, so a log that ``may_be_flooded`` with them is reduced first, at the price of a second shuffle.
     """
+    if may_be_flooded:
+        readings = latest_versions(readings)
     shares = -(-int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
     share = f"pmod(hash(city_id, hour(observed_at) div 6), {shares}) AS share"
     dealt = readings.selectExpr("*", "cast(observed_at AS date) AS date_key", share).repartition("date_key", "share")

@@ -3,7 +3,8 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from airledger.operators import ingest, raw_lines
 from airledger.session import concurrently
@@ -14,6 +15,9 @@ from airledger.sources.tables import WholeTable
 
 log = logging.getLogger(__name__)
 
+# A city-hour with more versions than this floods the log, and must not reach one task whole.
+VERSIONS_PER_TASK = 100_000
+
 
 class NothingToLand(Exception):
     """Not one fetch gave a reading, which points at the feeds or the network rather than at a city."""
@@ -58,7 +62,14 @@ class ParsedLog:
     """The whole raw folder. Parsing is the expensive part, so it is done once and stored with both its outcomes."""
 
     def __init__(self, folder: RawFolder) -> None:
-        self._outcomes = materialize(raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines())))
+        outcomes = raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines()))
+        busiest = F.expr("approx_top_k(xxhash64(city_id, observed_at), 1).count AS versions")
+        self._busiest = Observation()
+        self._outcomes = materialize(outcomes.observe(self._busiest, busiest))
+
+    def is_flooded(self) -> bool:
+        """Whether one city-hour stands out with too many lines, by a fixed-size sketch that was kept while parsing."""
+        return any(versions > VERSIONS_PER_TASK for versions in self._busiest.get["versions"])
 
     def readings(self, strict: bool = False) -> DataFrame:
         if strict and (line := raw_lines.rejected(self._outcomes).where("reason != 'null_key'").first()):

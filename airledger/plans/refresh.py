@@ -113,7 +113,8 @@ class Refresh:
         parsed = ParsedLog(self.site.raw)
 
         def build() -> dict[str, DataFrame]:
-            return self.site.warehouse.build(parsed.readings(self.strict), self.registry, self.settings, self.models)
+            readings = parsed.readings(self.strict)
+            return self.site.warehouse.build(readings, self.registry, self.settings, self.models, parsed.is_flooded())
 
         self.tables, _ = concurrently(self.site.root.spark, [build, lambda: parsed.set_aside(self.site.quarantine)])
         log.info("built %s", ", ".join(self.tables))

@@ -107,12 +107,21 @@ class Warehouse:
         self.releases = Releases(root)
 
     def build(
-        self, readings: DataFrame, registry: DataFrame, settings: Settings, models: Mapping[str, str] | None = None
+        self,
+        readings: DataFrame,
+        registry: DataFrame,
+        settings: Settings,
+        models: Mapping[str, str] | None = None,
+        may_be_flooded: bool = True,
     ) -> dict[str, DataFrame]:
-        """Rebuild everything from typed readings, and return the stored tables, open to SQL."""
+        """Rebuild everything from typed readings, and return the stored tables, open to SQL.
+
+        A caller who knows that no city-hour floods the readings saves a shuffle. The tables are the same either way.
+        """
+        stage = partial(latest_versions_by_date, may_be_flooded=may_be_flooded)
         with self.releases.draft() as folder:
             keep = partial(self.store_table, folder)
-            return open_to_sql(derive_tables(readings, registry, settings, keep, latest_versions_by_date), models, keep)
+            return open_to_sql(derive_tables(readings, registry, settings, keep, stage), models, keep)
 
     def open(self) -> dict[str, DataFrame]:
         """The tables of the last finished build, open to SQL."""

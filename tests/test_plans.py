@@ -6,7 +6,10 @@ from unittest.mock import patch
 import pytest
 
 from airledger.plans import warehouse as building
+from airledger.plans.landing import ParsedLog
 from airledger.queries import analysis, history, jobs, landing, serving, warehouse
+from airledger.queries.snapshot import Snapshot
+from tests.comparing import assert_same
 
 
 def final_plan(rows) -> str:
@@ -26,13 +29,22 @@ def test_versions_are_reduced_before_the_shuffle_and_the_clock_reaches_the_scan(
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_a_build_shuffles_the_readings_once_between_parsed_lines_and_stored_facts(spark, data_dir):
+def build_with_plans(spark, data_dir) -> tuple[dict, dict[str, str]]:
     with patch.object(building, "store", side_effect=building.store) as store:
-        jobs.warehouse_build(spark, data_dir)
+        tables = jobs.prepared_job(Snapshot(spark, data_dir)).run("transform").tables
     stored = {call.args[1].name: call.args[0] for call in store.mock_calls}
-    plans = {name: rows._jdf.queryExecution().executedPlan().toString() for name, rows in stored.items()}
+    return tables, {name: rows._jdf.queryExecution().executedPlan().toString() for name, rows in stored.items()}
+
+
+def test_a_build_shuffles_the_readings_once_unless_a_city_hour_floods_the_log(spark, data_dir):
+    tables, plans = build_with_plans(spark, data_dir)
     assert [len(re.findall(r"\bExchange ", plans[name])) for name in ("stg_readings", "fact_hourly")] == [1, 0]
 
+    with patch.object(ParsedLog, "is_flooded", return_value=True):
+        flooded, plans = build_with_plans(spark, data_dir)
+    assert re.search(r"WindowGroupLimit .* Partial", plans["stg_readings"].rpartition("Exchange ")[2])
+    assert_same(flooded["fact_hourly"], tables["fact_hourly"])
+
 
 def test_a_question_about_pm2_5_reads_no_other_measure(spark, data_dir):
     assert "pm10" not in final_plan(analysis.weekend_by_region(spark, data_dir))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from airledger.plans.landing import MalformedLog, import_log, read_log
+from airledger.plans.landing import VERSIONS_PER_TASK, MalformedLog, ParsedLog, import_log, read_log
 from airledger.session import small_table
 from airledger.sources.files import Location
 from airledger.sources.raw_folder import RawFolder
@@ -183,6 +183,13 @@ def test_a_folder_without_log_files_is_an_error(root, tmp_path):
         RawFolder(root).log_lines()
 
 
+def test_parsing_notices_a_city_hour_that_floods_the_log(root, tmp_path):
+    others = [line(f"city {number}", f"{OLD}T01:00") for number in range(30_000)]
+    for lines, flooded in [([], False), (others, False), (others + others[:1] * VERSIONS_PER_TASK, True)]:
+        (tmp_path / f"{OLD}.jsonl").write_text("\n".join(lines))
+        assert ParsedLog(RawFolder(root)).is_flooded() == flooded
+
+
 def test_bad_lines_are_quarantined_and_stop_only_a_strict_read(root):
     folder, quarantine = RawFolder(root / "raw"), WholeTable(root / "quarantine")
     append(folder, OLD, line("a", f"{OLD}T01:00"), line(None, f"{OLD}T01:00"), "")
