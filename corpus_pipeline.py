@@ -15,6 +15,7 @@ from airledger.llm.queries import PASSAGE_WORDS, PIECE_MODEL, read_table, tokeni
 from airledger.llm.tasks import in_steps
 
 NEAR_COPY_PERCENT = 80
+SCRAP_PERCENT = 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,17 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of runs of lines and of long passages, and bring ``n_chars`` up to date.
 
-    A document that loses every word goes. One that is repeated enough to be a near copy loses only whole lines, which
-    leaves more of it for the next stage to recognise.
+    A document goes if it loses every word. So does one that is cut inside its lines and keeps under ``SCRAP_PERCENT``
+    of its characters: these are the scraps of a near copy, which the next stage could no longer recognise.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    share = NEAR_COPY_PERCENT / 100
-    cleaned = line_dedup.remove_repeated_runs(rows, passage_words=PASSAGE_WORDS, max_passage_share=share)
+    cleaned = line_dedup.remove_repeated_runs(rows, passage_words=PASSAGE_WORDS)
     is_untouched = F.size("removed_lines") + F.col("n_cut_words") == 0
+    is_scraps = (F.col("n_cut_words") > 0) & (F.length("text") < SCRAP_PERCENT / 100 * F.length("row.text"))
+    kept = cleaned.where(is_untouched | F.col("text").rlike(r"\S") & ~is_scraps)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text")))
-    return cleaned.where(is_untouched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
