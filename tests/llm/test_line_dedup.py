@@ -75,7 +75,7 @@ def words_by_line(text: str | None) -> list[list[bytes]]:
 
 
 @pytest.mark.parametrize("width", [4, 50])
-def test_passages_are_cut_as_by_brute_force_wherever_lines_break(spark, width):
+def test_passages_are_cut_as_by_brute_force_wherever_lines_break(spark, small_blocks, width):
     chance = random.Random(3)
     stock = [prose(chance, words).split() for words in (49, 50, 51, 300, 300)] + [["la"] * 90]
 
@@ -95,11 +95,11 @@ def test_passages_are_cut_as_by_brute_force_wherever_lines_break(spark, width):
     assert all(text == texts[doc_id] for doc_id, text, lines, cut in found if not lines and not cut)
 
 
-def test_passages_spare_near_copies_repeated_rows_and_rows_without_an_id(spark):
+def test_passages_are_cut_from_near_copies_but_not_from_repeated_rows_or_rows_without_an_id(spark):
     passage = "a b c d e f"
     texts = [passage, passage, f"my own  {passage} words", f"{passage} more", f"no id {passage} here"]
     rows = documents(spark, texts, ids=[1, 1, 2, 3, None]).withColumn("n_cut_words", F.lit("old"))
-    cleaned = remove_repeated_runs(rows, passage_words=5, max_passage_share=0.8).collect()
-    expected = [(0, texts[4], 0), (1, passage, 0), (1, passage, 0), (2, "my own  words", 6), (3, texts[3], 0)]
+    cleaned = remove_repeated_runs(rows, passage_words=5).collect()
+    expected = [(0, texts[4], 0), (1, passage, 0), (1, passage, 0), (2, "my own  words", 6), (3, "more", 6)]
     assert sorted((row.doc_id or 0, row.text, row.n_cut_words) for row in cleaned) == expected
     assert all(row[name] == name for row in cleaned for name in CLASHING_NAMES if name != "removed_lines")

@@ -11,6 +11,10 @@ from tests.building import rows_of
 from tests.llm.corpora import by_id, prose, write_tables
 
 
+def edited(text: str, every: int) -> str:
+    return " ".join(f"edit{place}" if place % every == 0 else word for place, word in enumerate(text.split(" "), 1))
+
+
 def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     chance = random.Random(12)
     item, passage = prose(chance, 25), prose(chance, 60)
@@ -18,12 +22,13 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     labels = [(doc_id, int(doc_id < 20)) for doc_id in texts]
     texts |= {100: f"nitwit {prose(chance, 200)}", 101: f"first\n{passage}", 102: f"{passage}\nsecond", 103: texts[50]}
     texts |= {104: f"{texts[51]} more", 105: f"{prose(chance, 90)} {item}", 106: None, 107: "", 108: "calm " * 50_000}
+    texts |= {109: texts[52].upper(), 110: edited(texts[53], every=50)}
     with_odd_ids = [*texts.items(), (99, texts[99]), (None, "no id")]
     rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in with_odd_ids]
     folder = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     docs = original = queries.read_table(spark, folder, "documents")
-    for (_, stage), caught in zip(corpus_pipeline.STAGES, [{*range(20), 100}, {103}, {104}, {105}]):
+    for (_, stage), caught in zip(corpus_pipeline.STAGES, [{*range(20), 100}, {103, 104}, {109, 110}, {105}]):
         before, docs = by_id(docs), materialize(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes and before.keys() - by_id(docs).keys() == caught
     assert rows_of(docs.exceptAll(original), "doc_id", "text", "n_chars") == [(102, "second", 6)]
@@ -32,7 +37,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     encoded = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id", "ids", "text")
     kept = [(doc_id, text or "") for doc_id, text in rows_of(docs, "doc_id", "text")]
     assert encoded == [(doc_id, library.encode(text), text) for doc_id, text in kept]
-    assert len(encoded) == len(rows) - 24
+    assert len(encoded) == len(rows) - 26
 
 
 def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark, tmp_path):
@@ -46,6 +51,17 @@ def test_a_passage_inside_a_line_stays_only_in_its_first_document(spark, tmp_pat
     assert rows_of(cleaned, "doc_id", "text", "n_chars") == expected
 
 
+def test_a_document_that_is_mostly_repeated_keeps_no_passage(spark, tmp_path):
+    chance = random.Random(15)
+    first, second, own = prose(chance, 300), prose(chance, 300), prose(chance, 40)
+    excerpt = " ".join(first.split()[100:190])
+    texts = [f"{first}\n{second}", f"{first}\n{edited(second, every=120)}", f"see {excerpt}", f"{own} {excerpt}"]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    folder = write_tables(spark, tmp_path, documents=rows)
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert rows_of(cleaned, "doc_id", "text") == [(0, texts[0]), (3, own)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids", "text"] and result.collect() == []
