@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.arrays import contiguous, from_binary, mix, run_bounds, to_binary
 from airledger.llm.tasks import Columns, batch_maker, map_partitions, text_blocks
+from airledger.sources.scratch import materialize
 
 BLOCK_BYTES = 6 * 2**20
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
@@ -76,12 +77,14 @@ def ask_buckets(
     relay: Relay,
     finish: Finish,
     schema: str,
+    follow_up: Callable[[dict[str, pa.Array], np.ndarray, int], Questions] | None = None,
 ) -> DataFrame:
     """Run the exchange over rows of ``doc_id`` and ``text``.
 
     ``ask`` takes a block and the number of buckets. ``answer`` takes the questions that reached a bucket, one binary
     value for each block, and returns one binary value for each. ``finish`` takes what a block set aside and the bytes
     of its answers, in the order of its questions. Beyond ``MAX_DIRECT_BUCKETS``, all questions go through ``relay``.
+    With ``follow_up``, each block makes further questions from its first answers, and ``finish`` gets the second ones.
 
     Partitions are sorted before they are cut, so a task that runs again forms the same blocks. Every message bears its
     block's seal, so an input that changes between attempts fails instead of giving wrong rows.
@@ -94,11 +97,18 @@ def ask_buckets(
     def send(batches):
         for number, block in enumerate(text_blocks(batches, block_bytes)):
             sender = block["partition"][0].as_py() * _BLOCKS_PER_PARTITION + number
-            yield _messages(sender, ask(block, buckets), regions)
+            questions = ask(block, buckets)
+            yield _messages(sender, questions._replace(aside={**questions.aside, "block": np.array([sender])}), regions)
+
+    def send_again(aside: dict[str, pa.Array], answers: np.ndarray) -> Columns:
+        return _messages(aside["block"][0].as_py(), follow_up(aside, answers, buckets), regions)
 
     ordered = documents.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
     respond = partial(_relayed, relay, regions) if regions > 1 else partial(_answered, answer)
-    return _round_trip(map_partitions(ordered, send, _MESSAGE), respond, finish, schema)
+    messages = map_partitions(ordered, send, _MESSAGE)
+    if follow_up:
+        messages = materialize(_round_trip(messages, respond, send_again, _MESSAGE))
+    return _round_trip(messages, respond, finish, schema)
 
 
 def _round_trip(

@@ -1,11 +1,8 @@
 """Deleting runs of lines that have occurred before, by winnowing over line hashes.
 
-A window is a shortest run of lines that is long enough to count. Its smallest line hash is its fingerprint, so two
-texts that share a long enough run are certain to share a fingerprint within it (Schleimer, Wilkerson and Aiken,
-"Winnowing: local algorithms for document fingerprinting", 2003). Positions with the same fingerprint are then extended
-backwards and forwards over their windows. They are grouped by what the extension reads instead of being compared in
-pairs, so a line that a third of the corpus holds costs no more than any other. ``word_runs`` carries the search on into
-lines that are only partly repeated.
+A window is a shortest run of lines that is long enough to count, and its smallest line hash is its fingerprint.
+``winnowing`` joins the fingerprints' positions and extends the matches. In the same pass, ``word_runs`` carries the
+search on into lines that are only partly repeated.
 """
 
 from functools import partial
@@ -16,25 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import bounds_of, owners, ranges, run_bounds, to_lists
-from airledger.llm.tasks import Columns, id_and_text, in_steps, map_blocks, text_key, valid_text, with_findings
+from airledger.llm.arrays import bounds_of, mix, owners
+from airledger.llm.tasks import id_and_text, in_steps, text_key, valid_text, with_findings
 from airledger.llm.text import Tokens, hash_strings
-from airledger.llm.word_runs import cut_passages, later_passages
-from airledger.sources.scratch import materialize
-
-_WINDOW_FIELDS = ("offset", "size", "first_line", "last_line")
-_POSITION = (
-    "doc_id long, text_key long, fingerprint long, around array<long>, "
-    f"windows array<struct<{', '.join(f'{name} int' for name in _WINDOW_FIELDS)}>>"
-)
+from airledger.llm.winnowing import Grain, Windows, later_spans
+from airledger.llm.word_runs import cut_passages, passage_windows
 
 
 def remove_repeated_runs(
-    documents: DataFrame,
-    min_lines: int = 3,
-    min_words: int = 30,
-    passage_words: int | None = None,
-    max_passage_share: float = 1.0,
+    documents: DataFrame, min_lines: int = 3, min_words: int = 30, passage_words: int | None = None
 ) -> DataFrame:
     """Return every row with repeated runs deleted from ``text``, and their line numbers from 0 in ``removed_lines``.
 
@@ -44,8 +31,7 @@ def remove_repeated_runs(
 
     With ``passage_words``, that many successive words also go if they occur under a smaller id, wherever the lines of
     either text break. A line that loses words is trimmed, one that loses all is removed, and the added ``n_cut_words``
-    counts those that went only for this reason. A document is spared these cuts if such passages make up more than
-    ``max_passage_share`` of its words, so that a later search for near copies can drop it instead of finding scraps.
+    counts those that went only for this reason.
 
     Null and empty texts and rows without ``doc_id`` stay as they are, and texts of any length are searched whole. A
     repeated row is the same document and gets the same result; different texts under one id rank by their hashes. An
@@ -54,13 +40,16 @@ def remove_repeated_runs(
     if min_lines < 1 or min_words < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("a run needs at least one line and one word")
     rows = id_and_text(documents, text_key()).where("doc_id IS NOT NULL")
-    # The cuts grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
-    cuts = in_steps(rows.sparkSession, partial(_later_runs, rows, min_lines, min_words)).hint("merge")
+    grains = {"lines": Grain(partial(_line_windows, min_lines, min_words), within_id=True)}
+    if passage_words is not None:
+        grains["words"] = Grain(partial(passage_windows, passage_words), within_id=False)
+    # The spans grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
+    spans = in_steps(rows.sparkSession, partial(later_spans, rows, grains)).hint("merge")
+    cuts = ("doc_id", "text_key", "flatten(transform(lines, run -> sequence(run.start, run.end - 1))) AS removed_lines")
     if passage_words is None:
-        marked = with_findings(documents, cuts)
+        marked = with_findings(documents, spans.selectExpr(*cuts))
     else:
-        passages = in_steps(rows.sparkSession, partial(later_passages, rows, passage_words))
-        marked = _without_passages(documents, cuts, passages, passage_words, max_passage_share)
+        marked = _without_passages(with_findings(documents, spans.selectExpr(*cuts, "words AS n_cut_words")))
     # Wrapping the lines in an array binds them to a name, so that the text is split once and not once per line.
     rewritten = """transform(array(split(text, '\n')), lines -> array_join(
         transform(array_except(sequence(0, size(lines) - 1), removed_lines), line -> lines[line]), '\n'))[0]"""
@@ -72,70 +61,38 @@ def remove_repeated_runs(
     )
 
 
-def _without_passages(
-    documents: DataFrame, cuts: DataFrame, passages: DataFrame, width: int, max_share: float
-) -> DataFrame:
+def _without_passages(marked: DataFrame) -> DataFrame:
     # The spans and the outcome pass through the column that they end in, so that no other name can clash.
-    findings = cuts.join(passages.withColumnRenamed("spans", "n_cut_words"), ["doc_id", "text_key"], "full")
-    outcome = cut_passages(valid_text(), F.col("removed_lines"), F.col("n_cut_words"), width, max_share)
-    cut = with_findings(documents, findings.hint("merge")).withColumn("n_cut_words", outcome)
+    cut = marked.withColumn("n_cut_words", cut_passages(valid_text(), F.col("removed_lines"), F.col("n_cut_words")))
     changed = {name: F.coalesce(f"n_cut_words.{name}", name) for name in ("text", "removed_lines")}
     return cut.withColumns({**changed, "n_cut_words": F.coalesce("n_cut_words.words", F.lit(0))})
 
 
-def _later_runs(rows: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    positions = materialize(map_blocks(rows, partial(_winnow, min_lines, min_words), _POSITION))
-    shared = materialize(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    matched = positions.join(shared, "fingerprint").selectExpr("*", "inline(windows)")
-    extended = materialize(
-        matched.selectExpr(
-            "fingerprint",
-            "xxhash64(slice(around, offset + 1, size)) AS run",
-            "struct(doc_id, text_key, first_line, last_line) AS place",
-        )
-    )
-    runs = extended.groupBy("fingerprint", "run").agg(F.min("place").alias("earliest"), F.count("*").alias("times"))
-    later = extended.join(materialize(runs.where("times > 1")), ["fingerprint", "run"]).where("place > earliest")
-    lines = F.expr("array_sort(array_distinct(flatten(collect_set(sequence(first_line, last_line)))))")
-    return later.select("place.*").groupBy("doc_id", "text_key").agg(lines.alias("removed_lines"))
-
-
-def _winnow(min_lines: int, min_words: int, block: pa.RecordBatch) -> Columns:
-    """One row per selected line: its hash, the hashes around it, and the windows that selected it."""
-    by_document = pc.split_pattern(block["text"].fill_null(""), "\n")
+def _line_windows(min_lines: int, min_words: int, texts: pa.Array) -> Windows:
+    """The windows over the lines that have words. Each also covers the blank lines below its last."""
+    by_document = pc.split_pattern(texts.fill_null(""), "\n")
     all_lines, all_bounds = pc.ascii_trim_whitespace(by_document.values), by_document.offsets.to_numpy()
     words = np.diff(Tokens.between_spaces(all_lines).bounds)
     filled = np.flatnonzero(words)
     hashes, bounds = hash_strings(all_lines)[filled], np.searchsorted(filled, all_bounds)
     document = owners(bounds)
     numbers = filled - all_bounds[document]
-    last_blanks = np.minimum(np.append(filled, len(words))[1:], all_bounds[document + 1]) - 1 - all_bounds[document]
+    next_numbers = np.minimum(np.append(filled, len(words))[1:], all_bounds[document + 1]) - all_bounds[document]
 
-    starts, ends = _windows(words[filled], bounds[document], bounds[document + 1], min_lines, min_words)
-    smallest = starts
+    starts, ends = _shortest_runs(words[filled], bounds[document], bounds[document + 1], min_lines, min_words)
+    smallest, contents = starts, mix(hashes[starts])
     for step in range(1, min_lines):
-        rival = np.minimum(starts + step, ends - 1)
-        smallest = np.where(hashes[rival] <= hashes[smallest], rival, smallest)
-
-    order = np.argsort(smallest, kind="stable")
-    starts, ends, groups = starts[order], ends[order], run_bounds(smallest[order])
-    selected = smallest[order][groups[:-1]]
-    back = np.minimum.reduceat(starts, groups[:-1])
-    sizes = np.maximum.reduceat(ends, groups[:-1]) - back
-    fields = [starts - back[owners(groups)], ends - starts, numbers[starts], last_blanks[ends - 1]]
-    return (
-        block["doc_id"].take(document[selected]),
-        block["text_key"].take(document[selected]),
-        hashes[selected].view(np.int64),
-        to_lists(hashes[ranges(back, sizes)], bounds_of(sizes)),
-        to_lists(pa.StructArray.from_arrays(fields, _WINDOW_FIELDS), groups),
-    )
+        line = np.minimum(starts + step, ends - 1)
+        smallest = np.where(hashes[line] <= hashes[smallest], line, smallest)
+        contents = np.where(starts + step < ends, mix(contents + hashes[line]), contents)
+    return Windows(starts.searchsorted(bounds), numbers[starts], next_numbers[ends - 1], contents, smallest, hashes)
 
 
-def _windows(words: np.ndarray, tops: np.ndarray, bottoms: np.ndarray, min_lines: int, min_words: int):
+def _shortest_runs(words: np.ndarray, tops: np.ndarray, bottoms: np.ndarray, min_lines: int, min_words: int):
     """The shortest long enough run from each line on and up to each line, where its document has room for it."""
     line, words_before = np.arange(len(words)), bounds_of(words)
     forward = np.minimum(line + min_lines, np.searchsorted(words_before, words_before[:-1] + min_words))
     backward = np.maximum(line + 1 - min_lines, words_before.searchsorted(words_before[1:] - min_words, "right") - 1)
     fits = np.append(forward <= bottoms, (backward >= tops) & (forward[backward] != line + 1))
-    return np.append(line, backward)[fits], np.append(forward, line + 1)[fits]
+    # No such run lies strictly inside another, so their starts and their ends sort alike.
+    return np.sort(np.append(line, backward)[fits]), np.sort(np.append(forward, line + 1)[fits])

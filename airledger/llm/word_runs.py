@@ -1,100 +1,52 @@
-"""The part of line deduplication that finds repeats which begin or end inside a line, and so change its hash.
+"""The part of line deduplication that handles repeats which begin or end inside a line, and so change its hash.
 
 It is the same winnowing at a finer grain. A window is a passage of a fixed number of words, and its fingerprint is the
-smallest hash of a phrase in it. Successive windows with the same fingerprint form a stretch. Stretches are joined on
-their fingerprints, and a later copy of a whole stretch needs no further look. Only where stretches with one fingerprint
-differ is the match extended backwards and forwards, window by window, and only in the first document that holds each.
+smallest hash of a phrase in it.
 """
 
 import re
-from functools import partial
 from itertools import compress, pairwise
 from string import whitespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from airledger.llm.arrays import bounds_of, hash_windows, mix, part_sums, ranges, run_bounds
-from airledger.llm.tasks import Columns, map_blocks
+from airledger.llm.arrays import bounds_of, hash_windows, mix, ranges
 from airledger.llm.text import Tokens
-from airledger.sources.scratch import materialize
+from airledger.llm.winnowing import Windows
 
-_DOCUMENT = ["doc_id", "text_key"]
-# The windows of a row begin at the words from ``start`` up to, but not including, ``stop``.
-_WINDOWS = "doc_id long, text_key long, start int, stop int, content long"
 _CUT = "text string, removed_lines array<int>, words long"
 _WORD = re.compile(r"\S+\s*", re.ASCII)
 
 
-def later_passages(rows: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id`` and ``text_key``, the ``spans`` of its windows that also occur under a smaller id."""
-    stretches = materialize(map_blocks(rows, partial(_winnow, width), f"{_WINDOWS}, fingerprint long"))
-    matched = materialize(stretches.join(_shared(stretches, "fingerprint").drop("earliest"), "fingerprint"))
-    variants = materialize(matched.groupBy("fingerprint", "content").agg(F.min("doc_id").alias("earliest")))
-    ranked = materialize(matched.join(variants, ["fingerprint", "content"]))
+def passage_windows(width: int, texts: pa.Array) -> Windows:
+    """Every run of ``width`` words. A phrase is a third of that, so a window's first, middle and last one cover it."""
+    words, phrase_words = Tokens.between_spaces(texts), -(-width // 3)
+    phrases, bounds, _ = hash_windows(words.hashes(), words.bounds, phrase_words)
+    counts, last = np.maximum(np.diff(words.bounds) - width + 1, 0), width - phrase_words
+    firsts = ranges(bounds[:-1], counts)
+    starts = firsts - np.repeat(bounds[:-1], counts)
+    hashes = mix(mix(mix(phrases[firsts]) + phrases[firsts + last // 2]) + phrases[firsts + last])
+    selected = _window_minima(phrases, last + 1)[firsts]
+    return Windows(bounds_of(counts), starts, starts + width, hashes, selected, phrases)
 
-    divided = materialize(variants.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    contested = ranked.where("doc_id = earliest").join(divided, "fingerprint")
-    # The spans grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
-    to_extend = rows.join(materialize(_spans(contested)).hint("merge"), _DOCUMENT)
-    windows = materialize(map_blocks(to_extend, partial(_extend, width), _WINDOWS))
-    extended = windows.join(_shared(windows, "content"), "content")
-    return _spans(ranked.drop("fingerprint").unionByName(extended).where("doc_id > earliest"))
 
-
-def cut_passages(text: Column, removed_lines: Column, spans: Column, width: int, max_share: float) -> Column:
+def cut_passages(text: Column, removed_lines: Column, spans: Column) -> Column:
     """A struct of the ``text`` without its spans, ``removed_lines`` with the emptied ones, and the ``words`` cut.
 
-    Every line keeps its number, and those already in ``removed_lines`` are passed over. The result is null without
-    spans, and if they cover more than ``max_share`` of the words.
+    Every line keeps its number, and those already in ``removed_lines`` are passed over. No spans give null.
     """
     kind = to_arrow_type(StructType.fromDDL(_CUT))
 
-    def cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-        rows = ([value.as_py() for value in row] for row in zip(texts, lines, starts, stops))
-        return pa.array([_cut(width, max_share, *row) if row[0] else None for row in rows], kind)
-
-    return F.arrow_udf(cut, _CUT)(F.when(spans.isNotNull(), text), removed_lines, spans["start"], spans["stop"])
-
-
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur under several ids, each with the ``earliest`` of these."""
-    holders = rows.groupBy(key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    return materialize(holders.where("earliest < latest").drop("latest"))
-
-
-def _spans(rows: DataFrame) -> DataFrame:
-    """Gather each document's spans, of which it has no more than words."""
-    return rows.groupBy(*_DOCUMENT).agg(F.expr("collect_set(struct(start, stop)) AS spans"))
-
+    def cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (texts, lines, starts, ends)))
+        return pa.array([_cut(*row) if row[0] else None for row in rows], kind)
 
-def _winnow(width: int, block: pa.RecordBatch) -> Columns:
-    """One row per stretch, with the sum of its windows' hashes as its content."""
-    words = Tokens.between_spaces(block["text"])
-    phrases, bounds, _ = hash_windows(words.hashes(), words.bounds, _phrase_words(width))
-    firsts = ranges(bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
-    selected = _window_minima(phrases, width - _phrase_words(width) + 1)[firsts]
-
-    runs = run_bounds(selected)
-    document = np.searchsorted(bounds, firsts[runs[:-1]], "right") - 1
-    starts = firsts[runs[:-1]] - bounds[document]
-    keys = (block[name].take(document) for name in _DOCUMENT)
-    contents, fingerprints = part_sums(_window_hashes(phrases, firsts, width), runs), phrases[selected[runs[:-1]]]
-    return *keys, starts, starts + np.diff(runs), contents.view(np.int64), fingerprints.view(np.int64)
-
-
-def _phrase_words(width: int) -> int:
-    return -(-width // 3)
-
-
-def _window_hashes(phrases: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
-    """A window's first, middle and last phrase cover all its words."""
-    last = width - _phrase_words(width)
-    return mix(mix(mix(phrases[firsts]) + phrases[firsts + last // 2]) + phrases[firsts + last])
+    return F.arrow_udf(cut, _CUT)(F.when(F.size(spans) > 0, text), removed_lines, spans["start"], spans["end"])
 
 
 def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -107,26 +59,16 @@ def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return keyed.astype(np.uint32)
 
 
-def _extend(width: int, block: pa.RecordBatch) -> Columns:
-    """One row for each window of the documents' spans."""
-    words = Tokens.between_spaces(block["text"])
-    phrases, bounds, _ = hash_windows(words.hashes(), words.bounds, _phrase_words(width))
-    firsts, stops = (field.to_numpy() for field in block["spans"].flatten().flatten())
-    document = np.repeat(block["spans"].value_parent_indices().to_numpy(), stops - firsts)
-    starts = ranges(firsts, stops - firsts)
-    keys = (block[name].take(document) for name in _DOCUMENT)
-    return *keys, starts, starts + 1, _window_hashes(phrases, bounds[document] + starts, width).view(np.int64)
-
-
-def _cut(width: int, max_share: float, text: str, removed_lines: list[int] | None, starts: list[int], stops: list[int]):
+def _cut(text: str, removed_lines: list[int], starts: list[int], ends: list[int]) -> tuple[str, list[int], int]:
     lines = text.split("\n")
+    if len(removed_lines) == len(lines):
+        return "\n" * (len(lines) - 1), removed_lines, 0
     bounds = bounds_of([len(line.encode().split()) for line in lines]).tolist()
-    opened, closed = (np.bincount(edges, minlength=bounds[-1] + 1) for edges in (starts, np.add(stops, width - 1)))
-    stays = (np.cumsum(opened - closed) == 0).tolist()
-    if stays.count(False) > max_share * bounds[-1]:
-        return None
+    stays = [True] * bounds[-1]
+    for start, end in zip(starts, ends):
+        stays[start:end] = [False] * (end - start)
 
-    removed, words = set(removed_lines or ()), 0
+    removed, words = set(removed_lines), 0
     for number, (first, last) in enumerate(pairwise(bounds)):
         if number not in removed and not all(marks := stays[first:last]):
             words += marks.count(False)
