@@ -41,6 +41,12 @@ def test_deletions_equal_brute_force(spark, min_lines, min_words):
     assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(texts, min_lines, min_words)
 
 
+def test_a_line_that_every_text_holds_goes_only_within_a_repeated_run(spark, small_blocks):
+    texts = [f"heading {number % 700}\nall rights reserved\nending {number % 1050}" for number in range(3000)]
+    cleaned = remove_repeated_runs(documents(spark, texts).repartition(3))
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(texts, 3, 30)
+
+
 def test_repeated_rows_share_a_fate_and_other_columns_pass_through(spark):
     run = "one\ntwo\nthree"
     rows = documents(spark, [run, run, f"own\n{run}", "unrelated", run], ids=[1, 1, 2, 2, None])
