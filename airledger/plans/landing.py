@@ -63,13 +63,13 @@ class ParsedLog:
 
     def __init__(self, folder: RawFolder) -> None:
         outcomes = raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines()))
-        busiest = F.expr("approx_top_k(xxhash64(city_id, observed_at), 1).count AS versions")
+        busiest = F.expr("approx_top_k(if(reason IS NULL, xxhash64(city_id, observed_at), NULL), 2) AS keys")
         self._busiest = Observation()
         self._outcomes = materialize(outcomes.observe(self._busiest, busiest))
 
     def is_flooded(self) -> bool:
         """Whether one city-hour stands out with too many lines, by a fixed-size sketch that was kept while parsing."""
-        return any(versions > VERSIONS_PER_TASK for versions in self._busiest.get["versions"])
+        return any(key is not None and lines > VERSIONS_PER_TASK for key, lines in self._busiest.get["keys"])
 
     def readings(self, strict: bool = False) -> DataFrame:
         if strict and (line := raw_lines.rejected(self._outcomes).where("reason != 'null_key'").first()):

@@ -185,6 +185,7 @@ def test_a_folder_without_log_files_is_an_error(root, tmp_path):
 
 def test_parsing_notices_a_city_hour_that_floods_the_log(root, tmp_path):
     others = [line(f"city {number}", f"{OLD}T01:00") for number in range(30_000)]
+    others += [""] * (2 * VERSIONS_PER_TASK)
     for lines, flooded in [([], False), (others, False), (others + others[:1] * VERSIONS_PER_TASK, True)]:
         (tmp_path / f"{OLD}.jsonl").write_text("\n".join(lines))
         assert ParsedLog(RawFolder(root)).is_flooded() == flooded
