@@ -15,7 +15,7 @@ from airledger.llm.queries import PASSAGE_WORDS, PIECE_MODEL, read_table, tokeni
 from airledger.llm.tasks import in_steps
 
 NEAR_COPY_PERCENT = 80
-SCRAP_PERCENT = 20
+SHINGLE_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,23 +26,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of runs of lines and of long passages, and bring ``n_chars`` up to date.
 
-    A document goes if it loses every word. So does one that is cut inside its lines and keeps under ``SCRAP_PERCENT``
-    of its characters: these are the scraps of a near copy, which the next stage could no longer recognise.
+    A document goes if it loses every word. One that is cut inside its lines also goes if its uncut text is a near copy
+    by the rule of the next stage, which could no longer recognise it. Any other keeps its own words, however few.
     """
+    groups = jaccard.similar_documents(docs, shingle_words=SHINGLE_WORDS, percent=NEAR_COPY_PERCENT)
+    copies = groups.groupBy("doc_id").agg(F.expr("every(doc_id != component_id) AS is_copy")).where("is_copy")
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cleaned = line_dedup.remove_repeated_runs(rows, passage_words=PASSAGE_WORDS)
     is_untouched = F.size("removed_lines") + F.col("n_cut_words") == 0
-    is_scraps = (F.col("n_cut_words") > 0) & (F.length("text") < SCRAP_PERCENT / 100 * F.length("row.text"))
-    kept = cleaned.where(is_untouched | F.col("text").rlike(r"\S") & ~is_scraps)
+    kept = cleaned.where(is_untouched | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text")))
-    return kept.select(row.alias("row")).select("row.*")
+    judged = kept.select("doc_id", "n_cut_words", row.alias("row")).join(copies, "doc_id", "left")
+    return judged.where("n_cut_words = 0 OR is_copy IS NULL").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose 5-word shingles have a Jaccard similarity of 0.8 or more."""
-    return jaccard.drop_near_duplicates(docs, shingle_words=5, percent=NEAR_COPY_PERCENT)
+    return jaccard.drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, percent=NEAR_COPY_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

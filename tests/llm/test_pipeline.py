@@ -59,7 +59,20 @@ def test_a_document_that_is_mostly_repeated_keeps_no_passage(spark, tmp_path):
     rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
     folder = write_tables(spark, tmp_path, documents=rows)
     cleaned = corpus_pipeline.remove_repeated_lines(spark, queries.read_table(spark, folder, "documents"), folder)
-    assert rows_of(cleaned, "doc_id", "text") == [(0, texts[0]), (3, own)]
+    assert rows_of(cleaned, "doc_id", "text") == [(0, texts[0]), (2, "see"), (3, own)]
+
+
+def test_a_cut_document_goes_only_if_its_uncut_text_is_a_near_copy(spark, tmp_path):
+    chance = random.Random(16)
+    passages, own, source = [prose(chance, 60) for _ in range(3)], prose(chance, 30), prose(chance, 400)
+    originals = [*(f"{prose(chance, 80)} {passage}" for passage in passages), source]
+    # The edits are made up for the test. They are so close that over a third of the near copy is not cut.
+    near_copy = " ".join([edited(" ".join(source.split()[:160]), every=40), *source.split()[160:]])
+    texts = [*originals, " ".join([own, *passages]), near_copy]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    folder = write_tables(spark, tmp_path, documents=rows)
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([*originals, own]))
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
