@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm import templates
-from airledger.llm.arrays import hash_windows, to_lists
+from airledger.llm.arrays import hash_windows
 from airledger.llm.tasks import (
     Columns,
     id_and_text,
@@ -32,8 +32,10 @@ FILTER_BITS_PER_WINDOW = 1024
 MAX_FILTER_BITS = 2**28
 
 _WINDOW = (
-    "doc_id long, text_key long, is_template boolean, hash long, place int, size int, terms int, slots array<long>"
+    "doc_id long, text_key long, is_template boolean, hash long, place int, size int, terms int, "
+    "slots array<long>, words array<long>"
 )
+_OCCURRENCE = ("doc_id", "text_key", "item_id", "item_key", "is_template", "terms", "shift")
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,9 @@ class Matching:
     An item that is shorter than a window must occur whole, and one of under ``min_item_terms`` is too common to mean
     anything. ``min_consistency`` is the least ratio of distinct slot values to distinct substitutions in an occurrence;
     it is below 1 because two numbers of an item may be equal by chance.
+
+    Any table of figures fits a run of slots, so an occurrence needs words enough for half a window: either within one
+    window, or that many different ones over its whole length.
     """
 
     window: int = 8
@@ -79,8 +84,8 @@ def _findings(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         distinct_items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
         items = materialize(_windows(distinct_items, matching, [matching.window]))
         count, widths = items.agg(F.count("*"), F.collect_set("size")).first()
-        candidates = _windows(documents, matching, widths, _bit_filter(items, count))
-        return _best_items(_occurrences(candidates, items, matching), matching)
+        candidates = materialize(_windows(documents, matching, widths, _bit_filter(items, count)).drop("words"))
+        return _best_items(_occurrences(_matches(candidates, items), matching), matching)
 
     return in_steps(documents.sparkSession, compute)
 
@@ -95,23 +100,47 @@ def _bit_filter(items: DataFrame, count: int) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
 
-def _occurrences(candidates: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The item's terms that each consistent occurrence covers. An occurrence has no more windows than its item."""
-    joined = candidates.alias("found").join(items.alias("item"), ["is_template", "hash"])
-    matches = joined.selectExpr(
+def _matches(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of equal windows. One without words is looked up only at shifts where one with words has matched.
+
+    That loses no occurrence, and keeps every table in the corpus from meeting every list of figures in the benchmark.
+    """
+    found = candidates.selectExpr("is_template", "hash", "struct(*) AS found")
+    wanted = items.selectExpr("is_template", "hash", "struct(*) AS item")
+    worded = found.where("size(found.slots) < found.size").join(wanted, ["is_template", "hash"]).select("found", "item")
+    anchor = ("found.doc_id", "found.text_key", "item.text_key AS item_key", "found.place - item.place AS shift")
+    anchors = worded.where("item.is_template").selectExpr(*anchor).distinct()
+    expected = anchors.join(wanted.where("size(item.words) = 0").select("item"), F.expr("item_key = item.text_key"))
+    in_place = """doc_id <=> found.doc_id AND text_key = found.text_key
+                  AND item.place + shift = found.place AND item.hash = found.hash"""
+    wordless = expected.join(found.where("size(found.slots) = found.size").select("found"), F.expr(in_place))
+    return worded.union(wordless.select(worded.columns))
+
+
+def _occurrences(matches: DataFrame, matching: Matching) -> DataFrame:
+    """The item's terms that each consistent occurrence covers. An occurrence has no more windows than its item.
+
+    A list of figures repeats values by chance, so an occurrence is also judged without its windows of mostly slots.
+    """
+    windows = matches.selectExpr(
         "found.doc_id",
         "found.text_key",
         "item.doc_id AS item_id",
         "item.text_key AS item_key",
-        "is_template",
+        "item.is_template",
         "item.terms",
         "found.place - item.place AS shift",
         "sequence(item.place, item.place + item.size - 1) AS covered",
         "zip_with(item.slots, found.slots, (old, new) -> named_struct('old', old, 'new', new)) AS swaps",
+        "item.words",
+        "2 * size(item.words) >= item.size AS is_wordy",
     )
-    gathered = matches.groupBy(*matches.columns[:-2]).agg(_union_of("covered"), _union_of("swaps"))
+    extent = "explode(if(is_template AND is_wordy, array('whole', 'wordy'), array('whole'))) AS extent"
+    figures = (*map(_union_of, ("covered", "swaps", "words")), F.expr("bool_or(is_wordy) AS is_wordy"))
+    gathered = windows.selectExpr("*", extent).groupBy(*_OCCURRENCE, "extent").agg(*figures)
+    telling = gathered.where(f"is_wordy OR 2 * size(words) >= least({matching.window}, terms)")
     values = "least(size(array_distinct(swaps.old)), size(array_distinct(swaps.new)))"
-    return gathered.where(f"{values} >= {matching.min_consistency} * size(swaps)")
+    return telling.where(f"{values} >= {matching.min_consistency} * size(swaps)")
 
 
 def _best_items(occurrences: DataFrame, matching: Matching) -> DataFrame:
@@ -139,15 +168,15 @@ def _block_windows(
     for block in text_blocks(batches):
         for is_template, reading in zip((False, True), templates.read(block["text"])):
             for width in widths:
-                text, *figures = _telling_windows(reading, width, matching, bit_filter)
+                text, *figures = _passing_windows(reading, width, matching, bit_filter)
                 keys = block["doc_id"].take(text), block["text_key"].take(text)
                 yield *keys, np.full(len(text), is_template), *figures
 
 
-def _telling_windows(
+def _passing_windows(
     reading: templates.Reading, width: int, matching: Matching, bit_filter: Broadcast | None
 ) -> Columns:
-    """The windows that pass the filter, except those that are mostly slots, which any table of figures would fit."""
+    """The windows that pass the filter, of the texts that are long enough to be or to hold an item."""
     hashes, _, starts = hash_windows(reading.symbols(), reading.bounds, width)
     hashes = hashes.view(np.int64)
     if bit_filter is not None:
@@ -158,7 +187,6 @@ def _telling_windows(
     text = np.searchsorted(reading.bounds, starts, "right") - 1
     terms = np.diff(reading.bounds)[text]
     sizes = np.minimum(terms, width)
-    slots, slot_bounds = reading.slots(starts, sizes)
-    kept = np.flatnonzero((2 * np.diff(slot_bounds) <= sizes) & (terms >= matching.min_item_terms))
+    kept = np.flatnonzero(terms >= matching.min_item_terms)
     columns = (text, hashes, starts - reading.bounds[text], sizes, terms)
-    return *(column[kept] for column in columns), to_lists(slots, slot_bounds).take(kept)
+    return *(column[kept] for column in columns), *reading.slots_and_words(starts[kept], sizes[kept])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airledger.llm.arrays import bounds_of, mix, part_sums, places_in, ranges
+from airledger.llm.arrays import bounds_of, mix, part_sums, places_in, ranges, to_lists
 from airledger.llm.text import Tokens, hash_strings, word_set
 
 WORD, NUMBER, UNIT, NAME = range(4)
@@ -51,11 +51,11 @@ class Reading:
         symbols[slots] = mix(self.kinds[slots])
         return symbols
 
-    def slots(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The values that fill the slots of each given window, as a ragged array."""
-        terms = ranges(starts, sizes)
-        is_slot = self.kinds[terms] != WORD
-        return self.values[terms[is_slot]], bounds_of(part_sums(is_slot, bounds_of(sizes)))
+    def slots_and_words(self, starts: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+        """The values that fill the slots of each given window, and those of its other terms, as two arrays of lists."""
+        terms, windows = ranges(starts, sizes), bounds_of(sizes)
+        values, is_slot = self.values[terms], self.kinds[terms] != WORD
+        return [to_lists(values[chosen], bounds_of(part_sums(chosen, windows))) for chosen in (is_slot, ~is_slot)]
 
 
 def read(texts: pa.Array) -> tuple[Reading, Reading]:

@@ -66,6 +66,29 @@ def test_coverage_is_the_share_of_the_item_and_odd_texts_are_clean(verdicts):
     assert [verdict[1] for verdict in verdicts[len(CASES) :]] == [False] * len(odd_texts())
 
 
+def test_short_and_number_dense_questions_are_found_with_other_values(spark):
+    def listed(numbers) -> str:
+        return ", ".join(map(str, numbers))
+
+    run = "{} runs {} in {} minutes. How fast does {} run?".format
+    mean = "What is the mean of {}?".format
+    shares = "{} has {}, {} gets {}, {} takes {}, {} gives {}.".format
+    dice = "If {0} throws a die again and again, which face does {0} see most often in {1}?".format
+    items = [run("Tom", "5 km", 20, "Tom"), mean(listed(range(20))), dice("Tom", listed([1, 2, 3] * 6))]
+    items.append(shares("Tom", "1 kg", "Ann", "2 kg", "Bob", "3 kg", "Cyd", "4 kg"))
+    cases = {
+        run("Ann", "8 miles", 50, "Ann"): (0, 1.0, True),
+        mean(listed(range(50, 70))): (1, 1.0, True),
+        dice("Ann", listed([1, 2, 3, 1, 5, 6] * 3)): (2, 20 / 34, True),
+        shares("Dan", "5 lb", "Eve", "6 lb", "Fay", "7 lb", "Gus", "8 lb"): (3, 1.0, True),
+        "Ann swims 8 miles in 50 minutes. How fast does Ann run?": (None, None, None),
+        f"a table of {listed(range(50, 90))}": (None, None, None),
+    }
+    benchmark = small_table(spark, list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, [f"we ask: {text} and so on" for text in cases]), benchmark)
+    assert [verdict[3:] for verdict in rows_of(found)] == list(cases.values())
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, benchmark_items):
     rows = documents(spark, [SHORT, SHORT, "clean", f"{SHORT} {ORIGINAL}", "clean"], ids=[1, 1, 1, None, None])
     found = rows_of(find_contamination(rows, benchmark_items), "doc_id", "n_items", "item_id")
