@@ -62,11 +62,12 @@ def proposed_cells(facts: DataFrame, cities: DataFrame) -> DataFrame:
 def near_twins(facts: DataFrame, cities: DataFrame, min_hours: int = 48, min_percent: int = 80) -> DataFrame:
     """Cities in different cells whose PM2.5 is equal on most hours where both have a value.
 
-    Reported counts are exact. A pair is missed only if it agrees on none of the many triples of hours that
-    either city asks about. That does not depend on how many other cities there are, or how alike.
+    Reported counts are exact, and every pair of two sparse series is found. Another is missed only if it agrees on
+    none of the many triples of hours that either city asks about. That does not depend on how many other cities
+    there are, or how alike.
     """
     index = SeriesIndex(facts.where("pm2_5 IS NOT NULL"), cities, ["pm2_5"])
-    alike = index.agreeing_somewhere().where(
+    alike = index.agreeing_somewhere(min_hours * min_percent // 100).where(
         f"shared_hours >= {min_hours} AND 100 * equal_hours >= {min_percent} * shared_hours"
     )
     return index.city_pairs(alike).drop("cell_a", "cell_b")

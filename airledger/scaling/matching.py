@@ -6,7 +6,7 @@ while joining all cities on the hour is quadratic. The search has three steps:
 1. Cities whose histories are identical become one *series*.
 2. Series are cut into *blocks* of four hours. Two of them are candidates if they agree on all hours that
    they share within some block, which is an equi-join on a hash of those hours. Series that need only be
-   alike meet on triples of hours instead.
+   alike meet on triples of hours instead, and sparse ones also on single hours.
 3. Candidates are compared over their whole history.
 """
 
@@ -112,8 +112,11 @@ class SeriesIndex:
         found.append(self._identical_among(entries))
         return self._with_own_pairs(reduce(DataFrame.union, found))
 
-    def agreeing_somewhere(self) -> DataFrame:
-        """The pairs of series that are equal at three hours that one of them asks about. No crowd is thinned."""
+    def agreeing_somewhere(self, min_equal_hours: int) -> DataFrame:
+        """The pairs of series that are equal at three hours that one of them asks about. No crowd is thinned.
+
+        Two sparse series may share no such triple, so they also pair if they are equal at any ``min_equal_hours``.
+        """
         hourly = self._hourly()
         asked = materialize(_telling_triples(hourly))
         times = ["at", "second", "third"]
@@ -125,7 +128,10 @@ class SeriesIndex:
         answers = materialize(triples.select(key.alias("key"), "series", "hours", "side", *times))
         questions = answers.join(asked, ["series", *times], "left_semi").withColumn("probing", F.lit(True))
         entries = _contested(questions.unionByName(answers.withColumn("probing", F.lit(False))))
-        return self._with_own_pairs(self._matches(entries, skew.is_crowded(entries, ["key"])))
+        crowded = skew.is_crowded(entries, ["key"])
+        sparse_pairs = materialize(_often_equal(_of_sparse_series(hourly), min_equal_hours))
+        pairs = _meetings(entries, crowded).union(sparse_pairs).distinct()
+        return self._with_own_pairs(self._compared(pairs, crowded or skew.is_crowded(sparse_pairs, ["series_a"])))
 
     def city_pairs(self, series_pairs: DataFrame) -> DataFrame:
         """Expand pairs of series to the pairs of their cities that lie in different cells."""
@@ -173,15 +179,7 @@ class SeriesIndex:
         return _all_equal(self._matches(self._thinned(entries) if crowded else entries, crowded))
 
     def _matches(self, entries: DataFrame, crowded: bool) -> DataFrame:
-        """The compared pairs of series that meet on a key, the shorter first, unless they share a side and a hub."""
-        a, b = (
-            entries.where(role).selectExpr("key", f"struct(hours, series) AS {end}", f"struct(side, hubs) AS of_{end}")
-            for end, role in (("a", "probing"), ("b", "NOT probing"))
-        )
-        unlike = F.expr("of_a.side != of_b.side OR (of_a.hubs & of_b.hubs) = 0")
-        met = skew.join_unlike(a, b, "key", "of_b", unlike) if crowded else a.join(b, "key").where(unlike)
-        ends = ("least(a, b).series AS series_a", "greatest(a, b).series AS series_b")
-        return self._compared(met.selectExpr(*ends).distinct(), crowded)
+        return self._compared(_meetings(entries, crowded).distinct(), crowded)
 
     def _thinned(self, entries: DataFrame) -> DataFrame:
         """Break up the keys that unrelated series share, as all do in a block where the feed was down.
@@ -253,6 +251,34 @@ def _contested(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(keys, "key", "left_semi"))
 
 
+def _meetings(entries: DataFrame, crowded: bool) -> DataFrame:
+    """The pairs of series that meet on a key, the shorter first, unless they share a side and a hub."""
+    a, b = (
+        entries.where(role).selectExpr("key", f"struct(hours, series) AS {end}", f"struct(side, hubs) AS of_{end}")
+        for end, role in (("a", "probing"), ("b", "NOT probing"))
+    )
+    unlike = F.expr("of_a.side != of_b.side OR (of_a.hubs & of_b.hubs) = 0")
+    met = skew.join_unlike(a, b, "key", "of_b", unlike) if crowded else a.join(b, "key").where(unlike)
+    return met.selectExpr("least(a, b).series AS series_a", "greatest(a, b).series AS series_b")
+
+
+def _of_sparse_series(hourly: DataFrame) -> DataFrame:
+    """All hours of the series that are not dense in some year."""
+    dated = hourly.select("series", "at", slot_number("at", _YEAR_HOURS).alias("year"))
+    close = F.lead("at", 2).over(Window.partitionBy("series", "year").orderBy("at")) == F.col("at") + hours(2)
+    shares = dated.withColumn("close", close.cast("int")).groupBy("series", "year").agg(F.avg("close").alias("share"))
+    return hourly.join(materialize(shares.where(f"share < {DENSE_SHARE}")), "series", "left_semi")
+
+
+def _often_equal(hourly: DataFrame, min_equal_hours: int) -> DataFrame:
+    """Every pair of series from different sides that is equal at so many hours, the shorter first."""
+    keyed = materialize(hourly.selectExpr("xxhash64(at, value) AS key", "struct(hours, series) AS holder", "side"))
+    a, b = (keyed.toDF("key", end, f"side_{end}") for end in "ab")
+    met = skew.join_unlike(a, b, "key", "side_b", F.expr("side_a != side_b")).where("a < b")
+    counted = met.groupBy(F.expr("a.series AS series_a"), F.expr("b.series AS series_b")).count()
+    return counted.where(F.col("count") >= min_equal_hours).drop("count")
+
+
 def _telling_triples(hourly: DataFrame) -> DataFrame:
     """The three hours ``at``, ``second`` and ``third`` that each series asks about; fewer would match by chance.
 

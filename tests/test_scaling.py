@@ -200,6 +200,17 @@ def test_near_twins_are_found_in_a_crowd_and_between_sparse_series(spark):
     assert found[-3:] == sparse
 
 
+@pytest.mark.parametrize("rows_per_slice", [200, 1], ids=["plain", "salted"])
+def test_near_twins_are_found_between_different_cadences(spark, rows_per_slice):
+    feeds = {"every 2": (2, 0.0), "every 5": (5, 0.0), "unrelated": (5, 0.5)}
+    rows = []
+    for name, (step, offset) in feeds.items():
+        rows += series(name, ago(700), [None if hour % step else hour + offset for hour in range(600)])
+    with patch("airledger.scaling.skew.ROWS_PER_SLICE", rows_per_slice):
+        found = twins.near_twins(facts(spark, rows), cities(spark, *feeds))
+    assert rows_of(found) == [("every 2", "every 5", 60, 60)]
+
+
 def test_medians_are_exact_where_a_sketch_is_not(spark):
     values = np.random.default_rng(8).lognormal(size=40_000)
     schema = "city_id string, observed_at timestamp_ntz, pm2_5 double"
