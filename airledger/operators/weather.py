@@ -24,7 +24,7 @@ def correlations(facts: DataFrame, settings: Settings) -> DataFrame:
         .select("*", F.posexplode(F.array(*map(WAREHOUSE_NAME.get, WEATHER_MEASURES))).alias("weather_no", "weather"))
         .selectExpr("*", "nvl2(weather, air, null) AS x", "nvl2(air, weather, null) AS y")
         .groupBy("city_id", "air_no", "weather_no")
-        .agg(F.expr("count(x) AS pairs"), F.expr(f"if({defined}, corr(x, y), null) AS correlation"))
+        .agg(F.expr("count(x) AS pairs"), F.expr(f"if({defined}, {_pearson('x', 'y')}, null) AS correlation"))
         .select(
             "city_id",
             F.get(F.lit(list(AIR_MEASURES)), "air_no").alias("air_measure"),
@@ -79,3 +79,11 @@ def regressions(facts: DataFrame, settings: Settings, min_hours: int = 48) -> Da
             "beta_t * pt + beta_h * ph + beta_w * pw AS r_squared",
         )
     )
+
+
+def _pearson(a: str, b: str) -> str:
+    """SQL for the correlation of two columns that are null together; null if either is constant.
+
+    ``corr`` divides by zero in that case, and an aggregate is evaluated even where a condition discards its value.
+    """
+    return f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
