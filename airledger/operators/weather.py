@@ -51,7 +51,7 @@ def regressions(facts: DataFrame, settings: Settings, min_hours: int = 48) -> Da
         F.expr("count(*) AS sample_size"),
         *(F.expr(f"avg({v}) AS mean_{v}") for v in "pthw"),
         *(F.expr(f"if({varies}, stddev_pop({v}), null) AS sd_{v}") for v in "pthw"),
-        *(F.expr(f"if({varies}, corr({a}, {b}), null) AS {a}{b}") for a, b in combinations("pthw", 2)),
+        *(F.expr(f"if({varies}, {_pearson(a, b)}, null) AS {a}{b}") for a, b in combinations("pthw", 2)),
     )
     determinant = "1 + 2 * th * tw * hw - th * th - tw * tw - hw * hw"
     return (

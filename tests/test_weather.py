@@ -24,3 +24,9 @@ def test_a_constant_measure_has_no_correlation(stuck_and_moving):
         ("pm10", 60, pytest.approx(1)),
         ("pm2_5", 60, None),
     ]
+
+
+def test_a_constant_measure_has_no_fit(stuck_and_moving):
+    moving, stuck = rows_of(weather.regressions(stuck_and_moving, SETTINGS))
+    assert moving[1:] == pytest.approx((60, 1, 2, 3, 4, 1))
+    assert stuck == ("stuck", 60, None, None, None, None, None)
