@@ -1,4 +1,8 @@
-"""Dates on which a feed changed for good, as after a change to the upstream model."""
+"""Dates on which a feed changed for good, as after a change to the upstream model.
+
+A series is stored and shuffled as one row with the parallel arrays ``dates``, ``values`` and ``weights``, which the
+calendar bounds. Its days become rows only inside the task that aggregates them.
+"""
 
 import math
 from functools import reduce
@@ -11,6 +15,7 @@ from airledger.models.anomalies import comparable
 from airledger.operators.staging import measures_of, plausible_only
 from airledger.operators.star import with_city
 from airledger.quality.feed_faults import MAD_SCALE
+from airledger.scaling.ranking import first_per
 from airledger.settings import Settings
 from airledger.sources.scratch import materialize
 
@@ -34,8 +39,12 @@ LOCAL_WEATHER_LOG = math.log(1.6)
 # In normal data, the 15th and 85th percentiles are this many standard deviations apart.
 _MIDDLE_SIGMAS = 2.073
 
-_SERIES = ["city_id", "measure_name", "aspect"]
-_DAY = ["date_key", "measure_name", "aspect"]
+# Days take ten times the space as rows that they take in arrays, so tasks are sized by them and not by shuffled bytes.
+DAYS_PER_TASK = 500_000
+
+_KIND = ["measure_name", "aspect"]
+_SERIES = ["city_id", *_KIND]
+_ARRAYS = {"dates": "date_key", "values": "value", "weights": "weight"}
 _FULL_DAY = 24**2
 
 
@@ -52,9 +61,14 @@ def lasting_steps(
     not undone within twice ``min_days``, which rules out storms. A city's step that is no larger than local weather
     needs twice the strength.
     """
+    city_series = materialize(_city_series(facts, cities, settings))
+    days = city_series.agg(F.sum(F.size("dates"))).first()[0] or 0
+    tasks = max(math.ceil(days / DAYS_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
     # This is the evidence that the weakest step that counts would give between the shortest stretches.
-    days = _segmented(_daily_series(facts, cities, settings), min_days, min_strength * math.sqrt(min_days / 2))
-    beside_cuts = days.selectExpr("*", "stack(2, since, true, until, false) AS (shift_date, is_after)")
+    stretches = _segmented(_differences(city_series, cities, tasks), min_days, min_strength * math.sqrt(min_days / 2))
+    beside_cuts = _as_days(stretches.repartition(tasks, *_SERIES)).selectExpr(
+        "*", "stack(2, since, true, until, false) AS (shift_date, is_after)"
+    )
     figures = (
         "count_if(NOT is_after) AS days_before",
         "count_if(is_after) AS days_after",
@@ -90,103 +104,173 @@ def _could_be_local_weather() -> Column:
     return F.col("city_id").isNotNull() & (F.abs("change") <= reach)
 
 
-def _segmented(days: DataFrame, min_days: int, min_evidence: float) -> DataFrame:
-    """Add each series' ``noise``, and the cuts ``since`` and ``until`` which a day's stretch lasts; null at the ends.
+def _segmented(series: DataFrame, min_days: int, min_evidence: float) -> DataFrame:
+    """The stretches beside the cuts, with their series' ``noise`` and the cuts ``since`` and ``until`` which they last.
 
     The noise comes from the median difference between successive days, which no number of steps can inflate.
     """
-    series = Window.partitionBy(*_SERIES)
-    moves = days.withColumn("move", F.abs(F.col("value") - F.lag("value").over(series.orderBy("date_key"))))
-    noise = F.greatest(F.median("move").over(series) * MAD_SCALE / math.sqrt(2), F.lit(MIN_NOISE))
+    moves = "transform(slice(values, 2, size(values)), (value, i) -> abs(value - values[i]))"
+    noise = F.greatest(F.col("median") * MAD_SCALE / math.sqrt(2), F.lit(MIN_NOISE))
     no_cut = F.lit(None).cast("date")
-    remaining = moves.withColumns({"noise": noise, "since": no_cut, "until": no_cut}).drop("move")
+    whole = _with_median(series, moves).withColumns({"noise": noise, "since": no_cut, "until": no_cut})
+    remaining = _halves(_with_cut(whole, min_days, 0))
 
     settled: list[DataFrame] = []
     while not (settled and remaining.isEmpty()):
-        stretches = materialize(_cut_once(remaining, min_days, min_evidence if settled else 0))
+        stretches = materialize(_with_cut(remaining, min_days, min_evidence))
         settled.append(stretches.where("cut IS NULL"))
-        remaining = stretches.where("cut IS NOT NULL").drop("cut")
+        remaining = _halves(stretches)
     return reduce(DataFrame.union, settled)
 
 
-def _cut_once(days: DataFrame, min_days: int, min_evidence: float) -> DataFrame:
-    """Cut each stretch where its two weighted means differ most significantly, if they do so enough."""
-    in_time = Window.partitionBy(*_SERIES, "since").orderBy("date_key")
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    sums = {"days": F.count("*"), "mass": F.sum("weight"), "total": F.expr("sum(weight * value)")}
-    sides = days.select(
-        "*",
-        *(total.over(earlier).alias(f"{name}_before") for name, total in sums.items()),
-        *((total.over(whole) - total.over(earlier)).alias(f"{name}_after") for name, total in sums.items()),
+def _with_cut(stretches: DataFrame, min_days: int, min_evidence: float) -> DataFrame:
+    """Add after how many days a stretch's two weighted means differ most significantly, if they do so enough."""
+    sums = _with_figures(
+        stretches,
+        mass="aggregate(weights, 0L, (so_far, weight) -> so_far + weight)",
+        total="aggregate(zip_with(weights, values, (w, v) -> w * v), 0D, (so_far, term) -> so_far + term)",
     )
-    evidence = F.expr(
-        f"""if(least(days_before, days_after) >= {min_days},
-               abs(try_divide(total_after, mass_after) - try_divide(total_before, mass_before)) / noise
-                   * sqrt(mass_before / {_FULL_DAY} * mass_after / (mass_before + mass_after)), null)"""
-    )
-    best = F.max(F.when(evidence >= min_evidence, F.struct(evidence, "date_key"))).over(whole)
-    return sides.select(*days.columns, best["date_key"].alias("cut")).withColumns(
-        {"since": F.expr("if(date_key >= cut, cut, since)"), "until": F.expr("if(date_key < cut, cut, until)")}
+    evidence = f"""if(least(before.days, size(dates) - before.days) >= {min_days},
+        abs(try_divide(total - before.total, mass - before.mass) - try_divide(before.total, before.mass)) / noise
+            * sqrt(before.mass / {_FULL_DAY} * (mass - before.mass) / mass), null)"""
+    best = f"""aggregate(
+        values,
+        struct(0 AS days, 0L AS mass, 0D AS total, double('{min_evidence}') AS evidence, int(null) AS cut),
+        (before, value) -> struct(
+            before.days + 1 AS days,
+            before.mass + weights[before.days] AS mass,
+            before.total + weights[before.days] * value AS total,
+            greatest({evidence}, before.evidence) AS evidence,
+            if({evidence} >= before.evidence, before.days, before.cut) AS cut),
+        whole -> whole.cut)"""
+    return _with_figures(sums, cut=best).drop("mass", "total")
+
+
+def _halves(stretches: DataFrame) -> DataFrame:
+    """The two parts of each stretch that has a ``cut``."""
+    first, second = (
+        ", ".join(f"slice({name}, {extent}) AS {name}" for name in _ARRAYS)
+        for extent in ("1, cut", "cut + 1, size(dates) - cut")
     )
+    halves = f"struct(since, dates[cut] AS until, {first}), struct(dates[cut] AS since, until, {second})"
+    return stretches.where("cut IS NOT NULL").selectExpr(*_SERIES, "noise", f"inline(array({halves}))")
 
 
-def _daily_series(facts: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
-    """One ``value`` and ``weight`` per series and day, as a difference from the area that explains the series best."""
-    city_days = materialize(_centred(with_city(_city_days(facts, settings), cities, "aqi_grid")))
-    network = materialize(_daily_medians(city_days))
+def _differences(city_series: DataFrame, cities: DataFrame, tasks: int) -> DataFrame:
+    """Each city's series as differences from the area that explains it best, and the series of the network."""
+    network = materialize(_as_series(_daily_medians(city_series.repartition(tasks, "aqi_grid")), *_KIND))
     # Centring again keeps a city that covers only one side of a network-wide step from displacing its area's median.
-    local = city_days.join(network, _DAY).withColumn("value", F.expr("value - usual")).select(city_days.columns)
-    in_areas = with_city(materialize(_centred(local)), _with_areas(cities), "area")
-
-    medians = materialize(_daily_medians(in_areas.dropna(subset="area"), "area").where(f"cells >= {MIN_AREA_CELLS}"))
-    differences = (
-        in_areas.join(medians, ["area", *_DAY], "left")
-        .withColumn("value", F.expr("value - coalesce(usual, 0)"))
-        .repartition(*_SERIES)
-        .withColumn("unexplained", F.var_pop("value").over(Window.partitionBy(*_SERIES, "area")))
-        .withColumn("rank", F.rank().over(Window.partitionBy(*_SERIES).orderBy("unexplained", "area")))
+    local = materialize(_centred(_less_usual(city_series, network)))
+
+    in_areas = with_city(local, _with_areas(cities), "area")
+    area_days = _daily_medians(in_areas.repartition(3 * tasks, "area", *_KIND), "area")
+    medians = materialize(_as_series(area_days.where(f"cells >= {MIN_AREA_CELLS}"), "area", *_KIND))
+
+    # A null area is the whole network, whose median is already taken off.
+    options = _less_usual(in_areas, medians, "area").unionByName(local, allowMissingColumns=True)
+    variances = _with_figures(options, mean="aggregate(values, 0D, (so_far, v) -> so_far + v) / size(values)").select(
+        *_SERIES,
+        "area",
+        F.expr("aggregate(values, 0D, (so_far, v) -> so_far + (v - mean) * (v - mean)) / size(values) AS unexplained"),
     )
-    own = differences.where("rank = 1").select(*_SERIES, "date_key", "value", "weight")
-    shared = network.selectExpr(*_DAY, "usual AS value", "usual_weight AS weight")
-    return own.unionByName(shared, allowMissingColumns=True)
+    best = first_per(variances, _SERIES, ["unexplained", "area"])
+    own = _less_usual(local.join(best, _SERIES), medians, "area").select(*_SERIES, *_ARRAYS)
+    return own.unionByName(network, allowMissingColumns=True)
 
 
 def _with_areas(cities: DataFrame) -> DataFrame:
-    """A city's areas are its region and its one-degree squares on two staggered grids. Null is the whole network."""
+    """A city's areas are its region and its one-degree squares on two staggered grids."""
     squares = (
         F.when(is_located(), F.expr(f"concat_ws(' ', {shift}, floor(latitude + {shift}), floor(longitude + {shift}))"))
         for shift in (0, 0.5)
     )
-    areas = F.array(F.lit(None), F.expr("'region ' || governorate"), *squares)
-    return cities.withColumn("area", F.explode(F.array_distinct(areas)))
+    areas = F.array(F.expr("'region ' || governorate"), *squares)
+    return cities.withColumn("area", F.explode(F.array_distinct(areas))).dropna(subset="area")
+
+
+def _daily_medians(series: DataFrame, *within: str) -> DataFrame:
+    """The usual ``value`` and ``weight`` of each day, counting each measurement cell once."""
+    day = ["date_key", *within, *_KIND]
+    cells = _as_days(series).groupBy(*day, "aqi_grid").agg(F.expr("avg(value) AS v"), F.expr("max(weight) AS w"))
+    figures = ("percentile_approx(v, 0.5) AS value", "ceil(avg(w)) AS weight", "count(*) AS cells")
+    return cells.groupBy(*day).agg(*map(F.expr, figures))
+
+
+def _less_usual(series: DataFrame, usual: DataFrame, *within: str) -> DataFrame:
+    """Subtract the ``usual`` series of the same kind, on the days that it has. A series keeps its own days."""
+    beside = usual.selectExpr(*within, *_KIND, "dates AS usual_dates", "values AS usual")
+    # Without a hole before it, a date's place follows from the first date and need not be searched.
+    offset = "datediff(day, usual_dates[0])"
+    place = f"if(get(usual_dates, {offset}) = day, {offset}, int(array_position(usual_dates, day)) - 1)"
+    differences = f"transform(dates, (day, i) -> values[i] - coalesce(get(usual, {place}), 0))"
+    return (
+        series.join(beside, [*within, *_KIND], "left")
+        .withColumn("values", F.expr(f"if(usual IS NULL, values, {differences})"))
+        .drop("usual_dates", "usual")
+    )
+
 
+def _centred(series: DataFrame) -> DataFrame:
+    values = F.expr("transform(values, value -> value - median)")
+    return _with_median(series, "values").withColumn("values", values).drop("median")
 
-def _daily_medians(days: DataFrame, *within: str) -> DataFrame:
-    """The ``usual`` value of each day, counting each measurement cell once."""
-    cells = days.groupBy(*within, *_DAY, "aqi_grid").agg(F.expr("avg(value) AS value"), F.expr("max(weight) AS weight"))
-    figures = ("percentile_approx(value, 0.5) AS usual", "ceil(avg(weight)) AS usual_weight", "count(*) AS cells")
-    return cells.groupBy(*within, *_DAY).agg(*map(F.expr, figures))
 
+def _with_median(series: DataFrame, numbers: str) -> DataFrame:
+    """Add the ``median`` of an array; null if it is empty."""
+    median = "0.5D * get(ranked, int((size(ranked) - 1) / 2)) + 0.5D * get(ranked, int(size(ranked) / 2))"
+    return _with_figures(_with_figures(series, ranked=f"sort_array({numbers})"), median=median).drop("ranked")
 
-def _centred(days: DataFrame) -> DataFrame:
-    return days.withColumn("value", F.col("value") - F.median("value").over(Window.partitionBy(*_SERIES)))
 
+def _with_figures(rows: DataFrame, **figures: str) -> DataFrame:
+    """Add columns that are computed once per row. A plain column could be inlined into a loop over the days."""
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in figures.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
-def _city_days(facts: DataFrame, settings: Settings) -> DataFrame:
-    """Each day's level and spread. A day weighs the square of its hours."""
+
+def _as_series(days: DataFrame, *keys: str) -> DataFrame:
+    in_time = days.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*_ARRAYS.values()))).alias("days"))
+    return in_time.select(*keys, *(F.col("days")[field].alias(name) for name, field in _ARRAYS.items()))
+
+
+def _as_days(series: DataFrame) -> DataFrame:
+    return series.select("*", F.inline(F.arrays_zip(*_ARRAYS)).alias(*_ARRAYS.values())).drop(*_ARRAYS)
+
+
+def _city_series(facts: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
+    """Each city's daily levels and spreads, centred on their medians. A day weighs the square of its hours.
+
+    One shuffle by city serves every step, and facts that are already partitioned by city need none.
+    """
     measures = measures_of(facts)
     per_measure = (
-        f"""struct('{name}' AS measure_name, least(count({name}) * count({name}), {_FULL_DAY}) AS weight,
-                   avg({name}) AS level, ln(stddev_pop({name}) + {MIN_NOISE}D) AS spread)"""
+        f"""struct(least(count({name}) * count({name}), {_FULL_DAY}) AS weight,
+                   avg({name}) AS level, ln(stddev_pop({name}) + {MIN_NOISE}D) AS spread) AS {name}"""
         for name in measures
     )
-    return (
-        plausible_only(facts, settings)
+    measured_days = (
+        f"""struct('{name}' AS measure_name,
+                   filter(transform(days, day -> struct(day.date_key AS date_key, day.{name} AS figures)),
+                          day -> day.figures.weight > 0) AS days)"""
+        for name in measures
+    )
+    days = (
+        plausible_only(facts.repartition("city_id"), settings)
         .selectExpr("city_id", "date_key", *(f"{comparable(name)} AS {name}" for name in measures))
         .groupBy("city_id", "date_key")
-        .agg(F.expr(f"array({', '.join(per_measure)}) AS measures"))
-        .select("city_id", "date_key", F.inline("measures"))
-        .where("weight > 0")
-        .unpivot(["city_id", "date_key", "measure_name", "weight"], ["level", "spread"], "aspect", "value")
+        .agg(*map(F.expr, per_measure))
+    )
+    return _centred(
+        with_city(days, cities, "aqi_grid")
+        .groupBy("city_id", "aqi_grid")
+        .agg(F.sort_array(F.collect_list(F.struct("date_key", *measures))).alias("days"))
+        .selectExpr("city_id", "aqi_grid", f"inline(array({', '.join(measured_days)}))")
+        .where("size(days) > 0")
+        .selectExpr(
+            "city_id",
+            "aqi_grid",
+            "measure_name",
+            "days.date_key AS dates",
+            "days.figures.weight AS weights",
+            "stack(2, 'level', days.figures.level, 'spread', days.figures.spread) AS (aspect, values)",
+        )
     )

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from airledger.functions.numeric import finite, within
 from airledger.functions.temporal import moment
 from airledger.scaling.ranking import first_per
+from airledger.scaling.skew import crowded_keys
 from airledger.schemas import MEASURES, READING_COLUMNS, READING_KEY, VERSION_KEY, WAREHOUSE_NAME
 from airledger.settings import Settings
 
+# A city with more rows than this does not reach one task with all its versions.
+MAX_ROWS_PER_CITY = 200_000
+
 
 def typed_readings(raw_readings: DataFrame, through: str = MEASURES[-1]) -> DataFrame:
     """Rows that have both keys, with measures under their warehouse names and non-finite values as null.
@@ -57,6 +61,18 @@ def latest_versions_by_date(readings: DataFrame, may_be_flooded: bool = True) ->
     return latest_versions(dealt, ["date_key", "share", *READING_KEY]).drop("date_key", "share")
 
 
+def latest_versions_by_city(readings: DataFrame) -> DataFrame:
+    """Like ``latest_versions``, but a city's hours end up together, so grouping them takes no further shuffle.
+
+    Cities that flood the log are first reduced to one version per hour, which the calendar bounds.
+    """
+    crowded = crowded_keys(readings, ["city_id"], MAX_ROWS_PER_CITY)
+    if crowded is not None:
+        ordinary, flooding = (readings.join(crowded, "city_id", how) for how in ("left_anti", "left_semi"))
+        readings = ordinary.unionByName(latest_versions(flooding))
+    return latest_versions(readings.repartition("city_id"))
+
+
 def observed(readings: DataFrame, as_of: datetime) -> DataFrame:
     """Leave out forecasts: the hours after ``as_of``. A table stored by date skips the later dates."""
     past = readings.where(F.col("observed_at") <= moment(as_of))

@@ -68,4 +68,4 @@ def long_term_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_term_source_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of each feed's level or spread over the whole history, the earlier readings included."""
     data = Snapshot(spark, data_dir)
-    return shifts.lasting_steps(data.long_term_facts(), data.cities, data.settings)
+    return shifts.lasting_steps(data.facts_by_city("raw_readings", "earlier_readings"), data.cities, data.settings)

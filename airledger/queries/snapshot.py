@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators.staging import latest_versions, observed, typed_readings
+from airledger.operators.staging import latest_versions, latest_versions_by_city, observed, typed_readings
 from airledger.operators.star import city_dimension, hourly_facts
 from airledger.plans.refresh import Site
 from airledger.plans.warehouse import Keep, derive_tables, keep_nothing
@@ -60,6 +60,12 @@ class Snapshot:
         readings = self.readings().union(typed_readings(self.table("earlier_readings")))
         return observed(hourly_facts(latest_versions(readings), self.cities, self.settings), self.settings.as_of)
 
+    def facts_by_city(self, *logs: str) -> DataFrame:
+        """The observed facts of the named tables of readings, with each city's hours in one partition."""
+        readings = typed_readings(reduce(DataFrame.union, map(self.table, logs)))
+        facts = hourly_facts(latest_versions_by_city(readings), self.cities, self.settings)
+        return observed(facts, self.settings.as_of)
+
     def warehouse(self, keep: Keep = keep_nothing) -> dict[str, DataFrame]:
         return derive_tables(self.readings(), self.table("city_registry"), self.settings, keep)
 
