@@ -56,7 +56,7 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest dates on which each feed's level or spread changed, and whether it changed for good."""
     data = Snapshot(spark, data_dir)
-    return shifts.lasting_steps(data.observed_facts(), data.cities, data.settings)
+    return shifts.lasting_steps(data.facts_by_city("raw_readings"), data.cities, data.settings)
 
 
 def long_term_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
