@@ -52,10 +52,13 @@ def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable) -> Landed:
 
 
 def import_log(raw_readings: DataFrame, folder: RawFolder, undated: Location) -> None:
-    """Append a typed log to the raw folder as it is. Rows without an hour have no day and go to ``undated``."""
+    """Append a typed log to the raw folder as it is. Rows without an hour have no day and go to ``undated``.
+
+    As JSON a log is thirty times its size in Parquet, so its pieces are written with gzip.
+    """
     dated = raw_lines.to_lines(raw_lines.as_feed_text(raw_readings.where("observed_at IS NOT NULL")))
     others = raw_readings.where("observed_at IS NULL").write.mode("append")
-    concurrently(folder.spark, [lambda: folder.append(dated), lambda: others.parquet(undated.path)])
+    concurrently(folder.spark, [lambda: folder.append(dated, "gzip"), lambda: others.parquet(undated.path)])
 
 
 class ParsedLog:

@@ -120,15 +120,18 @@ class RawFolder:
         reader = arriving_files(self.spark, files_per_batch).option("ignoreMissingFiles", True)
         return _with_origin(reader.options(**_TEXT_OPTIONS).text(self.root.path)).select("file_name", "line_text")
 
-    def append(self, lines: DataFrame) -> list[str]:
-        """Add each ``line_text`` to the plain file of its ``obs_date``, and return the dates that grew."""
+    def append(self, lines: DataFrame, codec: str = "none") -> list[str]:
+        """Add each ``line_text`` to the plain file of its ``obs_date``, and return the dates that grew.
+
+        With a ``codec`` the new pieces are stored compressed. They are read and archived like any others.
+        """
         pieces = (
             lines.select(F.concat("obs_date", F.lit(PLAIN_ENDING)).alias("file_name"), "line_text")
             .hint("rebalance", "file_name")
             .withColumn("piece", _piece(F.spark_partition_id()))
         )
         with self._staging() as staging:
-            added = self._publish(_write_pieces(pieces, staging / "plain", "none"), after=self._listing())
+            added = self._publish(_write_pieces(pieces, staging / "plain", codec), after=self._listing())
         return [segment.file_name.removesuffix(PLAIN_ENDING) for segment in added]
 
     def restore(self, lines: DataFrame) -> RawFolder:

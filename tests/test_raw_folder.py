@@ -204,3 +204,14 @@ def test_bad_lines_are_quarantined_and_stop_only_a_strict_read(root):
     ]
     with pytest.raises(MalformedLog, match=f"not_object in {OPEN}"):
         read_log(folder, quarantine, strict=True)
+
+
+def test_an_imported_log_is_stored_compressed_and_can_be_archived(spark, root):
+    folder = RawFolder(root / "raw")
+    log = raw_log(spark, [reading(f"city {number}", ago(200), pm2_5=1.5) for number in range(300)])
+    import_log(log, folder, root / "undated")
+    texts = rows_of(folder.log_lines(), "line_text")
+    assert len(texts) == 300
+    assert sum(folder.file_sizes().values()) < sum(len(text) for (text,) in texts) / 5
+    assert folder.compact(SETTINGS.first_plain_day)
+    assert rows_of(folder.log_lines(), "line_text") == texts
