@@ -4,6 +4,8 @@ A response body holds parallel arrays under ``hourly``. A *fetch* is one city in
 response from each feed. Only bodies are shuffled; their hours stay in the task that unpacks them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +20,21 @@ _FEED_OF = {measure: feed for feed, measures in FEEDS.items() for measure in mea
 
 
 def response_hours(responses: DataFrame, verbatim: bool = False) -> DataFrame:
-    """One row per string in ``hourly.time``, with its ``index`` and the feed's own measures at that index.
+    """One row per distinct string in ``hourly.time``, with its last ``index`` and the feed's own measures there.
 
     Measures are doubles: quoted numbers count, and junk and non-finite values are null. With ``verbatim``
     they stay JSON values, so that the raw folder receives what the feed said rather than our reading of it.
     """
-    element, read = ("variant", F.col) if verbatim else ("string", parse_measure)
-    hourly = ", ".join(["time: array<variant>", *(f"{name}: array<{element}>" for name in FEED_MEASURES)])
-    own_series = (
-        f"coalesce(if(feed = '{feed}', parsed.hourly.{name}, null), array()) AS {name}"
-        for name, feed in _FEED_OF.items()
-    )
+    own_series = (f"if(feed = '{feed}', hourly.{name}, null) AS {name}" for feed in FEEDS for name in FEEDS[feed])
     kept = [name for name in responses.columns if name in RESPONSE_KEY]
-    hours = (
-        with_json_object(responses.select(*kept, "body"), "body", f"hourly: struct<{hourly}>", "parsed")
-        .selectExpr(*kept, "parsed.hourly.time", *own_series)
-        .select(*kept, F.posexplode(F.arrays_zip("time", *FEED_MEASURES)).alias("index", "hour"))
-        .where("schema_of_variant(hour.time) = 'STRING'")
-    )
-    measures = (read(f"hour.{name}").alias(name) for name in FEED_MEASURES)
-    return hours.select(*kept, "index", F.expr("cast(hour.time AS string) AS observed_at"), *measures)
+    parsed = _with_hourly(responses.selectExpr(*kept, "body AS hourly"), "hourly", FEED_MEASURES, verbatim)
+    return _as_hours(parsed.selectExpr(*kept, "hourly_times AS times", *own_series), kept, verbatim)
 
 
 def response_rows(payloads: DataFrame) -> DataFrame:
     """One row per response and hour. A repeated hour takes its last index, and redeliveries add nothing."""
     responses = first_per(_known_feeds(payloads), ["response_id"], ["feed"])
-    return response_hours(responses).groupBy(*RESPONSE_KEY, "observed_at").agg(*_last_values())
+    return response_hours(responses).select(*RESPONSE_KEY, "observed_at", *FEED_MEASURES)
 
 
 def usable_responses(payloads: DataFrame) -> DataFrame:
@@ -102,6 +93,35 @@ def _with_usable(payloads: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", "parsed IS NOT NULL AS usable")
 
 
+def _with_hourly(rows: DataFrame, body: str, measures: Sequence[str], verbatim: bool) -> DataFrame:
+    """Replace the column ``body`` by its hourly arrays, and add their times as ``<body>_times``.
+
+    A time is null where it is no string or comes again later. Repeats are thus settled within one response, and no
+    task has to hold the hours of all its responses to group them.
+    """
+    element = "variant" if verbatim else "string"
+    hourly = ", ".join(["time: array<variant>", *(f"{name}: array<{element}>" for name in measures)])
+    texts = "transform(_parsed.hourly.time, t -> if(schema_of_variant(t) = 'STRING', cast(t AS string), null))"
+    last_ones = """if(size(array_distinct(_texts)) = size(_texts), _texts,
+        transform(_texts, (t, i) -> if(array_contains(slice(_texts, i + 2, size(_texts)), t), null, t)))"""
+    return (
+        with_json_object(rows, body, f"hourly: struct<{hourly}>", "_parsed")
+        .withColumn("_texts", F.expr(texts))
+        .withColumn(f"{body}_times", F.explode(F.array(F.expr(last_ones))))
+        .withColumn(body, F.col("_parsed.hourly"))
+        .drop("_parsed", "_texts")
+    )
+
+
+def _as_hours(series: DataFrame, kept: Sequence[str], verbatim: bool) -> DataFrame:
+    """One row for each of the ``times`` that is not null, with the elements of the measures' arrays at its index."""
+    read = F.col if verbatim else parse_measure
+    arrays = (F.coalesce(name, F.array()).alias(name) for name in FEED_MEASURES)
+    hours = series.select(*kept, F.posexplode(F.arrays_zip("times", *arrays)).alias("index", "hour"))
+    measures = (read(f"hour.{name}").alias(name) for name in FEED_MEASURES)
+    return hours.where("hour.times IS NOT NULL").select(*kept, "index", F.expr("hour.times AS observed_at"), *measures)
+
+
 def _last_values() -> list[Column]:
     return [
         F.expr(f"max_by({name}, index) FILTER (WHERE feed = '{feed}') AS {name}") for name, feed in _FEED_OF.items()

@@ -94,3 +94,10 @@ def test_each_line_is_a_reading_or_has_its_first_reason(spark):
         ("a", None, None),
     ]
     assert raw_lines.rejected(parsed).count() == 5
+
+
+def test_repeated_hours_are_settled_without_grouping_the_hours(spark):
+    body = {"time": [ONE, TWO, ONE, None, 7], "pm2_5": [1, 2, None, 4, 5]}
+    hours = ingest.response_rows(payloads(spark, [response(1, "a", "air", body)]))
+    assert rows_of(hours, "observed_at", "pm2_5") == [(ONE, None), (TWO, 2.0)]
+    assert "Aggregate" not in hours._jdf.queryExecution().optimizedPlan().toString()
