@@ -16,8 +16,6 @@ from airledger.schemas import FEED_MEASURES, FEEDS, RAW_FIELDS
 FETCH_KEY = ("city_id", "ingested_at")
 RESPONSE_KEY = ("response_id", "city_id", "feed", "ingested_at")
 
-_FEED_OF = {measure: feed for feed, measures in FEEDS.items() for measure in measures}
-
 
 def response_hours(responses: DataFrame, verbatim: bool = False) -> DataFrame:
     """One row per distinct string in ``hourly.time``, with its last ``index`` and the feed's own measures there.
@@ -49,20 +47,18 @@ def merge_feeds(usable: DataFrame, verbatim: bool = False) -> DataFrame:
     ``skipped_fetches`` lists those.
     """
     earliest = (F.expr(f"min_by(body, response_id) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS)
-    labelled_bodies = ", ".join(f"'{feed}', {feed}" for feed in FEEDS)
-    responses = (
-        usable.groupBy(*FETCH_KEY)
-        .agg(*earliest)
-        .dropna(subset=list(FEEDS))
-        .selectExpr(*FETCH_KEY, f"stack({len(FEEDS)}, {labelled_bodies}) AS (feed, body)")
-    )
-    return (
-        response_hours(responses, verbatim)
-        .groupBy(*FETCH_KEY, "observed_at")
-        .agg(F.expr("bool_or(feed = 'air') AS has_air"), *_last_values())
-        .where("has_air")
-        .select(*RAW_FIELDS)
+    fetches = usable.groupBy(*FETCH_KEY).agg(*earliest).dropna(subset=list(FEEDS))
+    for feed, measures in FEEDS.items():
+        fetches = _with_hourly(fetches, feed, measures, verbatim)
+    places = """transform(air_times, (hour, i) ->
+                    if(get(weather_times, i) = hour, i, int(array_position(weather_times, hour)) - 1))"""
+    aligned = fetches.withColumn("places", F.expr(places)).selectExpr(
+        *FETCH_KEY,
+        "air_times AS times",
+        *(f"air.{name}" for name in FEEDS["air"]),
+        *(f"transform(places, place -> get(weather.{name}, place)) AS {name}" for name in FEEDS["weather"]),
     )
+    return _as_hours(aligned, FETCH_KEY, verbatim).select(*RAW_FIELDS)
 
 
 def skipped_fetches(payloads: DataFrame) -> DataFrame:
@@ -120,9 +116,3 @@ def _as_hours(series: DataFrame, kept: Sequence[str], verbatim: bool) -> DataFra
     hours = series.select(*kept, F.posexplode(F.arrays_zip("times", *arrays)).alias("index", "hour"))
     measures = (read(f"hour.{name}").alias(name) for name in FEED_MEASURES)
     return hours.where("hour.times IS NOT NULL").select(*kept, "index", F.expr("hour.times AS observed_at"), *measures)
-
-
-def _last_values() -> list[Column]:
-    return [
-        F.expr(f"max_by({name}, index) FILTER (WHERE feed = '{feed}') AS {name}") for name, feed in _FEED_OF.items()
-    ]

@@ -101,3 +101,11 @@ def test_repeated_hours_are_settled_without_grouping_the_hours(spark):
     hours = ingest.response_rows(payloads(spark, [response(1, "a", "air", body)]))
     assert rows_of(hours, "observed_at", "pm2_5") == [(ONE, None), (TWO, 2.0)]
     assert "Aggregate" not in hours._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_feeds_are_lined_up_without_grouping_the_hours(spark):
+    air = response(1, "a", "air", {"time": [ONE, TWO, THREE], "pm2_5": [1, 2, 3]})
+    weather = response(2, "a", "weather", {"time": [ONE, THREE, ONE], "temperature_2m": [10, 30, 11]})
+    hours = merged(spark, air, weather)
+    assert rows_of(hours, "pm2_5", "temperature_2m") == [(1.0, 11.0), (2.0, None), (3.0, 30.0)]
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
