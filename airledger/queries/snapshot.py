@@ -11,6 +11,7 @@ from airledger.operators.star import city_dimension, hourly_facts
 from airledger.plans.refresh import Site
 from airledger.plans.warehouse import Keep, derive_tables, keep_nothing
 from airledger.schemas import INPUT_TABLES, MEASURES
+from airledger.session import size_tasks_for
 from airledger.settings import Settings
 from airledger.sources.files import Location
 from airledger.sources.scratch import scratch
@@ -40,7 +41,10 @@ class Snapshot:
         return datetime.fromisoformat(self.spark.conf.get(setting, DEFAULT_TIMES[setting]))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet((self.folder / f"{name}.parquet").path)
+        location = self.folder / f"{name}.parquet"
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(location.path)
+        size_tasks_for(self.spark, location.size())
+        return rows
 
     @cached_property
     def cities(self) -> DataFrame:

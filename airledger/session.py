@@ -1,5 +1,6 @@
 """Creating a session, and small helpers that need one."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -13,6 +14,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# A reading takes about 10 bytes in Parquet and 160 in a sort, so Spark's default split of 128 MB fills 2 GB of memory.
+MAX_SPLIT_BYTES = 16 * 2**20
+STORED_BYTES_PER_PARTITION = 8 * 2**20
+
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results never depend on these settings; they only make jobs start and finish sooner.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -48,6 +56,20 @@ def get_session(config: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("airledger").config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
 
 
+def size_tasks_for(spark: SparkSession, stored_bytes: int) -> None:
+    """Make a larger Parquet table give the session more tasks rather than larger ones, on both sides of a shuffle.
+
+    To pick among versions, a task sorts all that it scans or receives. Spark has neither option for a single read, so
+    they stay set for the session. Finer settings are kept, and a small table changes nothing.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_BYTES).lower()).groups()
+    if min(stored_bytes, int(number) * 1024 ** "bkmgtp".index(unit or "b")) > MAX_SPLIT_BYTES:
+        spark.conf.set(_SPLIT_BYTES, MAX_SPLIT_BYTES)
+    partitions = -(-stored_bytes // STORED_BYTES_PER_PARTITION)
+    if partitions > int(spark.conf.get(_PARTITIONS)):
+        spark.conf.set(_PARTITIONS, partitions)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
