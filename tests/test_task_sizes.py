@@ -5,7 +5,7 @@ import re
 import pytest
 
 from airledger import session
-from airledger.queries import warehouse
+from airledger.queries import streams, warehouse
 from airledger.queries.snapshot import Snapshot
 from tests.building import ago, city, reading, write_snapshot
 
@@ -13,6 +13,7 @@ SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 SORTING_QUERIES = [
+    streams.stream_daily_city,
     warehouse.mart_latest_city,
 ]
 
