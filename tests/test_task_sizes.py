@@ -14,6 +14,7 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 
 SORTING_QUERIES = [
     streams.stream_daily_city,
+    streams.stream_guideline_alerts,
     warehouse.mart_latest_city,
 ]
 
