@@ -5,7 +5,7 @@ import re
 import pytest
 
 from airledger import session
-from airledger.queries import streams, warehouse
+from airledger.queries import serving, streams, warehouse
 from airledger.queries.snapshot import Snapshot
 from tests.building import ago, city, reading, write_snapshot
 
@@ -15,6 +15,7 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 SORTING_QUERIES = [
     streams.stream_daily_city,
     streams.stream_guideline_alerts,
+    serving.export_csv,
     warehouse.mart_latest_city,
 ]
 
