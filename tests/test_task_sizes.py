@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     streams.stream_daily_city,
     streams.stream_guideline_alerts,
     serving.export_csv,
+    warehouse.fact_hourly,
     warehouse.mart_latest_city,
 ]
 
