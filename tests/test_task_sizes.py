@@ -17,6 +17,7 @@ SORTING_QUERIES = [
     streams.stream_guideline_alerts,
     serving.export_csv,
     warehouse.fact_hourly,
+    serving.latest_worst_first,
     warehouse.mart_latest_city,
 ]
 
