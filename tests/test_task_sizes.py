@@ -5,7 +5,7 @@ import re
 import pytest
 
 from airledger import session
-from airledger.queries import quality, serving, streams, warehouse
+from airledger.queries import models, quality, serving, streams, warehouse
 from airledger.queries.snapshot import Snapshot
 from tests.building import ago, city, reading, write_snapshot
 
@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     serving.latest_worst_first,
     warehouse.mart_latest_city,
     quality.model_assertions,
+    models.pm25_imputation,
 ]
 
 
