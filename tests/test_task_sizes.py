@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     warehouse.mart_latest_city,
     quality.model_assertions,
     models.pm25_imputation,
+    models.reading_anomaly_scores,
 ]
 
 
