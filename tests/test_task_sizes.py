@@ -22,6 +22,7 @@ SORTING_QUERIES = [
     quality.model_assertions,
     models.pm25_imputation,
     models.reading_anomaly_scores,
+    warehouse.stg_readings,
 ]
 
 
