@@ -5,7 +5,7 @@ import re
 import pytest
 
 from airledger import session
-from airledger.queries import models, quality, serving, streams, warehouse
+from airledger.queries import history, models, quality, serving, streams, warehouse
 from airledger.queries.snapshot import Snapshot
 from tests.building import ago, city, reading, write_snapshot
 
@@ -23,6 +23,7 @@ SORTING_QUERIES = [
     models.pm25_imputation,
     models.reading_anomaly_scores,
     warehouse.stg_readings,
+    history.latest_as_known,
 ]
 
 
