@@ -24,6 +24,7 @@ SORTING_QUERIES = [
     models.reading_anomaly_scores,
     warehouse.stg_readings,
     history.latest_as_known,
+    streams.stream_fact_upsert,
 ]
 
 
