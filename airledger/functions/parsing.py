@@ -22,7 +22,9 @@ def parse_time(name: str) -> Column:
 
 def parse_measure(name: str) -> Column:
     """A finite decimal number. A bare cast would also take ``1.5d``, ``0x1p3``, ``NaN`` and ``inf``."""
-    number = f"if({name} RLIKE r'{_DECIMAL}', try_cast({name} AS double), null)"
+    # Nearly every value starts with 1 to 9 and ends with a digit. Those need no slow pattern to make the cast strict.
+    usual = f"{name} >= '1' AND {name} < ':' AND contains('0123456789', substring({name}, -1))"
+    number = f"if({usual} OR {name} RLIKE r'{_DECIMAL}', try_cast({name} AS double), null)"
     # The remainder keeps a finite number and turns an overflow into NaN, without reading the text twice.
     return F.expr(f"nanvl({number} % double('infinity'), null)")
 

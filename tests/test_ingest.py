@@ -109,3 +109,11 @@ def test_the_feeds_are_lined_up_without_grouping_the_hours(spark):
     hours = merged(spark, air, weather)
     assert rows_of(hours, "pm2_5", "temperature_2m") == [(1.0, 11.0), (2.0, None), (3.0, 30.0)]
     assert hours._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_text_that_only_starts_like_a_number_is_no_measure(spark):
+    junk = ["1.5d", "1f", "1x1", "1_0", "1 2", "1,5", "1e999", "1\t", "0x1p3"]
+    texts = [line(text, ONE, pm2_5=text) for text in ["12.5", "1e2", "7 ", "7.", *junk]]
+    parsed = raw_lines.parse_lines(log_lines(spark, {"2025-11-10.jsonl": texts}))
+    expected = {"12.5": 12.5, "1e2": 100.0, "7 ": 7.0, "7.": 7.0} | dict.fromkeys(junk)
+    assert dict(rows_of(parsed, "city_id", "pm2_5")) == expected
