@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import contiguous, from_binary, mix, run_bounds, to_binary
-from airledger.llm.tasks import Columns, batch_maker, map_partitions, text_blocks
+from airledger.llm.tasks import Columns, batch_maker, map_partitions, releasing_memory, text_blocks
 from airledger.sources.scratch import materialize
 
 BLOCK_BYTES = 6 * 2**20
@@ -126,7 +126,7 @@ def _round_trip(
 
     # Both steps read this one shuffle unfiltered, which lets Spark reuse it.
     sent = messages.repartition("address").groupBy("address")
-    return sent.cogroup(respond(sent).groupBy("address")).applyInArrow(receive, schema)
+    return sent.cogroup(respond(sent).groupBy("address")).applyInArrow(releasing_memory(receive), schema)
 
 
 def _answered(answer: Answer, sent: GroupedData) -> DataFrame:
@@ -157,7 +157,7 @@ def _per_recipient(sent: GroupedData, work: Callable[[pa.Table], Columns]) -> Da
     def handle(address: tuple, received: pa.Table) -> pa.Table:
         return pa.table(as_messages(work(received))) if address[0].as_py() < 0 else received[:0]
 
-    return sent.applyInArrow(handle, _MESSAGE)
+    return sent.applyInArrow(releasing_memory(handle), _MESSAGE)
 
 
 def _messages(sender: int, questions: Questions, regions: int = 1) -> Columns:

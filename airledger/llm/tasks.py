@@ -1,8 +1,12 @@
 """Running array code inside Spark tasks, and the handling of documents that all operators share."""
 
+import ctypes
+import inspect
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from pathlib import Path
 from weakref import WeakSet
 
@@ -23,6 +27,7 @@ Columns = Sequence
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -80,12 +85,40 @@ def text_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow's and C's allocators have freed.
+
+    Spark keeps idle Python workers, and each would otherwise stay as large as the largest block that it ever handled.
+    """
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
+
+
+def releasing_memory(work: Callable) -> Callable:
+    """``work`` for a task that calls it once per group or batch, without telling it which call is the last."""
+
+    @wraps(work)
+    def released(*arguments):
+        result = work(*arguments)
+        release_memory()
+        return result
+
+    released.__signature__ = inspect.signature(work)
+    return released
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     ship_library(rows.sparkSession)
     as_batch = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, work(batches))
+        release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_blocks(

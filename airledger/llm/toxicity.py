@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm import arrays
-from airledger.llm.tasks import Columns, id_and_text, map_blocks, ship_library, valid_text
+from airledger.llm.tasks import Columns, id_and_text, map_blocks, releasing_memory, ship_library, valid_text
 from airledger.llm.text import Tokens, block_slices
 from airledger.scaling.ranking import first_per
 from airledger.sources.scratch import materialize, step_scope
@@ -131,7 +131,7 @@ def _score_column(documents: DataFrame, model: ToxicityModel) -> Column:
         return pa.array(model.scores(texts))
 
     ship_library(documents.sparkSession)
-    return F.arrow_udf(scores, "double")(valid_text())
+    return F.arrow_udf(releasing_memory(scores), "double")(valid_text())
 
 
 def _feature_lists(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
