@@ -1,6 +1,6 @@
 """The star schema: the city and date dimensions and the hourly fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.categories import aqi_category, measurement_cell, size_band
@@ -47,23 +47,32 @@ def with_calendar(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def hourly_facts(staged: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
     """The staged readings of registered cities, forecasts included, with time keys, category and flag."""
-    measures = measures_of(staged)
-    derived = {
-        "us_aqi": aqi_category().alias("aqi_category"),
-        "pm2_5": F.expr(f"pm2_5 > {settings.pm2_5_guideline}D AS exceeds_who_pm25"),
-    }
+    derived = {name: column.alias(name) for name, column in fact_attributes(staged, settings).items()}
     return with_city(staged, cities).select(
         "city_id",
         "observed_at",
         F.expr("cast(observed_at AS date) AS date_key"),
-        F.expr("cast(hour(observed_at) AS bigint) AS hour_of_day"),
-        local_hour("observed_at", settings.local_zone).alias("hour_of_day_local"),
-        *measures,
-        *(column for source, column in derived.items() if source in measures),
+        derived.pop("hour_of_day"),
+        derived.pop("hour_of_day_local"),
+        *measures_of(staged),
+        *derived.values(),
         "ingested_at",
     )
 
 
+def fact_attributes(readings: DataFrame, settings: Settings) -> dict[str, Column]:
+    """The columns of a fact that follow from its hour and from the measures that the readings carry."""
+    attributes = {
+        "hour_of_day": F.expr("cast(hour(observed_at) AS bigint)"),
+        "hour_of_day_local": local_hour("observed_at", settings.local_zone),
+    }
+    if "us_aqi" in readings.columns:
+        attributes["aqi_category"] = aqi_category()
+    if "pm2_5" in readings.columns:
+        attributes["exceeds_who_pm25"] = F.expr(f"pm2_5 > {settings.pm2_5_guideline}D")
+    return attributes
+
+
 def with_city(rows: DataFrame, cities: DataFrame, *attributes: str) -> DataFrame:
     """Keep the rows of registered cities and add the named attributes.
 

@@ -6,16 +6,18 @@ is not followed; it needs a rebuild.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.temporal import moment
 from airledger.operators import guidelines, marts
 from airledger.operators.registry import merge_edits
 from airledger.operators.staging import latest_versions, newest_first, observed
-from airledger.operators.star import hourly_facts
+from airledger.operators.star import fact_attributes, hourly_facts
+from airledger.plans.landing import VERSIONS_PER_TASK
 from airledger.schemas import READING_KEY
 from airledger.settings import Settings
 from airledger.sources.files import Location
@@ -24,14 +26,29 @@ from airledger.sources.tables import DatedTable, Slice, WholeTable
 
 CITY_DAY = ["city_id", "date_key"]
 
+# Up to this many changed city-days are sent to every task, to pick their facts without a shuffle.
+MAX_BROADCAST_DAYS = 100_000
 
-def merge_staged(table: DatedTable, staged: DataFrame) -> set[Slice]:
+# One row in a thousand shows a city-hour of VERSIONS_PER_TASK rows about a hundred times.
+FLOOD_SAMPLE = 0.001
+
+
+def merge_staged(table: DatedTable, staged: DataFrame, derived: Mapping[str, Column] | None = None) -> set[Slice]:
     """Let rows, one per city-hour, replace the stored versions that they beat. Returns the slices rewritten."""
     with held(staged) as rows:
-        slices = table.slices_of(rows)
-        if slices or not table.exists():
-            table.replace_dates(table.together_with(rows, slices), slices, best_first=newest_first(rows))
-    return slices
+        return _merge(table, rows, derived)
+
+
+def merge_versions(table: DatedTable, versions: DataFrame, derived: Mapping[str, Column] | None = None) -> set[Slice]:
+    """Like ``merge_staged``, for any number of rows per city-hour. They are read repeatedly, so should be stored.
+
+    The shuffle that arranges the files also picks the winners. It cannot split a city-hour, so rows among which one
+    floods are reduced first. A sample decides only that; every row is merged either way.
+    """
+    sampled = versions.select(*READING_KEY).sample(FLOOD_SAMPLE, seed=0).groupBy(*READING_KEY).count()
+    if sampled.where(F.col("count") > VERSIONS_PER_TASK * FLOOD_SAMPLE).isEmpty():
+        return _merge(table, versions, derived)
+    return merge_staged(table, latest_versions(versions), derived)
 
 
 def apply_edits(registry: WholeTable, edits: DataFrame) -> DataFrame:
@@ -48,7 +65,7 @@ class FactTable:
         self.table = DatedTable(root, READING_KEY, buckets)
 
     def merge(self, readings: DataFrame, cities: DataFrame, settings: Settings) -> set[Slice]:
-        return merge_staged(self.table, hourly_facts(latest_versions(readings), cities, settings))
+        return merge_versions(self.table, hourly_facts(readings, cities, settings), fact_attributes(readings, settings))
 
 
 class CityDayTable(ABC):
@@ -88,14 +105,25 @@ class CityDayTable(ABC):
             .withColumn("back", F.expr(f"explode(sequence(0, {self.days_ahead}))"))
             .selectExpr("city_id", "date_sub(date_key, back) AS date_key")
         )
-        needed = scope.withColumn("ahead", F.expr(f"explode(sequence(0, {self.days_ahead}))")).selectExpr(
-            "city_id", "date_add(date_key, ahead) AS date_key"
-        )
-        facts = self.facts.table.read(_widened(slices, 0, self.days_ahead)).join(needed, CITY_DAY, "left_semi")
+        facts = self.facts.table.read(_widened(slices, 0, self.days_ahead))
+        with held(scope) as days:
+            self.table.replace_keys(self._derive_days(days, facts, cities, settings), days, slices, note=clock)
+
+    def _derive_days(self, days: DataFrame, facts: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
+        """The table's rows for the given city-days.
+
+        Facts are stored with each city's hours together, so they shrink to a few rows per day before any shuffle.
+        Many days are therefore picked from the derived rows, where a join with the facts would shuffle every hour.
+        """
+        if days.count() <= MAX_BROADCAST_DAYS:
+            needed = days.withColumn("ahead", F.expr(f"explode(sequence(0, {self.days_ahead}))")).selectExpr(
+                "city_id", "date_add(date_key, ahead) AS date_key"
+            )
+            facts = facts.join(F.broadcast(needed), CITY_DAY, "left_semi")
+            if not self.days_ahead:
+                return self.derive(facts, cities, settings)
         rows = self.derive(facts, cities, settings)
-        if self.days_ahead:
-            rows = rows.join(scope, CITY_DAY, "left_semi").select(rows.columns)
-        self.table.replace_keys(rows, scope, slices, note=clock)
+        return rows.join(days, CITY_DAY, "left_semi").select(rows.columns)
 
 
 class DailyMart(CityDayTable):
@@ -113,5 +141,12 @@ class GuidelineAlerts(CityDayTable):
         return alerts.withColumn("date_key", F.col("period_start").cast("date"))
 
 
+def _merge(table: DatedTable, rows: DataFrame, derived: Mapping[str, Column] | None) -> set[Slice]:
+    slices = table.slices_of(rows)
+    if slices or not table.exists():
+        table.replace_dates(table.together_with(rows, slices), slices, best_first=newest_first(rows), derived=derived)
+    return slices
+
+
 def _widened(slices: set[Slice], first: int, last: int) -> set[Slice]:
     return {Slice(day + timedelta(days=shift), bucket) for day, bucket in slices for shift in range(first, last + 1)}

@@ -1,7 +1,9 @@
 """Getting readings into the raw folder, and typed readings out of it."""
 
+import json
 import logging
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from airledger.operators import ingest, raw_lines
 from airledger.session import concurrently
 from airledger.sources.files import Location
 from airledger.sources.raw_folder import RawFolder
+from airledger.sources.releases import Releases
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import WholeTable
 
@@ -18,6 +21,8 @@ log = logging.getLogger(__name__)
 # A city-hour with more versions than this floods the log, and must not reach one task whole.
 VERSIONS_PER_TASK = 100_000
 
+_ENTRY = "_entry.json"
+
 
 class NothingToLand(Exception):
     """Not one fetch gave a reading, which points at the feeds or the network rather than at a city."""
@@ -34,6 +39,41 @@ class Landed(NamedTuple):
     lines: DataFrame
 
 
+class LandingJournal:
+    """How far an unfinished run got with its responses, so that starting it again does not write them again."""
+
+    def __init__(self, folder: RawFolder) -> None:
+        self.folder = folder
+        self.releases = Releases(folder.root / "_landing")
+
+    def append_once(self, payloads: DataFrame, lines: DataFrame) -> list[str]:
+        """Append the lines made from these responses, as far as the unfinished run has not. Returns all their dates."""
+        responses, entry = _checksum(payloads), self._read()
+        dates = []
+        if entry.get("responses") == responses:
+            dates = entry["dates"] if "dates" in entry else self.folder.resume_append(entry["batch"])
+        if not dates:
+            batch = uuid4().hex
+            self._write(responses=responses, batch=batch)
+            dates = self.folder.append(lines, batch=batch)
+        self._write(responses=responses, dates=dates)
+        return dates
+
+    def close(self) -> None:
+        """The run has finished. Whatever is landed next is a new delivery."""
+        self._write()
+
+    def _read(self) -> dict:
+        current = self.releases.current()
+        return json.loads((current / _ENTRY).read_text()) if current else {}
+
+    def _write(self, **entry: object) -> None:
+        with self.releases.draft() as release:
+            (release / _ENTRY).write_text(json.dumps(entry))
+        for release in self.releases.superseded():
+            release.discard_if_own()
+
+
 def report_skipped(payloads: DataFrame, skipped: WholeTable) -> None:
     """Store and log the fetches that have a failed feed. One dead city must not stop the others."""
     skipped.replace(ingest.skipped_fetches(payloads))
@@ -41,12 +81,15 @@ def report_skipped(payloads: DataFrame, skipped: WholeTable) -> None:
         log.warning("skipped %d fetches with a failed feed; see %s", count, skipped.releases.root.path)
 
 
-def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable) -> Landed:
-    """Merge the responses and append the readings to the days that they describe."""
+def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable, journal: LandingJournal | None = None) -> Landed:
+    """Merge the responses and append the readings to the days that they describe, resuming from a ``journal``."""
     readings = ingest.merge_feeds(ingest.usable_responses(payloads), verbatim=True)
-    dates, _ = concurrently(
-        folder.spark, [lambda: folder.append(raw_lines.to_lines(readings)), lambda: report_skipped(payloads, skipped)]
-    )
+    lines = raw_lines.to_lines(readings)
+
+    def append() -> list[str]:
+        return journal.append_once(payloads, lines) if journal else folder.append(lines)
+
+    dates, _ = concurrently(folder.spark, [append, lambda: report_skipped(payloads, skipped)])
     log.info("appended readings to %d days", len(dates))
     return Landed(dates, readings.select(ingest.described_date(), "city_id"))
 
@@ -54,9 +97,11 @@ def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable) -> Landed:
 def import_log(raw_readings: DataFrame, folder: RawFolder, undated: Location) -> None:
     """Append a typed log to the raw folder as it is. Rows without an hour have no day and go to ``undated``.
 
-    As JSON a log is thirty times its size in Parquet, so its pieces are written with gzip.
+    As JSON a log is thirty times its size in Parquet, so its pieces are written with gzip. Any part of it may span
+    all of history, so the lines are first gathered by date to keep the pieces few.
     """
     dated = raw_lines.to_lines(raw_lines.as_feed_text(raw_readings.where("observed_at IS NOT NULL")))
+    dated = dated.hint("rebalance", "obs_date")
     others = raw_readings.where("observed_at IS NULL").write.mode("append")
     concurrently(folder.spark, [lambda: folder.append(dated, "gzip"), lambda: others.parquet(undated.path)])
 
@@ -79,8 +124,8 @@ class ParsedLog:
             raise MalformedLog(f"{line.reason} in {line.file_name}; the quarantine has all such lines")
         return raw_lines.accepted(self._outcomes)
 
-    def set_aside(self, quarantine: WholeTable) -> None:
-        quarantine.replace(raw_lines.rejected(self._outcomes))
+    def set_aside(self, quarantine: WholeTable, origin: str | None = None) -> None:
+        quarantine.replace(raw_lines.rejected(self._outcomes), origin)
 
 
 def read_log(folder: RawFolder, quarantine: WholeTable, strict: bool = False) -> DataFrame:
@@ -88,3 +133,10 @@ def read_log(folder: RawFolder, quarantine: WholeTable, strict: bool = False) ->
     parsed = ParsedLog(folder)
     parsed.set_aside(quarantine)
     return parsed.readings(strict)
+
+
+def _checksum(payloads: DataFrame) -> str:
+    """Equal for the same responses in any order."""
+    hashes = F.xxhash64(*ingest.RESPONSE_KEY, "body").cast("decimal(38, 0)")
+    count, checksum = payloads.select(F.count("*"), F.sum(hashes)).first()
+    return f"{count} responses with checksum {checksum}"

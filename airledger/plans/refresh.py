@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.plans.landing import Landed, NothingToLand, ParsedLog, land
+from airledger.plans.landing import Landed, LandingJournal, NothingToLand, ParsedLog, land
 from airledger.plans.publishing import Publication, csv_exports, json_exports
 from airledger.plans.warehouse import Warehouse
 from airledger.quality.checks import Check, Report, evaluate
@@ -40,6 +40,7 @@ class Site:
     def __init__(self, root: Location) -> None:
         self.root = root
         self.raw = RawFolder(root / "raw")
+        self.journal = LandingJournal(self.raw)
         self.warehouse = Warehouse(root / "warehouse")
         self.publication = Publication(root / "published")
         self.skipped_fetches = WholeTable(root / "skipped_fetches")
@@ -48,7 +49,7 @@ class Site:
 
     def superseded(self) -> list[Location]:
         """What earlier runs wrote and nothing reads any more. Deleting it is left to the retention policy."""
-        releases = (store.releases for store in (self.warehouse, self.skipped_fetches, self.quarantine))
+        releases = (store.releases for store in (self.warehouse, self.skipped_fetches, self.quarantine, self.journal))
         replaced = [old for store in (self.raw, self.publication, *releases) for old in store.superseded()]
         return replaced + superseded_below(self.streams)
 
@@ -57,6 +58,8 @@ class Site:
 class Refresh:
     """One run of the job. Every step can be repeated, so after a stop the run is simply started again.
 
+    Given the same responses, it then goes on with the lines, archives and staged readings that were completed.
+
     ``payloads`` is needed to land and ``registry`` to build. ``extra_checks`` and the rows of ``rules`` join
     the gate, and ``models`` are SQL statements by name that are stored with the warehouse. With ``strict``, a
     malformed raw line stops the build; with ``require_readings``, so does landing nothing. The last four
@@ -97,10 +100,12 @@ class Refresh:
         for step in steps:
             with step_scope():
                 actions[step]()
+        if "land" in steps:
+            self.site.journal.close()
         return self
 
     def _land(self, stage: str) -> None:
-        self.landed = land(self._responses_for(stage), self.site.raw, self.site.skipped_fetches)
+        self.landed = land(self._responses_for(stage), self.site.raw, self.site.skipped_fetches, self.site.journal)
         if self.require_readings and not self.landed.dates:
             raise NothingToLand(f"stage {stage!r} found no usable fetch among the responses")
 
@@ -110,14 +115,23 @@ class Refresh:
             log.info("%s %s: %d to %d bytes in use; %d retired bytes are still on disk", *archive)
 
     def _build(self) -> None:
+        warehouse, origin = self.site.warehouse, self.site.raw.state()
+        staged = warehouse.left_staged(origin)
+        if staged is None or self.strict or self.site.quarantine.note() != origin:
+            self.tables = self._build_from_log(origin)
+        else:
+            self.tables = warehouse.build_from_staged(staged, self.registry, self.settings, self.models, origin)
+        log.info("built %s", ", ".join(self.tables))
+
+    def _build_from_log(self, origin: str) -> dict[str, DataFrame]:
         parsed = ParsedLog(self.site.raw)
 
         def build() -> dict[str, DataFrame]:
-            readings = parsed.readings(self.strict)
-            return self.site.warehouse.build(readings, self.registry, self.settings, self.models, parsed.is_flooded())
+            readings, flooded = parsed.readings(self.strict), parsed.is_flooded()
+            return self.site.warehouse.build(readings, self.registry, self.settings, self.models, flooded, origin)
 
-        self.tables, _ = concurrently(self.site.root.spark, [build, lambda: parsed.set_aside(self.site.quarantine)])
-        log.info("built %s", ", ".join(self.tables))
+        tables, _ = concurrently(self.site.root.spark, [build, lambda: parsed.set_aside(self.site.quarantine, origin)])
+        return tables
 
     def _check(self) -> None:
         self.report = evaluate(self.tables, [*gate_checks(self.settings), *self.extra_checks])

@@ -33,6 +33,9 @@ SQL_ALIASES = {"fact_hourly_air_quality": "fact_hourly", "mart_pipeline_health":
 # A partitioned table loses the place of its partition column, and when empty has no file to tell its schema.
 _COLUMNS = "_columns.ddl"
 
+# Written once a release's staged readings are complete. It tells which log they were made from.
+_STAGED_FROM = "_staged_from"
+
 # Decides what becomes of a table before others are derived from it: (name, rows) -> rows to go on with.
 Keep = Callable[[str, DataFrame], DataFrame]
 
@@ -113,15 +116,41 @@ class Warehouse:
         settings: Settings,
         models: Mapping[str, str] | None = None,
         may_be_flooded: bool = True,
+        origin: str | None = None,
     ) -> dict[str, DataFrame]:
         """Rebuild everything from typed readings, and return the stored tables, open to SQL.
 
         A caller who knows that no city-hour floods the readings saves a shuffle. The tables are the same either way.
+        ``origin`` identifies the readings for ``left_staged``, should this build be stopped.
         """
-        stage = partial(latest_versions_by_date, may_be_flooded=may_be_flooded)
+        staged = latest_versions_by_date(readings, may_be_flooded)
+        return self.build_from_staged(staged, registry, settings, models, origin)
+
+    def build_from_staged(
+        self,
+        staged: DataFrame,
+        registry: DataFrame,
+        settings: Settings,
+        models: Mapping[str, str] | None = None,
+        origin: str | None = None,
+    ) -> dict[str, DataFrame]:
+        """Like ``build``, from one row per city-hour, already arranged by date."""
+
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            stored = self.store_table(folder, name, rows)
+            if origin and name == "stg_readings":
+                (folder / _STAGED_FROM).write_text(origin)
+            return stored
+
         with self.releases.draft() as folder:
-            keep = partial(self.store_table, folder)
-            return open_to_sql(derive_tables(readings, registry, settings, keep, stage), models, keep)
+            return open_to_sql(derive_tables(staged, registry, settings, keep, lambda rows: rows), models, keep)
+
+    def left_staged(self, origin: str) -> DataFrame | None:
+        """The staged readings of a build that was stopped after completing them from this ``origin``."""
+        folder = self.releases.stopped()
+        if folder and (folder / _STAGED_FROM).exists() and (folder / _STAGED_FROM).read_text() == origin:
+            return _read_table(folder / "stg_readings")
+        return None
 
     def open(self) -> dict[str, DataFrame]:
         """The tables of the last finished build, open to SQL."""

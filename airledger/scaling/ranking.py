@@ -43,7 +43,7 @@ def with_file_position(rows: DataFrame, group: str, file_order: Sequence[str], n
     already arrive in order, so only the splits' sizes are shuffled. The scan is stored first, because a
     second one could cut the files differently.
     """
-    tagged = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    tagged = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), codec="zstd")
     split = [group, *file_order]
     rows_before = F.sum("_size").over(Window.partitionBy(group).orderBy(*file_order)) - F.col("_size")
     shifts = materialize(

@@ -1,7 +1,8 @@
 """Paths on any file system that Spark can reach.
 
 This is the only module that moves or removes anything, and it does so only for what the running
-process created. Data of earlier runs is superseded, never deleted.
+process created. Data of earlier runs is superseded, never deleted. The one rename that crosses runs is
+``finish_publishing_as``, which brings out what a stopped run had ready and gives no right to remove it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# An empty file which says that the folders beside it are complete and only wait for their final names.
+READY = "_READY"
+
 _made_by_this_run: set[str] = set()
 
 
@@ -65,6 +69,10 @@ class Location:
         """The stored bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        """When the file or folder last changed, in milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:
@@ -119,18 +127,27 @@ class Location:
         """Give something that this run has finished writing its final name, in one rename."""
         if not self.is_own():
             raise PermissionError(f"{self.path} was not written by this run")
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        self._rename(target)
         _made_by_this_run.add(target.path)
 
+    def finish_publishing_as(self, target: Location) -> None:
+        """Give a folder that a stopped run marked as ready its final name. It stays the data of that run."""
+        if not (Location(self.spark, self.path.rpartition("/")[0]) / READY).exists():
+            raise PermissionError(f"{self.path} was not left ready for publishing")
+        self._rename(target)
+
     def discard_if_own(self) -> None:
         """Remove the path if this run created it; anything else stays where it is."""
         if self.is_own():
             self._fs.delete(self._hadoop_path, True)
             _made_by_this_run.discard(self.path)
 
+    def _rename(self, target: Location) -> None:
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes in every file, also one that was moved in with an old modification time.

@@ -9,13 +9,16 @@ A day is too large for one writer, so a file is stored as numbered segments of o
 A segment is written out of sight and appears by one rename. A day's plain file and its archive share one
 sequence of numbers, and an archive segment holds all lines of the lower ones. That same rename therefore
 retires them: no stop can leave a line missing or counted twice. There must be one writer at a time.
+
+Segments are marked as ready before the first of them appears, so a restart need not write the others again.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from airledger.scaling.ranking import with_file_position
 from airledger.session import concurrently
-from airledger.sources.files import Location, arriving_files
+from airledger.sources.files import READY, Location, arriving_files
 
 PLAIN_ENDING = ".jsonl"
 ARCHIVE_ENDING = ".jsonl.gz"
@@ -38,6 +41,8 @@ LINES_PER_ARCHIVE_PIECE = 400_000
 
 _SEGMENT = re.compile(r"(.+)\.(\d{6,})")
 _DAY_FILE = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.jsonl")
+_STAGING = "_writing-"
+_NOTES = "_notes.json"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -94,6 +99,10 @@ class RawFolder:
             sizes[segment.file_name] += segment.location.size()
         return dict(sizes)
 
+    def state(self) -> str:
+        """A text that stays the same for as long as the segments in use do."""
+        return json.dumps([(s.location.name, s.location.size(), s.location.modified_at()) for s in self.segments()])
+
     def lines(self, segments: Sequence[Segment]) -> DataFrame:
         """``file_name`` and ``line_text`` of the given segments, blank and broken lines included."""
         return self._unarchived(segments).select("file_name", "line_text")
@@ -120,19 +129,27 @@ class RawFolder:
         reader = arriving_files(self.spark, files_per_batch).option("ignoreMissingFiles", True)
         return _with_origin(reader.options(**_TEXT_OPTIONS).text(self.root.path)).select("file_name", "line_text")
 
-    def append(self, lines: DataFrame, codec: str = "none") -> list[str]:
+    def append(self, lines: DataFrame, codec: str = "none", batch: str | None = None) -> list[str]:
         """Add each ``line_text`` to the plain file of its ``obs_date``, and return the dates that grew.
 
+        Lines are not shuffled: each partition writes one piece for every date that it has.
         With a ``codec`` the new pieces are stored compressed. They are read and archived like any others.
+        ``batch`` is a name, never used before, under which ``resume_append`` finds this append after a stop.
         """
-        pieces = (
-            lines.select(F.concat("obs_date", F.lit(PLAIN_ENDING)).alias("file_name"), "line_text")
-            .hint("rebalance", "file_name")
-            .withColumn("piece", _piece(F.spark_partition_id()))
-        )
-        with self._staging() as staging:
-            added = self._publish(_write_pieces(pieces, staging / "plain", codec), after=self._listing())
-        return [segment.file_name.removesuffix(PLAIN_ENDING) for segment in added]
+        file_name = F.concat("obs_date", F.lit(PLAIN_ENDING))
+        pieces = lines.withColumns({"file_name": file_name, "piece": _piece(F.spark_partition_id())})
+        with self._staging(batch) as staging:
+            staged = _write_pieces(pieces, staging / "plain", codec)
+            with _marked_ready(staging / "plain", dict.fromkeys(staged)):
+                self._publish(staged, after=self._listing())
+        return [file_name.removesuffix(PLAIN_ENDING) for file_name in staged]
+
+    def resume_append(self, batch: str) -> list[str]:
+        """Complete a stopped append and return all its dates. There are none if it had not written all its lines."""
+        written = self.root / f"{_STAGING}{batch}" / "plain"
+        if file_names := _ready_notes(written):
+            self._publish(_file_folders(written), self._listing(), Location.finish_publishing_as)
+        return [file_name.removesuffix(PLAIN_ENDING) for file_name in file_names]
 
     def restore(self, lines: DataFrame) -> RawFolder:
         """Fill an empty folder from a table of ``file_name``, ``line_no`` and ``line_text``."""
@@ -160,7 +177,8 @@ class RawFolder:
         """Replace the plain files of earlier days by archives, without parsing or changing a line.
 
         Late lines follow those of the day's old archive. Pieces are cut at fixed line numbers, so equal
-        content gives equal bytes whatever its history.
+        content gives equal bytes whatever its history. An archive that a stopped run had ready is used as it is,
+        unless its day has changed since.
         """
         listing = self._listing()
         in_use = [segment for segment, retired in listing if not retired]
@@ -169,6 +187,39 @@ class RawFolder:
         if not sources:
             return []
 
+        origins = defaultdict(lambda: {"lines_per_piece": lines_per_piece, "sizes": {}})
+        for segment in sources:
+            origins[f"{segment.plain_name}.gz"]["sizes"][segment.location.name] = segment.location.size()
+        ready = self._ready_archives(origins)
+        archives = self._publish(ready, listing, Location.finish_publishing_as)
+        if others := [s for s in sources if f"{s.plain_name}.gz" not in ready]:
+            archives += self._archive(others, listing, origins, lines_per_piece)
+
+        report = []
+        for archive in sorted(archives, key=lambda segment: segment.file_name):
+            replaced = [s for s in sources if s.plain_name == archive.plain_name]
+            outcome = "merged" if any(s.is_archive for s in replaced) else "archived"
+            before = sum(origins[archive.file_name]["sizes"].values())
+            for segment in replaced:
+                segment.location.discard_if_own()
+            older = (s.location for s, _ in listing if s.plain_name == archive.plain_name)
+            left = sum(location.size() for location in older if location.exists())
+            report.append(Compacted(archive.file_name, outcome, before, archive.location.size(), left))
+        return report
+
+    def _ready_archives(self, origins: dict[str, dict]) -> dict[str, Location]:
+        """The archives that stopped runs made from exactly these segments and verified, but did not publish."""
+        ready = {}
+        for written in (self.root / name / "gzip" for name, _ in self.root.entries() if name.startswith(_STAGING)):
+            fitting = {name for name, origin in _ready_notes(written).items() if origin == origins.get(name)}
+            ready.update({name: folder for name, folder in _file_folders(written).items() if name in fitting})
+        return ready
+
+    def _archive(
+        self, sources: list[Segment], listing: list[tuple[Segment, bool]], origins: dict, lines_per_piece: int
+    ) -> list[Segment]:
+        """Write, verify and publish one archive for each day among the sources."""
+        closed = {s.plain_name for s in sources}
         whole_files = [(s, retired) for s, retired in listing if s.number == 0 and s.plain_name in closed]
         receipts = concurrently(self.spark, [partial(self._receipt, *file) for file in whole_files])
         scanned = Observation()
@@ -186,19 +237,8 @@ class RawFolder:
             for (segment, _), (name, content) in zip(whole_files, receipts):
                 if archive := staged.get(f"{segment.plain_name}.gz"):
                     (archive / name).write_text(content)
-            archives = self._publish(staged, after=listing)
-
-        report = []
-        for archive in archives:
-            replaced = [s for s in sources if s.plain_name == archive.plain_name]
-            outcome = "merged" if any(s.is_archive for s in replaced) else "archived"
-            before = sum(s.location.size() for s in replaced)
-            for segment in replaced:
-                segment.location.discard_if_own()
-            older = (s.location for s, _ in listing if s.plain_name == archive.plain_name)
-            left = sum(location.size() for location in older if location.exists())
-            report.append(Compacted(archive.file_name, outcome, before, archive.location.size(), left))
-        return report
+            with _marked_ready(staging / "gzip", {file_name: origins[file_name] for file_name in staged}):
+                return self._publish(staged, after=listing)
 
     def _listing(self) -> list[tuple[Segment, bool]]:
         """Every segment, and whether an archive has retired it."""
@@ -257,15 +297,20 @@ class RawFolder:
         return numbered.select("file_name", "line_pos", "line_text")
 
     @contextmanager
-    def _staging(self) -> Iterator[Location]:
+    def _staging(self, name: str | None = None) -> Iterator[Location]:
         """A folder on the same file system, under a name that readers skip."""
-        staging = (self.root / f"_writing-{uuid4().hex}").create_own_folder()
+        staging = (self.root / f"{_STAGING}{name or uuid4().hex}").create_own_folder()
         try:
             yield staging
         finally:
             staging.discard_if_own()
 
-    def _publish(self, staged: dict[str, Location], after: list[tuple[Segment, bool]]) -> list[Segment]:
+    def _publish(
+        self,
+        staged: dict[str, Location],
+        after: list[tuple[Segment, bool]],
+        rename: Callable[[Location, Location], None] | None = None,
+    ) -> list[Segment]:
         """Number the new segments on from a listing. An archive thus cannot retire what it has not seen."""
         last_number = defaultdict(int)
         for segment, _ in after:
@@ -277,7 +322,7 @@ class RawFolder:
             number = last_number[plain_name] = last_number[plain_name] + 1
             visible_name = re.sub(r"^[_.]", lambda m: f"%{ord(m[0]):X}", quote(file_name, safe=""))
             target = self.root / f"{visible_name}.{number:06d}"
-            folder.publish_as(target)
+            (rename or Location.publish_as)(folder, target)
             published.append(Segment(file_name, number, target))
         return published
 
@@ -286,8 +331,28 @@ def _write_pieces(pieces: DataFrame, target: Location, codec: str) -> dict[str,
     """Write one folder of pieces per file name, and return the folders by file name."""
     writer = pieces.select("file_name", "piece", "line_text").write.partitionBy("file_name", "piece")
     writer.text(target.path, compression=codec, lineSep="\n")
-    folders = (entry.name for entry in target.entries() if entry.name.startswith("file_name="))
-    return {unquote(folder.removeprefix("file_name=")): target / folder for folder in folders}
+    return _file_folders(target)
+
+
+def _file_folders(written: Location) -> dict[str, Location]:
+    folders = (entry.name for entry in written.entries() if entry.name.startswith("file_name="))
+    return {unquote(folder.removeprefix("file_name=")): written / folder for folder in folders}
+
+
+@contextmanager
+def _marked_ready(written: Location, notes: dict) -> Iterator[None]:
+    """Let a later run publish the written files if this one is killed. The mark goes before anything is cleared up."""
+    (written / _NOTES).write_text(json.dumps(notes))
+    (written / READY).write_text("")
+    try:
+        yield
+    finally:
+        (written / READY).discard_if_own()
+
+
+def _ready_notes(written: Location) -> dict:
+    """What a stopped run noted for each file that it had ready, published since or not."""
+    return json.loads((written / _NOTES).read_text()) if (written / READY).exists() else {}
 
 
 def _piece(number: Column) -> Column:

@@ -35,6 +35,11 @@ class Releases:
     def current(self) -> Location | None:
         return next(self.finished(), None)
 
+    def stopped(self) -> Location | None:
+        """The newest release, if it was never finished."""
+        newest = next(map(self.folder, self.numbers()), None)
+        return newest if newest and not (newest / _FINISHED).exists() else None
+
     def require_current(self) -> Location:
         current = self.current()
         if current is None:

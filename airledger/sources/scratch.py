@@ -36,20 +36,20 @@ def scratch(spark: SparkSession, label: str) -> Location:
     return Location(spark, _run_folders[root]) / f"{label}-{uuid4().hex[:12]}"
 
 
-def store(rows: DataFrame, target: Location, *partition_columns: str) -> DataFrame:
+def store(rows: DataFrame, target: Location, *partition_columns: str, codec: str | None = None) -> DataFrame:
     """Write the rows as Parquet to a path that does not exist yet, and return them as read from there."""
-    rows.write.partitionBy(*partition_columns).parquet(target.path)
+    rows.write.partitionBy(*partition_columns).parquet(target.path, compression=codec)
     stored = target.spark.read.schema(rows.schema).parquet(target.path)
     return stored.select(rows.columns) if partition_columns else stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Later steps can prune columns of the written table, and Spark plans their joins from its real size.
     The table lasts until the enclosing ``step_scope`` ends, or else as long as the application.
     """
-    return store(rows, _step(rows.sparkSession))
+    return store(rows, _step(rows.sparkSession), codec=codec)
 
 
 @contextmanager

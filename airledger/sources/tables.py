@@ -1,7 +1,7 @@
 """Parquet tables that are changed in place of a rebuild, one all-or-nothing release at a time."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from itertools import islice, product
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from airledger.sources.releases import Releases
 KEPT_RELEASES = 3
 
 _CONTENTS = "_contents.json"
+_NOTE = "_note"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -49,9 +50,16 @@ class WholeTable:
         """The given rows and the stored ones, if any."""
         return self.read().select(rows.columns).unionByName(rows) if self.exists() else rows
 
-    def replace(self, rows: DataFrame) -> None:
+    def note(self) -> str | None:
+        """The remark stored with the last change, such as what the rows were made from."""
+        release = self.releases.current()
+        return (release / _NOTE).read_text() if release and (release / _NOTE).exists() else None
+
+    def replace(self, rows: DataFrame, note: str | None = None) -> None:
         with self.releases.draft() as release:
             rows.write.mode("append").parquet(release.path)
+            if note:
+                (release / _NOTE).write_text(note)
         for release in self.releases.superseded()[KEPT_RELEASES - 1 :]:
             release.discard_if_own()
 
@@ -97,19 +105,27 @@ class DatedTable:
         return self.read(extent).unionByName(rows) if self.exists() else rows
 
     def replace_dates(
-        self, rows: DataFrame, extent: Extent, note: str | None = None, best_first: Sequence[Column | str] = ()
+        self,
+        rows: DataFrame,
+        extent: Extent,
+        note: str | None = None,
+        best_first: Sequence[Column | str] = (),
+        derived: Mapping[str, Column] | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the given dates or slices. Other files are not touched.
 
         With ``best_first``, a key may come a few times and its first row in that order is stored. Choosing
         it here takes no shuffle beyond the one that arranges the files: few per slice, and large slices split.
+        Columns that are ``derived`` from the others stay out of that shuffle and are computed after it.
         """
         folders = ["date_key", "bucket"] if self.buckets > 1 else ["date_key"]
         order = [*folders, *self.keys]
         placed = rows.withColumn("bucket", self._bucket()) if self.buckets > 1 else rows
-        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        arranged = placed.drop(*(derived or ())).repartitionByRange(*order).sortWithinPartitions(*order)
         if best_first:
             arranged = first_per(arranged, order, best_first)
+        if derived:
+            arranged = arranged.withColumns(dict(derived)).select(placed.columns)
         homes = _contents(self.releases.current())["partitions"]
         replaced = self._partitions(extent)
         with self.releases.draft() as release:

@@ -18,13 +18,14 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> Dat
     """
     spark = rows.sparkSession
     waiting, inbox = scratch(spark, "waiting"), scratch(spark, "inbox").create_own_folder()
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-    dealt.write.partitionBy("delivery").parquet(waiting.path)
+    delivery = F.pmod(F.xxhash64(*rows.columns), deliveries)
 
     stream = arriving_files(spark).schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
     for number in range(deliveries):
-        parcel = waiting / f"delivery={number}"
-        if parcel.exists():
-            parcel.publish_as(inbox / f"delivery-{number}")
+        # One write partitioned by delivery would make each task sort all that it scans.
+        dealt, parcel = rows.where(delivery == number), waiting / f"delivery-{number}"
+        if not dealt.isEmpty():
+            dealt.write.parquet(parcel.path)
+            parcel.publish_as(inbox / parcel.name)
         job.catch_up(stream)
     return job.result()

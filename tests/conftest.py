@@ -62,3 +62,23 @@ def setting(spark):
 def many_partitions(setting):
     """Keeps small shuffles spread over several partitions, as large ones are."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def kill(monkeypatch, new_run, root):
+    """Call it to run an action that dies, tidying nothing up, once it has published a name with the given part."""
+    publish_as = Location.publish_as
+
+    def run(action, name_part: str) -> None:
+        def publish_and_die(source: Location, target: Location) -> None:
+            publish_as(source, target)
+            if name_part in target.name:
+                raise InterruptedError
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(Location, "publish_as", publish_and_die)
+            patched.setattr(Location, "discard_if_own", lambda _: None)
+            action()
+        new_run(root)
+
+    return run

@@ -4,11 +4,14 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airledger.plans import warehouse as building
-from airledger.plans.landing import ParsedLog
+from airledger.plans.landing import ParsedLog, land
+from airledger.plans.refresh import Site
 from airledger.queries import analysis, history, jobs, landing, serving, warehouse
 from airledger.queries.snapshot import Snapshot
+from tests.building import payloads, response
 from tests.comparing import assert_same
 
 
@@ -72,3 +75,12 @@ def test_stitching_series_scans_the_log_once(spark, data_dir, query):
 def test_nothing_depends_on_a_broadcast_or_a_cross_join(spark, data_dir, setting, query):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert not re.search("Broadcast|Cartesian|EvalPython", final_plan(query(spark, data_dir)))
+
+
+def test_landing_shuffles_the_responses_but_not_their_lines(spark, root):
+    site, hours = Site(root), {"time": ["2025-11-09T05:00", "2025-11-10T05:00"]}
+    responses = payloads(spark, [response(1, "a", "air", hours), response(2, "a", "weather", hours)])
+    with patch.object(DataFrameWriter, "text", autospec=True, side_effect=DataFrameWriter.text) as write:
+        assert land(responses, site.raw, site.skipped_fetches).dates == ["2025-11-09", "2025-11-10"]
+    plan = final_plan(write.call_args.args[0]._df)
+    assert plan.count("Exchange") == 1 and plan.index("posexplode") < plan.index("Exchange")

@@ -215,3 +215,16 @@ def test_an_imported_log_is_stored_compressed_and_can_be_archived(spark, root):
     assert sum(folder.file_sizes().values()) < sum(len(text) for (text,) in texts) / 5
     assert folder.compact(SETTINGS.first_plain_day)
     assert rows_of(folder.log_lines(), "line_text") == texts
+
+
+def test_a_restart_uses_ready_archives_unless_their_day_has_grown(spark, root, tmp_path, kill):
+    days = ["2025-11-01", "2025-11-02", "2025-11-03"]
+    folder = RawFolder(root).restore(log_lines(spark, {f"{day}.jsonl": [day] for day in days}))
+    kill(lambda: folder.compact(SETTINGS.first_plain_day), ".gz.")
+    (ready,) = tmp_path.glob(f"_writing-*/gzip/*{days[1]}*/*/part-*")
+    append(folder, days[2], "late")
+
+    assert len(folder.compact(SETTINGS.first_plain_day)) == 2
+    assert contents(folder) == {f"{day}.jsonl.gz": [day] + ["late"] * (day == days[2]) for day in days}
+    (used,) = tmp_path.glob(f"{days[1]}.jsonl.gz.*/*/part-*")
+    assert used.name == ready.name and not Location(spark, used).is_own()

@@ -2,13 +2,15 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from airledger import cli
-from airledger.plans import publishing
+from airledger.plans import publishing, refresh
 from airledger.plans.landing import NothingToLand
 from airledger.plans.refresh import Refresh, Site
 from airledger.quality.checks import QualityGateError
@@ -167,3 +169,44 @@ def test_the_command_line_runs_streams_and_queries(spark, tmp_path, data_dir):
 
     assert cli.main(["query", "dim_date", "--data", data_dir, "--out", str(tmp_path / "dates")]) == 0
     assert not spark.read.parquet(str(tmp_path / "dates")).isEmpty()
+
+
+def test_restarts_write_no_reading_twice(spark, root, tmp_path, kill):
+    responses = fetch(1, "a", 7.0)
+    for last_file in (".jsonl.0", ".jsonl.gz.0"):
+        kill(job(spark, root, responses).run, last_file)
+    done = job(spark, root, responses[::-1]).run("extract")
+    assert done.landed.dates == ["2025-11-01", "2025-11-10"]
+    assert rows_of(done.site.raw.log_lines(), "file_name") == [("2025-11-01.jsonl.gz",), ("2025-11-10.jsonl",)]
+    assert len(list(tmp_path.glob("raw/**/part-*.txt"))) == 2
+
+
+def test_a_restart_with_other_responses_lands_all_of_them(spark, root, kill):
+    kill(job(spark, root, fetch(1, "a", 7.5)).run, ".jsonl.gz.0")
+    done = job(spark, root, fetch(1, "a", 8.5)).run("extract")
+    assert done.site.raw.log_lines().where("contains(line_text, '8.5')").count() == 2
+
+
+def test_a_restart_lands_again_what_was_not_marked_as_ready(spark, root, tmp_path, kill):
+    kill(job(spark, root, fetch(1, "a", 7.0)).run, ".jsonl.0")
+    (mark,) = tmp_path.glob("raw/_writing-*/plain/_READY")
+    mark.unlink()
+    done = job(spark, root, fetch(1, "a", 7.0)).run("extract")
+    assert done.site.raw.day_lines(["2025-11-10"]).count() == 1
+    (unfinished,) = mark.parent.glob("file_name=*")
+    with pytest.raises(PermissionError):
+        Location(spark, unfinished).finish_publishing_as(root / "elsewhere")
+
+
+@pytest.mark.parametrize("value, parses", [(7.0, 0), (9.0, 1)], ids=["same log", "grown log"])
+def test_a_restarted_build_parses_the_log_again_only_if_it_changed(spark, root, new_run, value, parses):
+    broken = job(spark, root, fetch(1, "a", 7.0))
+    broken.models = {"broken": "SELECT no_such_column FROM fact_hourly"}
+    with pytest.raises(AnalysisException):
+        broken.run()
+
+    new_run(root)
+    with patch.object(refresh, "ParsedLog", side_effect=refresh.ParsedLog) as parse:
+        done = job(spark, root, fetch(1, "a", value)).run("extract").run("transform")
+    assert parse.call_count == parses
+    assert rows_of(done.site.warehouse.open()["fact_hourly"], "city_id", "pm2_5") == [("a", value)] * 2

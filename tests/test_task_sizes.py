@@ -1,12 +1,14 @@
 """A larger input gives more tasks rather than larger ones. Sizes are scaled down to a made-up log of a few KB."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from airledger import session
 from airledger.queries import history, models, quality, serving, streams, warehouse
 from airledger.queries.snapshot import Snapshot
+from airledger.streaming.replay import replay
 from tests.building import ago, city, reading, write_snapshot
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -62,3 +64,12 @@ def test_a_small_table_and_finer_settings_are_left_alone(spark, snapshot, settin
 def test_a_query_that_sorts_the_log_runs_in_bounded_tasks(spark, snapshot, small_tasks, query):
     assert query(spark, snapshot).collect()
     assert spark.conf.get(SPLIT_BYTES) == "2048" and int(spark.conf.get(PARTITIONS)) > 1
+
+
+def test_dealing_rows_into_deliveries_sorts_nothing(spark, snapshot):
+    job, log = Mock(), Snapshot(spark, snapshot).table("raw_readings")
+    replay(log, job)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    last = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in last and "Sort" not in last
+    assert job.catch_up.call_count == 2
