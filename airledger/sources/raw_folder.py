@@ -29,6 +29,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from airledger.scaling.packing import repartition_packed
 from airledger.scaling.ranking import with_file_position
 from airledger.session import concurrently
 from airledger.sources.files import READY, Location, arriving_files
@@ -224,11 +225,10 @@ class RawFolder:
         receipts = concurrently(self.spark, [partial(self._receipt, *file) for file in whole_files])
         scanned = Observation()
         lines = self._numbered(sources, F.regexp_replace("file_name", r"\.jsonl$", ARCHIVE_ENDING), scanned)
-        pieces = (
-            lines.withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
-            .repartition("file_name", "piece")
-            .sortWithinPartitions("file_name", "piece", "line_pos")
-        )
+        placed = lines.withColumn("piece", _piece(F.expr(f"(line_pos - 1) div {lines_per_piece}")))
+        most_pieces = scanned.get["lines"] // lines_per_piece + len(closed)
+        gathered = repartition_packed(placed, most_pieces, "file_name", "piece")
+        pieces = gathered.sortWithinPartitions("file_name", "piece", "line_pos")
         with self._staging() as staging:
             staged = _write_pieces(pieces, staging / "gzip", "gzip")
             # The raw folder is the only copy, so the archives are read back before they replace anything.

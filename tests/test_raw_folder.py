@@ -1,10 +1,13 @@
 """The raw folder never parses lines, so these tests use short made-up ones."""
 
 import gzip
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airledger.plans.landing import VERSIONS_PER_TASK, MalformedLog, ParsedLog, import_log, read_log
 from airledger.session import small_table
@@ -228,3 +231,14 @@ def test_a_restart_uses_ready_archives_unless_their_day_has_grown(spark, root, t
     assert contents(folder) == {f"{day}.jsonl.gz": [day] + ["late"] * (day == days[2]) for day in days}
     (used,) = tmp_path.glob(f"{days[1]}.jsonl.gz.*/*/part-*")
     assert used.name == ready.name and not Location(spark, used).is_own()
+
+
+def test_lines_reach_their_archive_in_blocks_and_keep_every_byte(root, tmp_path):
+    texts = [b"", b"\xff\xfe not UTF-8", "é\0".encode(), *(b"line %d" % number for number in range(20))]
+    (tmp_path / f"{OLD}.jsonl").write_bytes(b"\n".join(texts) + b"\n")
+    with patch.object(DataFrameWriter, "text", autospec=True, side_effect=DataFrameWriter.text) as write:
+        RawFolder(root).compact(SETTINGS.first_plain_day, lines_per_piece=10)
+    pieces = [gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob(f"{OLD}.jsonl.gz.*/*/part-*"))]
+    assert [piece.splitlines() for piece in pieces] == [texts[:10], texts[10:20], texts[20:]]
+    plan = write.call_args.args[0]._df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(file_name#\d+, piece#\d+, 3\).*\n.*MapInArrow.*_block", plan)
