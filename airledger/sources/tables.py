@@ -121,7 +121,7 @@ class DatedTable:
         folders = ["date_key", "bucket"] if self.buckets > 1 else ["date_key"]
         order = [*folders, *self.keys]
         placed = rows.withColumn("bucket", self._bucket()) if self.buckets > 1 else rows
-        arranged = placed.drop(*(derived or ())).repartitionByRange(*order).sortWithinPartitions(*order)
+        arranged = placed.drop(*(derived or ())).repartitionByRange(*order).sortWithinPartitions(*order, *best_first)
         if best_first:
             arranged = first_per(arranged, order, best_first)
         if derived:

@@ -62,3 +62,8 @@ def test_columns_that_follow_from_others_stay_out_of_the_shuffle(spark, root, wr
     after, _, before = written_plans[-1].partition("Exchange rangepartitioning")
     assert "hour_of_day_local" in after and not re.search("hour_of_day|aqi_category|exceeds_who_pm25", before)
     assert_same(stored.table.read(), facts(spark, LOG + CORRECTIONS))
+
+
+def test_one_sort_both_picks_the_winners_and_orders_the_files(spark, root, written_plans):
+    FactTable(root).merge(typed_log(spark, LOG + CORRECTIONS), cities(spark, "a", "b"), SETTINGS)
+    assert len(re.findall(r"\bSort \[", written_plans[-1])) == 1
