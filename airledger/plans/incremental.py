@@ -32,6 +32,9 @@ MAX_BROADCAST_DAYS = 100_000
 # One row in a thousand shows a city-hour of VERSIONS_PER_TASK rows about a hundred times.
 FLOOD_SAMPLE = 0.001
 
+# Readings can shrink tenfold in a shuffle, so tasks sized by its bytes would each sort millions of them and spill.
+ROWS_PER_MERGE_TASK = 500_000
+
 
 def merge_staged(table: DatedTable, staged: DataFrame, derived: Mapping[str, Column] | None = None) -> set[Slice]:
     """Let rows, one per city-hour, replace the stored versions that they beat. Returns the slices rewritten."""
@@ -106,7 +109,7 @@ class CityDayTable(ABC):
             .selectExpr("city_id", "date_sub(date_key, back) AS date_key")
         )
         facts = self.facts.table.read(_widened(slices, 0, self.days_ahead))
-        with held(scope) as days:
+        with held(scope.distinct() if self.days_ahead else scope) as days:
             self.table.replace_keys(self._derive_days(days, facts, cities, settings), days, slices, note=clock)
 
     def _derive_days(self, days: DataFrame, facts: DataFrame, cities: DataFrame, settings: Settings) -> DataFrame:
@@ -142,9 +145,14 @@ class GuidelineAlerts(CityDayTable):
 
 
 def _merge(table: DatedTable, rows: DataFrame, derived: Mapping[str, Column] | None) -> set[Slice]:
-    slices = table.slices_of(rows)
+    arriving = table.rows_per_slice(rows)
+    slices = set(arriving)
     if slices or not table.exists():
-        table.replace_dates(table.together_with(rows, slices), slices, best_first=newest_first(rows), derived=derived)
+        count = sum(arriving.values()) + (table.read(slices).count() if table.exists() else 0)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(-(-count // ROWS_PER_MERGE_TASK), cores) if count > ROWS_PER_MERGE_TASK else None
+        merged = table.together_with(rows, slices)
+        table.replace_dates(merged, slices, best_first=newest_first(rows), derived=derived, tasks=tasks)
     return slices
 
 

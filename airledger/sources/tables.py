@@ -88,7 +88,11 @@ class DatedTable:
 
     def slices_of(self, rows: DataFrame) -> set[Slice]:
         """The slices that the rows belong to. The calendar and the buckets bound their number."""
-        return set(map(Slice._make, rows.select("date_key", self._bucket()).distinct().collect()))
+        return set(self.rows_per_slice(rows))
+
+    def rows_per_slice(self, rows: DataFrame) -> dict[Slice, int]:
+        counted = rows.groupBy("date_key", self._bucket()).count()
+        return {Slice(day, bucket): count for day, bucket, count in counted.collect()}
 
     def read(self, extent: Extent | None = None) -> DataFrame:
         """The current rows of the given dates or slices, or of all."""
@@ -111,17 +115,21 @@ class DatedTable:
         note: str | None = None,
         best_first: Sequence[Column | str] = (),
         derived: Mapping[str, Column] | None = None,
+        tasks: int | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the given dates or slices. Other files are not touched.
 
         With ``best_first``, a key may come a few times and its first row in that order is stored. Choosing
         it here takes no shuffle beyond the one that arranges the files: few per slice, and large slices split.
         Columns that are ``derived`` from the others stay out of that shuffle and are computed after it.
+        Without a number of ``tasks``, Spark chooses one by the shuffle's compressed size.
         """
         folders = ["date_key", "bucket"] if self.buckets > 1 else ["date_key"]
         order = [*folders, *self.keys]
         placed = rows.withColumn("bucket", self._bucket()) if self.buckets > 1 else rows
-        arranged = placed.drop(*(derived or ())).repartitionByRange(*order).sortWithinPartitions(*order, *best_first)
+        sent = placed.drop(*(derived or ()))
+        ranges = sent.repartitionByRange(tasks, *order) if tasks else sent.repartitionByRange(*order)
+        arranged = ranges.sortWithinPartitions(*order, *best_first)
         if best_first:
             arranged = first_per(arranged, order, best_first)
         if derived:

@@ -67,3 +67,13 @@ def test_columns_that_follow_from_others_stay_out_of_the_shuffle(spark, root, wr
 def test_one_sort_both_picks_the_winners_and_orders_the_files(spark, root, written_plans):
     FactTable(root).merge(typed_log(spark, LOG + CORRECTIONS), cities(spark, "a", "b"), SETTINGS)
     assert len(re.findall(r"\bSort \[", written_plans[-1])) == 1
+
+
+@pytest.mark.parametrize("kind", [DailyMart, GuidelineAlerts])
+def test_merge_tasks_follow_the_number_of_new_and_stored_rows(spark, root, written_plans, monkeypatch, kind):
+    monkeypatch.setattr(incremental, "ROWS_PER_MERGE_TASK", 10)
+    stored, network = kind(root), cities(spark, "a", "b")
+    for batch in (LOG, CORRECTIONS):
+        stored.refresh(typed_log(spark, batch), network, SETTINGS)
+    assert re.findall(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", "".join(written_plans)) == ["12", "6"]
+    assert_same(stored.table.read(), stored.derive(facts(spark, LOG + CORRECTIONS), network, SETTINGS))
