@@ -49,14 +49,14 @@ def latest_versions(readings: DataFrame, keys: Sequence[str] = READING_KEY) -> D
 def latest_versions_by_date(readings: DataFrame, may_be_flooded: bool = True) -> DataFrame:
     """Like ``latest_versions``, but it also arranges the rows for being stored by date.
 
-    Each date is dealt over a sixteenth of the shuffle partitions, by city and quarter of the day, so that a task
-    gets few dates and neither a large date nor a busy city stays whole. That shuffle cannot split the versions of one
-    city-hour, so a log that ``may_be_flooded`` with them is reduced first, at the price of a second shuffle.
+    Each date is dealt by city over a sixteenth of the shuffle partitions, so that a task gets few dates and no large
+    date stays whole. A city's day does stay whole, so the marts and checks shrink it to one row before they shuffle.
+    A log that ``may_be_flooded`` with versions of one city-hour is therefore reduced first, in a shuffle of its own.
     """
     if may_be_flooded:
         readings = latest_versions(readings)
     shares = -(-int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
-    share = f"pmod(hash(city_id, hour(observed_at) div 6), {shares}) AS share"
+    share = f"pmod(hash(city_id), {shares}) AS share"
     dealt = readings.selectExpr("*", "cast(observed_at AS date) AS date_key", share).repartition("date_key", "share")
     return latest_versions(dealt, ["date_key", "share", *READING_KEY]).drop("date_key", "share")
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -46,7 +47,7 @@ class LandingJournal:
         self.folder = folder
         self.releases = Releases(folder.root / "_landing")
 
-    def append_once(self, payloads: DataFrame, lines: DataFrame) -> list[str]:
+    def append_once(self, payloads: DataFrame, lines: DataFrame, first_plain_day: date | None = None) -> list[str]:
         """Append the lines made from these responses, as far as the unfinished run has not. Returns all their dates."""
         responses, entry = _checksum(payloads), self._read()
         dates = []
@@ -55,7 +56,7 @@ class LandingJournal:
         if not dates:
             batch = uuid4().hex
             self._write(responses=responses, batch=batch)
-            dates = self.folder.append(lines, batch=batch)
+            dates = self.folder.append(lines, batch=batch, first_plain_day=first_plain_day)
         self._write(responses=responses, dates=dates)
         return dates
 
@@ -81,13 +82,24 @@ def report_skipped(payloads: DataFrame, skipped: WholeTable) -> None:
         log.warning("skipped %d fetches with a failed feed; see %s", count, skipped.releases.root.path)
 
 
-def land(payloads: DataFrame, folder: RawFolder, skipped: WholeTable, journal: LandingJournal | None = None) -> Landed:
-    """Merge the responses and append the readings to the days that they describe, resuming from a ``journal``."""
+def land(
+    payloads: DataFrame,
+    folder: RawFolder,
+    skipped: WholeTable,
+    journal: LandingJournal | None = None,
+    first_plain_day: date | None = None,
+) -> Landed:
+    """Merge the responses and append the readings to the days that they describe, resuming from a ``journal``.
+
+    Late readings, of the days before ``first_plain_day``, are stored compressed from the start.
+    """
     readings = ingest.merge_feeds(ingest.usable_responses(payloads), verbatim=True)
     lines = raw_lines.to_lines(readings)
 
     def append() -> list[str]:
-        return journal.append_once(payloads, lines) if journal else folder.append(lines)
+        if journal:
+            return journal.append_once(payloads, lines, first_plain_day)
+        return folder.append(lines, first_plain_day=first_plain_day)
 
     dates, _ = concurrently(folder.spark, [append, lambda: report_skipped(payloads, skipped)])
     log.info("appended readings to %d days", len(dates))

@@ -105,7 +105,8 @@ class Refresh:
         return self
 
     def _land(self, stage: str) -> None:
-        self.landed = land(self._responses_for(stage), self.site.raw, self.site.skipped_fetches, self.site.journal)
+        site, responses = self.site, self._responses_for(stage)
+        self.landed = land(responses, site.raw, site.skipped_fetches, site.journal, self.settings.first_plain_day)
         if self.require_readings and not self.landed.dates:
             raise NothingToLand(f"stage {stage!r} found no usable fetch among the responses")
 

@@ -29,10 +29,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from airledger.functions.parsing import parse_date
 from airledger.scaling.packing import repartition_packed
 from airledger.scaling.ranking import with_file_position
 from airledger.session import concurrently
 from airledger.sources.files import READY, Location, arriving_files
+from airledger.sources.scratch import held
 
 PLAIN_ENDING = ".jsonl"
 ARCHIVE_ENDING = ".jsonl.gz"
@@ -130,17 +132,21 @@ class RawFolder:
         reader = arriving_files(self.spark, files_per_batch).option("ignoreMissingFiles", True)
         return _with_origin(reader.options(**_TEXT_OPTIONS).text(self.root.path)).select("file_name", "line_text")
 
-    def append(self, lines: DataFrame, codec: str = "none", batch: str | None = None) -> list[str]:
+    def append(
+        self, lines: DataFrame, codec: str = "none", batch: str | None = None, first_plain_day: date | None = None
+    ) -> list[str]:
         """Add each ``line_text`` to the plain file of its ``obs_date``, and return the dates that grew.
 
         Lines are not shuffled: each partition writes one piece for every date that it has.
         With a ``codec`` the new pieces are stored compressed. They are read and archived like any others.
+        So are those of the days before ``first_plain_day``, which only wait for the next compaction.
         ``batch`` is a name, never used before, under which ``resume_append`` finds this append after a stop.
         """
-        file_name = F.concat("obs_date", F.lit(PLAIN_ENDING))
-        pieces = lines.withColumns({"file_name": file_name, "piece": _piece(F.spark_partition_id())})
         with self._staging(batch) as staging:
-            staged = _write_pieces(pieces, staging / "plain", codec)
+            if first_plain_day is None:
+                staged = _write_pieces(_day_pieces(lines), staging / "plain", codec)
+            else:
+                staged = _write_by_age(lines, staging / "plain", codec, first_plain_day)
             with _marked_ready(staging / "plain", dict.fromkeys(staged)):
                 self._publish(staged, after=self._listing())
         return [file_name.removesuffix(PLAIN_ENDING) for file_name in staged]
@@ -330,10 +336,23 @@ class RawFolder:
 def _write_pieces(pieces: DataFrame, target: Location, codec: str) -> dict[str, Location]:
     """Write one folder of pieces per file name, and return the folders by file name."""
     writer = pieces.select("file_name", "piece", "line_text").write.partitionBy("file_name", "piece")
-    writer.text(target.path, compression=codec, lineSep="\n")
+    writer.mode("append").text(target.path, compression=codec, lineSep="\n")
     return _file_folders(target)
 
 
+def _day_pieces(lines: DataFrame) -> DataFrame:
+    file_name = F.concat("obs_date", F.lit(PLAIN_ENDING))
+    return lines.withColumns({"file_name": file_name, "piece": _piece(F.spark_partition_id())})
+
+
+def _write_by_age(lines: DataFrame, target: Location, codec: str, first_plain_day: date) -> dict[str, Location]:
+    """Write each day's pieces, with gzip for the closed days. A write has one codec, so the lines are held for two."""
+    closed = F.coalesce(parse_date(F.col("obs_date")) < first_plain_day, F.lit(False))
+    with held(lines, codec="zstd") as stored:
+        _write_pieces(_day_pieces(stored.where(closed)), target, "gzip")
+        return _write_pieces(_day_pieces(stored.where(~closed)), target, codec)
+
+
 def _file_folders(written: Location) -> dict[str, Location]:
     folders = (entry.name for entry in written.entries() if entry.name.startswith("file_name="))
     return {unquote(folder.removeprefix("file_name=")): written / folder for folder in folders}

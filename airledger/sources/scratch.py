@@ -73,11 +73,11 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 
 @contextmanager
-def held(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def held(rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a block of a long-running job."""
     target = scratch(spark or rows.sparkSession, "held")
     try:
-        yield store(rows, target)
+        yield store(rows, target, codec=codec)
     finally:
         target.discard_if_own()
 
