@@ -1,8 +1,11 @@
 """Picking and numbering rows by an order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,20 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def thinned_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Fewer rows with the same ``first_per``, without a shuffle.
+
+    Each partition is sorted, and a row goes if it follows one of the same non-null key within an Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            repeats = reduce(pc.and_, (pc.equal(batch[key][1:], batch[key][:-1]) for key in keys)).fill_null(False)
+            yield batch.filter(pa.concat_arrays([pa.array([True]), pc.invert(repeats)]))
+
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(thin, rows.schema)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "sort_pos") -> DataFrame:
     """Put each row's place in a total order, from 1, in front of its columns.
 

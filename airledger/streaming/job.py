@@ -13,6 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.operators.staging import newest_first, typed_readings
+from airledger.scaling.ranking import thinned_per
+from airledger.schemas import READING_KEY
 from airledger.session import small_table
 from airledger.settings import Settings
 from airledger.sources.files import Location
@@ -44,6 +47,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def thinned(self, batch: DataFrame) -> DataFrame:
+        """The batch as it is stored for ``apply``, which may be without rows that cannot change the outcome."""
+        return batch
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background with the given trigger, such as ``processingTime="1 minute"``."""
         return (
@@ -68,7 +75,7 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is used several times. Stored, it is computed once and Spark knows its size.
-        with step_scope(), held(batch, self.root.spark) as stored:
+        with step_scope(), held(self.thinned(batch), self.root.spark, "zstd") as stored:
             self.apply(stored, self.now())
 
 
@@ -80,3 +87,13 @@ class CityStreamJob(StreamJob):
     ) -> None:
         super().__init__(root, settings, clock)
         self.cities = cities
+
+
+class FactStreamJob(CityStreamJob):
+    """A job that merges its readings into a fact table, where only the newest version of a city-hour counts."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return typed_readings(stream)
+
+    def thinned(self, batch: DataFrame) -> DataFrame:
+        return thinned_per(batch, READING_KEY, newest_first(batch))

@@ -11,7 +11,7 @@ from airledger.quality.log_faults import slot_faults
 from airledger.scaling.ranking import first_per
 from airledger.settings import Settings
 from airledger.sources.tables import WholeTable
-from airledger.streaming.job import CityStreamJob
+from airledger.streaming.job import CityStreamJob, FactStreamJob
 
 
 class RunQualityStream(CityStreamJob):
@@ -61,7 +61,7 @@ class SilenceAlertStream(CityStreamJob):
         return alerts.select("city_id", "last_seen", "alert_at", "resumed_at")
 
 
-class GuidelineAlertStream(CityStreamJob):
+class GuidelineAlertStream(FactStreamJob):
     """Alerts on sliding 24-hour PM2.5 means above the guideline, and withdraws those that corrections undo."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:

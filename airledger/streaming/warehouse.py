@@ -10,15 +10,12 @@ from airledger.plans.incremental import DailyMart, FactTable
 from airledger.scaling.ranking import first_per
 from airledger.settings import Settings
 from airledger.sources.tables import WholeTable
-from airledger.streaming.job import CityStreamJob
+from airledger.streaming.job import CityStreamJob, FactStreamJob
 
 
-class FactStream(CityStreamJob):
+class FactStream(FactStreamJob):
     """Upserts each batch into the fact table, so corrections and backfills replace older versions."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_readings(stream)
-
     def apply(self, batch: DataFrame, settings: Settings) -> None:
         FactTable(self.root / "facts", settings.city_buckets).merge(batch, self.cities, settings)
 
@@ -26,12 +23,9 @@ class FactStream(CityStreamJob):
         return FactTable(self.root / "facts").table.read()
 
 
-class DailyMartStream(CityStreamJob):
+class DailyMartStream(FactStreamJob):
     """Recomputes the city-days that a batch concerns, which takes back the values that it replaces."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_readings(stream)
-
     def apply(self, batch: DataFrame, settings: Settings) -> None:
         DailyMart(self.root, settings.city_buckets).refresh(batch, self.cities, settings)
 
