@@ -91,7 +91,7 @@ def land(
 ) -> Landed:
     """Merge the responses and append the readings to the days that they describe, resuming from a ``journal``.
 
-    Late readings, of the days before ``first_plain_day``, are stored compressed from the start.
+    Late readings, of the days before ``first_plain_day``, are stored compressed from the start if they are many.
     """
     readings = ingest.merge_feeds(ingest.usable_responses(payloads), verbatim=True)
     lines = raw_lines.to_lines(readings)

@@ -42,6 +42,9 @@ ARCHIVE_ENDING = ".jsonl.gz"
 # Gzip cannot be split, so this bounds what one task reads of an archive: about 120 MB of usual lines.
 LINES_PER_ARCHIVE_PIECE = 400_000
 
+# Fewer lines for closed days than this, about 3 MB, are not worth a compressed write of their own.
+MIN_ZIPPED_LINES = 10_000
+
 _SEGMENT = re.compile(r"(.+)\.(\d{6,})")
 _DAY_FILE = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.jsonl")
 _STAGING = "_writing-"
@@ -139,7 +142,7 @@ class RawFolder:
 
         Lines are not shuffled: each partition writes one piece for every date that it has.
         With a ``codec`` the new pieces are stored compressed. They are read and archived like any others.
-        So are those of the days before ``first_plain_day``, which only wait for the next compaction.
+        So is a large delivery for the days before ``first_plain_day``, which only waits for the next compaction.
         ``batch`` is a name, never used before, under which ``resume_append`` finds this append after a stop.
         """
         with self._staging(batch) as staging:
@@ -346,9 +349,11 @@ def _day_pieces(lines: DataFrame) -> DataFrame:
 
 
 def _write_by_age(lines: DataFrame, target: Location, codec: str, first_plain_day: date) -> dict[str, Location]:
-    """Write each day's pieces, with gzip for the closed days. A write has one codec, so the lines are held for two."""
+    """Write each day's pieces, those of closed days gzipped if many. A write has one codec, so the lines are held."""
     closed = F.coalesce(parse_date(F.col("obs_date")) < first_plain_day, F.lit(False))
     with held(lines, codec="zstd") as stored:
+        if stored.where(closed).count() < MIN_ZIPPED_LINES:
+            return _write_pieces(_day_pieces(stored), target, codec)
         _write_pieces(_day_pieces(stored.where(closed)), target, "gzip")
         return _write_pieces(_day_pieces(stored.where(~closed)), target, codec)
 

@@ -1,6 +1,6 @@
 """What a refresh of a made-up network writes and shuffles on its way."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -15,19 +15,20 @@ from tests.building import SETTINGS, payloads, response, rows_of, series, typed_
 def test_only_lines_of_open_days_are_landed_as_plain_text(spark, root, monkeypatch):
     monkeypatch.setattr(RawFolder, "compact", lambda *_: [])
     endings = {"2025-09-31": ".txt", "2025-11-06": ".gz", "2025-11-07": ".txt"}
-    air = {"time": [f"{day}T05:00" for day in endings], "pm2_5": [1.0, 2.0, 3.0]}
+    late = [(datetime(2025, 11, 6) + timedelta(seconds=second)).isoformat() for second in range(10_000)]
+    air = {"time": ["2025-09-31T05:00", *late, "2025-11-07T05:00"], "pm2_5": [1.0, 2.0, 3.0]}
     responses = payloads(spark, [response(1, "a", "air", air), response(2, "a", "weather", "{}")])
     folder = Refresh(Site(root), SETTINGS, responses).run("extract").site.raw
     pieces = [(s.file_name, part.suffix) for s in folder.segments() for part in Path(s.location.path).rglob("part-*")]
     assert pieces == [(f"{day}.jsonl", ending) for day, ending in endings.items()]
-    assert rows_of(folder.log_lines(), "file_name") == [(f"{day}.jsonl",) for day in endings]
+    assert rows_of(folder.log_lines(), "file_name") == [(f"{time[:10]}.jsonl",) for time in air["time"]]
 
 
 def test_a_stopped_append_to_closed_and_open_days_is_completed(spark, root, kill):
-    rows = [("2025-11-05", "late"), ("2025-11-06", "late too"), ("2025-11-07", "on time")]
+    rows = [("2025-11-05", "late"), *[("2025-11-06", "late too")] * 10_000, ("2025-11-07", "on time")]
     folder, lines = RawFolder(root), small_table(spark, rows, "obs_date string, line_text string")
     kill(lambda: folder.append(lines, batch="one", first_plain_day=date(2025, 11, 7)), "2025-11-05")
-    assert folder.resume_append("one") == [day for day, _ in rows]
+    assert folder.resume_append("one") == sorted({day for day, _ in rows})
     assert rows_of(folder.log_lines()) == [(f"{day}.jsonl", text) for day, text in rows]
 
 
