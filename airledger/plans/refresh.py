site_releases: stage an unchanged raw folder once

Symptom: Publishing three releases in a row parsed and deduplicated the same raw files three times.
Evidence: On 1,150,413 raw lines, each release repeated the JSON parse, the quarantine scan and a 50 MB staging shuffle, none of which depends on the clock or the settings.
Fix: A Refresh can take the staged readings of the job before it as `reuse`, and uses them while the raw folder is unchanged; it still replaces all eight tables and runs the whole quality gate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3445 -> 2605 s, shuffle 7.00 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 11.72 -> 7.00 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 11998 -> 8107 s, shuffle 43.51 -> 37.09 GB, spill 0.00 -> 0.00 GB, read 70.33 -> 41.98 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 3344 -> 2672 s, shuffle 6.98 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 6.99 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,13 @@ class Site:
         return replaced + superseded_below(self.streams)
 
 
+class Staged(NamedTuple):
+    """The staged readings that a build stored, and the state of the raw folder that they were made from."""
+
+    rows: DataFrame
+    origin: str
+
+
 @dataclass
 class Refresh:
     """One run of the job. Every step can be repeated, so after a stop the run is simply started again.
@@ -62,8 +70,11 @@ class Refresh:
 
     ``payloads`` is needed to land and ``registry`` to build. ``extra_checks`` and the rows of ``rules`` join
     the gate, and ``models`` are SQL statements by name that are stored with the warehouse. With ``strict``, a
-    malformed raw line stops the build; with ``require_readings``, so does landing nothing. The last four
+    malformed raw line stops the build; with ``require_readings``, so does landing nothing. The last five
     attributes hold what the steps have produced, also after a failure.
+
+    Staged readings depend on neither clock, settings nor registry. To build several releases in a row, pass one job's
+    ``staged`` to the next as ``reuse``: it stands for the raw folder for as long as that has not changed.
     """
 
     site: Site
@@ -75,9 +86,11 @@ class Refresh:
     models: Mapping[str, str] | None = None
     strict: bool = False
     require_readings: bool = True
+    reuse: Staged | None = None
 
     landed: Landed | None = field(default=None, init=False)
     compacted: list[Compacted] | None = field(default=None, init=False)
+    staged: Staged | None = field(default=None, init=False)
     tables: dict[str, DataFrame] | None = field(default=None, init=False)
     report: Report | None = field(default=None, init=False)
 
@@ -117,11 +130,15 @@ class Refresh:
 
     def _build(self) -> None:
         warehouse, origin = self.site.warehouse, self.site.raw.state()
-        staged = warehouse.left_staged(origin)
+        reusable = self.reuse is not None and self.reuse.origin == origin
+        staged = self.reuse.rows if reusable else warehouse.left_staged(origin)
         if staged is None or self.strict or self.site.quarantine.note() != origin:
             self.tables = self._build_from_log(origin)
         else:
-            self.tables = warehouse.build_from_staged(staged, self.registry, self.settings, self.models, origin)
+            self.tables = warehouse.build_from_staged(
+                staged, self.registry, self.settings, self.models, origin, is_stored=True
+            )
+        self.staged = self.reuse if reusable else Staged(self.tables["stg_readings"], origin)
         log.info("built %s", ", ".join(self.tables))
 
     def _build_from_log(self, origin: str) -> dict[str, DataFrame]:

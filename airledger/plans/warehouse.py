@@ -133,17 +133,24 @@ class Warehouse:
         settings: Settings,
         models: Mapping[str, str] | None = None,
         origin: str | None = None,
+        is_stored: bool = False,
     ) -> dict[str, DataFrame]:
-        """Like ``build``, from one row per city-hour, already arranged by date."""
+        """Like ``build``, from one row per city-hour, already arranged by date.
+
+        If ``staged`` ``is_stored``, the release gets a copy, but the facts come from the original: copying merges
+        small files, which would give each task more rows to sort.
+        """
+        stored: dict[str, DataFrame] = {}
 
         def keep(name: str, rows: DataFrame) -> DataFrame:
-            stored = self.store_table(folder, name, rows)
+            stored[name] = self.store_table(folder, name, rows)
             if origin and name == "stg_readings":
                 (folder / _STAGED_FROM).write_text(origin)
-            return stored
+            return staged if is_stored and name == "stg_readings" else stored[name]
 
         with self.releases.draft() as folder:
-            return open_to_sql(derive_tables(staged, registry, settings, keep, lambda rows: rows), models, keep)
+            tables = derive_tables(staged, registry, settings, keep, lambda rows: rows)
+            return open_to_sql(tables | stored, models, keep)
 
     def left_staged(self, origin: str) -> DataFrame | None:
         """The staged readings of a build that was stopped after completing them from this ``origin``."""
