@@ -77,8 +77,9 @@ class LandingJournal:
 
 def report_skipped(payloads: DataFrame, skipped: WholeTable) -> None:
     """Store and log the fetches that have a failed feed. One dead city must not stop the others."""
-    skipped.replace(ingest.skipped_fetches(payloads))
-    if count := skipped.read().count():
+    written = Observation()
+    skipped.replace(ingest.skipped_fetches(payloads).observe(written, F.count("*").alias("fetches")))
+    if count := written.get["fetches"]:
         log.warning("skipped %d fetches with a failed feed; see %s", count, skipped.releases.root.path)
 
 

@@ -4,13 +4,14 @@ import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.operators import marts, star
 from airledger.operators.staging import latest_versions, latest_versions_by_date
 from airledger.schemas import READING_KEY
-from airledger.session import concurrently
+from airledger.session import concurrently, small_table
 from airledger.settings import Settings
 from airledger.sources.files import Location
 from airledger.sources.releases import Releases
@@ -60,8 +61,12 @@ def derive_tables(
     settings: Settings,
     keep: Keep = keep_nothing,
     stage: Callable[[DataFrame], DataFrame] = latest_versions,
+    span: Callable[[], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """All eight tables from typed readings. Tables that do not depend on each other are kept side by side."""
+    """All eight tables from typed readings. Tables that do not depend on each other are kept side by side.
+
+    ``span`` gives the first and last ``observed_at`` once the staged readings are kept, sparing the calendar a scan.
+    """
     t: dict[str, DataFrame] = {}
     layers = (
         {
@@ -69,7 +74,7 @@ def derive_tables(
             "dim_city": lambda: star.city_dimension(registry),
         },
         {
-            "dim_date": lambda: star.date_dimension(t["stg_readings"], settings),
+            "dim_date": lambda: star.date_dimension(span() if span else t["stg_readings"], settings),
             "fact_hourly": lambda: star.hourly_facts(t["stg_readings"], t["dim_city"], settings),
         },
         {
@@ -141,6 +146,14 @@ class Warehouse:
         small files, which would give each task more rows to sort.
         """
         stored: dict[str, DataFrame] = {}
+        ends = Observation()
+
+        def note_span(rows: DataFrame) -> DataFrame:
+            return rows.observe(ends, *(F.expr(f"string({end}(observed_at)) AS {end}") for end in ("min", "max")))
+
+        def span() -> DataFrame:
+            times = small_table(folder.spark, [(time,) for time in ends.get.values()], "observed_at string")
+            return times.coalesce(1).selectExpr("cast(observed_at AS timestamp_ntz) AS observed_at")
 
         def keep(name: str, rows: DataFrame) -> DataFrame:
             stored[name] = self.store_table(folder, name, rows)
@@ -149,7 +162,7 @@ class Warehouse:
             return staged if is_stored and name == "stg_readings" else stored[name]
 
         with self.releases.draft() as folder:
-            tables = derive_tables(staged, registry, settings, keep, lambda rows: rows)
+            tables = derive_tables(staged, registry, settings, keep, note_span, span)
             return open_to_sql(tables | stored, models, keep)
 
     def left_staged(self, origin: str) -> DataFrame | None:

@@ -351,8 +351,9 @@ def _day_pieces(lines: DataFrame) -> DataFrame:
 def _write_by_age(lines: DataFrame, target: Location, codec: str, first_plain_day: date) -> dict[str, Location]:
     """Write each day's pieces, those of closed days gzipped if many. A write has one codec, so the lines are held."""
     closed = F.coalesce(parse_date(F.col("obs_date")) < first_plain_day, F.lit(False))
-    with held(lines, codec="zstd") as stored:
-        if stored.where(closed).count() < MIN_ZIPPED_LINES:
+    late = Observation()
+    with held(lines.observe(late, F.count_if(closed).alias("lines")), codec="zstd") as stored:
+        if late.get["lines"] < MIN_ZIPPED_LINES:
             return _write_pieces(_day_pieces(stored), target, codec)
         _write_pieces(_day_pieces(stored.where(closed)), target, "gzip")
         return _write_pieces(_day_pieces(stored.where(~closed)), target, codec)

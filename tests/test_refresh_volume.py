@@ -2,14 +2,18 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
+from airledger.operators import star
 from airledger.operators.staging import latest_versions_by_date
+from airledger.plans.landing import land
 from airledger.plans.refresh import Refresh, Site
 from airledger.session import small_table
 from airledger.sources.raw_folder import RawFolder
-from tests.building import SETTINGS, payloads, response, rows_of, series, typed_log
+from tests.building import NOW, SETTINGS, ago, payloads, reading, registry, response, rows_of, series, typed_log
 
 
 def test_only_lines_of_open_days_are_landed_as_plain_text(spark, root, monkeypatch):
@@ -39,3 +43,31 @@ def test_staging_spreads_a_date_but_keeps_the_day_of_a_city_together(spark, sett
     places = set(rows_of(staged.select("city_id", F.spark_partition_id())))
     assert sorted(name for name, _ in places) == list("abcdefgh")
     assert len({partition for _, partition in places}) > 1
+
+
+@pytest.mark.parametrize("delivered, days, skipped", [(0, [], 0), (2, ["2025-11-01"], 0), (3, ["2025-11-01"], 1)])
+def test_landing_reads_nothing_again_just_to_count_it(spark, root, caplog, delivered, days, skipped):
+    air = response(1, "a", "air", {"time": ["2025-11-01T05:00", None]})
+    responses = payloads(spark, [air, response(2, "a", "weather", "{}"), response(3, "b", "air", None)][:delivered] * 2)
+    site = Site(root)
+    with patch.object(type(responses), "count", side_effect=AssertionError("a scan for a count")):
+        assert land(responses, site.raw, site.skipped_fetches, first_plain_day=SETTINGS.first_plain_day).dates == days
+    assert site.skipped_fetches.read().count() == skipped
+    assert ("skipped 1 fetches" in caplog.text) == bool(skipped)
+
+
+@pytest.mark.parametrize(
+    "log",
+    [
+        [],
+        [reading("a", NOW), reading("a", NOW), reading("unknown", ago(85), None), reading(None, ago(500))],
+        [reading("a", datetime(1, 1, 1)), reading("a", datetime(1, 1, 2, 23, 59, 59, 999_999)), reading("a", None)],
+    ],
+    ids=["empty", "repeated and unregistered", "first year"],
+)
+def test_the_stored_calendar_needs_no_scan_of_the_staged_readings(spark, root, log):
+    readings = typed_log(spark, log)
+    with patch.object(star, "date_dimension", side_effect=star.date_dimension) as calendar:
+        tables = Site(root).warehouse.build(readings, registry(spark, "a"), SETTINGS)
+    assert calendar.call_args.args[0].inputFiles() == []
+    assert rows_of(tables["dim_date"]) == rows_of(star.date_dimension(readings, SETTINGS))
