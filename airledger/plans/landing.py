@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger.operators import ingest, raw_lines
 from airledger.session import concurrently
 from airledger.sources.files import Location
-from airledger.sources.raw_folder import RawFolder
+from airledger.sources.raw_folder import Compacted, RawFolder, Segment
 from airledger.sources.releases import Releases
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import WholeTable
@@ -123,14 +124,11 @@ class ParsedLog:
     """The whole raw folder. Parsing is the expensive part, so it is done once and stored with both its outcomes."""
 
     def __init__(self, folder: RawFolder) -> None:
-        outcomes = raw_lines.without_accepted_text(raw_lines.parse_lines(folder.log_lines()))
-        busiest = F.expr("approx_top_k(if(reason IS NULL, xxhash64(city_id, observed_at), NULL), 2) AS keys")
-        self._busiest = Observation()
-        self._outcomes = materialize(outcomes.observe(self._busiest, busiest))
+        self._outcomes, self._most_versions = _parse(folder.log_lines())
 
     def is_flooded(self) -> bool:
         """Whether one city-hour stands out with too many lines, by a fixed-size sketch that was kept while parsing."""
-        return any(key is not None and lines > VERSIONS_PER_TASK for key, lines in self._busiest.get["keys"])
+        return self._most_versions > VERSIONS_PER_TASK
 
     def readings(self, strict: bool = False) -> DataFrame:
         if strict and (line := raw_lines.rejected(self._outcomes).where("reason != 'null_key'").first()):
@@ -141,6 +139,35 @@ class ParsedLog:
         quarantine.replace(raw_lines.rejected(self._outcomes), origin)
 
 
+class TrackedLog(ParsedLog):
+    """A parsed log that follows its folder through appends and compactions. Readings taken earlier stay as they are."""
+
+    def __init__(self, folder: RawFolder) -> None:
+        self._folder = folder
+        self._covered = set(_stamped_segments(folder))
+        super().__init__(folder)
+
+    def catch_up(self) -> None:
+        """Parse the segments that were added, or the whole folder again if a known one has changed or gone."""
+        segments = _stamped_segments(self._folder)
+        if not self._covered <= segments.keys():
+            self._outcomes, self._most_versions = _parse(self._folder.log_lines())
+        elif added := [segment for stamp, segment in segments.items() if stamp not in self._covered]:
+            outcomes, most_versions = _parse(self._folder.lines(added))
+            self._outcomes = self._outcomes.union(outcomes)
+            self._most_versions += most_versions
+        self._covered = set(segments)
+
+    def follow_compaction(self, archives: Sequence[Compacted]) -> None:
+        """Take note of the archives made right after ``catch_up``. They hold the same lines under another name."""
+        names = {archive.file_name for archive in archives}
+        zipped = F.concat("file_name", F.lit(".gz"))
+        file_name = F.when(zipped.isin(names), zipped).otherwise(F.col("file_name"))
+        self._outcomes = self._outcomes.withColumn("file_name", file_name)
+        self._covered = {stamp for stamp in self._covered if stamp.archive_name not in names}
+        self._covered |= {stamp for stamp in _stamped_segments(self._folder) if stamp.archive_name in names}
+
+
 def read_log(folder: RawFolder, quarantine: WholeTable, strict: bool = False) -> DataFrame:
     """The typed readings of the whole folder. Rejected lines replace the contents of ``quarantine``."""
     parsed = ParsedLog(folder)
@@ -148,6 +175,31 @@ def read_log(folder: RawFolder, quarantine: WholeTable, strict: bool = False) ->
     return parsed.readings(strict)
 
 
+def _parse(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The stored outcome of each line, and about how many lines the busiest city-hour has."""
+    outcomes = raw_lines.without_accepted_text(raw_lines.parse_lines(lines))
+    busiest = F.expr("approx_top_k(if(reason IS NULL, xxhash64(city_id, observed_at), NULL), 2) AS keys")
+    sketch = Observation()
+    stored = materialize(outcomes.observe(sketch, busiest))
+    return stored, max((count for key, count in sketch.get["keys"] if key is not None), default=0)
+
+
+class _Stamp(NamedTuple):
+    """Tells whether a segment is still the one that was parsed, and which archive would take its lines."""
+
+    archive_name: str
+    segment_name: str
+    size: int
+    modified_at: int
+
+
+def _stamped_segments(folder: RawFolder) -> dict[_Stamp, Segment]:
+    return {
+        _Stamp(f"{s.plain_name}.gz", s.location.name, s.location.size(), s.location.modified_at()): s
+        for s in folder.log_segments()
+    }
+
+
 def _checksum(payloads: DataFrame) -> str:
     """Equal for the same responses in any order."""
     hashes = F.xxhash64(*ingest.RESPONSE_KEY, "body").cast("decimal(38, 0)")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.plans.landing import Landed, LandingJournal, NothingToLand, ParsedLog, land
+from airledger.plans.landing import Landed, LandingJournal, NothingToLand, ParsedLog, TrackedLog, land
 from airledger.plans.publishing import Publication, csv_exports, json_exports
 from airledger.plans.warehouse import Warehouse
 from airledger.quality.checks import Check, Report, evaluate
@@ -75,6 +75,7 @@ class Refresh:
 
     Staged readings depend on neither clock, settings nor registry. To build several releases in a row, pass one job's
     ``staged`` to the next as ``reuse``: it stands for the raw folder for as long as that has not changed.
+    A caller who has read the folder beforehand passes it as ``parsed``, so that the job parses only the new lines.
     """
 
     site: Site
@@ -87,6 +88,7 @@ class Refresh:
     strict: bool = False
     require_readings: bool = True
     reuse: Staged | None = None
+    parsed: TrackedLog | None = None
 
     landed: Landed | None = field(default=None, init=False)
     compacted: list[Compacted] | None = field(default=None, init=False)
@@ -111,6 +113,9 @@ class Refresh:
             "publish": self._publish,
         }
         for step in steps:
+            if self.parsed and step in ("compact", "build"):
+                # Before archives mix new lines with old ones, and outside the step's scope, which would free them.
+                self.parsed.catch_up()
             with step_scope():
                 actions[step]()
         if "land" in steps:
@@ -125,6 +130,8 @@ class Refresh:
 
     def _compact(self) -> None:
         self.compacted = self.site.raw.compact(self.settings.first_plain_day)
+        if self.parsed:
+            self.parsed.follow_compaction(self.compacted)
         for archive in self.compacted:
             log.info("%s %s: %d to %d bytes in use; %d retired bytes are still on disk", *archive)
 
@@ -142,7 +149,7 @@ class Refresh:
         log.info("built %s", ", ".join(self.tables))
 
     def _build_from_log(self, origin: str) -> dict[str, DataFrame]:
-        parsed = ParsedLog(self.site.raw)
+        parsed = self.parsed or ParsedLog(self.site.raw)
 
         def build() -> dict[str, DataFrame]:
             readings, flooded = parsed.readings(self.strict), parsed.is_flooded()

@@ -10,7 +10,7 @@ from airledger.operators import compare, raw_lines
 from airledger.operators.staging import latest_versions
 from airledger.operators.star import hourly_facts
 from airledger.plans.incremental import apply_edits
-from airledger.plans.landing import read_log
+from airledger.plans.landing import TrackedLog, read_log
 from airledger.plans.publishing import csv_exports, json_exports
 from airledger.plans.refresh import Refresh
 from airledger.plans.warehouse import Warehouse
@@ -57,8 +57,8 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wider fetches and go on as a full refresh does; the hours that each date gained or changed."""
     data = Snapshot(spark, data_dir)
     job = prepared_job(data)
-    readings = raw_lines.accepted(raw_lines.parse_lines(job.site.raw.log_lines()))
-    before = materialize(hourly_facts(latest_versions(readings), data.cities, data.settings))
+    job.parsed = TrackedLog(job.site.raw)
+    before = materialize(hourly_facts(latest_versions(job.parsed.readings()), data.cities, data.settings))
     run_to_verdict(job, "backfill")
     return compare.backfill_effect(job.tables["fact_hourly"], before).withColumn("published", F.lit(job.report.ok))
 

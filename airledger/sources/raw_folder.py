@@ -94,6 +94,10 @@ class RawFolder:
         """The segments in use, of files of any name."""
         return [segment for segment, retired in self._listing() if not retired]
 
+    def log_segments(self) -> list[Segment]:
+        """The segments in use of plain and archived log files."""
+        return [s for s in self.segments() if s.file_name.endswith((PLAIN_ENDING, ARCHIVE_ENDING))]
+
     def superseded(self) -> list[Location]:
         """What earlier runs wrote and an archive has since replaced. It is never read and is safe to delete."""
         return [segment.location for segment, retired in self._listing() if retired]
@@ -115,7 +119,7 @@ class RawFolder:
 
     def log_lines(self) -> DataFrame:
         """The lines of all plain and archived log files. Having none is an error, not an empty log."""
-        logs = [s for s in self.segments() if s.file_name.endswith((PLAIN_ENDING, ARCHIVE_ENDING))]
+        logs = self.log_segments()
         if not logs:
             raise FileNotFoundError(f"{self.root.path} holds no log file; land some responses first")
         return self.lines(logs)

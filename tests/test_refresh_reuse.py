@@ -1,15 +1,18 @@
 """What a job takes over instead of reading it again. All lines are made up for the tests, the broken ones too."""
 
 from dataclasses import replace
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 
 from airledger.operators import raw_lines
-from airledger.plans.landing import MalformedLog
+from airledger.plans import landing
+from airledger.plans.landing import MalformedLog, TrackedLog
 from airledger.plans.refresh import Refresh, Site
 from airledger.plans.warehouse import TABLES
-from tests.building import SETTINGS, ago, line, log_lines, registry, rows_of
+from airledger.queries import jobs
+from tests.building import SETTINGS, ago, city, line, log_lines, payloads, registry, response, rows_of, write_snapshot
 
 FILES = {
     "2025-11-01.jsonl.gz": [line("a", "2025-11-01T05:00", "2025-11-01T06:00", pm2_5=1.0), "[]"],
@@ -17,6 +20,11 @@ FILES = {
     "2025-11-10.jsonl": [line("b", "2025-11-10T05:00", pm2_5=None), line("unknown", "2025-11-10T20:00"), '{"city_id'],
     "notes.txt": ["no log file"],
 }
+HOURS = ["2025-11-01T05:00", "2025-11-02T06:00", "2025-11-03T25:00", "2025-11-10T06:00"]
+BACKFILL = [
+    response(1, "a", "air", {"time": HOURS, "pm2_5": [5.0] * 4}, past_days=30),
+    response(2, "a", "weather", "{}", past_days=30),
+]
 
 
 def restored(root) -> Site:
@@ -67,3 +75,34 @@ def test_staged_readings_serve_neither_a_strict_build_nor_a_changed_folder(spark
     (site.raw.root / "2025-11-09.jsonl").write_text(line("b", "2025-11-09T05:00", pm2_5=9.0))
     later = Refresh(site, SETTINGS, registry=cities, reuse=staged).run("transform")
     assert rows_of(later.tables["fact_hourly"], "pm2_5") == [(None,), (9.0,)]
+
+
+def test_a_backfill_and_its_comparison_parse_each_line_once(spark, tmp_path, parsed_lines):
+    tables = {"log_lines": rows_of(log_lines(spark, FILES)), "feed_payloads": BACKFILL, "city_registry": [city("a")]}
+    assert rows_of(jobs.backfill_run(spark, write_snapshot(spark, tmp_path, tables))) == [
+        (date(2025, 11, 1), 1, 1, 0, 1, 1, True),
+        (date(2025, 11, 2), 1, 2, 1, 0, 0, True),
+        (date(2025, 11, 10), 0, 1, 1, 0, 0, True),
+    ]
+    assert parsed_lines == [9, 4]
+
+
+@pytest.mark.parametrize("responses", [BACKFILL, []], ids=["late lines", "nothing to land"])
+def test_a_tracked_log_gives_the_tables_and_quarantine_of_the_compacted_folder(spark, root, responses):
+    site, settings = restored(root), replace(SETTINGS, refetch_days=30)
+    job = Refresh(site, settings, payloads(spark, responses), registry(spark, "a", "b"), require_readings=False)
+    replace(job, parsed=TrackedLog(site.raw)).run("extract").run("transform")
+    tracked = contents(site)
+    job.run("transform")
+    assert contents(site) == tracked
+
+
+def test_a_tracked_log_notices_a_rewritten_file_and_a_flood_that_came_in_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(landing, "VERSIONS_PER_TASK", 3)
+    folder, text = Site(root).raw, line("a", "2025-11-09T05:00", pm2_5=1.0) + "\n"
+    (folder.root / "2025-11-08.jsonl").write_text("")
+    parsed = TrackedLog(folder)
+    for day, copies, readings, flooded in ((9, 2, 2, False), (10, 2, 4, True), (9, 1, 3, False)):
+        (folder.root / f"2025-11-{day:02d}.jsonl").write_text(text * copies, update=True)
+        parsed.catch_up()
+        assert (parsed.readings().count(), parsed.is_flooded()) == (readings, flooded)
